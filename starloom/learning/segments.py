@@ -67,17 +67,18 @@ def _centres(placed: DataFrame, segments: int) -> list[list[float]]:
         .persist()
     )
     try:
-        if not cells.count():
-            return []
-        runs = [
-            partial(KMeans(k=segments, weightCol="count", tol=0.1, seed=seed).fit, cells)
-            for seed in range(RESTARTS)
-        ]
-        models = in_parallel(placed.sparkSession, *runs)
-        best = min(models, key=lambda model: model.summary.trainingCost)
+        if cells.count() <= segments:
+            centres = [cell.features.toArray() for cell in cells.collect()]
+        else:
+            runs = [
+                partial(KMeans(k=segments, weightCol="count", tol=0.1, seed=seed).fit, cells)
+                for seed in range(RESTARTS)
+            ]
+            models = in_parallel(placed.sparkSession, *runs)
+            centres = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
     finally:
         cells.unpersist()
-    return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda c: c[::-1])
+    return sorted((centre.tolist() for centre in centres), key=lambda centre: centre[::-1])
 
 
 def _squared_distance(centre: list[float]) -> Column:
