@@ -14,7 +14,7 @@ from starloom.model.star import NOT_AVAILABLE
 from starloom.operators.joins import lookup
 from starloom.operators.ordered import count_before, sum_before, with_running
 from starloom.plans.customer_rules import customer_attributes
-from starloom.plans.sale_lines import WEB_CHANNEL, purchases, sale_lines
+from starloom.plans.sale_lines import WEB_CHANNEL, purchases, sale_lines, till_sales
 from starloom.runtime.scratch import materialize
 from starloom.sources.parquet import ParquetSource
 
@@ -145,6 +145,30 @@ def channel_journeys(sales: DataFrame) -> DataFrame:
     )
 
 
+def card_figures(accounts: DataFrame, till_lines: DataFrame) -> DataFrame:
+    """Each loyalty number seen in an account or at a till, with its holder and its use."""
+    issued = (
+        accounts.where("customer_loyalty_number IS NOT NULL")
+        .groupBy(F.col("customer_loyalty_number").alias("loyalty_number"))
+        .agg(
+            F.min("customer_id").alias("customer_id"),
+            F.count_distinct("customer_id").alias("accounts"),
+        )
+    )
+    used = (
+        till_lines.where("loyalty_number IS NOT NULL")
+        .groupBy("loyalty_number")
+        .agg(
+            F.count("*").alias("till_lines"),
+            F.count_distinct("store_id").alias("stores"),
+            F.sum("amount_cents").alias("net_cents"),
+            F.max("sale_date").alias("last_used_date"),
+        )
+    )
+    cards = issued.join(used, "loyalty_number", "full")
+    return cards.fillna(0, ["accounts", "till_lines", "stores", "net_cents"])
+
+
 def control_group(customers: DataFrame, share: float, seed: int) -> DataFrame:
     """Mark an exact share, rounded up, of the active customers of every stratum.
 
@@ -197,6 +221,12 @@ def cross_channel_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_journeys(sale_lines(ParquetSource(spark, data_dir)))
 
 
+def loyalty_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loyalty numbers that tie tills to web accounts, unused and ownerless ones included."""
+    source = ParquetSource(spark, data_dir)
+    return card_figures(source.read(CUSTOMER), till_sales(source))
+
+
 def campaign_control_sample(
     spark: SparkSession, data_dir: str, *, share: float = 0.1, seed: int = 1
 ) -> DataFrame:

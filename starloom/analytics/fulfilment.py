@@ -69,7 +69,7 @@ def matched_shipments(web_lines: DataFrame, movements: DataFrame, max_lag: timed
     """
     recipient = ["product_id", "customer_id"]
     lines = web_lines.selectExpr(*recipient, "ordered_at AS time", "sale_id", "order_id")
-    shipments = movements.where((F.col("kind") == SHIPMENT) & F.isnotnull("customer_id")).selectExpr(
+    shipments = movements.where(f"kind = '{SHIPMENT}' AND customer_id IS NOT NULL").selectExpr(
         *recipient, "moved_at AS time", "struct(inventory_event_id, warehouse_id, moved_at) AS own"
     )
     sequence = with_running(

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.analytics import REPORT_DATE
-from starloom.functions.dates import day_of
+from starloom.functions.dates import day_of, month_start
 from starloom.functions.numbers import ratio, total
 from starloom.functions.text import code
-from starloom.model.operational import INVENTORY, SUPPLIER
+from starloom.model.operational import INVENTORY, PRODUCT, SUPPLIER
 from starloom.operators.frames import union_all
 from starloom.operators.ordered import sum_before, with_running
+from starloom.plans.price_history import price_points, with_catalogue_price
 from starloom.plans.product_dimension import product_attributes
 from starloom.plans.sale_lines import anonymous_sale_lines
 from starloom.sources.base import Source
@@ -75,6 +76,26 @@ def stockouts(ledger: DataFrame) -> DataFrame:
     )
 
 
+def month_end_stock(ledger: DataFrame, prices: DataFrame, report_date: date) -> DataFrame:
+    """Closing stock and its list value at every month end before a date; a backlog has no value.
+
+    A month without movements repeats the stock of the month before.
+    """
+    days = Window.partitionBy(*_SHELF).orderBy("movement_date")
+    stands_until = F.least(F.lead("movement_date").over(days), F.lit(report_date))
+    month_ends = F.months_between(month_start(stands_until), month_start("movement_date"))
+    snapshots = (
+        ledger.withColumn("month_ends", month_ends.cast("int"))
+        .where("month_ends > 0")
+        .withColumn("months_on", F.expr("explode(sequence(0, month_ends - 1))"))
+        .withColumn("month_end", F.last_day(F.add_months("movement_date", "months_on")))
+        .select(*_SHELF, "month_end", "on_hand")
+    )
+    return with_catalogue_price(snapshots, prices, "month_end").withColumn(
+        "value_cents", F.expr("greatest(on_hand, 0) * catalogue_cents")
+    )
+
+
 def remaining_lots(movements: DataFrame, report_date: date) -> DataFrame:
     """The supplies and returns that still have units left when shipments use the oldest first.
 
@@ -153,6 +174,14 @@ def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return stockouts(stock_ledger(spark, data_dir))
 
 
+def stock_month_end(
+    spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """A monthly snapshot of stock per product and warehouse, valued at that day's list price."""
+    prices = price_points(ParquetSource(spark, data_dir).read(PRODUCT))
+    return month_end_stock(stock_ledger(spark, data_dir), prices, report_date)
+
+
 def stock_ageing(
     spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
 ) -> DataFrame:

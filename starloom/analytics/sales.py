@@ -1,9 +1,12 @@
 """Consolidated sales of web shop and stores, by day, category, state and store."""
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_start
+from starloom.functions.id_sets import bit_of, word_of
 from starloom.functions.numbers import ratio, total
 from starloom.model.operational import ADDRESS
 from starloom.model.star import NOT_AVAILABLE
@@ -31,7 +34,7 @@ def daily_totals(sales: DataFrame) -> DataFrame:
     return (
         sales.where("sale_date IS NOT NULL")
         .groupBy("channel", "sale_date")
-        .agg(*_headline_measures())
+        .agg(*_line_measures(), F.count_distinct("customer_id").alias("customers"))
         .withColumn("trailing_week_cents", net.over(days.rangeBetween(-6, 0)))
         .withColumns(
             {
@@ -46,23 +49,21 @@ def cube_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Every subtotal over channel, category and month, with exact numbers of customers.
 
     ``total_level`` adds 4, 2 and 1 for channel, category and month being summed over. Lines are
-    reduced to one row per cell and customer before they are multiplied into the eight groupings.
+    reduced to words of customers per cell before they are multiplied into the eight groupings.
     """
     cell = ["channel", "category", "sale_month"]
-    sums = ("line_count", "units", "net_cents")
-    *additive, customers = _headline_measures()
+    groupings = [["word", *kept] for size in range(4) for kept in combinations(cell, size)]
+    sums = [F.sum(name).alias(name) for name in ("line_count", "units", "net_cents")]
+    level = F.grouping_id().cast("int").alias("total_level")
     return (
         with_category(sales, products)
-        .withColumn("sale_month", month_start("sale_date"))
-        .groupBy(*cell, "customer_id")
-        .agg(*additive)
-        .cube(*cell)
-        .agg(
-            F.grouping_id().cast("int").alias("total_level"),
-            *[F.sum(name).alias(name) for name in sums],
-            customers,
-        )
-        .select("total_level", *cell, *sums, "customers")
+        .withColumns({"sale_month": month_start("sale_date"), "word": word_of("customer_id")})
+        .groupBy("word", *cell)
+        .agg(*_line_measures(), F.bit_or(bit_of("customer_id")).alias("bits"))
+        .groupingSets(groupings, "word", *cell)
+        .agg(level, *sums, F.bit_or("bits").alias("bits"))
+        .groupBy("total_level", *cell)
+        .agg(*sums, total(F.bit_count("bits")).alias("customers"))
     )
 
 
@@ -134,10 +135,9 @@ def store_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_figures(till_sales(source), store_attributes(source))
 
 
-def _headline_measures() -> list[Column]:
+def _line_measures() -> list[Column]:
     return [
         F.count("*").alias("line_count"),
         total("quantity").alias("units"),
         total("amount_cents").alias("net_cents"),
-        F.count_distinct("customer_id").alias("customers"),
     ]

@@ -7,7 +7,8 @@ WITH monthly AS (
     WHERE sale_date IS NOT NULL GROUP BY ALL
 )
 SELECT sale_month, category,
-       row_number() OVER (PARTITION BY sale_month, category ORDER BY net_cents DESC, product_id)::INT
+       row_number() OVER (
+           PARTITION BY sale_month, category ORDER BY net_cents DESC, product_id)::INT
            AS sales_rank,
        product_id, name, net_cents, web_cents, units
 FROM monthly QUALIFY sales_rank <= 5

@@ -6,12 +6,14 @@ from starloom.analytics.customers import (
     cohort_retention,
     cross_channel_customers,
     customer_rfm,
+    loyalty_cards,
     referral_age_sales,
 )
 from starloom.analytics.fulfilment import order_shipment_lag, shipping_cost_allocation
 from starloom.analytics.inventory import (
     stock_ageing,
     stock_ledger,
+    stock_month_end,
     stockout_periods,
     supplier_scorecard,
 )
@@ -48,6 +50,14 @@ from starloom.plans.customer_dimension import (
     warehouse_run,
 )
 from starloom.plans.customer_history import customer_dim_history
+from starloom.plans.customer_preview import (
+    customer_transform,
+    dim_read_by_keys,
+    incremental_keys,
+    load_rejects,
+    new_rows,
+    updated_rows,
+)
 from starloom.plans.cycle import cycle_readiness, star_schema_cycle
 from starloom.plans.date_dimension import date_dim_build
 from starloom.plans.locations import location_standardize
@@ -69,12 +79,20 @@ from starloom.quality.customer_loads import (
     email_pattern_counts,
 )
 from starloom.quality.customers import (
+    decode_referral,
     dq_address_without_customer,
     dq_bad_address,
     dq_batch_duplicates,
+    dq_dimension_rules,
+    parse_address,
 )
 from starloom.quality.duplicates import customer_identity_groups, similar_addresses
-from starloom.quality.keys import dq_primary_keys, dq_stale_overwrites, source_key_marks
+from starloom.quality.keys import (
+    dq_late_rows,
+    dq_primary_keys,
+    dq_stale_overwrites,
+    source_key_marks,
+)
 from starloom.quality.links import children_per_parent, dq_parent_orphans, dq_xref_orphans
 from starloom.quality.sales import (
     dq_sales_rules,
@@ -104,6 +122,12 @@ JOBS_BY_AREA = {
         customer_dim_resume,
         customer_dim_full_reload,
         customer_dim_history,
+        incremental_keys,
+        dim_read_by_keys,
+        customer_transform,
+        new_rows,
+        updated_rows,
+        load_rejects,
         cycle_readiness,
         star_schema_cycle,
         date_dim_build,
@@ -134,11 +158,15 @@ JOBS_BY_AREA = {
         activation_changes,
         address_update_counts,
         email_pattern_counts,
+        parse_address,
+        decode_referral,
+        dq_dimension_rules,
         dq_bad_address,
         dq_address_without_customer,
         dq_batch_duplicates,
         customer_identity_groups,
         similar_addresses,
+        dq_late_rows,
         dq_primary_keys,
         dq_stale_overwrites,
         source_key_marks,
@@ -160,11 +188,13 @@ JOBS_BY_AREA = {
         customer_rfm,
         cohort_retention,
         cross_channel_customers,
+        loyalty_cards,
         campaign_control_sample,
         shipping_cost_allocation,
         order_shipment_lag,
         stock_ledger,
         stockout_periods,
+        stock_month_end,
         stock_ageing,
         supplier_scorecard,
         channel_price_gap,

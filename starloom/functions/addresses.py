@@ -8,25 +8,31 @@ from starloom.functions.text import null_if_empty
 ADDRESS_FIELDS = ("name", "street_number", "city", "state", "zip")
 PLACE_FIELDS = ("city", "state", "zip")
 
-_LINE = r"([^\n]*+)\n"
-_TOKEN = r"([^\s,]++)"
+_LINE = r"[^\n]*+\n"
+_TOKEN = r"[^\s,]++"
 _GAP = r"[ \t\r\f\x0B]"
 
 # Three lines: "name", "street", "city, state zip".
-_POSTAL_ADDRESS = rf"\A{_LINE}{_LINE}([^,\n]*+),{_GAP}*+{_TOKEN}{_GAP}++{_TOKEN}{_GAP}*+\z"
+_POSTAL_ADDRESS = rf"\A{_LINE}{_LINE}[^,\n]*+,{_GAP}*+{_TOKEN}{_GAP}++{_TOKEN}{_GAP}*+\z"
 # Any text that ends in ", city, state zip".
-_ONE_LINE_ADDRESS = rf",([^,]*+),\s*+{_TOKEN}\s++{_TOKEN}\s*+\z"
+_ONE_LINE_ADDRESS = rf",[^,]*+,\s*+{_TOKEN}\s++{_TOKEN}\s*+\z"
 _ZIP = r"\A\s*([0-9]{3,5})(?:-[0-9]{4})?\s*\z"
 
 
 def parse_postal_address(text: Column) -> Column:
     """A three-line address as a struct of :data:`ADDRESS_FIELDS`; null if it is malformed."""
-    return _captured(text, _POSTAL_ADDRESS, ADDRESS_FIELDS)
+    fields = F.struct(
+        F.substring_index(text, "\n", 1).alias("name"),
+        F.substring_index(F.substring_index(text, "\n", 2), "\n", -1).alias("street_number"),
+        *_place_fields(F.substring_index(text, "\n", -1)),
+    )
+    return F.when(text.rlike(_POSTAL_ADDRESS), fields)
 
 
 def parse_one_line_address(text: Column) -> Column:
     """The end of "street, city, state zip" as a struct of :data:`PLACE_FIELDS`, else null."""
-    return _captured(text, _ONE_LINE_ADDRESS, PLACE_FIELDS)
+    fields = F.struct(*_place_fields(F.substring_index(text, ",", -2)))
+    return F.when(text.rlike(_ONE_LINE_ADDRESS), fields)
 
 
 def postal_address_defect(text: Column) -> Column:
@@ -61,8 +67,8 @@ def comparable_address(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[\s,]+", " "))
 
 
-def _captured(text: Column, pattern: str, names: tuple[str, ...]) -> Column:
-    fields = [
-        F.regexp_extract(text, pattern, group).alias(name) for group, name in enumerate(names, 1)
-    ]
-    return F.when(text.rlike(pattern), F.struct(*fields))
+def _place_fields(place: Column) -> list[Column]:
+    """The parts of a well-formed "city, state zip"."""
+    tokens = F.regexp_extract_all(F.substring_index(place, ",", -1), F.lit(_TOKEN), 0)
+    city = F.substring_index(place, ",", 1)
+    return [city.alias("city"), F.get(tokens, 0).alias("state"), F.get(tokens, 1).alias("zip")]

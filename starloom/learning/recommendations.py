@@ -9,7 +9,7 @@ scored: the result is exact, without ever scoring all buyers against all product
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.learning import CUTOFF_DATE
@@ -24,13 +24,15 @@ from starloom.sources.parquet import ParquetSource
 # Everybody's habits count as much as this many of a buyer's own products.
 PRIOR_WEIGHT = 5.0
 
+# What a buyer owns of a list is gathered in pages of this many positions.
+PAGE_SIZE = 65_536
+
 # The list of all products. No category is the empty text.
 _OVERALL = ""
-_POSITIONS_PER_PAGE = 1024
 
 
 def recommended_products(
-    sales: DataFrame, products: DataFrame, cutoff: date, list_length: int
+    sales: DataFrame, products: DataFrame, cutoff: date, length: int, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """For each buyer before the cutoff, the likeliest products that they have not bought yet."""
     earlier = purchases(sales).where(F.col("sale_date") < cutoff)
@@ -38,19 +40,19 @@ def recommended_products(
     bought = materialize(
         lookup(pairs, products.select("product_id", "category"), "product_id", "inner")
     )
-    listed = bought.withColumn("list", F.explode(F.array("category", F.lit(_OVERALL))))
-    habits = listed.groupBy("customer_id", "list").agg(F.count("*").alias("owned"))
+    lists = materialize(_lists(bought))
+    owned = lookup(bought, lists.select("product_id", "list", "position"), "product_id", "inner")
 
     interest = F.when(F.col("list") == _OVERALL, 0).otherwise(F.col("owned"))
     score = interest * F.col("share_of_list") + PRIOR_WEIGHT * F.col("buyers") / bought.count()
-    scored = (
-        lookup(_list_heads(habits, list_length), _lists(listed), ["list", "position"], "inner")
-        .groupBy("customer_id", "product_id")
-        .agg(F.max(score).alias("score"))
-        .join(bought, ["customer_id", "product_id"], "left_anti")
-    )
+    offers = lookup(_list_heads(owned, length, page_size), lists, ["list", "position"], "inner")
     best_first = [F.desc("score"), "product_id"]
-    return top_per_group(scored, ["customer_id"], best_first, list_length, "list_position").select(
+    # A product can be offered from two lists, so twice the length is enough to choose from.
+    shortlist = top_per_group(
+        offers.withColumn("score", score), ["customer_id"], best_first, 2 * length, "place"
+    )
+    scored = shortlist.groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
+    return top_per_group(scored, ["customer_id"], best_first, length, "list_position").select(
         "customer_id", "list_position", "product_id", "score"
     )
 
@@ -63,25 +65,33 @@ def product_recommendations(
     return recommended_products(sale_lines(source), product_attributes(source), cutoff, list_length)
 
 
-def _lists(listed: DataFrame) -> DataFrame:
+def _lists(bought: DataFrame) -> DataFrame:
     """Each list's products by falling number of buyers, with their position from 0 and share."""
-    popularity = listed.groupBy("list", "product_id").agg(F.count("*").alias("buyers"))
+    popularity = bought.groupBy("product_id", "category").agg(F.count("*").alias("buyers"))
+    listed = popularity.withColumn("list", F.explode(F.array("category", F.lit(_OVERALL))))
     ranked = with_running(
-        popularity, ["list"], [F.desc("buyers"), "product_id"], position=count_before()
+        listed, ["list"], [F.desc("buyers"), "product_id"], position=count_before()
     )
-    sized = lookup(ranked, listed.groupBy("list").count(), "list", "inner")
-    return sized.withColumn("share_of_list", F.expr("buyers / count"))
+    sizes = listed.groupBy("list").agg(F.sum("buyers").alias("list_buyers"))
+    sized = lookup(ranked, sizes, "list", "inner")
+    return sized.withColumn("share_of_list", F.expr("buyers / list_buyers"))
 
 
-def _list_heads(habits: DataFrame, list_length: int) -> DataFrame:
-    """Enough positions of each list to leave ``list_length`` after those the buyer owns.
+def _list_heads(owned: DataFrame, length: int, page_size: int) -> DataFrame:
+    """The first positions of each list that a buyer does not own, and how many they have ``owned``.
 
-    They are dealt out in pages, so a buyer who owns most of the catalogue fills no single task.
+    Positions are gathered by page, so a buyer who owns most of the catalogue fills no single task.
+    The first page is always opened, and so is the one after a page whose end is owned.
     """
-    last, page = f"(owned + {int(list_length) - 1})", _POSITIONS_PER_PAGE
-    positions = f"sequence(first_position, least(first_position + {page - 1}, {last}))"
+    page, next_page = f"position div {page_size}", f"(position + {length}) div {page_size}"
+    opened = f"explode(array_distinct(array(0L, {page}, {next_page}))) AS page"
+    first = f"page * {page_size}"
+    last = f"{first} + least(size(taken) + {length}, {page_size}) - 1"
+    free = F.expr(f"slice(array_except(sequence({first}, {last}), taken), 1, {length})")
     return (
-        habits.withColumn("first_position", F.expr(f"explode(sequence(0, {last}, {page}))"))
-        .repartition("customer_id", "first_position")
-        .withColumn("position", F.expr(f"explode({positions})"))
+        owned.selectExpr("customer_id", "list", "position", opened)
+        .groupBy("customer_id", "list", "page")
+        .agg(F.expr(f"collect_list(if({page} = page, position, NULL)) AS taken"))
+        .withColumn("owned", F.sum(F.size("taken")).over(Window.partitionBy("customer_id", "list")))
+        .withColumn("position", F.explode(free))
     )

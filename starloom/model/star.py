@@ -142,4 +142,5 @@ SALES_FACT = StoredTable(
         amount_cents=LONG,
     ),
     key=("channel", "sale_id"),
+    rising=("date_key",),
 )

@@ -43,14 +43,19 @@ class Table:
 
 @dataclass(frozen=True, eq=False)
 class StoredTable(Table):
-    """A warehouse table with one row per key. Key columns are never null."""
+    """A warehouse table with one row per key. Key columns are never null.
+
+    ``rising`` names columns whose values tend to grow with time. Files are sorted by them, so that
+    a reader who wants recent values can skip the older row groups.
+    """
 
     key: tuple[str, ...]
+    rising: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not self.key:
             raise ValueError(f"{self.name} needs a key")
-        self._require_columns(self.key)
+        self._require_columns([*self.key, *self.rising])
 
 
 @dataclass(frozen=True)

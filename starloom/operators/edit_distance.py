@@ -14,8 +14,9 @@ from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup
 from starloom.runtime.scratch import materialize
 
-# A block is compared once either of its sides has no more texts than this.
-SMALL_SIDE = 16
+# A block is compared once either of its sides has no more texts than this. That many comparisons
+# per text cost about as much as one more split.
+SMALL_SIDE = 32
 
 
 def near_pairs(texts: DataFrame, max_edits: int, small_side: int = SMALL_SIDE) -> DataFrame:

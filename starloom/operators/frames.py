@@ -30,7 +30,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions they take part in."""
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    nothing = spark.range(0).where("false")
+    return nothing.select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
 def literal_frame(spark: SparkSession, records: Iterable[Mapping], schema: StructType) -> DataFrame:

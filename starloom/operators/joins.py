@@ -32,6 +32,15 @@ def lookup(
     return rows.join(known.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def lookup_as_of(rows: DataFrame, periods: DataFrame, on: str, day: str) -> DataFrame:
+    """Add to each row the columns of its key's period that covers the date in ``day``, if any.
+
+    A period runs from ``first_day`` up to ``end_day``, which is null while it lasts.
+    """
+    covers = F.expr(f"first_day <= {day} AND (end_day IS NULL OR {day} < end_day)")
+    return lookup(rows, periods, on, where=covers).drop("first_day", "end_day")
+
+
 def matching(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``."""
     return lookup(rows, others.select(*_names(on)).distinct(), on, "left_semi")

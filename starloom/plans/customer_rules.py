@@ -45,6 +45,7 @@ COPIED_COLUMNS = (
 
 # The address types that the dimension holds, by the prefix of their columns.
 ADDRESS_TYPES = {"billing": "B", "shipping": "S"}
+ADDRESS_COLUMNS = tuple(f"{role}_{field}" for role in ADDRESS_TYPES for field in ADDRESS_FIELDS)
 
 # What a new customer's row holds where the batch supplies nothing.
 INSERT_DEFAULTS = {
@@ -52,7 +53,7 @@ INSERT_DEFAULTS = {
     "expiration_date": OPEN_END_DATE,
     "is_current_row": True,
     "age_cohort": NOT_AVAILABLE,
-    **{f"{role}_{field}": NOT_AVAILABLE for role in ADDRESS_TYPES for field in ADDRESS_FIELDS},
+    **dict.fromkeys(ADDRESS_COLUMNS, NOT_AVAILABLE),
 }
 
 

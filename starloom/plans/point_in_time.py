@@ -1,15 +1,14 @@
 """Sales with the customer version and the catalogue price that held on their date."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import day_of
 from starloom.model.operational import ADDRESS, CUSTOMER, PRODUCT
 from starloom.model.star import CUSTOMER_HISTORY
 from starloom.operators.frames import empty_frame
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup_as_of
 from starloom.plans.customer_history import customer_versions
-from starloom.plans.price_history import price_points
+from starloom.plans.price_history import price_points, with_catalogue_price
 from starloom.plans.sale_lines import sale_lines
 from starloom.sources.parquet import ParquetSource
 
@@ -17,8 +16,7 @@ from starloom.sources.parquet import ParquetSource
 def as_of_sale(sales: DataFrame, history: DataFrame, prices: DataFrame) -> DataFrame:
     """Look each sale up in the customer history and in price points or periods.
 
-    Both are equi-joins with a test of the period. A customer has one version per batch at most,
-    and prices are first reduced to each day's last, so a sale meets a bounded number of periods.
+    A customer has one version per batch at most, which bounds how many a sale can meet.
     """
     versions = history.select(
         F.col("customer_key").alias("customer_id"),
@@ -28,16 +26,8 @@ def as_of_sale(sales: DataFrame, history: DataFrame, prices: DataFrame) -> DataF
         F.col("effective_date").alias("first_day"),
         F.when(~F.col("is_current_row"), F.col("expiration_date")).alias("end_day"),
     )
-    daily_prices = (
-        prices.groupBy("product_id", day_of("valid_from").alias("first_day"))
-        .agg(F.max_by("price_cents", "valid_from").alias("catalogue_cents"))
-        .withColumn(
-            "end_day",
-            F.lead("first_day").over(Window.partitionBy("product_id").orderBy("first_day")),
-        )
-    )
-    with_version = _in_period(sales, versions, "customer_id")
-    return _in_period(with_version, daily_prices, "product_id").select(
+    with_version = lookup_as_of(sales, versions, "customer_id", "sale_date")
+    return with_catalogue_price(with_version, prices, "sale_date").select(
         "channel",
         "sale_id",
         "sale_date",
@@ -56,8 +46,3 @@ def sales_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
         empty_frame(spark, CUSTOMER_HISTORY.schema), source.read(CUSTOMER), source.read(ADDRESS)
     )
     return as_of_sale(sale_lines(source), history, price_points(source.read(PRODUCT)))
-
-
-def _in_period(sales: DataFrame, periods: DataFrame, key: str) -> DataFrame:
-    covers_sale = F.expr("first_day <= sale_date AND (end_day IS NULL OR sale_date < end_day)")
-    return lookup(sales, periods, key, where=covers_sale).drop("first_day", "end_day")

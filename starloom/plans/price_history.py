@@ -1,10 +1,12 @@
 """List prices over time, with late rows put in their true place."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import day_of
 from starloom.functions.numbers import cents
 from starloom.model.operational import PRODUCT
+from starloom.operators.joins import lookup_as_of
 from starloom.operators.ordered import count_before, last_before, next_value, with_running
 from starloom.sources.parquet import ParquetSource
 
@@ -43,6 +45,20 @@ def price_periods(products: DataFrame) -> DataFrame:
     )
 
 
+def with_catalogue_price(rows: DataFrame, prices: DataFrame, day: str) -> DataFrame:
+    """Add ``catalogue_cents``, the product's price at the end of a day, from points or periods.
+
+    Prices are first reduced to each day's last, so the calendar bounds how many a row can meet.
+    """
+    in_order = Window.partitionBy("product_id").orderBy("first_day")
+    daily_prices = (
+        prices.groupBy("product_id", day_of("valid_from").alias("first_day"))
+        .agg(F.max_by("price_cents", "valid_from").alias("catalogue_cents"))
+        .withColumn("end_day", F.lead("first_day").over(in_order))
+    )
+    return lookup_as_of(rows, daily_prices, "product_id", day)
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of constant list price of every product."""
     return price_periods(ParquetSource(spark, data_dir).read(PRODUCT))

@@ -23,7 +23,8 @@ class Replica(IncrementalLoad):
     """A copy of one table. Unlike in a dimension, nulls overwrite; no key is ever removed."""
 
     def __init__(self, warehouse: Warehouse, original: SourceTable):
-        target = StoredTable(f"replica_{original.name}", original.schema, (original.key,))
+        key = (original.key,)
+        target = StoredTable(f"replica_{original.name}", original.schema, key, rising=key)
         super().__init__(warehouse, target, [original])
         self._original = original
 

@@ -59,6 +59,7 @@ ORDER_HEADERS = StoredTable(
     "order_headers",
     columns(order_id=LONG, customer_id=LONG, sale_date=DATE, is_cancelled=BOOLEAN, revised_in=LONG),
     key=("order_id",),
+    rising=("order_id",),
 )
 CARD_HOLDERS = StoredTable(
     "card_holders",

@@ -1,26 +1,10 @@
 -- Each customer's dimension row at the start (batch_id null) and after every batch that names
 -- them. The including statement defines start_rows, account_rows and address_rows.
-WITH accounts AS (
-    SELECT *, upper(regexp_replace(customer_referral_type, '^[[:space:]]+|[[:space:]]+$', '', 'g'))
-                  AS referral_code
-    FROM account_rows
-    QUALIFY row_number() OVER (
-        PARTITION BY customer_id, batch_id ORDER BY customer_updated_at DESC) = 1
-), chosen AS (
-    SELECT * FROM {{split_addresses}}
-    QUALIFY row_number() OVER (
-        PARTITION BY customer_id, batch_id, customer_address_type
-        ORDER BY customer_address_updated_at DESC, customer_address_id DESC) = 1
-), addresses AS (
-    SELECT customer_id, batch_id,
-           any_value(fields) FILTER (customer_address_type = 'B') AS bill,
-           any_value(fields) FILTER (customer_address_type = 'S') AS ship
-    FROM chosen GROUP BY ALL
-), inserts AS (
+WITH inserts AS (
     SELECT customer_id, min(batch_id) AS first_batch,
            (SELECT coalesce(max(surrogate_key), 0) FROM start_rows)
                + row_number() OVER (ORDER BY min(batch_id), customer_id) AS new_key
-    FROM accounts WHERE customer_id NOT IN (SELECT customer_key FROM start_rows)
+    FROM account_rows WHERE customer_id NOT IN (SELECT customer_key FROM start_rows)
     GROUP BY customer_id
 ), steps AS (
     SELECT *, batch_id = first_batch AS is_new, if(batch_id = first_batch, 'N/A', NULL) AS filler,
@@ -28,8 +12,7 @@ WITH accounts AS (
                lag(customer_is_active IGNORE NULLS) OVER (
                    PARTITION BY customer_id ORDER BY batch_id),
                (SELECT is_active FROM start_rows WHERE customer_key = customer_id)) AS was_active
-    FROM accounts
-    FULL JOIN addresses USING (customer_id, batch_id)
+    FROM {{chosen_customer_rows}}
     LEFT JOIN inserts USING (customer_id)
     WHERE batch_id >= first_batch OR customer_id IN (SELECT customer_key FROM start_rows)
 ), supplied AS (
@@ -37,19 +20,14 @@ WITH accounts AS (
     UNION ALL
     SELECT new_key, if(is_new, DATE '2020-10-10', NULL), if(is_new, DATE '2099-12-31', NULL),
            if(is_new, true, NULL), customer_id, customer_name, customer_user_id, customer_password,
-           customer_email,
-           CASE WHEN referral_code = 'OA' THEN 'Online Advertising'
-                WHEN referral_code = 'AM' THEN 'Affiliate Marketing'
-                WHEN referral_code = '' THEN 'None'
-                WHEN referral_code IS NOT NULL THEN 'Unknown' END,
-           customer_sex, customer_date_of_birth, filler, customer_loyalty_number,
-           customer_credit_card_number, customer_is_preferred, customer_is_active,
+           customer_email, referral_type, customer_sex, customer_date_of_birth, filler,
+           customer_loyalty_number, customer_credit_card_number, customer_is_preferred,
+           customer_is_active,
            CASE WHEN is_new THEN customer_inserted_at::DATE
                 WHEN customer_is_active AND NOT was_active THEN customer_updated_at::DATE END,
            CASE WHEN is_new OR (customer_is_active AND NOT was_active) THEN DATE '2099-12-31'
                 WHEN was_active AND NOT customer_is_active THEN customer_updated_at::DATE END,
-           if(is_new, customer_inserted_at::DATE, NULL),
-           greatest(customer_updated_at, bill.updated_at, ship.updated_at)::DATE,
+           if(is_new, customer_inserted_at::DATE, NULL), last_update_date,
            coalesce(bill.name, filler), coalesce(bill.street, filler), coalesce(bill.city, filler),
            coalesce(bill.state, filler), coalesce(bill.zip, filler),
            coalesce(ship.name, filler), coalesce(ship.street, filler), coalesce(ship.city, filler),

@@ -1,7 +1,7 @@
 -- DuckDB's arg_max passes over null values.
 WITH counted AS (
-    SELECT *, nullif(upper(regexp_replace(product_category, '^[[:space:]]+|[[:space:]]+$', '', 'g')),
-                     '') AS clean_category
+    SELECT *, regexp_replace(product_category, '^[[:space:]]+|[[:space:]]+$', '', 'g') AS unpadded,
+           nullif(upper(unpadded), '') AS clean_category
     FROM product
     QUALIFY row_number() OVER (
         PARTITION BY product_id, batch_id ORDER BY product_updated_at DESC) = 1

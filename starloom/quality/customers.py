@@ -1,14 +1,17 @@
-"""Checks of the customer and address rows that a dimension load has to reject or choose between."""
+"""Checks of what goes into the customer load: accounts, addresses and a handed-over dimension."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.addresses import postal_address_defect
+from starloom.functions.addresses import parse_postal_address, postal_address_defect
+from starloom.functions.text import referral_label
 from starloom.model.operational import ADDRESS, CUSTOMER
-from starloom.model.star import PRIOR_CUSTOMER_DIM
+from starloom.model.star import OPEN_END_DATE, PRIOR_CUSTOMER_DIM
 from starloom.model.tables import LONG, TEXT, TIMESTAMP, StoredTable, columns
 from starloom.operators.frames import union_all
-from starloom.plans.customer_rules import address_versions, with_customer_arrival
+from starloom.operators.joins import lookup
+from starloom.plans.customer_rules import ADDRESS_COLUMNS, address_versions, with_customer_arrival
+from starloom.quality.rules import violations
 from starloom.sources.base import Source
 from starloom.sources.parquet import ParquetSource
 from starloom.storage.warehouse import Warehouse
@@ -27,6 +30,29 @@ MALFORMED_ADDRESSES = StoredTable(
 )
 
 
+def address_fields(source: Source) -> DataFrame:
+    """Each current address split into its five fields, or else with its defect."""
+    text = F.col("customer_address")
+    return (
+        source.current(ADDRESS)
+        .withColumns({"fields": parse_postal_address(text), "defect": postal_address_defect(text)})
+        .select("customer_address_id", "customer_id", "fields.*", "defect")
+    )
+
+
+def referral_codes(source: Source) -> DataFrame:
+    """Each spelling of a referral code with its label, its rows and the batch it first came in."""
+    return (
+        source.read(CUSTOMER)
+        .groupBy(F.col("customer_referral_type").alias("referral_code"))
+        .agg(
+            referral_label("customer_referral_type").alias("referral_type"),
+            F.count("*").alias("row_count"),
+            F.min("batch_id").alias("first_batch_id"),
+        )
+    )
+
+
 def malformed_addresses(source: Source) -> DataFrame:
     """The distinct address rows that lack the three-line form, each with the reason."""
     return (
@@ -70,6 +96,39 @@ def competing_rows(source: Source) -> DataFrame:
     )
 
 
+def dimension_defects(dimension: DataFrame) -> DataFrame:
+    """One row per row of a customer dimension and rule that it breaks."""
+    is_deactivated = F.col("deactivation_date") != OPEN_END_DATE
+    rules = {
+        "not_current": ~F.col("is_current_row") | (F.col("expiration_date") != OPEN_END_DATE),
+        "active_but_deactivated": F.col("is_active") & is_deactivated,
+        "dates_out_of_order": ~F.expr("activation_date BETWEEN start_date AND deactivation_date"),
+        "null_address": F.expr(" OR ".join(f"{name} IS NULL" for name in ADDRESS_COLUMNS)),
+    }
+    keys = ("surrogate_key", "customer_key")
+    defects = [violations(dimension, keys, rules)]
+    for key in keys:
+        repeated = dimension.groupBy(key).count().where("count > 1")
+        rows = lookup(dimension.select(*keys), repeated, key, "left_semi")
+        defects.append(rows.withColumn("rule_name", F.lit(f"repeated_{key}")))
+    return union_all(defects)
+
+
+def parse_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name, street, city, state and zip that the load reads from each current address."""
+    return address_fields(ParquetSource(spark, data_dir))
+
+
+def decode_referral(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The referral codes in use and their labels, so that a new code is noticed."""
+    return referral_codes(ParquetSource(spark, data_dir))
+
+
+def dq_dimension_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the handed-over customer dimension that should be looked at before it is adopted."""
+    return dimension_defects(ParquetSource(spark, data_dir).read(PRIOR_CUSTOMER_DIM))
+
+
 def dq_bad_address(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:

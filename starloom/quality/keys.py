@@ -5,9 +5,11 @@ Rows that agree in key, batch and update time are copies, so only those three co
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.id_sets import bit_of, word_of
+from starloom.functions.numbers import total
 from starloom.model.operational import SOURCE_TABLES
 from starloom.model.tables import TEXT, SourceTable, columns
 from starloom.operators.frames import literal_frame, union_all
@@ -54,10 +56,16 @@ def high_water_marks(source: Source, tables: Sequence[SourceTable] = SOURCE_TABL
     placeholders = literal_frame(source.spark, names, columns(source_table=TEXT))
     return (
         union_all([source.row_versions(tables), placeholders])
+        .groupBy("source_table", word_of("row_id"))
+        .agg(
+            F.count("row_id").alias("rows"),
+            F.bit_or(bit_of("row_id")).alias("bits"),
+            *[F.max(name).alias(name) for name in ("row_id", "batch_id", "updated_at")],
+        )
         .groupBy("source_table")
         .agg(
-            F.count("row_id").alias("row_count"),
-            F.count_distinct("row_id").alias("id_count"),
+            total("rows").alias("row_count"),
+            total(F.bit_count("bits")).alias("id_count"),
             F.max("row_id").alias("max_id"),
             F.coalesce(F.max("row_id") + 1, F.lit(1)).alias("next_id"),
             F.max("batch_id").alias("last_batch_id"),
@@ -66,6 +74,37 @@ def high_water_marks(source: Source, tables: Sequence[SourceTable] = SOURCE_TABL
     )
 
 
+def late_rows(source: Source, tables: Sequence[SourceTable] = SOURCE_TABLES) -> DataFrame:
+    """Per table and batch, the rows that are no newer than the latest update of lower batches."""
+    batch = ["source_table", "batch_id"]
+    earlier = (
+        Window.partitionBy("source_table")
+        .orderBy("batch_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    rows = source.row_versions(tables)
+    marks = (
+        rows.groupBy(*batch)
+        .agg(F.max("updated_at").alias("mark"))
+        .select(*batch, F.max("mark").over(earlier).alias("previous_mark"))
+    )
+    # One row per table and batch is broadcast.
+    return (
+        rows.join(F.broadcast(marks), batch)
+        .groupBy(*batch, "previous_mark")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.col("updated_at") <= F.col("previous_mark")).alias("late_rows"),
+            F.min("updated_at").alias("oldest_updated_at"),
+        )
+    )
+
+
+def dq_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each batch came late, and would escape an extract by update time."""
+    return late_rows(ParquetSource(spark, data_dir))
+
+
 def dq_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary keys that occur more than once within a batch of any source table."""
     return repeated_keys(ParquetSource(spark, data_dir))

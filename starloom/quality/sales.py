@@ -17,6 +17,7 @@ from starloom.plans.sale_lines import (
     standard_till_lines,
 )
 from starloom.plans.store_dimension import store_attributes
+from starloom.quality.rules import violations
 from starloom.sources.base import Source
 from starloom.sources.parquet import ParquetSource
 from starloom.storage.warehouse import Warehouse
@@ -50,13 +51,9 @@ def broken_rules(sales: DataFrame, products: DataFrame, stores: DataFrame) -> Da
         "store_not_open": F.expr("sale_date < opened_date OR sale_date > closed_date"),
         "before_introduction": F.expr("sale_date < introduced_date"),
     }
-    broken = F.array(*[F.when(condition, name) for name, condition in rules.items()])
     placed = lookup(sales, stores.select("store_id", "opened_date", "closed_date"), "store_id")
-    return (
-        lookup(placed, products.select("product_id", "introduced_date"), "product_id")
-        .select("channel", "sale_id", F.explode(broken).alias("rule_name"))
-        .where("rule_name IS NOT NULL")
-    )
+    dated = lookup(placed, products.select("product_id", "introduced_date"), "product_id")
+    return violations(dated, ["channel", "sale_id"], rules)
 
 
 def late_members(source: Source) -> DataFrame:

@@ -131,15 +131,31 @@ class BatchStore:
         names = {table.name for table in tables}
         return sorted({batch_id for name, batch_id in changed if name in names})
 
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and abandoned deliveries, for a retention job to delete.
+
+        Ask while no job writes to the store, since its unfinished delivery would be listed too.
+        """
+        used = {part.delivery for part in self._all_parts()}
+        return [
+            self._folder.url(f"{place}/{name}")
+            for place in ("data", "drafts")
+            for name in self._folder.entries(place)
+            if name not in used
+        ]
+
     def _parts(self, tables: Sequence[Table]) -> list[Part]:
+        names = {table.name for table in tables}
+        return [part for part in self._all_parts() if part.table in names]
+
+    def _all_parts(self) -> list[Part]:
         held: dict[tuple[str, int], list[Part]] = {}
         for record in map(self._log.read, range(1, self.last_commit() + 1)):
             for name, batch_id in record["supersedes"]:
                 held.pop((name, batch_id), None)
             for part in record["parts"]:
                 held.setdefault((part["table"], part["batch_id"]), []).append(Part(**part))
-        names = {table.name for table in tables}
-        return [part for parts in held.values() for part in parts if part.table in names]
+        return [part for parts in held.values() for part in parts]
 
 
 def _write_table(draft: str, table: Table, rows: DataFrame) -> None:

@@ -110,8 +110,18 @@ class KeyedTable:
     def read_matching(
         self, others: DataFrame, on: Sequence[str] | None = None, version: Version | None = None
     ) -> DataFrame:
-        """Only the rows that agree with a row of ``others`` in the key, or in ``on``."""
-        return self.read(version, keep=lambda rows: matching(rows, others, on or self.key))
+        """Only the rows that agree with a row of ``others`` in the key, or in ``on``.
+
+        The range that ``others`` spans in a rising column is handed to the Parquet scan.
+        """
+        on, version, in_range = on or self.key, version or self.head(), F.lit(True)
+        for name in self.declaration.rising:
+            if name in on and version.layers:
+                # As text, a timestamp is spared the local time zone that Python would give it.
+                ends = others.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
+                kind = self.declaration.schema[name].dataType
+                in_range &= F.col(name).between(*[F.lit(end).cast(kind) for end in ends])
+        return self.read(version, keep=lambda rows: matching(rows.where(in_range), others, on))
 
     def create(self) -> None:
         """Commit the table empty, unless it exists."""
@@ -182,6 +192,19 @@ class KeyedTable:
         if len(head.layers) > max_layers:
             self.commit(dataclasses.replace(head, layers=()), self._write(self.read(head), head))
 
+    def unused_folders(self, versions_kept: int) -> list[str]:
+        """The data folders that none of the newest versions needs, for a retention job to delete.
+
+        Ask while no job writes to the table, since its uncommitted folder would be listed too.
+        """
+        if versions_kept < 1:
+            raise ValueError("the newest version must be kept")
+        newest = self.head().number
+        kept = map(self._version, range(newest, max(newest - versions_kept, 0), -1))
+        used = {layer.split("/")[1] for version in kept for layer in version.layers}
+        unused = [name for name in self._folder.entries("data") if name not in used]
+        return [self._folder.url(f"data/{name}") for name in unused]
+
     def _version(self, number: int) -> Version:
         return Version(**self._log.read(number)) if number else Version()
 
@@ -189,6 +212,8 @@ class KeyedTable:
         layer = _new_layer_name()
         removed = F.lit(False) if remove is None else remove.eqNullSafe(True)
         tagged = rows.withColumns({"_layer": F.lit(base.number + 1), "_removed": removed})
+        if self.declaration.rising:
+            tagged = tagged.sortWithinPartitions(*self.declaration.rising)
         conform(tagged, self._layout).write.parquet(self._folder.url(layer))
         return layer
 

@@ -37,6 +37,7 @@ MESSAGE_LOG = StoredTable(
         batch_id=LONG,
     ),
     key=("record_id",),
+    rising=("record_id", "updated_at"),
 )
 REJECTED_MESSAGES = Table(
     "rejected_messages",
@@ -104,7 +105,8 @@ class TopicIngestion(ContinuousJob):
         rewritten = [tuple(row) for row in displaced.distinct().collect()]
         rows = {}
         for table in ECOMMERCE_TABLES:
-            kept = self._stage.read(table, [batch for name, batch in rewritten if name == table.name])
+            batch_ids = [batch_id for name, batch_id in rewritten if name == table.name]
+            kept = self._stage.read(table, batch_ids)
             rows[table] = upsert(kept, _rows_of(firsts, table), [table.key, table.updated_at])
         self._stage.publish(self._stage.write(rows), rewritten, progress=epoch)
 

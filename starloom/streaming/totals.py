@@ -27,6 +27,7 @@ COUNTED_TILL_LINES = StoredTable(
     "counted_till_lines",
     columns(sale_id=LONG, **_VERSION, store_id=LONG, sale_date=DATE, is_return=BOOLEAN, **_AMOUNTS),
     key=("sale_id",),
+    rising=("sale_id",),
 )
 STORE_DAY_TOTALS = StoredTable(
     "store_day_totals",
@@ -45,6 +46,7 @@ COUNTED_ORDER_LINES = StoredTable(
     "counted_order_lines",
     columns(sale_id=LONG, **_VERSION, order_id=LONG, **_AMOUNTS),
     key=("sale_id",),
+    rising=("sale_id",),
 )
 # An order's row with its version in front, so that the greatest is the current one.
 _HEADER = columns(**_VERSION, is_cancelled=BOOLEAN, customer_id=LONG, ordered_at=TIMESTAMP)
@@ -52,12 +54,14 @@ ORDER_TOTALS = StoredTable(
     "order_totals",
     columns(order_id=LONG, header=_HEADER, line_count=LONG, units=LONG, amount_cents=LONG),
     key=("order_id",),
+    rising=("order_id",),
 )
 
 COUNTED_ORDERS = StoredTable(
     "counted_orders",
     columns(order_id=LONG, ordered_at=TIMESTAMP, is_cancelled=BOOLEAN),
     key=("order_id", "ordered_at"),
+    rising=("order_id",),
 )
 ORDER_WINDOWS = StoredTable(
     "order_windows",
@@ -95,7 +99,8 @@ class CorrectableTotals(ContinuousJob):
         winners = materialize(self._winners(rows))
         if self._totals.head().progress < epoch:
             added = winners.drop("displaced").withColumn("sign", F.lit(1))
-            withdrawn = winners.where("displaced IS NOT NULL").selectExpr("displaced.*", "-1 AS sign")
+            displaced = winners.where("displaced IS NOT NULL").select("displaced.*")
+            withdrawn = displaced.withColumn("sign", F.lit(-1))
             changes = self._changes(added.unionByName(withdrawn), rows)
             both = union_all([self._totals.read_matching(changes), changes])
             merged = both.groupBy(*self._totals.key).agg(*self._measures())

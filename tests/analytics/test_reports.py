@@ -14,8 +14,8 @@ from tests.support.compare import assert_meets_specification, assert_same_rows,
 
 def test_the_control_group_is_an_exact_tenth_of_each_stratum(spark, data_dir):
     rows = campaign_control_sample(spark, data_dir).collect()
-    active = "SELECT customer_key, referral_type, is_preferred FROM {{warehouse_run}} WHERE is_active"
-    assert_same_rows([row[:3] for row in rows], sql_rows(data_dir, active))
+    strata = "SELECT customer_key, referral_type, is_preferred FROM {{warehouse_run}}"
+    assert_same_rows([row[:3] for row in rows], sql_rows(data_dir, f"{strata} WHERE is_active"))
     sizes = Counter(row[1:3] for row in rows)
     drawn = Counter(row[1:3] for row in rows if row.in_control)
     for row in rows:

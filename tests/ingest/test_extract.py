@@ -19,7 +19,8 @@ def customers(spark, *keys_and_batches):
 
 
 def test_tables_of_several_systems_are_staged_as_gzip_parquet(spark, warehouse):
-    rows = {CUSTOMER: [change(CUSTOMER, 1)] * 2, PRODUCT: [change(PRODUCT, 1), change(PRODUCT, 2, 2)]}
+    products = [change(PRODUCT, 1), change(PRODUCT, 2, batch=2)]
+    rows = {CUSTOMER: [change(CUSTOMER, 1)] * 2, PRODUCT: products}
     counts = extract(source_of(spark, rows), warehouse.stage, [CUSTOMER, PRODUCT], [1])
     assert counts == {("ecom_customer", 1): 2, ("product", 1): 1}
     for name in warehouse.stage.read(CUSTOMER).inputFiles():
@@ -40,7 +41,10 @@ def test_an_interrupted_extract_leaves_the_earlier_one(spark, warehouse):
     extract(customers(spark, (1, 1)), warehouse.stage, [CUSTOMER], [1])
     with dies_before_commit("ecommerce"):
         extract(customers(spark, (2, 1)), warehouse.stage, [CUSTOMER], [1])
-    assert rows_of(warehouse.stage.read(CUSTOMER), "customer_id") == [(1,)]
+    staged = warehouse.stage.read(CUSTOMER)
+    assert rows_of(staged, "customer_id") == [(1,)]
+    (abandoned,) = warehouse.stage.of_system("ecommerce").unused_folders()
+    assert not any(abandoned in name for name in staged.inputFiles())
 
 
 def test_only_open_batches_that_changed_are_extracted_again(spark, warehouse):

@@ -73,7 +73,8 @@ def jdbc_requests(spark, odd_source):
 
 
 def test_a_database_filters_and_counts_by_itself(spark, odd_source, jdbc_requests):
-    database = JdbcSource(spark, {"url": "jdbc:made-up"}, {CUSTOMER.name: "accounts"}, connections=4)
+    names = {CUSTOMER.name: "accounts"}
+    database = JdbcSource(spark, {"url": "jdbc:made-up"}, names, connections=4)
     expected = odd_source.read(CUSTOMER, [0, 3]).collect()
     assert_same_rows(database.read(CUSTOMER, [0, 3]).collect(), expected)
 

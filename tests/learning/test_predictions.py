@@ -51,7 +51,8 @@ def area_under_roc(rows, outcome):
 
 def test_forecast_rows(spark, data_dir):
     result = demand_forecast(spark, data_dir)
-    assert_meets_specification(result.drop("forecast_units"), "demand_actuals_and_baseline", data_dir)
+    known = result.drop("forecast_units")
+    assert_meets_specification(known, "demand_actuals_and_baseline", data_dir)
     assert all(0 <= row.forecast_units < math.inf for row in result.collect())
 
 

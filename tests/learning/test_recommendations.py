@@ -3,7 +3,16 @@
 from collections import Counter, defaultdict
 from itertools import islice
 
-from starloom.learning.recommendations import PRIOR_WEIGHT, product_recommendations
+import pytest
+
+from starloom.learning import CUTOFF_DATE
+from starloom.learning.recommendations import (
+    PRIOR_WEIGHT,
+    product_recommendations,
+    recommended_products,
+)
+from starloom.plans.product_dimension import product_attributes
+from starloom.plans.sale_lines import sale_lines
 from tests.support.compare import assert_same_rows, sql_rows
 
 PURCHASES = """
@@ -20,7 +29,7 @@ def owned_products(bought):
     return owned
 
 
-def test_lists_are_those_of_scoring_every_product(spark, data_dir):
+def scoring_every_product(data_dir, length):
     bought = sql_rows(data_dir, BEFORE)
     buyers = Counter((product, category) for _, product, category in bought)
     category_buyers = Counter(category for *_, category in bought)
@@ -33,9 +42,21 @@ def test_lists_are_those_of_scoring_every_product(spark, data_dir):
             for (product, category), n in buyers.items()
             if product not in owned
         }
-        best = sorted(scores.items(), key=lambda item: (-item[1], item[0]))[:10]
+        best = sorted(scores.items(), key=lambda item: (-item[1], item[0]))[:length]
         expected += [(customer, position, *item) for position, item in enumerate(best, 1)]
-    assert_same_rows(product_recommendations(spark, data_dir).collect(), expected)
+    return expected
+
+
+def test_lists_are_those_of_scoring_every_product(spark, data_dir):
+    result = product_recommendations(spark, data_dir)
+    assert_same_rows(result.collect(), scoring_every_product(data_dir, 10))
+
+
+@pytest.mark.parametrize("page_size", [3, 4])
+def test_lists_are_the_same_when_buyers_own_whole_pages(odd_source, odd_dir, page_size):
+    sales, products = sale_lines(odd_source), product_attributes(odd_source)
+    result = recommended_products(sales, products, CUTOFF_DATE, 3, page_size)
+    assert_same_rows(result.collect(), scoring_every_product(odd_dir, 3))
 
 
 def test_more_hits_than_recommending_the_most_popular(spark, large_sample_dir):

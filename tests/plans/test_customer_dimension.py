@@ -44,7 +44,7 @@ def test_the_dimension_is_stored_after_every_batch(adopted, odd_source, odd_rows
         assert_same_rows(stored, by_hand_up_to(odd_rows, batch_id))
 
 
-def test_a_restart_continues_after_the_last_finished_batch(warehouse, adopted, odd_source, odd_rows):
+def test_a_restart_follows_the_last_finished_batch(warehouse, adopted, odd_source, odd_rows):
     with dies_before_commit("customer_dim", after=2):
         adopted.catch_up(odd_source)
     restarted = CustomerDimension(warehouse)
@@ -73,7 +73,7 @@ def test_reports_agree_with_the_metrics_worked_out_from_the_source(warehouse, od
 
 
 def test_four_days_of_inserts_and_updates(spark, warehouse):
-    """Each day inserts or updates some accounts and gives each an address; day 3 only moves some."""
+    """Accounts that are inserted or updated also get an address. Day 3 brings only addresses."""
     days = {1: range(1, 201), 2: range(201, 241), 4: range(180, 266)}
     accounts = [
         account(key, day, email=f"{key}@mail.example" + ("_UPD" if day == 4 and key < 241 else ""))

@@ -41,7 +41,8 @@ def test_a_supplier_change_alone_reaches_its_products(spark, warehouse):
     dimension = ProductDimension(warehouse)
     dimension.load(source, [1])
     dimension.load(source, [2])
-    assert rows_of(dimension.read(), "product_id", "supplier_name") == [(1, "Late & Co"), (2, "N/A")]
+    names = rows_of(dimension.read(), "product_id", "supplier_name")
+    assert names == [(1, "Late & Co"), (2, "N/A")]
 
 
 def test_a_location_that_passes_to_another_store_updates_both(spark, warehouse):

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from starloom.model.tables import LONG, TEXT, StoredTable, columns
 from starloom.storage.commit_log import ConcurrentWriteError
 from starloom.storage.keyed_table import BatchOrderError
-from tests.support.compare import rows_of
+from tests.support.compare import final_plan, rows_of
 from tests.support.faults import dies_before_commit
 from tests.support.tables import frame
 
-NAMES = StoredTable("names", columns(k=LONG, name=TEXT), key=("k",))
+NAMES = StoredTable("names", columns(k=LONG, name=TEXT), key=("k",), rising=("k",))
 
 
 @pytest.fixture
@@ -52,6 +52,24 @@ def test_reading_by_other_columns_sees_only_current_values(table, names):
     assert rows_of(table.read_matching(names((0, "old")), on=["name"])) == [(2, "old")]
 
 
+def test_the_range_of_the_wanted_keys_reaches_the_scan(table, names, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    table.upsert(names((1, "a"), (5, "b"), (6, "c")))
+    plan = final_plan(table.read_matching(names((5, ""), (8, ""))))
+    assert "GreaterThanOrEqual(k,5), LessThanOrEqual(k,8)" in plan
+    assert table.read_matching(names()).collect() == []
+
+
+def test_folders_are_unused_once_no_kept_version_needs_them(table, names):
+    table.upsert(names((1, "a")))
+    table.upsert(names((2, "b")))
+    assert table.unused_folders(versions_kept=1) == []
+    layers = table.head().layers
+    table.compact(max_layers=1)
+    assert table.unused_folders(versions_kept=2) == []
+    assert [path.split("/names/")[1] for path in table.unused_folders(1)] == sorted(layers)
+
+
 def test_compaction_keeps_rows_and_bookkeeping(table, names):
     for batch in range(1, 5):
         table.upsert(names((0, str(batch)), (batch, "x")), [batch], progress=batch)

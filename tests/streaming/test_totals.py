@@ -72,7 +72,8 @@ def test_a_waiting_order_goes_when_its_line_moves_to_another(feed, run):
     assert rows_of(run("stream_web_sales"), "order_id", "status") == [(8, "waiting")]
     land(feed, ORDER_LINE, [change(ORDER_LINE, 1, batch=2, order_id=9)])
     land(feed, ORDER, [change(ORDER, 9)])
-    assert rows_of(run("stream_web_sales"), "order_id", "status", "line_count") == [(9, "placed", 1)]
+    totals = run("stream_web_sales")
+    assert rows_of(totals, "order_id", "status", "line_count") == [(9, "placed", 1)]
 
 
 def test_a_late_order_joins_two_sessions(feed, run):

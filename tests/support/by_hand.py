@@ -104,12 +104,12 @@ def _update(row, account, places):
                 row[name.removeprefix("customer_")] = _referral(value) if is_code else value
     for role in ("billing", "shipping"):
         versions = [
-            (p["customer_address_updated_at"], p["customer_address_id"], p["customer_address"] or "")
+            (p["customer_address_updated_at"], p["customer_address_id"], p["customer_address"])
             for p in places
             if p["customer_address_type"] == role[0].upper()
         ]
-        updated_at, _, text = max(versions, default=(None, None, ""))
-        if fields := _address_fields(text):
+        updated_at, _, text = max(versions, default=(None, None, None))
+        if fields := _address_fields(text or ""):
             row.update({f"{role}_{name}": value for name, value in fields.items()})
             times.append(updated_at)
     if times:

@@ -33,7 +33,7 @@ def check(spark):
 
 def test_postal_address_splits_into_five_fields(check):
     cases = {
-        "Ada Quill\n1 Elm Row\nFarwick, ZD 04302": ("Ada Quill", "1 Elm Row", "Farwick", "ZD", "04302"),
+        "Ada\n1 Elm Row\nFarwick, ZD 04302": ("Ada", "1 Elm Row", "Farwick", "ZD", "04302"),
         "Bo\n2 Low St, rear\nOld Norby,QD 751": ("Bo", "2 Low St, rear", "Old Norby", "QD", "751"),
         " Cy \r\n3 Way\r\n Ash ,\tq.b.\v1 \r": (" Cy \r", "3 Way\r", " Ash ", "q.b.", "1"),
         "\n\n,a b": ("", "", "", "a", "b"),
@@ -108,7 +108,7 @@ def test_cents_take_halves_away_from_zero(check):
 
 
 def test_implausible_prices_have_no_cents(check):
-    cases = {999_999_999.99: 99_999_999_999, 1e9: None, -1e300: None, math.inf: None, math.nan: None}
+    cases = {999_999_999.99: 99_999_999_999, **dict.fromkeys([1e9, -1e300, math.inf, math.nan])}
     check(cents("value"), cases, "double")
 
 

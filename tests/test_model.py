@@ -16,7 +16,11 @@ def test_declaration_matches_the_sample_files(spark, sample_dir, table):
 
 @pytest.mark.parametrize(
     "mistake",
-    [{"key": "nope"}, {"parent": Link("nope", CUSTOMER, "customer_id")}, {"text_limits": {"nope": 1}}],
+    [
+        {"key": "nope"},
+        {"parent": Link("nope", CUSTOMER, "customer_id")},
+        {"text_limits": {"nope": 1}},
+    ],
 )
 def test_roles_must_name_declared_columns(mistake):
     with pytest.raises(ValueError, match="nope"):
