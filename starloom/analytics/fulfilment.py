@@ -34,6 +34,7 @@ class _OrdersSpreadOut:
     """The same totals and ranks from partial aggregates and slices, for orders of any size."""
 
     def with_totals(self, lines: DataFrame, **totals: Column) -> DataFrame:
+        lines = materialize(lines)
         named = [value.alias(name) for name, value in totals.items()]
         return lookup(lines, lines.groupBy("order_id").agg(*named), "order_id", "inner")
 

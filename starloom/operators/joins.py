@@ -4,7 +4,10 @@ Adaptive execution splits an oversized join partition over several tasks, but on
 come straight from a shuffle of their own and no later step counts on the join's partitioning. The
 usual lookup, against an aggregate on the join key, fails that test and leaves a hot key in one
 task. These joins compare keys with ``<=>``, which Spark partitions differently from the bare
-columns, so the split always applies. Small sides are still broadcast, by Spark's own size check.
+columns, so the split applies. Small sides are still broadcast, by Spark's own size check.
+
+Two of these joins in a row on the same key would share their partitioning again; materialize the
+rows in between.
 """
 
 from collections.abc import Sequence
