@@ -1,7 +1,7 @@
 """Copying batches of changed rows from a source into the stage, uncleaned."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,26 +24,25 @@ def extract(
 
     Each table is scanned once and not shuffled, however many batches are asked for.
     """
-    counts = {}
-    for system in sorted({table.system for table in tables if batch_ids}):
-        rows = {table: source.read(table, batch_ids) for table in tables if table.system == system}
-        counts.update(stage.of_system(system).replace(rows, batch_ids))
-    for (name, batch_id), row_count in counts.items():
-        logger.info("batch %d: staged %d rows of %s", batch_id, row_count, name)
-    return counts
+    return _extract(source, stage, dict.fromkeys(tables, batch_ids) if batch_ids else {})
 
 
 def extract_changed(
     source: Source, stage: Stage, tables: Sequence[SourceTable], closed: Collection[int] = ()
 ) -> RowCounts:
-    """Stage the batches that are new or have changed in size, except the ``closed`` ones."""
-    staged = stage.row_counts(tables)
-    changed = {
-        batch_id
-        for (name, batch_id), row_count in source.row_counts(tables).items()
-        if staged.get((name, batch_id)) != row_count and batch_id not in closed
-    }
-    return extract(source, stage, tables, sorted(changed))
+    """Stage each table's batches that are new or have changed in size.
+
+    What is staged of a ``closed`` batch stays, because loads have already been made from it.
+    """
+    by_name = {table.name: table for table in tables}
+    staged, wanted = stage.row_counts(tables), {}
+    for (name, batch_id), row_count in sorted(source.row_counts(tables).items()):
+        held = staged.get((name, batch_id))
+        if held is None or (held != row_count and batch_id not in closed):
+            wanted.setdefault(by_name[name], []).append(batch_id)
+        elif row_count > held:
+            logger.warning("batch %d is closed: new rows of %s in it are left out", batch_id, name)
+    return _extract(source, stage, wanted)
 
 
 def extract_stage_batch(
@@ -63,3 +62,19 @@ def extract_stage_batch(
         for table in tables
     )
     return staged.select(*[name for name in staged.columns if name != "batch_id"], "batch_id")
+
+
+def _extract(
+    source: Source, stage: Stage, wanted: Mapping[SourceTable, Sequence[int]]
+) -> RowCounts:
+    counts = {}
+    for system in sorted({table.system for table in wanted}):
+        tables = [table for table in wanted if table.system == system]
+        store = stage.of_system(system)
+        delivery = store.write({table: source.read(table, wanted[table]) for table in tables})
+        replaced = [(table.name, batch_id) for table in tables for batch_id in wanted[table]]
+        store.publish(delivery, replaced)
+        counts.update(delivery.row_counts)
+    for (name, batch_id), row_count in counts.items():
+        logger.info("batch %d: staged %d rows of %s", batch_id, row_count, name)
+    return counts

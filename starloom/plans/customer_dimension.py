@@ -90,12 +90,15 @@ class CustomerDimension(IncrementalLoad):
 
     def reload_from(self, source: Source, batch_id: int) -> None:
         """Apply a batch and all later ones afresh, because that batch has received more rows."""
-        batch_ids = [batch for batch in source.batch_ids(self.inputs) if batch >= batch_id]
+        later = [batch for batch in source.batch_ids(self.inputs) if batch > batch_id]
         with scratch_scope(self.spark):
-            self._apply_to(self.table.before_batch(batch_id), source, batch_ids)
+            self._apply(source, [batch_id, *later])
 
     def rebuild(self, source: Source) -> None:
-        """Replace the dimension by the source's current rows, taken as one single batch."""
+        """Replace the dimension by the source's current rows, taken as one single batch.
+
+        Surrogate keys are handed out anew, so a fact that points to them must be reset as well.
+        """
         batch_ids = source.batch_ids(self.inputs)
         nobody = empty_frame(self.spark, CUSTOMER_DIM.schema)
         one_batch = F.lit(min(batch_ids, default=0)).cast("long")
@@ -127,9 +130,10 @@ class CustomerDimension(IncrementalLoad):
         return self._quarantine.read(REJECTED_ADDRESSES)
 
     def _apply(self, source: Source, batch_ids: list[int]) -> None:
-        self._apply_to(self.table.head(), source, batch_ids)
-
-    def _apply_to(self, version: Version, source: Source, batch_ids: list[int]) -> None:
+        version = self.table.before_batch(batch_ids[0])
+        # Compacting before a batch, not after it, spares a reload of that batch doing it again.
+        if version == self.table.head():
+            version = self.table.compact()
         customers, addresses = source.read(CUSTOMER, batch_ids), source.read(ADDRESS, batch_ids)
         stored = self.table.read_matching(named_customers(customers, addresses), version=version)
         marks = key_marks(self.table.read(version))
@@ -149,7 +153,6 @@ class CustomerDimension(IncrementalLoad):
                 version, layer, [report.batch_id], [dataclasses.asdict(report)]
             )
             logger.info("customer_dim: %s", report)
-        self.table.compact()
 
 
 def changed_rows(
@@ -160,8 +163,11 @@ def changed_rows(
     ``stored`` holds at least the stored rows of all customers that the batches name.
     """
     accounts = customers.select(F.col("customer_id").alias("customer_key"), "batch_id")
-    new_keys = new_surrogate_keys(accounts, stored, "customer_key", after=highest_key)
-    rows = rows_after_each_batch(stored, customer_changes(customers, addresses))
+    new_keys, rows = in_parallel(
+        stored.sparkSession,
+        lambda: new_surrogate_keys(accounts, stored, "customer_key", after=highest_key),
+        lambda: rows_after_each_batch(stored, customer_changes(customers, addresses)),
+    )
     return with_surrogate_keys(rows, new_keys, "customer_key")
 
 

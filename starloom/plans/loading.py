@@ -34,6 +34,7 @@ class IncrementalLoad(ABC):
 
     def load(self, source: Source, batch_ids: Sequence[int] | None = None) -> list[int]:
         """Apply the :meth:`pending` batches and return their ids."""
+        self.table.create()
         pending = self.pending(source, batch_ids)
         if pending:
             with scratch_scope(self.spark):

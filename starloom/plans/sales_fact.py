@@ -1,6 +1,7 @@
 """The one sales fact of both channels, kept right through corrections and late rows."""
 
 import dataclasses
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,7 +110,7 @@ class SalesFact(IncrementalLoad):
             standard_order_lines(source.current(ORDER_LINE, batch_ids)),
             standard_till_lines(source.current(TILL_LINE, batch_ids)),
         ]
-        lines = self._resolved(union_all([*arrived, self._lines_to_review(source, batch_ids)]))
+        lines = self._resolved(union_all([*arrived, self._lines_to_revisit(source, batch_ids)]))
         has_changed = ~F.struct(*_DERIVED_COLUMNS).eqNullSafe(F.col("as_stored"))
         self.table.upsert(lines.where(has_changed), batch_ids)
 
@@ -133,7 +134,7 @@ class SalesFact(IncrementalLoad):
         holders = claims.join(stored, "loyalty_number", "left")
         self._cards.upsert(holders.where("stored_id IS NULL OR customer_id < stored_id"), batch_ids)
 
-    def _lines_to_review(self, source: Source, batch_ids: list[int]) -> DataFrame:
+    def _lines_to_revisit(self, source: Source, batch_ids: list[int]) -> DataFrame:
         """The stored lines that the batches may affect without bringing a new row of them."""
         applied = self.table.head().batches
         lines = self.table.read()
@@ -146,7 +147,9 @@ class SalesFact(IncrementalLoad):
             lines = materialize(unmatched(unsettled, union_all(replaced), self.table.key))
         return lines.withColumn("as_stored", F.struct(*_DERIVED_COLUMNS))
 
-    def _unsettled_since(self, batch_id: int):
+    def _unsettled_since(self, batch_id: int) -> Callable[[DataFrame], DataFrame]:
+        """A filter for the stored lines that are open, or whose order or card changed since."""
+
         # Written out, the few revised keys have a known size and can be broadcast past the fact.
         def revised(table: KeyedTable, flag: str) -> DataFrame:
             keys = table.read().where(F.col("revised_in") > batch_id)

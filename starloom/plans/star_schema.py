@@ -127,11 +127,11 @@ def adhoc_star_sql(
 ) -> DataFrame:
     """Answer SQL on the five star-schema views; by default, quarterly sales by category.
 
-    A warehouse that holds a star schema is queried as it stands. An empty one is first loaded
-    with all batches of the source.
+    A given warehouse is queried as it stands. Without one, all batches of the source are first
+    loaded into a new warehouse.
     """
     star = StarSchema(Warehouse(spark, warehouse_dir))
-    if not star.sales.table.head().batches:
+    if warehouse_dir is None:
         star.load(ParquetSource(spark, data_dir))
     star.publish_views()
     return spark.sql(sql)

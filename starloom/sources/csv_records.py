@@ -11,7 +11,7 @@ from starloom.operators.frames import conform
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 
 # Timestamps are written "yyyy-MM-dd HH:mm:ss" or "MM/dd/yyyy HH:mm:ss".
-_YEAR_FIRST_TIMESTAMP = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_YEAR_FIRST_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _MONTH_FIRST_DATE = r"\A(\d\d)/(\d\d)/(\d{4}) "
 
 # RFC 4180 quoting, with white space kept as it is.

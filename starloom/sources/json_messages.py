@@ -10,8 +10,8 @@ from starloom.model.tables import BOOLEAN, DATE, TEXT, TIMESTAMP, SourceTable, c
 
 # ISO 8601 without a zone. Spark's own JSON reader would also take numbers and looser spellings.
 _ISO_FORMS = {
-    DATE: r"\A\d{4}-\d\d-\d\d\z",
-    TIMESTAMP: r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?\z",
+    DATE: r"\A(?!0000)\d{4}-\d\d-\d\d\z",
+    TIMESTAMP: r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?\z",
 }
 
 _STRICT_JSON = {

@@ -183,14 +183,20 @@ class KeyedTable:
             reports=[*base.reports, *reports],
             progress=base.progress if progress is None else progress,
         )
-        self._log.write(version.number, dataclasses.asdict(version))
+        record = {
+            "schema": self.declaration.schema.simpleString(),
+            "key": self.key,
+            "version": dataclasses.asdict(version),
+        }
+        self._log.write(version.number, record)
         return version
 
-    def compact(self, max_layers: int = MAX_LAYERS) -> None:
-        """Fold the layers into one if there are too many. The rows stay the same."""
+    def compact(self, max_layers: int = MAX_LAYERS) -> Version:
+        """Fold the layers into one if there are too many, and return the newest version."""
         head = self.head()
-        if len(head.layers) > max_layers:
-            self.commit(dataclasses.replace(head, layers=()), self._write(self.read(head), head))
+        if len(head.layers) <= max_layers:
+            return head
+        return self.commit(dataclasses.replace(head, layers=()), self._write(self.read(head), head))
 
     def unused_folders(self, versions_kept: int) -> list[str]:
         """The data folders that none of the newest versions needs, for a retention job to delete.
@@ -206,15 +212,16 @@ class KeyedTable:
         return [self._folder.url(f"data/{name}") for name in unused]
 
     def _version(self, number: int) -> Version:
-        return Version(**self._log.read(number)) if number else Version()
+        return Version(**self._log.read(number)["version"]) if number else Version()
 
     def _write(self, rows: DataFrame, base: Version, remove: Column | None = None) -> str:
         layer = _new_layer_name()
         removed = F.lit(False) if remove is None else remove.eqNullSafe(True)
         tagged = rows.withColumns({"_layer": F.lit(base.number + 1), "_removed": removed})
+        stored = conform(tagged, self._layout)
         if self.declaration.rising:
-            tagged = tagged.sortWithinPartitions(*self.declaration.rising)
-        conform(tagged, self._layout).write.parquet(self._folder.url(layer))
+            stored = stored.sortWithinPartitions(*self.declaration.rising)
+        stored.write.parquet(self._folder.url(layer))
         return layer
 
     def _scan(self, layers: Sequence[str]) -> DataFrame:

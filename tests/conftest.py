@@ -11,11 +11,21 @@ from starloom.storage.warehouse import Warehouse
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import write_tables
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # Thousands of tiny queries spend their time on compiling and describing plans, not on rows.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = build_session("starloom-tests", "local[*]", settings)
+    session = build_session("starloom-tests", "local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -58,7 +68,7 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
 def data_dir(request) -> str:
     """Each of the three sets of tables in turn."""
     return request.getfixturevalue(request.param)

@@ -7,7 +7,7 @@ import pytest
 
 from starloom.ingest.extract import extract, extract_changed, extract_stage_batch
 from starloom.ingest.instore import InstoreExtract, ManifestMismatchError
-from starloom.model.operational import CUSTOMER, INSTORE_TABLES, PRODUCT, STORE, TILL_LINE
+from starloom.model.operational import CUSTOMER, INSTORE_TABLES, ORDER, PRODUCT, STORE, TILL_LINE
 from starloom.sources.base import FrameSource
 from tests.support.compare import assert_meets_specification, final_plan, rows_of
 from tests.support.faults import dies_before_commit
@@ -47,15 +47,23 @@ def test_an_interrupted_extract_leaves_the_earlier_one(spark, warehouse):
     assert not any(abandoned in name for name in staged.inputFiles())
 
 
-def test_only_open_batches_that_changed_are_extracted_again(spark, warehouse):
+def test_only_open_batches_that_changed_are_extracted_again(spark, warehouse, caplog):
     stage, first = warehouse.stage, [(1, 1), (2, 2), (3, 3)]
     extract_changed(customers(spark, *first), stage, [CUSTOMER])
     grown = customers(spark, *first, (4, 1), (5, 3), (6, 4))
     counts = extract_changed(grown, stage, [CUSTOMER], closed={1})
     assert counts == {("ecom_customer", 3): 2, ("ecom_customer", 4): 1}
+    assert "batch 1 is closed" in caplog.text
     assert extract_changed(grown, stage, [CUSTOMER], closed={1}) == {}
 
 
+def test_a_closed_batch_still_takes_a_table_that_was_never_staged(spark, warehouse):
+    source = source_of(spark, {CUSTOMER: [change(CUSTOMER, 1)], ORDER: [change(ORDER, 1)]})
+    extract(source, warehouse.stage, [CUSTOMER], [1])
+    counts = extract_changed(source, warehouse.stage, [CUSTOMER, ORDER], closed={1})
+    assert counts == {("ecom_order", 1): 1}
+
+
 def test_a_batch_without_rows_stages_nothing(spark, sample_dir):
     assert extract_stage_batch(spark, sample_dir, batch_id=99).collect() == []
 
