@@ -27,7 +27,7 @@ from starloom.plans.customer_rules import (
 )
 from starloom.plans.loading import IncrementalLoad
 from starloom.runtime.parallel import in_parallel
-from starloom.runtime.scratch import scratch_scope
+from starloom.runtime.scratch import materialize, scratch_scope
 from starloom.sources.base import RowCounts, Source
 from starloom.sources.parquet import ParquetSource
 from starloom.storage.keyed_table import Version
@@ -54,6 +54,7 @@ class LoadReport:
     inserted_rows: int
     updated_rows: int
     total_rows: int
+    highest_key: int
 
 
 class CustomerDimension(IncrementalLoad):
@@ -70,7 +71,7 @@ class CustomerDimension(IncrementalLoad):
 
     def adopt(self, rows: DataFrame) -> None:
         """Begin with the rows of an existing dimension, unless one is stored already."""
-        if not self.table.head().number:
+        if not self.table.exists():
             self.table.replace(rows)
 
     def catch_up(
@@ -135,9 +136,13 @@ class CustomerDimension(IncrementalLoad):
         if version == self.table.head():
             version = self.table.compact()
         customers, addresses = source.read(CUSTOMER, batch_ids), source.read(ADDRESS, batch_ids)
-        stored = self.table.read_matching(named_customers(customers, addresses), version=version)
-        marks = key_marks(self.table.read(version))
-        written, rejected, staged = in_parallel(
+        stored, marks, staged = in_parallel(
+            self.spark,
+            lambda: self._stored_rows(named_customers(customers, addresses), version),
+            lambda: self._marks(version),
+            lambda: source.row_counts(self.inputs),
+        )
+        written, rejected = in_parallel(
             self.spark,
             lambda: self.table.write_batches(
                 changed_rows(customers, addresses, stored, marks.highest_key), batch_ids, version
@@ -145,7 +150,6 @@ class CustomerDimension(IncrementalLoad):
             lambda: self._quarantine.replace(
                 {REJECTED_ADDRESSES: rejected_addresses(addresses, customers, stored)}, batch_ids
             ),
-            lambda: source.row_counts(self.inputs),
         )
         for report in _reports(written.rows, batch_ids, marks, {**staged, **rejected}):
             layer = written.layers.get(report.batch_id)
@@ -154,6 +158,18 @@ class CustomerDimension(IncrementalLoad):
             )
             logger.info("customer_dim: %s", report)
 
+    def _stored_rows(self, named: DataFrame, version: Version) -> DataFrame:
+        """The rows that the batches touch, fetched once for the three steps that need them."""
+        rows = self.table.read_matching(named, version=version)
+        return materialize(rows) if version.layers else rows
+
+    def _marks(self, version: Version) -> KeyMarks:
+        """The size and highest key, from the last report unless the rows came without one."""
+        if not version.reports:
+            return key_marks(self.table.read(version))
+        last = LoadReport(**version.reports[-1])
+        return KeyMarks(last.total_rows, last.highest_key)
+
 
 def changed_rows(
     customers: DataFrame, addresses: DataFrame, stored: DataFrame, highest_key: int
@@ -255,4 +271,5 @@ def _reports(
             inserted_rows=inserted,
             updated_rows=changed.row_count - inserted,
             total_rows=total_rows,
+            highest_key=highest_key,
         )

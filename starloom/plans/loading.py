@@ -58,6 +58,5 @@ def overlaid_members(
         changes: One partial dimension row per member and batch, null where nothing was supplied.
     """
     (key,) = dimension.key
-    members = dimension.read()
-    new_keys = new_surrogate_keys(log, members, key, after=key_marks(members).highest_key)
+    new_keys = new_surrogate_keys(log, stored, key, after=key_marks(dimension.read()).highest_key)
     return with_surrogate_keys(overlay(union_all([as_stored(stored), changes]), key), new_keys, key)

@@ -133,5 +133,7 @@ def adhoc_star_sql(
     star = StarSchema(Warehouse(spark, warehouse_dir))
     if warehouse_dir is None:
         star.load(ParquetSource(spark, data_dir))
+    elif not star.sales.table.exists():
+        raise FileNotFoundError(f"{warehouse_dir} holds no star schema")
     star.publish_views()
     return spark.sql(sql)

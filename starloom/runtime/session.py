@@ -4,11 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+LIBRARY_SETTINGS = {
     # Joins on keys that may be hot count on adaptive execution to split them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -21,8 +20,8 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """A session with the library's defaults. Without a master, ``spark-submit`` decides."""
+    """A session with the library's settings. Without a master, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**LIBRARY_SETTINGS, **(settings or {})}).getOrCreate()

@@ -32,9 +32,9 @@ def read_topic(
 def topic_records(messages: DataFrame, first_day: date) -> DataFrame:
     """Landing-feed records from the rows of Spark's Kafka source.
 
-    A message's key is ``<table>:<id>`` and its value is the JSON row. Each day is one batch, and
-    ``first_day`` is batch 1. Record ids are unique in the topic and ascend within a partition,
-    which is where all messages about one id lie.
+    A message's key is ``<table>:<id>`` and its value is the JSON row. Each day in the session's
+    time zone is one batch, and ``first_day`` is batch 1. Record ids are unique in the topic and
+    ascend within a partition, which is where all messages about one id lie.
     """
     entity = F.substring_index(F.col("key").cast("string"), ":", 1)
     records = messages.select(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model.tables import Table
+from starloom.runtime.files import Folder
 from starloom.sources.base import Source, only_batches
 
 # Keeps a stream that starts on a large backlog from taking all of it in one micro-batch.
@@ -24,6 +25,8 @@ class ParquetSource(Source):
 
     def read_stream(self, table: Table, max_bytes: int = MAX_MICRO_BATCH_BYTES) -> DataFrame:
         """The table's files, present and future, as a stream."""
+        if not Folder(self.spark, self._folder).exists(f"{table.name}.parquet"):
+            raise FileNotFoundError(f"{self._folder} holds no {table.name}.parquet")
         # A file stream refuses the plain path of a single file, but takes a glob that matches it.
         pattern = f"{self._folder}/{{{table.name}.parquet}}"
         reader = self.spark.readStream.schema(table.schema)

@@ -70,6 +70,10 @@ class KeyedTable:
         """The newest version."""
         return self._version(self._log.last_number())
 
+    def exists(self) -> bool:
+        """Whether anything was ever committed."""
+        return self._log.last_number() > 0
+
     def before_batch(self, batch_id: int) -> Version:
         """The newest state without that batch or any higher one, to read or to build on."""
         version = head = self.head()
@@ -125,9 +129,8 @@ class KeyedTable:
 
     def create(self) -> None:
         """Commit the table empty, unless it exists."""
-        head = self.head()
-        if not head.number:
-            self.commit(head)
+        if not self.exists():
+            self.commit(Version())
 
     def reset(self) -> None:
         """Commit the table empty and forget which batches were applied."""

@@ -112,7 +112,8 @@ class TopicIngestion(ContinuousJob):
 
     def _deliver_to_quarantine(self, rejected: DataFrame, epoch: int) -> None:
         if self._quarantine.progress() < epoch:
-            delivery = self._quarantine.write({REJECTED_MESSAGES: rejected})
+            rows = rejected.select(*REJECTED_MESSAGES.schema.names).distinct()
+            delivery = self._quarantine.write({REJECTED_MESSAGES: rows})
             self._quarantine.publish(delivery, progress=epoch)
 
 
@@ -136,6 +137,7 @@ def _verdicts(messages: DataFrame, firsts: DataFrame) -> DataFrame:
         messages.join(staged, "record_id", "left")
         .withColumn("status", F.coalesce("status", not_staged))
         .select(*MESSAGE_LOG.schema.names)
+        .distinct()
     )
     displaced = firsts.where("displaced IS NOT NULL").select("displaced.*")
     return entries.unionByName(displaced.withColumn("status", F.lit(DUPLICATE)))

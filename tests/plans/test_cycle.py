@@ -82,6 +82,11 @@ def test_analysts_query_the_stored_star_without_secrets(spark, cycled, empty_dir
     assert not {"password", "credit_card_number"} & set(ask("TABLE customer_dim").columns)
 
 
+def test_a_folder_without_a_star_schema_is_not_queried(spark, warehouse, empty_dir):
+    with pytest.raises(FileNotFoundError, match="no star schema"):
+        adhoc_star_sql(spark, empty_dir, warehouse_dir=warehouse.folder)
+
+
 def test_nothing_is_transformed_while_a_system_is_missing(spark, warehouse):
     stage_all_systems(source_of(spark, {ORDER: [change(ORDER, 1)]}), warehouse)
     assert warehouse.stage.batch_ids([ORDER]) == [1]

@@ -40,7 +40,7 @@ def run_out_of_order(job, spark, warehouse, feed, records, dying):
         land(feed, LANDING_FEED, portion)
         return job(spark, str(feed), warehouse_dir=warehouse.folder)
 
-    deliver_and_run(records[len(records) // 2 :])
+    deliver_and_run(records[len(records) // 2 :] * 2)
     with dies_before_commit(*dying):
         deliver_and_run(records[::2])
     return deliver_and_run(records[1::2])

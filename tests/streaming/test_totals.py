@@ -68,6 +68,7 @@ def test_a_day_that_loses_its_only_line_has_no_row(spark, feed, warehouse):
 
 
 def test_a_waiting_order_goes_when_its_line_moves_to_another(feed, run):
+    land(feed, ORDER, [])
     land(feed, ORDER_LINE, [change(ORDER_LINE, 1, order_id=8)])
     assert rows_of(run("stream_web_sales"), "order_id", "status") == [(8, "waiting")]
     land(feed, ORDER_LINE, [change(ORDER_LINE, 1, batch=2, order_id=9)])
@@ -76,6 +77,11 @@ def test_a_waiting_order_goes_when_its_line_moves_to_another(feed, run):
     assert rows_of(totals, "order_id", "status", "line_count") == [(9, "placed", 1)]
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(run):
+    with pytest.raises(FileNotFoundError, match="ecom_order.parquet"):
+        run("stream_hourly_orders")
+
+
 def test_a_late_order_joins_two_sessions(feed, run):
     def orders(*times):
         return [
