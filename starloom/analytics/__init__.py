@@ -1,7 +1,7 @@
 """Reports for marketing, pricing and logistics.
 
-The functions that take sale lines work on ``SalesFact.sale_lines()`` of a loaded warehouse just as
-on lines harmonized straight from the sources. Nulls count as 0 in every sum.
+Each job takes the folder of a loaded warehouse or that of the source tables. Nulls count as 0 in
+every sum.
 """
 
 from datetime import date

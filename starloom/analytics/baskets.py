@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.analytics.inputs import report_inputs
 from starloom.operators.frames import union_all
 from starloom.operators.graphs import weighted_pagerank
 from starloom.operators.itemsets import frequent_itemsets
 from starloom.operators.joins import lookup
-from starloom.plans.sale_lines import web_sales
+from starloom.plans.sale_lines import WEB_CHANNEL
 from starloom.runtime.parallel import in_parallel
 from starloom.runtime.scratch import materialize
-from starloom.sources.parquet import ParquetSource
 
 BUNDLE_SIZES = (3, 4)
 DAMPING = 0.85
@@ -54,19 +54,22 @@ def anchor_products(sales: DataFrame, min_baskets: int, iterations: int) -> Data
 
 def basket_pairs(spark: SparkSession, data_dir: str, *, min_baskets: int = 3) -> DataFrame:
     """Products bought together in web orders, for cross-selling."""
-    return associated_pairs(web_sales(ParquetSource(spark, data_dir)), min_baskets)
+    sales = report_inputs(spark, data_dir).channel_sales(WEB_CHANNEL)
+    return associated_pairs(sales, min_baskets)
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str, *, min_baskets: int = 5) -> DataFrame:
     """Sets of three or four products that are often ordered together, for bundle pricing."""
-    return bundle_candidates(web_sales(ParquetSource(spark, data_dir)), min_baskets)
+    sales = report_inputs(spark, data_dir).channel_sales(WEB_CHANNEL)
+    return bundle_candidates(sales, min_baskets)
 
 
 def product_copurchase_rank(
     spark: SparkSession, data_dir: str, *, min_baskets: int = 3, iterations: int = 10
 ) -> DataFrame:
     """The products that pull others into baskets, by their centrality among frequent pairs."""
-    return anchor_products(web_sales(ParquetSource(spark, data_dir)), min_baskets, iterations)
+    sales = report_inputs(spark, data_dir).channel_sales(WEB_CHANNEL)
+    return anchor_products(sales, min_baskets, iterations)
 
 
 def _basket_contents(sales: DataFrame) -> DataFrame:

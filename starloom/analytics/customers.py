@@ -7,16 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.analytics import REPORT_DATE
+from starloom.analytics.inputs import report_inputs
 from starloom.functions.dates import completed_years, month_start
 from starloom.functions.numbers import total
 from starloom.model.operational import CUSTOMER
 from starloom.model.star import NOT_AVAILABLE
 from starloom.operators.joins import lookup
 from starloom.operators.ordered import count_before, sum_before, with_running
-from starloom.plans.customer_rules import customer_attributes
-from starloom.plans.sale_lines import WEB_CHANNEL, purchases, sale_lines, till_sales
+from starloom.plans.sale_lines import WEB_CHANNEL, purchases, till_sales
 from starloom.runtime.scratch import materialize
-from starloom.sources.parquet import ParquetSource
 
 # Ages in completed years, both ends included.
 AGE_COHORTS = ((0, 24), (25, 44), (45, 64), (65, 110))
@@ -198,32 +197,31 @@ def referral_age_sales(
     spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
 ) -> DataFrame:
     """Which referral sources and age cohorts bring buying customers and revenue."""
-    source = ParquetSource(spark, data_dir)
-    customers = customer_attributes(source.read(CUSTOMER))
-    return referral_figures(sale_lines(source), customers, report_date)
+    inputs = report_inputs(spark, data_dir)
+    return referral_figures(inputs.sales(), inputs.customers(), report_date)
 
 
 def customer_rfm(
     spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
 ) -> DataFrame:
     """Each buyer graded from 1 to 5 on recency, frequency and spend, for campaign targeting."""
-    bought = purchases(sale_lines(ParquetSource(spark, data_dir)))
+    bought = purchases(report_inputs(spark, data_dir).sales())
     return graded_buyers(buyer_measures(bought, report_date))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cohorts of first-time buyers, and how many of them buy in each later month."""
-    return retention_by_cohort(sale_lines(ParquetSource(spark, data_dir)))
+    return retention_by_cohort(report_inputs(spark, data_dir).sales())
 
 
 def cross_channel_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One view of each buyer across the web shop and the stores."""
-    return channel_journeys(sale_lines(ParquetSource(spark, data_dir)))
+    return channel_journeys(report_inputs(spark, data_dir).sales())
 
 
 def loyalty_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loyalty numbers that tie tills to web accounts, unused and ownerless ones included."""
-    source = ParquetSource(spark, data_dir)
+    source = report_inputs(spark, data_dir).source
     return card_figures(source.read(CUSTOMER), till_sales(source))
 
 
@@ -231,5 +229,5 @@ def campaign_control_sample(
     spark: SparkSession, data_dir: str, *, share: float = 0.1, seed: int = 1
 ) -> DataFrame:
     """A repeatable, stratified control group among the active customers."""
-    customers = customer_attributes(ParquetSource(spark, data_dir).read(CUSTOMER))
+    customers = report_inputs(spark, data_dir).customers()
     return control_group(customers, share, seed)

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.analytics.inputs import report_inputs
 from starloom.analytics.inventory import SHIPMENT, stock_movements
 from starloom.functions.numbers import wide
 from starloom.operators.frames import union_all
@@ -12,7 +13,6 @@ from starloom.operators.joins import lookup
 from starloom.operators.ordered import count_before, last_before, with_running
 from starloom.plans.sale_lines import web_sales
 from starloom.runtime.scratch import materialize
-from starloom.sources.parquet import ParquetSource
 
 # An order with more lines than this is spread over several tasks.
 MAX_LINES_PER_TASK = 100_000
@@ -93,12 +93,12 @@ def matched_shipments(web_lines: DataFrame, movements: DataFrame, max_lag: timed
 
 def shipping_cost_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each web order's shipping cost brought to the grain of its lines."""
-    return allocated_shipping(web_sales(ParquetSource(spark, data_dir)))
+    return allocated_shipping(web_sales(report_inputs(spark, data_dir).source))
 
 
 def order_shipment_lag(spark: SparkSession, data_dir: str, *, max_days: int = 14) -> DataFrame:
     """Web order lines linked to shipments, which carry no order number, and the time to ship."""
-    source = ParquetSource(spark, data_dir)
+    source = report_inputs(spark, data_dir).source
     return matched_shipments(web_sales(source), stock_movements(source), timedelta(days=max_days))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.analytics import REPORT_DATE
+from starloom.analytics.inputs import report_inputs
 from starloom.functions.dates import day_of, month_start
 from starloom.functions.numbers import ratio, total
 from starloom.functions.text import code
@@ -13,10 +14,7 @@ from starloom.model.operational import INVENTORY, PRODUCT, SUPPLIER
 from starloom.operators.frames import union_all
 from starloom.operators.ordered import sum_before, with_running
 from starloom.plans.price_history import price_points, with_catalogue_price
-from starloom.plans.product_dimension import product_attributes
-from starloom.plans.sale_lines import anonymous_sale_lines
 from starloom.sources.base import Source
-from starloom.sources.parquet import ParquetSource
 
 SUPPLY, SHIPMENT, RETURN = "SUPPLY", "SHIPMENT", "RETURN"
 
@@ -166,7 +164,7 @@ def supplier_figures(
 
 def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily ledger of movements and closing stock per product and warehouse."""
-    return daily_stock(stock_movements(ParquetSource(spark, data_dir)))
+    return daily_stock(stock_movements(report_inputs(spark, data_dir).source))
 
 
 def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +176,7 @@ def stock_month_end(
     spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
 ) -> DataFrame:
     """A monthly snapshot of stock per product and warehouse, valued at that day's list price."""
-    prices = price_points(ParquetSource(spark, data_dir).read(PRODUCT))
+    prices = price_points(report_inputs(spark, data_dir).source.read(PRODUCT))
     return month_end_stock(stock_ledger(spark, data_dir), prices, report_date)
 
 
@@ -186,17 +184,17 @@ def stock_ageing(
     spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
 ) -> DataFrame:
     """The received lots that are still in stock and their age, to guide markdowns."""
-    return remaining_lots(stock_movements(ParquetSource(spark, data_dir)), report_date)
+    return remaining_lots(stock_movements(report_inputs(spark, data_dir).source), report_date)
 
 
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's deliveries, and the sales and warehouse returns of its products."""
-    source = ParquetSource(spark, data_dir)
+    inputs = report_inputs(spark, data_dir)
     return supplier_figures(
-        source.current(SUPPLIER),
-        product_attributes(source),
-        stock_movements(source),
-        anonymous_sale_lines(source),
+        inputs.source.current(SUPPLIER),
+        inputs.products(),
+        stock_movements(inputs.source),
+        inputs.anonymous_sales(),
     )
 
 

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.analytics.inputs import report_inputs
 from starloom.functions.dates import day_of, week_start
 from starloom.functions.numbers import ratio, total, wide
 from starloom.model.operational import PRODUCT
 from starloom.model.star import NOT_AVAILABLE
 from starloom.operators.joins import lookup
 from starloom.plans.price_history import price_periods
-from starloom.plans.product_dimension import product_attributes
-from starloom.plans.sale_lines import WEB_CHANNEL, anonymous_sale_lines, paid_lines
-from starloom.sources.parquet import ParquetSource
+from starloom.plans.sale_lines import WEB_CHANNEL, paid_lines
 
 
 def weekly_price_gaps(sales: DataFrame) -> DataFrame:
@@ -118,23 +117,23 @@ def category_elasticities(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def channel_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price really paid for each product on the web and in stores, week by week."""
-    return weekly_price_gaps(anonymous_sale_lines(ParquetSource(spark, data_dir)))
+    return weekly_price_gaps(report_inputs(spark, data_dir).anonymous_sales())
 
 
 def discount_and_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """What discounts and returns take from list value, per category, brand and channel."""
-    source = ParquetSource(spark, data_dir)
-    return revenue_waterfall(anonymous_sale_lines(source), product_attributes(source))
+    inputs = report_inputs(spark, data_dir)
+    return revenue_waterfall(inputs.anonymous_sales(), inputs.products())
 
 
 def price_change_impact(spark: SparkSession, data_dir: str, *, days: int = 14) -> DataFrame:
     """Units and revenue before and after every change of a list price."""
-    source = ParquetSource(spark, data_dir)
-    periods = price_periods(source.read(PRODUCT))
-    return sales_around_changes(anonymous_sale_lines(source), periods, days)
+    inputs = report_inputs(spark, data_dir)
+    periods = price_periods(inputs.source.read(PRODUCT))
+    return sales_around_changes(inputs.anonymous_sales(), periods, days)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the quantity bought responds to the price paid, per category."""
-    source = ParquetSource(spark, data_dir)
-    return category_elasticities(anonymous_sale_lines(source), product_attributes(source))
+    inputs = report_inputs(spark, data_dir)
+    return category_elasticities(inputs.anonymous_sales(), inputs.products())

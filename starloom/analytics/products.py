@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.analytics.inputs import report_inputs
 from starloom.functions.dates import month_start
 from starloom.functions.numbers import total, wide
 from starloom.model.operational import PRODUCT
 from starloom.operators.changelog import top_per_group
 from starloom.operators.ordered import count_before, sum_before, with_running
-from starloom.plans.product_dimension import product_attributes
-from starloom.plans.sale_lines import WEB_CHANNEL, anonymous_sale_lines
+from starloom.plans.sale_lines import WEB_CHANNEL
 from starloom.runtime.scratch import materialize
-from starloom.sources.parquet import ParquetSource
 
 # A product is in a class while those before it hold less than this percentage of revenue.
 CLASS_LIMITS = {"A": 80, "B": 95, "C": 100}
@@ -65,11 +64,11 @@ def revenue_classes(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def top_products_by_category(spark: SparkSession, data_dir: str, *, places: int = 5) -> DataFrame:
     """The best-selling products of each category and month, over both channels."""
-    source = ParquetSource(spark, data_dir)
-    return category_leaders(anonymous_sale_lines(source), product_attributes(source), places)
+    inputs = report_inputs(spark, data_dir)
+    return category_leaders(inputs.anonymous_sales(), inputs.products(), places)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalogue ranked by net revenue and split into classes A, B and C."""
-    source = ParquetSource(spark, data_dir)
-    return revenue_classes(anonymous_sale_lines(source), source.read(PRODUCT))
+    inputs = report_inputs(spark, data_dir)
+    return revenue_classes(inputs.anonymous_sales(), inputs.source.read(PRODUCT))

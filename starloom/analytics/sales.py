@@ -5,6 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.analytics.inputs import report_inputs
 from starloom.functions.dates import month_start
 from starloom.functions.id_sets import bit_of, word_of
 from starloom.functions.numbers import ratio, total
@@ -13,17 +14,10 @@ from starloom.model.star import NOT_AVAILABLE
 from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup
 from starloom.plans.locations import place_columns
-from starloom.plans.product_dimension import product_attributes, with_category
-from starloom.plans.sale_lines import (
-    STORE_CHANNEL,
-    WEB_CHANNEL,
-    sale_lines,
-    till_sales,
-    web_sales,
-)
+from starloom.plans.product_dimension import with_category
+from starloom.plans.sale_lines import STORE_CHANNEL, WEB_CHANNEL, till_sales, web_sales
 from starloom.plans.store_dimension import store_attributes
 from starloom.sources.base import Source
-from starloom.sources.parquet import ParquetSource
 
 
 def daily_totals(sales: DataFrame) -> DataFrame:
@@ -115,24 +109,24 @@ def store_figures(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 def daily_channel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily net sales of each channel, with trailing-week and month-to-date figures."""
-    return daily_totals(sale_lines(ParquetSource(spark, data_dir)))
+    return daily_totals(report_inputs(spark, data_dir).sales())
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by channel, product category and month, with every subtotal."""
-    source = ParquetSource(spark, data_dir)
-    return cube_totals(sale_lines(source), product_attributes(source))
+    inputs = report_inputs(spark, data_dir)
+    return cube_totals(inputs.sales(), inputs.products())
 
 
 def sales_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly web and store sales side by side for each state."""
-    return state_totals(ParquetSource(spark, data_dir))
+    return state_totals(report_inputs(spark, data_dir).source)
 
 
 def store_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores compared by net sales per trading day, employee and square foot."""
-    source = ParquetSource(spark, data_dir)
-    return store_figures(till_sales(source), store_attributes(source))
+    inputs = report_inputs(spark, data_dir)
+    return store_figures(inputs.channel_sales(STORE_CHANNEL), inputs.stores())
 
 
 def _line_measures() -> list[Column]:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.analytics.inputs import report_inputs
 from starloom.functions.dates import week_start
-from starloom.plans.product_dimension import product_attributes, with_category
-from starloom.plans.sale_lines import anonymous_sale_lines, paid_lines, purchases, sale_lines
-from starloom.sources.parquet import ParquetSource
+from starloom.plans.product_dimension import with_category
+from starloom.plans.sale_lines import paid_lines, purchases
 
 # A HyperLogLog sketch with 2**13 registers has a standard error of about 1.2%.
 HLL_PRECISION = 13
@@ -81,16 +81,16 @@ def weekly_best_sellers(sales: DataFrame) -> DataFrame:
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str, *, days: int = 28) -> DataFrame:
     """Estimated distinct buyers per category over rolling periods, across both channels."""
-    source = ParquetSource(spark, data_dir)
-    return rolling_buyers(sale_lines(source), product_attributes(source), days)
+    inputs = report_inputs(spark, data_dir)
+    return rolling_buyers(inputs.sales(), inputs.products(), days)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distribution of unit prices paid per category and channel."""
-    source = ParquetSource(spark, data_dir)
-    return price_bands(anonymous_sale_lines(source), product_attributes(source))
+    inputs = report_inputs(spark, data_dir)
+    return price_bands(inputs.anonymous_sales(), inputs.products())
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's most frequently sold products in each channel."""
-    return weekly_best_sellers(anonymous_sale_lines(ParquetSource(spark, data_dir)))
+    return weekly_best_sellers(report_inputs(spark, data_dir).anonymous_sales())

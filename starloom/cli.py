@@ -13,6 +13,11 @@ from starloom.model.operational import SOURCE_TABLES
 from starloom.model.tables import SourceTable
 from starloom.runtime.session import build_session
 
+_DATA_DIR_HELP = (
+    "folder with one <table>.parquet per source table; reports, models and most checks also take"
+    " the folder of a warehouse"
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names, and write or show its result."""
@@ -38,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         command = commands.add_parser(name, description=inspect.getdoc(job))
-        command.add_argument("data_dir", help="folder with one <table>.parquet per source table")
+        command.add_argument("data_dir", help=_DATA_DIR_HELP)
         command.add_argument("--output", help="new folder for the result; without it, a preview")
         _add_job_options(command, job)
     return parser

@@ -5,12 +5,9 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.model.operational import PRODUCT
+from starloom.analytics.inputs import report_inputs
 from starloom.model.star import NOT_AVAILABLE
-from starloom.operators.surrogate_keys import new_surrogate_keys
-from starloom.plans.product_dimension import product_attributes
 from starloom.runtime.scratch import materialize
-from starloom.sources.parquet import ParquetSource
 
 # One in this many categorized products is held out, so that the model's accuracy can be seen.
 HOLD_OUT_EVERY = 5
@@ -40,11 +37,7 @@ def predicted_categories(dimension: DataFrame) -> DataFrame:
 
 def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted categories for all products, to repair those that have none."""
-    source = ParquetSource(spark, data_dir)
-    log = source.read(PRODUCT)
-    keys = new_surrogate_keys(log, log.limit(0), "product_id", after=0)
-    named_keys = keys.withColumnRenamed("new_surrogate_key", "surrogate_key")
-    return predicted_categories(product_attributes(source).join(named_keys, "product_id"))
+    return predicted_categories(report_inputs(spark, data_dir).keyed_products())
 
 
 def _with_prediction(products: DataFrame, training: DataFrame) -> DataFrame:

@@ -5,12 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.analytics.inputs import report_inputs
 from starloom.functions.numbers import total
 from starloom.learning import CUTOFF_DATE
-from starloom.plans.product_dimension import product_attributes, with_category
-from starloom.plans.sale_lines import anonymous_sale_lines
+from starloom.plans.product_dimension import with_category
 from starloom.runtime.scratch import materialize
-from starloom.sources.parquet import ParquetSource
 
 HORIZON_DAYS = 28
 BASELINE_DAYS = 112
@@ -55,8 +54,8 @@ def forecast_demand(sales: DataFrame, products: DataFrame, cutoff: date) -> Data
 
 def demand_forecast(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF_DATE) -> DataFrame:
     """Daily units per category and channel forecast four weeks ahead, beside the real ones."""
-    source = ParquetSource(spark, data_dir)
-    return forecast_demand(anonymous_sale_lines(source), product_attributes(source), cutoff)
+    inputs = report_inputs(spark, data_dir)
+    return forecast_demand(inputs.anonymous_sales(), inputs.products(), cutoff)
 
 
 def _trends(history: DataFrame) -> DataFrame:

@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.analytics.customers import buyer_measures
+from starloom.analytics.inputs import report_inputs
 from starloom.functions.dates import day_of
 from starloom.functions.numbers import cents
 from starloom.learning import CUTOFF_DATE
 from starloom.model.operational import ORDER
 from starloom.operators.changelog import current_rows, first_per_group
-from starloom.plans.sale_lines import purchases, sale_lines
+from starloom.plans.sale_lines import purchases
 from starloom.runtime.scratch import materialize
-from starloom.sources.parquet import ParquetSource
 
 RETURN_PERIOD = timedelta(days=28)
 CANCELLATION_CUTOFF = date(2024, 5, 1)
@@ -102,14 +102,14 @@ def repeat_purchase_scores(
     spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF_DATE
 ) -> DataFrame:
     """Which buyers will buy again within four weeks, to reach those about to lapse."""
-    return return_chances(sale_lines(ParquetSource(spark, data_dir)), cutoff)
+    return return_chances(report_inputs(spark, data_dir).sales(), cutoff)
 
 
 def order_cancellation_scores(
     spark: SparkSession, data_dir: str, *, cutoff: date = CANCELLATION_CUTOFF
 ) -> DataFrame:
     """Which web orders will be cancelled, judged at order time, to discount fresh figures."""
-    return cancellation_chances(ParquetSource(spark, data_dir).read(ORDER), cutoff)
+    return cancellation_chances(report_inputs(spark, data_dir).source.read(ORDER), cutoff)
 
 
 def _buyers_and_outcomes(daily: DataFrame, day: date) -> DataFrame:

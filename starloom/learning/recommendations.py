@@ -12,14 +12,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.analytics.inputs import report_inputs
 from starloom.learning import CUTOFF_DATE
 from starloom.operators.changelog import top_per_group
 from starloom.operators.joins import lookup
 from starloom.operators.ordered import count_before, with_running
-from starloom.plans.product_dimension import product_attributes
-from starloom.plans.sale_lines import purchases, sale_lines
+from starloom.plans.sale_lines import purchases
 from starloom.runtime.scratch import materialize
-from starloom.sources.parquet import ParquetSource
 
 # Everybody's habits count as much as this many of a buyer's own products.
 PRIOR_WEIGHT = 5.0
@@ -61,8 +60,8 @@ def product_recommendations(
     spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF_DATE, list_length: int = 10
 ) -> DataFrame:
     """Products that each buyer has not bought yet, learned from purchases in both channels."""
-    source = ParquetSource(spark, data_dir)
-    return recommended_products(sale_lines(source), product_attributes(source), cutoff, list_length)
+    inputs = report_inputs(spark, data_dir)
+    return recommended_products(inputs.sales(), inputs.products(), cutoff, list_length)
 
 
 def _lists(bought: DataFrame) -> DataFrame:

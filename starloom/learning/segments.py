@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from starloom.analytics import REPORT_DATE
 from starloom.analytics.customers import buyer_measures
-from starloom.plans.sale_lines import purchases, sale_lines
+from starloom.analytics.inputs import report_inputs
+from starloom.plans.sale_lines import purchases
 from starloom.runtime.parallel import in_parallel
 from starloom.runtime.scratch import materialize
-from starloom.sources.parquet import ParquetSource
 
 MEASURES = ("recency_days", "purchase_days", "spend_cents")
 
@@ -44,7 +44,7 @@ def customer_segments(
     spark: SparkSession, data_dir: str, *, segments: int = 5, report_date: date = REPORT_DATE
 ) -> DataFrame:
     """Buyers clustered into marketing segments by recency, frequency and spend."""
-    bought = purchases(sale_lines(ParquetSource(spark, data_dir)))
+    bought = purchases(report_inputs(spark, data_dir).sales())
     return clustered_buyers(buyer_measures(bought, report_date), segments)
 
 

@@ -3,8 +3,8 @@
 Adaptive execution splits an oversized join partition over several tasks, but only when both sides
 come straight from a shuffle of their own and no later step counts on the join's partitioning. The
 usual lookup, against an aggregate on the join key, fails that test and leaves a hot key in one
-task. These joins compare keys with ``<=>``, which Spark partitions differently from the bare
-columns, so the split applies. Small sides are still broadcast, by Spark's own size check.
+task. These joins compare keys in a form that Spark partitions differently from the bare columns,
+so the split applies. Small sides are still broadcast, by Spark's own size check.
 
 Two of these joins in a row on the same key would share their partitioning again; materialize the
 rows in between.
@@ -29,7 +29,8 @@ def lookup(
     """
     renamed = {key: f"_looked_up_{key}" for key in _names(on)}
     known = table.where(" AND ".join(f"{key} IS NOT NULL" for key in renamed))
-    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    kinds = dict(table.dtypes)
+    condition = F.expr(" AND ".join(_same(key, renamed[key], kinds[key]) for key in renamed))
     if where is not None:
         condition &= where
     return rows.join(known.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
@@ -60,5 +61,10 @@ def upsert(base: DataFrame, changes: DataFrame, key: str | Sequence[str]) -> Dat
     return changes.unionByName(kept, allowMissingColumns=True)
 
 
+def _same(key: str, other: str, kind: str) -> str:
+    # The complement of an id is still one long, for which Spark has its fastest hash table.
+    return f"~{key} = ~{other}" if kind == "bigint" else f"{key} <=> {other}"
+
+
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

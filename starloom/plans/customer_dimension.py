@@ -54,7 +54,6 @@ class LoadReport:
     inserted_rows: int
     updated_rows: int
     total_rows: int
-    highest_key: int
 
 
 class CustomerDimension(IncrementalLoad):
@@ -139,7 +138,7 @@ class CustomerDimension(IncrementalLoad):
         stored, marks, staged = in_parallel(
             self.spark,
             lambda: self._stored_rows(named_customers(customers, addresses), version),
-            lambda: self._marks(version),
+            lambda: key_marks(self.table.read(version)),
             lambda: source.row_counts(self.inputs),
         )
         written, rejected = in_parallel(
@@ -163,13 +162,6 @@ class CustomerDimension(IncrementalLoad):
         rows = self.table.read_matching(named, version=version)
         return materialize(rows) if version.layers else rows
 
-    def _marks(self, version: Version) -> KeyMarks:
-        """The size and highest key, from the last report unless the rows came without one."""
-        if not version.reports:
-            return key_marks(self.table.read(version))
-        last = LoadReport(**version.reports[-1])
-        return KeyMarks(last.total_rows, last.highest_key)
-
 
 def changed_rows(
     customers: DataFrame, addresses: DataFrame, stored: DataFrame, highest_key: int
@@ -271,5 +263,4 @@ def _reports(
             inserted_rows=inserted,
             updated_rows=changed.row_count - inserted,
             total_rows=total_rows,
-            highest_key=highest_key,
         )

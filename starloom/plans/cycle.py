@@ -12,7 +12,7 @@ from starloom.plans.star_schema import StarSchema
 from starloom.runtime.parallel import in_parallel
 from starloom.sources.base import Source
 from starloom.sources.parquet import ParquetSource
-from starloom.storage.warehouse import Warehouse
+from starloom.storage.warehouse import Warehouse, open_source
 
 
 def readiness(source: Source) -> DataFrame:
@@ -60,7 +60,7 @@ def transform_runnable(warehouse: Warehouse) -> list[int]:
 
 def cycle_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether all three systems have delivered each batch, so that it may be transformed."""
-    return readiness(ParquetSource(spark, data_dir))
+    return readiness(open_source(spark, data_dir))
 
 
 def star_schema_cycle(

@@ -12,7 +12,7 @@ from starloom.model.operational import ADDRESS, STORE_LOCATION, SUPPLIER
 from starloom.model.tables import SourceTable
 from starloom.operators.frames import union_all
 from starloom.sources.base import Source
-from starloom.sources.parquet import ParquetSource
+from starloom.storage.warehouse import open_source
 
 LOCATED_TABLES = (ADDRESS, STORE_LOCATION, SUPPLIER)
 
@@ -48,4 +48,4 @@ def standard_locations(source: Source) -> DataFrame:
 
 def location_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city, state and zip of every customer address, store and supplier in standard form."""
-    return standard_locations(ParquetSource(spark, data_dir))
+    return standard_locations(open_source(spark, data_dir))

@@ -10,7 +10,7 @@ from starloom.operators.joins import lookup_as_of
 from starloom.plans.customer_history import customer_versions
 from starloom.plans.price_history import price_points, with_catalogue_price
 from starloom.plans.sale_lines import sale_lines
-from starloom.sources.parquet import ParquetSource
+from starloom.storage.warehouse import open_source
 
 
 def as_of_sale(sales: DataFrame, history: DataFrame, prices: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def as_of_sale(sales: DataFrame, history: DataFrame, prices: DataFrame) -> DataF
 
 def sales_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with the customer version and the catalogue price that held on its date."""
-    source = ParquetSource(spark, data_dir)
+    source = open_source(spark, data_dir)
     history = customer_versions(
         empty_frame(spark, CUSTOMER_HISTORY.schema), source.read(CUSTOMER), source.read(ADDRESS)
     )

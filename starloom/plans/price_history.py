@@ -8,7 +8,7 @@ from starloom.functions.numbers import cents
 from starloom.model.operational import PRODUCT
 from starloom.operators.joins import lookup_as_of
 from starloom.operators.ordered import count_before, last_before, next_value, with_running
-from starloom.sources.parquet import ParquetSource
+from starloom.storage.warehouse import open_source
 
 
 def price_points(products: DataFrame) -> DataFrame:
@@ -61,4 +61,4 @@ def with_catalogue_price(rows: DataFrame, prices: DataFrame, day: str) -> DataFr
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of constant list price of every product."""
-    return price_periods(ParquetSource(spark, data_dir).read(PRODUCT))
+    return price_periods(open_source(spark, data_dir).read(PRODUCT))

@@ -14,7 +14,7 @@ from starloom.model.operational import CUSTOMER, ORDER, ORDER_LINE, TILL_LINE
 from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup
 from starloom.sources.base import Source
-from starloom.sources.parquet import ParquetSource
+from starloom.storage.warehouse import open_source
 
 WEB_CHANNEL = "web"
 STORE_CHANNEL = "store"
@@ -131,4 +131,4 @@ def paid_lines(sales: DataFrame) -> DataFrame:
 
 def sales_harmonize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Web and store sales as one set of lines with common dates, customers, signs and money."""
-    return sale_lines(ParquetSource(spark, data_dir))
+    return sale_lines(open_source(spark, data_dir))

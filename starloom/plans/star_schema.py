@@ -64,6 +64,14 @@ class StarSchema:
         )
         self._dimensions = (self.customers, self.products, self.stores, self.dates)
 
+    @classmethod
+    def open(cls, warehouse: Warehouse) -> "StarSchema":
+        """The star schema of a warehouse that must already have one."""
+        star = cls(warehouse)
+        if not star.sales.table.exists():
+            raise FileNotFoundError(f"{warehouse.folder} holds no star schema")
+        return star
+
     def load(self, source: Source, batch_ids: Sequence[int] | None = None) -> None:
         """Apply pending batches to the dimensions side by side, and then to the fact."""
         loads = [partial(dimension.load, source, batch_ids) for dimension in self._dimensions]
@@ -119,21 +127,16 @@ class StarSchema:
 
 
 def adhoc_star_sql(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    sql: str = QUARTERLY_SALES_SQL,
-    warehouse_dir: str | None = None,
+    spark: SparkSession, data_dir: str, *, sql: str = QUARTERLY_SALES_SQL
 ) -> DataFrame:
     """Answer SQL on the five star-schema views; by default, quarterly sales by category.
 
-    A given warehouse is queried as it stands. Without one, all batches of the source are first
-    loaded into a new warehouse.
+    If the folder holds a warehouse, that is queried as it stands. If it holds source tables, all
+    their batches are first loaded into a new warehouse.
     """
-    star = StarSchema(Warehouse(spark, warehouse_dir))
-    if warehouse_dir is None:
-        star.load(ParquetSource(spark, data_dir))
-    elif not star.sales.table.exists():
-        raise FileNotFoundError(f"{warehouse_dir} holds no star schema")
-    star.publish_views()
+    warehouse = Warehouse(spark, data_dir)
+    if not warehouse.exists():
+        warehouse = Warehouse(spark)
+        StarSchema(warehouse).load(ParquetSource(spark, data_dir))
+    StarSchema.open(warehouse).publish_views()
     return spark.sql(sql)

@@ -1 +1 @@
-"""Checks and audits. They take any source, so they run on the stage as well as on the systems."""
+"""Checks and audits. They take any source, so they also run on a warehouse's stage."""

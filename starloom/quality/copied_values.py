@@ -8,7 +8,7 @@ from starloom.model.operational import ADDRESS, ORDER, ORDER_LINE, PRODUCT, TILL
 from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup, matching, unmatched
 from starloom.sources.base import Source
-from starloom.sources.parquet import ParquetSource
+from starloom.storage.warehouse import open_source
 
 PRICE_TOLERANCE = 0.005
 
@@ -62,7 +62,7 @@ def foreign_prices(source: Source) -> DataFrame:
 
 def dq_xref_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with another customer's address, and sales at a price their product never had."""
-    source = ParquetSource(spark, data_dir)
+    source = open_source(spark, data_dir)
     return union_all([foreign_addresses(source), foreign_prices(source)])
 
 

@@ -17,7 +17,7 @@ from starloom.plans.customer_rules import (
 )
 from starloom.sources.base import Source
 from starloom.sources.parquet import ParquetSource
-from starloom.storage.warehouse import Warehouse
+from starloom.storage.warehouse import Warehouse, open_source
 
 EMAIL_PATTERNS = ("%_UPD", "%_@_%._%", "%+%@%", "%.example", "% %")
 
@@ -134,7 +134,7 @@ def pattern_counts(customers: DataFrame, patterns: Sequence[str]) -> DataFrame:
 
 def batch_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension's load log, worked out from the source rows alone."""
-    return load_metrics(ParquetSource(spark, data_dir))
+    return load_metrics(open_source(spark, data_dir))
 
 
 def customer_dim_diff(
@@ -150,17 +150,17 @@ def customer_dim_diff(
 
 def activation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All activations and deactivations of customers; the dimension keeps only the latest."""
-    return flag_changes(ParquetSource(spark, data_dir))
+    return flag_changes(open_source(spark, data_dir))
 
 
 def address_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and when last each customer's billing and shipping address was updated."""
-    return address_updates(ParquetSource(spark, data_dir))
+    return address_updates(open_source(spark, data_dir))
 
 
 def email_pattern_counts(
     spark: SparkSession, data_dir: str, *, patterns: Sequence[str] = EMAIL_PATTERNS
 ) -> DataFrame:
     """How many of the dimension's emails match each of some wildcard patterns."""
-    customers = customer_attributes(ParquetSource(spark, data_dir).read(CUSTOMER))
+    customers = customer_attributes(open_source(spark, data_dir).read(CUSTOMER))
     return pattern_counts(customers, patterns)

@@ -14,7 +14,7 @@ from starloom.plans.customer_rules import ADDRESS_COLUMNS, address_versions, wit
 from starloom.quality.rules import violations
 from starloom.sources.base import Source
 from starloom.sources.parquet import ParquetSource
-from starloom.storage.warehouse import Warehouse
+from starloom.storage.warehouse import Warehouse, open_source
 
 MALFORMED_ADDRESSES = StoredTable(
     "quarantined_addresses",
@@ -116,12 +116,12 @@ def dimension_defects(dimension: DataFrame) -> DataFrame:
 
 def parse_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, street, city, state and zip that the load reads from each current address."""
-    return address_fields(ParquetSource(spark, data_dir))
+    return address_fields(open_source(spark, data_dir))
 
 
 def decode_referral(spark: SparkSession, data_dir: str) -> DataFrame:
     """The referral codes in use and their labels, so that a new code is noticed."""
-    return referral_codes(ParquetSource(spark, data_dir))
+    return referral_codes(open_source(spark, data_dir))
 
 
 def dq_dimension_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def dq_bad_address(
 ) -> DataFrame:
     """Quarantine the customer addresses that lack the three-line form, and return them."""
     quarantine = Warehouse(spark, warehouse_dir).table(MALFORMED_ADDRESSES)
-    quarantine.replace(malformed_addresses(ParquetSource(spark, data_dir)))
+    quarantine.replace(malformed_addresses(open_source(spark, data_dir)))
     return quarantine.read()
 
 
@@ -146,4 +146,4 @@ def dq_address_without_customer(spark: SparkSession, data_dir: str) -> DataFrame
 
 def dq_batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Competing rows for one customer or one of their addresses within a batch."""
-    return competing_rows(ParquetSource(spark, data_dir))
+    return competing_rows(open_source(spark, data_dir))

@@ -9,7 +9,7 @@ from starloom.model.operational import ADDRESS, CUSTOMER
 from starloom.operators.edit_distance import near_pairs
 from starloom.operators.graphs import connected_components
 from starloom.operators.joins import lookup
-from starloom.sources.parquet import ParquetSource
+from starloom.storage.warehouse import open_source
 
 # Shorter texts are fragments, which resemble each other by accident.
 MIN_ADDRESS_LENGTH = 20
@@ -71,9 +71,9 @@ def customer_identity_groups(
     spark: SparkSession, data_dir: str, *, max_holders: int = 10
 ) -> DataFrame:
     """Accounts grouped by chains of shared emails, cards and loyalty numbers."""
-    return account_groups(ParquetSource(spark, data_dir).read(CUSTOMER), max_holders)
+    return account_groups(open_source(spark, data_dir).read(CUSTOMER), max_holders)
 
 
 def similar_addresses(spark: SparkSession, data_dir: str, *, max_edits: int = 2) -> DataFrame:
     """Current customer addresses that differ only by small typing errors."""
-    return near_addresses(ParquetSource(spark, data_dir).current(ADDRESS), max_edits)
+    return near_addresses(open_source(spark, data_dir).current(ADDRESS), max_edits)

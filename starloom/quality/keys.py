@@ -14,7 +14,7 @@ from starloom.model.operational import SOURCE_TABLES
 from starloom.model.tables import TEXT, SourceTable, columns
 from starloom.operators.frames import literal_frame, union_all
 from starloom.sources.base import Source
-from starloom.sources.parquet import ParquetSource
+from starloom.storage.warehouse import open_source
 
 
 def repeated_keys(source: Source, tables: Sequence[SourceTable] = SOURCE_TABLES) -> DataFrame:
@@ -102,19 +102,19 @@ def late_rows(source: Source, tables: Sequence[SourceTable] = SOURCE_TABLES) ->
 
 def dq_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each batch came late, and would escape an extract by update time."""
-    return late_rows(ParquetSource(spark, data_dir))
+    return late_rows(open_source(spark, data_dir))
 
 
 def dq_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary keys that occur more than once within a batch of any source table."""
-    return repeated_keys(ParquetSource(spark, data_dir))
+    return repeated_keys(open_source(spark, data_dir))
 
 
 def dq_stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys whose newer values were overwritten by an older version that came late."""
-    return stale_overwrites(ParquetSource(spark, data_dir))
+    return stale_overwrites(open_source(spark, data_dir))
 
 
 def source_key_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, next free key and load high-water marks of each source table."""
-    return high_water_marks(ParquetSource(spark, data_dir))
+    return high_water_marks(open_source(spark, data_dir))

@@ -11,7 +11,7 @@ from starloom.operators.changelog import key_arrivals
 from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup
 from starloom.sources.base import Source
-from starloom.sources.parquet import ParquetSource
+from starloom.storage.warehouse import open_source
 
 LINKING_TABLES = tuple(table for table in SOURCE_TABLES if table.links)
 CHILD_TABLES = tuple(table for table in SOURCE_TABLES if table.parent)
@@ -59,17 +59,17 @@ def child_counts(source: Source, tables: Sequence[SourceTable] = CHILD_TABLES) -
 
 def dq_xref_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign keys that point to no row of the table they are declared to point to."""
-    return broken_links(ParquetSource(spark, data_dir))
+    return broken_links(open_source(spark, data_dir))
 
 
 def dq_parent_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses, order lines and store locations whose parent is missing or late."""
-    return orphans(ParquetSource(spark, data_dir))
+    return orphans(open_source(spark, data_dir))
 
 
 def children_per_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses per customer, lines per order and locations per store, batch by batch."""
-    return child_counts(ParquetSource(spark, data_dir))
+    return child_counts(open_source(spark, data_dir))
 
 
 def _broken_links_of(source: Source, table: SourceTable) -> DataFrame:

@@ -19,8 +19,7 @@ from starloom.plans.sale_lines import (
 from starloom.plans.store_dimension import store_attributes
 from starloom.quality.rules import violations
 from starloom.sources.base import Source
-from starloom.sources.parquet import ParquetSource
-from starloom.storage.warehouse import Warehouse
+from starloom.storage.warehouse import Warehouse, open_source
 
 FLAGGED_SALES = StoredTable(
     "quarantined_sales",
@@ -156,7 +155,7 @@ def dq_sales_rules(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the sale lines with missing or impossible values, and return them by rule."""
-    source = ParquetSource(spark, data_dir)
+    source = open_source(spark, data_dir)
     sales = anonymous_sale_lines(source)
     quarantine = Warehouse(spark, warehouse_dir).table(FLAGGED_SALES)
     quarantine.replace(broken_rules(sales, product_attributes(source), store_attributes(source)))
@@ -165,17 +164,17 @@ def dq_sales_rules(
 
 def late_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, products and stores that sales name before their own rows arrive."""
-    return late_members(ParquetSource(spark, data_dir))
+    return late_members(open_source(spark, data_dir))
 
 
 def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every source sales row and its money: loaded, or left out and why."""
-    return reconciliation(ParquetSource(spark, data_dir))
+    return reconciliation(open_source(spark, data_dir))
 
 
 def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change that each batch made to daily sales totals, for updating summaries."""
-    return restatements(ParquetSource(spark, data_dir))
+    return restatements(open_source(spark, data_dir))
 
 
 def _line_tallies(log: DataFrame) -> DataFrame:

@@ -33,9 +33,9 @@ WITH all_rows AS (
     SELECT 'store_sales', store_sales_id, store_sales_updated_at, to_json(t), batch_id, typeof(t)
     FROM store_sales t
 ), named AS (
-    SELECT *, unnest(json_keys(cells)) AS column_name FROM all_rows
+    SELECT *, unnest(json_keys(cells)) AS column_name, unnest(cells ->> '$.*') AS cell
+    FROM all_rows
 )
 SELECT source_table, row_id, batch_id, updated_at, column_name,
-       regexp_matches(layout, '[( ]' || column_name || ' VARCHAR') AS is_text,
-       cells ->> column_name AS cell
+       contains(layout, ' ' || column_name || ' VARCHAR') AS is_text, cell
 FROM named WHERE column_name <> 'batch_id'

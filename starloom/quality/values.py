@@ -12,7 +12,7 @@ from starloom.model.operational import SOURCE_TABLES
 from starloom.model.tables import BOOLEAN, DATE, DOUBLE, LONG, TEXT, TIMESTAMP, SourceTable
 from starloom.operators.frames import union_all
 from starloom.sources.base import Source
-from starloom.sources.parquet import ParquetSource
+from starloom.storage.warehouse import open_source
 
 # A profiled value travels in the slot for its type, which is exact and cheaper than as text.
 _SLOT_TYPES = {"text": TEXT, "whole": LONG, "fraction": DOUBLE, "moment": TIMESTAMP}
@@ -57,12 +57,12 @@ def profile(source: Source, tables: Sequence[SourceTable] = SOURCE_TABLES) -> Da
 
 def dq_overlong_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text values longer than their column is declared, which a target database would refuse."""
-    return overlong_texts(ParquetSource(spark, data_dir))
+    return overlong_texts(open_source(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every source column per batch, to notice feeds that start sending blanks."""
-    return profile(ParquetSource(spark, data_dir))
+    return profile(open_source(spark, data_dir))
 
 
 def _text_lengths(rows: DataFrame, table: SourceTable) -> DataFrame:

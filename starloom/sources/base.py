@@ -30,6 +30,10 @@ class Source(ABC):
         """Each key's current row among the rows that :meth:`read` gives."""
         return current_rows(self.read(table, batch_ids), table)
 
+    def up_to(self, last_batch_id: int) -> "Source":
+        """The source as it was when that batch was its newest."""
+        return _EarlierSource(self, last_batch_id)
+
     def row_versions(
         self, tables: Sequence[SourceTable], batch_ids: Sequence[int] | None = None
     ) -> DataFrame:
@@ -74,6 +78,15 @@ class FrameSource(Source):
         return only_batches(self._frames[table], batch_ids)
 
 
+class _EarlierSource(Source):
+    def __init__(self, whole: Source, last_batch_id: int):
+        super().__init__(whole.spark)
+        self._whole, self._last_batch_id = whole, last_batch_id
+
+    def read(self, table: Table, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        return self._whole.read(table, batch_ids).where(F.col("batch_id") <= self._last_batch_id)
+
+
 def only_batches(rows: DataFrame, batch_ids: Sequence[int] | None) -> DataFrame:
     """Restrict rows to some batches with a filter that Parquet and JDBC scans take over."""
     return rows if batch_ids is None else rows.where(F.col("batch_id").isin(list(batch_ids)))

@@ -7,7 +7,10 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from starloom.model.tables import StoredTable, Table
+from starloom.runtime.files import Folder
 from starloom.runtime.scratch import shared_folder
+from starloom.sources.base import Source
+from starloom.sources.parquet import ParquetSource
 from starloom.storage.batch_store import BatchStore
 from starloom.storage.keyed_table import KeyedTable
 from starloom.storage.stage import Stage
@@ -29,6 +32,11 @@ class Warehouse:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def exists(self) -> bool:
+        """Whether any job has staged or stored something here."""
+        folder = Folder(self.spark, self.folder)
+        return folder.exists("stage") or folder.exists("tables")
+
     @cached_property
     def stage(self) -> Stage:
         """The staging area."""
@@ -45,3 +53,9 @@ class Warehouse:
     def stream_checkpoint(self, name: str) -> str:
         """Where a continuous job keeps its offsets and state."""
         return f"{self.folder}/streams/{name}"
+
+
+def open_source(spark: SparkSession, folder: str) -> Source:
+    """The stage of the warehouse in a folder, or else the source tables that lie in it."""
+    warehouse = Warehouse(spark, folder)
+    return warehouse.stage if warehouse.exists() else ParquetSource(spark, folder)

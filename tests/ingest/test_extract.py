@@ -11,7 +11,7 @@ from starloom.model.operational import CUSTOMER, INSTORE_TABLES, ORDER, PRODUCT,
 from starloom.sources.base import FrameSource
 from tests.support.compare import assert_meets_specification, final_plan, rows_of
 from tests.support.faults import dies_before_commit
-from tests.support.tables import change, source_of, up_to_batch
+from tests.support.tables import change, source_of
 
 
 def customers(spark, *keys_and_batches):
@@ -75,7 +75,7 @@ def test_batch_filter_and_columns_reach_the_scan(odd_source):
 
 
 def test_instore_extract_continues_with_incomplete_batches(warehouse, odd_source, odd_dir):
-    assert InstoreExtract(warehouse).run(up_to_batch(odd_source, 0)) == [-2, 0]
+    assert InstoreExtract(warehouse).run(odd_source.up_to(0)) == [-2, 0]
     with dies_before_commit("instore_manifest"):
         InstoreExtract(warehouse).run(odd_source)
     job = InstoreExtract(warehouse)

@@ -8,12 +8,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from starloom.model.operational import CUSTOMER, ECOMMERCE_TABLES, LANDING_FEED, ORDER
 from starloom.sources.drifting import DriftingStage, UnusableFileError
 from starloom.sources.jdbc import JdbcSource
 from starloom.sources.json_messages import parse_json_messages
-from starloom.sources.kafka import topic_records
+from starloom.sources.kafka import read_topic
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame, on_day
 
@@ -92,7 +93,9 @@ def test_topic_messages_become_landing_records(spark):
         [(b"ecom_order:5", "{é}".encode(), 1, 7, sent), (None, None, 2, 7, sent)],
         "key binary, value binary, partition int, offset long, timestamp timestamp",
     )
-    records = topic_records(messages, first_day=date(2024, 3, 1))
+    with patch.object(DataStreamReader, "load", return_value=messages) as load:
+        records = read_topic(spark, "broker.example:9092", "changes", first_day=date(2024, 3, 1))
+    assert load.call_args.kwargs.items() >= {"format": "kafka", "subscribe": "changes"}.items()
     assert records.dtypes == [(c.name, c.dataType.simpleString()) for c in LANDING_FEED.schema]
     assert rows_of(records, "entity", "payload", "batch_id") == [
         ("", None, 3),

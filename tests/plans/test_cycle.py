@@ -3,9 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.analytics.inputs import report_inputs
+from starloom.catalog import JOBS, JOBS_BY_AREA
 from starloom.model.operational import ORDER, SOURCE_TABLES, STORE
 from starloom.plans.cycle import stage_all_systems, star_schema_cycle, transform_runnable
 from starloom.plans.star_schema import DanglingKeyError, StarSchema, adhoc_star_sql
+from starloom.specifications import has_specification
 from starloom.storage.warehouse import Warehouse
 from tests.support.compare import assert_meets_specification, rows_of, sql_rows
 from tests.support.faults import dies_before_commit
@@ -19,6 +22,7 @@ SPECIFICATIONS = {
     "date_dim": "date_dim_build",
     "sales_fact": "sales_fact_load",
 }
+REPORTS = [job.__name__ for job in JOBS_BY_AREA["Reports"] if has_specification(job.__name__)]
 
 
 @pytest.fixture(scope="module")
@@ -72,9 +76,9 @@ def test_a_rerun_commits_nothing(spark, cycled, complete_dir):
     assert commits() == before
 
 
-def test_analysts_query_the_stored_star_without_secrets(spark, cycled, empty_dir, complete_dir):
+def test_analysts_query_the_stored_star_without_secrets(spark, cycled, complete_dir):
     def ask(sql):
-        return adhoc_star_sql(spark, empty_dir, sql=sql, warehouse_dir=cycled[0].folder)
+        return adhoc_star_sql(spark, cycled[0].folder, sql=sql)
 
     weekend = "SELECT count(*) FROM sales_fact JOIN date_dim USING (date_key) WHERE is_weekend"
     expected = "SELECT count(*) FROM {{sales_harmonize}} WHERE isodow(sale_date) > 5"
@@ -82,14 +86,27 @@ def test_analysts_query_the_stored_star_without_secrets(spark, cycled, empty_dir
     assert not {"password", "credit_card_number"} & set(ask("TABLE customer_dim").columns)
 
 
-def test_a_folder_without_a_star_schema_is_not_queried(spark, warehouse, empty_dir):
-    with pytest.raises(FileNotFoundError, match="no star schema"):
-        adhoc_star_sql(spark, empty_dir, warehouse_dir=warehouse.folder)
+@pytest.mark.parametrize("name", [*REPORTS, "cycle_readiness", "dq_xref_orphans", "dq_sales_rules"])
+def test_a_job_gives_the_same_on_the_warehouse_as_on_its_sources(spark, cycled, complete_dir, name):
+    assert_meets_specification(JOBS[name](spark, cycled[0].folder), name, complete_dir)
+
+
+@pytest.mark.parametrize("name", ["campaign_control_sample", "product_category_fill"])
+def test_draws_and_models_are_the_same_on_the_warehouse(spark, cycled, complete_dir, name):
+    assert rows_of(JOBS[name](spark, cycled[0].folder)) == rows_of(JOBS[name](spark, complete_dir))
+
+
+def test_reports_leave_out_the_batches_that_still_wait(spark, warehouse, odd_dir):
+    star_schema_cycle(spark, odd_dir, warehouse_dir=warehouse.folder)
+    assert warehouse.stage.batch_ids([ORDER]) == list(BATCH_IDS)
+    assert report_inputs(spark, warehouse.folder).source.batch_ids([ORDER]) == list(BATCH_IDS[:3])
 
 
 def test_nothing_is_transformed_while_a_system_is_missing(spark, warehouse):
     stage_all_systems(source_of(spark, {ORDER: [change(ORDER, 1)]}), warehouse)
     assert warehouse.stage.batch_ids([ORDER]) == [1]
+    with pytest.raises(FileNotFoundError, match="no star schema"):
+        adhoc_star_sql(spark, warehouse.folder)
     assert transform_runnable(warehouse) == []
 
 

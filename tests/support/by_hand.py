@@ -6,6 +6,7 @@ from datetime import date, datetime
 from itertools import combinations
 from os.path import commonprefix
 
+from starloom.functions.text import REFERRAL_LABELS, UNKNOWN_REFERRAL
 from starloom.model.operational import ECOMMERCE_TABLES
 from starloom.model.star import CUSTOMER_DIM
 from starloom.model.tables import BOOLEAN, DATE, DOUBLE, LONG, TIMESTAMP
@@ -117,14 +118,10 @@ def _update(row, account, places):
 
 
 def _referral(code):
-    match code.strip(_BLANKS).lower():
-        case "oa":
-            return "Online Advertising"
-        case "am":
-            return "Affiliate Marketing"
-        case "":
-            return "None"
-    return "Unknown"
+    for known, label in REFERRAL_LABELS.items():
+        if re.fullmatch(f"[{_BLANKS}]*{known}[{_BLANKS}]*", code, re.IGNORECASE):
+            return label
+    return UNKNOWN_REFERRAL
 
 
 def _address_fields(text):

@@ -58,12 +58,6 @@ def source_of(spark, tables):
     return FrameSource(spark, {table: frame(spark, table, rows) for table, rows in tables.items()})
 
 
-def up_to_batch(source, batch_id):
-    """A source as it was when that batch was its newest."""
-    frames = {table: source.read(table).where(f"batch_id <= {batch_id}") for table in SOURCE_TABLES}
-    return FrameSource(source.spark, frames)
-
-
 def write_tables(folder, tables):
     """Write one Parquet file for every table, empty unless rows are given for it."""
     for table in ALL_TABLES:
