@@ -1,7 +1,8 @@
 """Copying batches of changed rows from a source into the stage, uncleaned."""
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,20 +29,26 @@ def extract(
 
 
 def extract_changed(
-    source: Source, stage: Stage, tables: Sequence[SourceTable], closed: Collection[int] = ()
+    source: Source,
+    stage: Stage,
+    tables: Sequence[SourceTable],
+    loaded_through: Mapping[SourceTable, int] | None = None,
 ) -> RowCounts:
-    """Stage each table's batches that are new or have changed in size.
+    """Stage each table's batches that were never extracted or have changed in size since.
 
-    What is staged of a ``closed`` batch stays, because loads have already been made from it.
+    A table's batches up to ``loaded_through`` are closed: loads have been made from them, so they
+    are not extracted a second time.
     """
-    by_name = {table.name: table for table in tables}
-    staged, wanted = stage.row_counts(tables), {}
-    for (name, batch_id), row_count in sorted(source.row_counts(tables).items()):
-        held = staged.get((name, batch_id))
-        if held is None or (held != row_count and batch_id not in closed):
-            wanted.setdefault(by_name[name], []).append(batch_id)
-        elif row_count > held:
-            logger.warning("batch %d is closed: new rows of %s in it are left out", batch_id, name)
+    counts, wanted = source.row_counts(tables), {}
+    for table in tables:
+        extracted = stage.of_system(table.system).source_counts()
+        last_closed = (loaded_through or {}).get(table, -math.inf)
+        for batch_id in sorted({batch_id for _, batch_id in [*counts, *extracted]}):
+            now, then = counts.get((table.name, batch_id), 0), extracted.get((table.name, batch_id))
+            if then is None or (now != then and batch_id > last_closed):
+                wanted.setdefault(table, []).append(batch_id)
+            elif now > then:
+                logger.warning("batch %d is closed: new %s rows are left out", batch_id, table.name)
     return _extract(source, stage, wanted)
 
 

@@ -10,7 +10,7 @@ from starloom.model.tables import LONG, TEXT, TIMESTAMP, StoredTable, columns
 from starloom.operators.frames import literal_frame
 from starloom.runtime.parallel import in_parallel
 from starloom.runtime.scratch import materialize, scratch_scope
-from starloom.sources.base import Source
+from starloom.sources.base import RowCounts, Source
 from starloom.sources.parquet import ParquetSource
 from starloom.storage.batch_store import Delivery
 from starloom.storage.warehouse import Warehouse
@@ -59,8 +59,10 @@ class InstoreExtract:
                 lambda: store.write(rows),
                 lambda: materialize(self._manifest_entries(source, pending)),
             )
-            _check_counts(delivery, entries)
-            store.publish(delivery, [(table.name, batch) for table in rows for batch in pending])
+            listed = {(entry.source_table, entry.batch_id): entry for entry in entries.collect()}
+            _check_counts(delivery, {slot: entry.staged_rows for slot, entry in listed.items()})
+            extracted = {slot: entry.extracted_rows for slot, entry in listed.items()}
+            store.publish(delivery, supersedes=listed, source_counts=extracted)
             self.manifest.upsert(entries, pending)
         return pending
 
@@ -104,8 +106,7 @@ def ingest_instore_extract(
     return job.manifest.read()
 
 
-def _check_counts(delivery: Delivery, entries: DataFrame) -> None:
-    listed = entries.where("staged_rows > 0").select(*MANIFEST.key, "staged_rows").collect()
-    expected = {(name, batch_id): row_count for name, batch_id, row_count in listed}
+def _check_counts(delivery: Delivery, listed: RowCounts) -> None:
+    expected = {slot: row_count for slot, row_count in listed.items() if row_count}
     if delivery.row_counts != expected:
         raise ManifestMismatchError(f"staged {delivery.row_counts} rows, expected {expected}")

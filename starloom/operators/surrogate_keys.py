@@ -1,4 +1,4 @@
-"""Surrogate keys: consecutive, in order of arrival, and never changed once given."""
+"""Surrogate keys: consecutive numbers in order of arrival."""
 
 from typing import NamedTuple
 
@@ -22,6 +22,25 @@ def key_marks(dimension: DataFrame) -> KeyMarks:
     return KeyMarks(row_count, highest_key or 0)
 
 
+class KeyCheck(NamedTuple):
+    """A dimension's highest key, and checksums of which member has which key."""
+
+    highest_key: int
+    checksum: int
+    earlier_checksum: int
+
+
+def key_check(dimension: DataFrame, key: str, earlier_highest_key: int) -> KeyCheck:
+    """Checksum all surrogate keys, and those up to an earlier highest key.
+
+    If the latter differs from the checksum taken at that time, members have been renumbered.
+    """
+    pair = F.xxhash64(key, "surrogate_key")
+    earlier_pair = F.when(F.col("surrogate_key") <= earlier_highest_key, pair)
+    measures = dimension.agg(F.max("surrogate_key"), F.bit_xor(pair), F.bit_xor(earlier_pair))
+    return KeyCheck(*[value or 0 for value in measures.first()])
+
+
 def new_surrogate_keys(log: DataFrame, dimension: DataFrame, key: str, after: int) -> DataFrame:
     """Number the keys of a change log that the dimension lacks, by first batch and then key.
 

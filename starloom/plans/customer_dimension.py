@@ -97,7 +97,7 @@ class CustomerDimension(IncrementalLoad):
     def rebuild(self, source: Source) -> None:
         """Replace the dimension by the source's current rows, taken as one single batch.
 
-        Surrogate keys are handed out anew, so a fact that points to them must be reset as well.
+        Surrogate keys are handed out anew, and the sales fact follows them at its next load.
         """
         batch_ids = source.batch_ids(self.inputs)
         nobody = empty_frame(self.spark, CUSTOMER_DIM.schema)

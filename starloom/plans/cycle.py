@@ -39,10 +39,10 @@ def readiness(source: Source) -> DataFrame:
 
 
 def stage_all_systems(source: Source, warehouse: Warehouse) -> None:
-    """Stage what is new or has grown, the systems side by side. Transformed batches are closed."""
-    closed = StarSchema(warehouse).begun_batches()
+    """Stage what is new or has grown, the systems side by side. Loaded batches are closed."""
+    loaded_through = StarSchema(warehouse).loaded_through()
     extracts = [
-        partial(extract_changed, source, warehouse.stage, tables, closed)
+        partial(extract_changed, source, warehouse.stage, tables, loaded_through)
         for tables in SYSTEMS.values()
     ]
     in_parallel(warehouse.spark, *extracts)

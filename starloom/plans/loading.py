@@ -36,11 +36,15 @@ class IncrementalLoad(ABC):
         """Apply the :meth:`pending` batches and return their ids."""
         self.table.create()
         pending = self.pending(source, batch_ids)
-        if pending:
+        if pending or self._is_stale():
             with scratch_scope(self.spark):
                 self._apply(source, pending)
         return pending
 
+    def _is_stale(self) -> bool:
+        """Whether the table needs revising although no batch is pending."""
+        return False
+
     @abstractmethod
     def _apply(self, source: Source, batch_ids: list[int]) -> None:
         """Commit the effect of the batches, which ascend and are all new to the table."""

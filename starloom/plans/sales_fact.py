@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key
 from starloom.model.operational import CUSTOMER, ORDER, ORDER_LINE, PRODUCT, STORE, TILL_LINE
-from starloom.model.star import SALES_FACT, UNKNOWN_KEY
+from starloom.model.star import CUSTOMER_DIM, PRODUCT_DIM, SALES_FACT, STORE_DIM, UNKNOWN_KEY
 from starloom.model.tables import (
     BOOLEAN,
     DATE,
@@ -22,7 +22,7 @@ from starloom.model.tables import (
 )
 from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup, unmatched
-from starloom.operators.surrogate_keys import key_marks, new_surrogate_keys
+from starloom.operators.surrogate_keys import KeyCheck, key_check, key_marks, new_surrogate_keys
 from starloom.plans.loading import IncrementalLoad
 from starloom.plans.sale_lines import (
     SALE_COLUMNS,
@@ -76,7 +76,8 @@ class SalesFact(IncrementalLoad):
 
     A load writes the lines of the new batches, and of the stored lines only those that the batches
     affect: lines of a revised or newly arrived order, of a loyalty card that found another holder,
-    or of a member that has arrived at last.
+    or of a member that has arrived at last. Each load notes checksums of the dimensions' keys, so
+    if a dimension is rebuilt or exchanged, the next load finds out and looks at every line.
     """
 
     def __init__(
@@ -100,9 +101,16 @@ class SalesFact(IncrementalLoad):
         """The stored lines of one status, with all their columns."""
         return self.table.read().where(F.col("status") == status)
 
+    def _is_stale(self) -> bool:
+        noted = self._noted_keys()
+        return bool(noted) and any(
+            check.checksum != noted[member].checksum for member, check in self._check_keys().items()
+        )
+
     def _apply(self, source: Source, batch_ids: list[int]) -> None:
-        in_parallel(
+        checks, *_ = in_parallel(
             self.spark,
+            self._check_keys,
             lambda: self._track_orders(source, self._orders.pending(batch_ids)),
             lambda: self._track_cards(source, self._cards.pending(batch_ids)),
         )
@@ -110,9 +118,24 @@ class SalesFact(IncrementalLoad):
             standard_order_lines(source.current(ORDER_LINE, batch_ids)),
             standard_till_lines(source.current(TILL_LINE, batch_ids)),
         ]
-        lines = self._resolved(union_all([*arrived, self._lines_to_revisit(source, batch_ids)]))
+        revisited = self._lines_to_revisit(source, batch_ids, checks)
+        lines = self._resolved(union_all([*arrived, revisited]))
         has_changed = ~F.struct(*_DERIVED_COLUMNS).eqNullSafe(F.col("as_stored"))
-        self.table.upsert(lines.where(has_changed), batch_ids)
+        report = {member: check._asdict() for member, check in checks.items()}
+        self.table.upsert(lines.where(has_changed), batch_ids, [report])
+
+    def _noted_keys(self) -> dict[str, KeyCheck]:
+        """The dimensions' keys as the last load found them; nothing before the first."""
+        last = self.table.head().reports[-1:]
+        return {member: KeyCheck(**check) for report in last for member, check in report.items()}
+
+    def _check_keys(self) -> dict[str, KeyCheck]:
+        highest = {member: noted.highest_key for member, noted in self._noted_keys().items()}
+        checks = [
+            partial(key_check, dimension.read(), *dimension.key, highest.get(member, 0))
+            for member, dimension in self._dimensions.items()
+        ]
+        return dict(zip(self._dimensions, in_parallel(self.spark, *checks), strict=True))
 
     def _track_orders(self, source: Source, batch_ids: list[int]) -> None:
         if not batch_ids:
@@ -134,17 +157,20 @@ class SalesFact(IncrementalLoad):
         holders = claims.join(stored, "loyalty_number", "left")
         self._cards.upsert(holders.where("stored_id IS NULL OR customer_id < stored_id"), batch_ids)
 
-    def _lines_to_revisit(self, source: Source, batch_ids: list[int]) -> DataFrame:
+    def _lines_to_revisit(
+        self, source: Source, batch_ids: list[int], checks: dict[str, KeyCheck]
+    ) -> DataFrame:
         """The stored lines that the batches may affect without bringing a new row of them."""
-        applied = self.table.head().batches
+        applied, noted = self.table.head().batches, self._noted_keys()
         lines = self.table.read()
         if applied:
-            unsettled = self.table.read(keep=self._unsettled_since(applied[-1]))
+            if all(checks[member].earlier_checksum == noted[member].checksum for member in noted):
+                lines = self.table.read(keep=self._unsettled_since(applied[-1]))
             replaced = [
                 standard_order_lines(source.read(ORDER_LINE, batch_ids)),
                 standard_till_lines(source.read(TILL_LINE, batch_ids)),
             ]
-            lines = materialize(unmatched(unsettled, union_all(replaced), self.table.key))
+            lines = materialize(unmatched(lines, union_all(replaced), self.table.key))
         return lines.withColumn("as_stored", F.struct(*_DERIVED_COLUMNS))
 
     def _unsettled_since(self, batch_id: int) -> Callable[[DataFrame], DataFrame]:
@@ -208,10 +234,23 @@ class MemberKeys(IncrementalLoad):
 def sales_fact_load(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge all pending batches into the sales fact, keeping only the dimensions' keys for it."""
+    """Merge all pending batches into the sales fact and return it.
+
+    Keys come from the warehouse's dimensions. Where it has none, only their keys are kept.
+    """
     source, warehouse = ParquetSource(spark, data_dir), Warehouse(spark, warehouse_dir)
-    dimensions = [MemberKeys(warehouse, members) for members in (CUSTOMER, PRODUCT, STORE)]
-    in_parallel(spark, *[partial(dimension.load, source) for dimension in dimensions])
-    fact = SalesFact(warehouse, *[dimension.table for dimension in dimensions])
+    dimensions = {CUSTOMER_DIM: CUSTOMER, PRODUCT_DIM: PRODUCT, STORE_DIM: STORE}
+    key_tables = [partial(_key_table, warehouse, source, *pair) for pair in dimensions.items()]
+    fact = SalesFact(warehouse, *in_parallel(spark, *key_tables))
     fact.load(source)
     return fact.read()
+
+
+def _key_table(
+    warehouse: Warehouse, source: Source, dimension: StoredTable, members: SourceTable
+) -> KeyedTable:
+    if warehouse.table(dimension).exists():
+        return warehouse.table(dimension)
+    keys = MemberKeys(warehouse, members)
+    keys.load(source)
+    return keys.table

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import total
 from starloom.model.star import UNKNOWN_KEY
+from starloom.model.tables import SourceTable
 from starloom.operators.frames import union_all
 from starloom.plans.customer_dimension import CustomerDimension
 from starloom.plans.date_dimension import DateDimension
@@ -63,12 +65,13 @@ class StarSchema:
             warehouse, self.customers.table, self.products.table, self.stores.table
         )
         self._dimensions = (self.customers, self.products, self.stores, self.dates)
+        self._loads = (*self._dimensions, self.sales)
 
     @classmethod
     def open(cls, warehouse: Warehouse) -> "StarSchema":
         """The star schema of a warehouse that must already have one."""
         star = cls(warehouse)
-        if not star.sales.table.exists():
+        if not all(load.table.exists() for load in star._loads):
             raise FileNotFoundError(f"{warehouse.folder} holds no star schema")
         return star
 
@@ -80,13 +83,15 @@ class StarSchema:
 
     def tables(self) -> dict[str, DataFrame]:
         """The stored tables by name."""
-        loads = (*self._dimensions, self.sales)
-        return {load.table.declaration.name: load.read() for load in loads}
-
-    def begun_batches(self) -> set[int]:
-        """The batches that at least one of the tables reflects."""
-        loads = (*self._dimensions, self.sales)
-        return {batch_id for load in loads for batch_id in load.table.head().batches}
+        return {load.table.declaration.name: load.read() for load in self._loads}
+
+    def loaded_through(self) -> dict[SourceTable, int]:
+        """For each source table, the highest batch applied by any load that reads it."""
+        highest = {}
+        for load in self._loads:
+            for batch_id, table in product(load.table.head().batches[-1:], load.inputs):
+                highest[table] = max(batch_id, highest.get(table, batch_id))
+        return highest
 
     def check_keys(self) -> None:
         """Raise :class:`DanglingKeyError` unless every non-zero fact key is in its dimension."""

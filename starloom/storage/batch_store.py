@@ -37,6 +37,7 @@ class Delivery:
     """Rows of one or more tables that are written but not yet visible."""
 
     name: str
+    commit_number: int
     parts: list[Part]
 
     @property
@@ -59,25 +60,37 @@ class BatchStore:
 
     def write(self, rows: Mapping[Table, DataFrame]) -> Delivery:
         """Write the tables side by side and count what arrived, without publishing it."""
-        name = uuid.uuid4().hex
+        name, commit_number = uuid.uuid4().hex, self.last_commit() + 1
         draft = self._folder.url(f"drafts/{name}")
         writes = [partial(_write_table, draft, table, frame) for table, frame in rows.items()]
         in_parallel(self.spark, *writes)
         written = self.spark.read.schema("batch_id long, table string, batch long").parquet(draft)
         counts = written.groupBy("table", "batch").count().collect()
-        return Delivery(name, [Part(name, *count) for count in sorted(counts)])
+        return Delivery(name, commit_number, [Part(name, *count) for count in sorted(counts)])
 
     def publish(
-        self, delivery: Delivery, supersedes: Iterable[tuple[str, int]] = (), progress: int = -1
+        self,
+        delivery: Delivery,
+        supersedes: Iterable[tuple[str, int]] = (),
+        source_counts: RowCounts | None = None,
+        progress: int = -1,
     ) -> None:
-        """Make a delivery visible, in place of what was held for some tables and batches."""
-        self._folder.publish(f"drafts/{delivery.name}", f"data/{delivery.name}")
+        """Make a delivery visible. Fails if another was published since this one was begun.
+
+        Args:
+            delivery: What :meth:`write` returned.
+            supersedes: The table names and batch ids of which it replaces all earlier rows.
+            source_counts: How many rows the source had, if not all of them were delivered.
+            progress: The micro-batch that it comes from, if any.
+        """
+        seen = delivery.row_counts if source_counts is None else source_counts
         record = {
             "parts": [dataclasses.asdict(part) for part in delivery.parts],
-            "supersedes": sorted(supersedes),
+            "supersedes": [[*slot, seen.get(slot, 0)] for slot in sorted(supersedes)],
             "progress": max(progress, self.progress()),
         }
-        self._log.write(self.last_commit() + 1, record)
+        self._folder.publish(f"drafts/{delivery.name}", f"data/{delivery.name}")
+        self._log.write(delivery.commit_number, record)
 
     def replace(self, rows: Mapping[Table, DataFrame], batch_ids: Sequence[int]) -> RowCounts:
         """Let the rows be all that those tables hold in those batches. Other batches stay."""
@@ -100,7 +113,7 @@ class BatchStore:
         """All deliveries of the tables as one stream, told apart by the column ``source_table``.
 
         One listing covers all tables, so a micro-batch holds whole deliveries on any file system
-        that renames folders atomically.
+        that renames folders atomically. Deliveries that were superseded since are among them.
         """
         names = ",".join(table.name for table in tables)
         schema = merged_schema(table.schema for table in tables)
@@ -113,6 +126,14 @@ class BatchStore:
         """The rows held per table and batch, from the commit log alone."""
         return _row_counts(self._parts(tables))
 
+    def source_counts(self) -> RowCounts:
+        """How many rows the source had when each table and batch was last replaced, even if 0."""
+        return {
+            (name, batch_id): row_count
+            for record in self._records()
+            for name, batch_id, row_count in record["supersedes"]
+        }
+
     def last_commit(self) -> int:
         """The number of the newest commit, 0 if there is none."""
         return self._log.last_number()
@@ -127,7 +148,7 @@ class BatchStore:
         changed = set()
         for record in map(self._log.read, commits):
             changed.update((part["table"], part["batch_id"]) for part in record["parts"])
-            changed.update(map(tuple, record["supersedes"]))
+            changed.update((name, batch_id) for name, batch_id, _ in record["supersedes"])
         names = {table.name for table in tables}
         return sorted({batch_id for name, batch_id in changed if name in names})
 
@@ -144,14 +165,17 @@ class BatchStore:
             if name not in used
         ]
 
+    def _records(self) -> Iterable[dict]:
+        return map(self._log.read, range(1, self.last_commit() + 1))
+
     def _parts(self, tables: Sequence[Table]) -> list[Part]:
         names = {table.name for table in tables}
         return [part for part in self._all_parts() if part.table in names]
 
     def _all_parts(self) -> list[Part]:
         held: dict[tuple[str, int], list[Part]] = {}
-        for record in map(self._log.read, range(1, self.last_commit() + 1)):
-            for name, batch_id in record["supersedes"]:
+        for record in self._records():
+            for name, batch_id, _ in record["supersedes"]:
                 held.pop((name, batch_id), None)
             for part in record["parts"]:
                 held.setdefault((part["table"], part["batch_id"]), []).append(Part(**part))

@@ -79,6 +79,9 @@ class KeyedTable:
         version = head = self.head()
         while version.batches and version.batches[-1] >= batch_id:
             version = self._version(version.number - 1)
+        if list(version.batches) != [batch for batch in head.batches if batch < batch_id]:
+            name = self.declaration.name
+            raise LookupError(f"{name} took batch {batch_id} in one commit with earlier ones")
         return dataclasses.replace(version, number=head.number)
 
     def pending(self, batch_ids: Iterable[int]) -> list[int]:

@@ -57,5 +57,5 @@ class Warehouse:
 
 def open_source(spark: SparkSession, folder: str) -> Source:
     """The stage of the warehouse in a folder, or else the source tables that lie in it."""
-    warehouse = Warehouse(spark, folder)
-    return warehouse.stage if warehouse.exists() else ParquetSource(spark, folder)
+    has_stage = Folder(spark, folder).exists("stage")
+    return Warehouse(spark, folder).stage if has_stage else ParquetSource(spark, folder)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom.ingest.extract import extract_changed
 from starloom.model.operational import LANDING_FEED
 from starloom.model.star import PRIOR_CUSTOMER_DIM
+from starloom.operators.frames import union_all
 from starloom.plans.customer_dimension import CustomerDimension
 from starloom.plans.customer_rules import CUSTOMER_TABLES
 from starloom.runtime.scratch import materialize
@@ -22,29 +23,40 @@ class StagedCustomers(ContinuousJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "staged_customers")
         self.dimension = CustomerDimension(warehouse)
-        self._stage = warehouse.stage.of_system("ecommerce")
+        self._stage = warehouse.stage
 
     def input(self) -> DataFrame:
         """The job's input: the stage's customer and address rows as one stream."""
-        return self._stage.read_stream(CUSTOMER_TABLES)
+        return self._stage.of_system("ecommerce").read_stream(CUSTOMER_TABLES)
 
     def read(self) -> DataFrame:
         return self.dimension.read()
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
         rows = materialize(rows)
-        frames = {
-            table: rows.where(F.col("source_table") == table.name) for table in CUSTOMER_TABLES
-        }
+        mixed = self._mixed_batches(rows)
+        plain, frames = rows.where(~F.col("batch_id").isin(mixed)), {}
+        for table in CUSTOMER_TABLES:
+            own = plain.where(F.col("source_table") == table.name)
+            frames[table] = union_all([own, self._stage.read(table, mixed)])
         self.dimension.load(FrameSource(self.spark, frames))
 
+    def _mixed_batches(self, rows: DataFrame) -> list[int]:
+        """The batches that came in several deliveries at once; the stage knows which one stands."""
+        counts = rows.groupBy("source_table", "batch_id").count().collect()
+        arrived = {(name, batch_id): row_count for name, batch_id, row_count in counts}
+        held = self._stage.row_counts(CUSTOMER_TABLES)
+        known = {batch_id for _, batch_id in arrived} & {batch_id for _, batch_id in held}
+        return sorted(known & {batch_id for (_, batch_id), _ in arrived.items() ^ held.items()})
+
 
 class CustomersFromTopic(TopicIngestion):
     """Ingests the web shop's messages and carries them on into the customer dimension.
 
     A batch's messages count together however they are spread over time, so whenever a batch
     receives more of them it is applied afresh to the dimension as it stood before that batch.
-    Surrogate keys of a batch's new customers are final once the batch is.
+    That can renumber the customers who are new in this and later batches; the sales fact notices
+    it at its next load.
     """
 
     def __init__(self, warehouse: Warehouse):

@@ -9,6 +9,7 @@ from starloom.ingest.extract import extract, extract_changed, extract_stage_batc
 from starloom.ingest.instore import InstoreExtract, ManifestMismatchError
 from starloom.model.operational import CUSTOMER, INSTORE_TABLES, ORDER, PRODUCT, STORE, TILL_LINE
 from starloom.sources.base import FrameSource
+from starloom.storage.commit_log import ConcurrentWriteError
 from tests.support.compare import assert_meets_specification, final_plan, rows_of
 from tests.support.faults import dies_before_commit
 from tests.support.tables import change, source_of
@@ -51,19 +52,42 @@ def test_only_open_batches_that_changed_are_extracted_again(spark, warehouse, ca
     stage, first = warehouse.stage, [(1, 1), (2, 2), (3, 3)]
     extract_changed(customers(spark, *first), stage, [CUSTOMER])
     grown = customers(spark, *first, (4, 1), (5, 3), (6, 4))
-    counts = extract_changed(grown, stage, [CUSTOMER], closed={1})
+    counts = extract_changed(grown, stage, [CUSTOMER], loaded_through={CUSTOMER: 1})
     assert counts == {("ecom_customer", 3): 2, ("ecom_customer", 4): 1}
     assert "batch 1 is closed" in caplog.text
-    assert extract_changed(grown, stage, [CUSTOMER], closed={1}) == {}
+    assert extract_changed(grown, stage, [CUSTOMER], loaded_through={CUSTOMER: 1}) == {}
 
 
 def test_a_closed_batch_still_takes_a_table_that_was_never_staged(spark, warehouse):
     source = source_of(spark, {CUSTOMER: [change(CUSTOMER, 1)], ORDER: [change(ORDER, 1)]})
     extract(source, warehouse.stage, [CUSTOMER], [1])
-    counts = extract_changed(source, warehouse.stage, [CUSTOMER, ORDER], closed={1})
+    counts = extract_changed(source, warehouse.stage, [CUSTOMER, ORDER], {CUSTOMER: 1, ORDER: 1})
     assert counts == {("ecom_order", 1): 1}
 
 
+def test_a_table_that_was_empty_in_a_closed_batch_stays_so(spark, warehouse):
+    tables, rows = [CUSTOMER, ORDER], {CUSTOMER: [change(CUSTOMER, 1)]}
+    extract_changed(source_of(spark, rows), warehouse.stage, tables)
+    late = source_of(spark, {**rows, ORDER: [change(ORDER, 1)]})
+    assert extract_changed(late, warehouse.stage, tables, loaded_through={ORDER: 2}) == {}
+
+
+def test_an_open_batch_that_left_the_source_leaves_the_stage(spark, warehouse):
+    extract_changed(customers(spark, (1, 1), (2, 2)), warehouse.stage, [CUSTOMER])
+    extract_changed(customers(spark, (2, 3)), warehouse.stage, [CUSTOMER], {CUSTOMER: 1})
+    assert warehouse.stage.batch_ids([CUSTOMER]) == [1, 3]
+
+
+def test_a_second_writer_to_the_stage_is_turned_away(spark, warehouse):
+    store = warehouse.stage.of_system("ecommerce")
+    rows = {CUSTOMER: customers(spark, (1, 1)).read(CUSTOMER)}
+    first, second = store.write(rows), store.write(rows)
+    store.publish(first, progress=0)
+    with pytest.raises(ConcurrentWriteError):
+        store.publish(second, progress=0)
+    assert warehouse.stage.read(CUSTOMER).count() == 1
+
+
 def test_a_batch_without_rows_stages_nothing(spark, sample_dir):
     assert extract_stage_batch(spark, sample_dir, batch_id=99).collect() == []
 
@@ -81,6 +105,7 @@ def test_instore_extract_continues_with_incomplete_batches(warehouse, odd_source
     job = InstoreExtract(warehouse)
     assert job.run(odd_source) == [3, 2**33]
     assert job.run(odd_source) == []
+    assert extract_changed(odd_source, warehouse.stage, INSTORE_TABLES) == {}
     assert_meets_specification(job.manifest.read(), "ingest_instore_extract", odd_dir)
     assert warehouse.stage.read(TILL_LINE).count() == odd_source.read(TILL_LINE).distinct().count()
 

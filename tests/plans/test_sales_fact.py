@@ -6,12 +6,17 @@ import pytest
 
 from starloom.analytics.sales import daily_totals
 from starloom.model.operational import CUSTOMER, ORDER, ORDER_LINE, PRODUCT, STORE, TILL_LINE
-from starloom.plans.sales_fact import HELD, MemberKeys, SalesFact
+from starloom.plans.customer_dimension import (
+    customer_dim_apply_batch,
+    customer_dim_full_reload,
+    warehouse_run,
+)
+from starloom.plans.sales_fact import HELD, MemberKeys, SalesFact, sales_fact_load
 from starloom.storage.warehouse import Warehouse
-from tests.support.compare import assert_meets_specification
+from tests.support.compare import assert_meets_specification, rows_of
 from tests.support.faults import dies_before_commit
 from tests.support.odd_tables import BATCH_IDS
-from tests.support.tables import account, change, on_day, source_of
+from tests.support.tables import account, change, on_day, source_of, write_tables
 
 STORY = {
     ORDER: [
@@ -89,3 +94,21 @@ def test_steps_crashes_and_repeats_give_the_same_fact(warehouse, odd_source, odd
         fact = load(warehouse, odd_source, BATCH_IDS[:known])
     assert_meets_specification(fact.read(), "sales_fact_load", odd_dir)
     assert_meets_specification(daily_totals(fact.sale_lines()), "daily_channel_sales", odd_dir)
+
+
+def test_the_fact_follows_a_dimension_that_is_renumbered(spark, warehouse, tmp_path):
+    tables = {
+        CUSTOMER: [account(9), account(8, batch=2)],
+        ORDER: [change(ORDER, key, customer_id=key) for key in (8, 9)],
+        ORDER_LINE: [change(ORDER_LINE, key, order_id=key) for key in (8, 9)],
+    }
+    data_dir = write_tables(tmp_path, tables)
+
+    def keys_after(dimension_job):
+        dimension_job(spark, data_dir, warehouse_dir=warehouse.folder)
+        fact = sales_fact_load(spark, data_dir, warehouse_dir=warehouse.folder)
+        return rows_of(fact, "sale_id", "customer_sk")
+
+    assert keys_after(customer_dim_apply_batch) == [(8, 0), (9, 1)]
+    assert keys_after(warehouse_run) == [(8, 2), (9, 1)]
+    assert keys_after(customer_dim_full_reload) == [(8, 1), (9, 2)]

@@ -90,6 +90,12 @@ def test_readers_keep_the_version_they_opened(table, names):
     assert rows_of(table.read()) == [(2, "second")]
 
 
+def test_there_is_no_version_between_batches_of_one_commit(table, names):
+    table.upsert(names((1, "a")), [1, 2])
+    with pytest.raises(LookupError):
+        table.before_batch(2)
+
+
 def test_files_without_a_commit_are_invisible(warehouse, table, names):
     table.upsert(names((1, "a")), [1])
     with dies_before_commit("names"):

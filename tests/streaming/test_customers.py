@@ -12,7 +12,7 @@ from tests.support import by_hand
 from tests.support.compare import assert_meets_specification, assert_same_rows, rows_of
 from tests.support.faults import dies_before_commit
 from tests.support.odd_tables import BATCH_IDS
-from tests.support.tables import land, read_table
+from tests.support.tables import account, land, read_table, source_of
 
 
 def assert_ingested(result, warehouse, records):
@@ -83,3 +83,11 @@ def test_staged_batches_take_effect_once(warehouse, odd_source, odd_dir):
     with dies_before_commit("customer_dim", after=1):
         deliver_and_run(BATCH_IDS[:4])
     assert_meets_specification(deliver_and_run(BATCH_IDS[3:]), "warehouse_run", odd_dir)
+
+
+def test_a_superseded_delivery_is_not_applied(spark, warehouse):
+    for keys in ([1, 2], [2]):
+        source = source_of(spark, {CUSTOMER: [account(key) for key in keys]})
+        extract(source, warehouse.stage, CUSTOMER_TABLES, [1])
+    job = StagedCustomers(warehouse)
+    assert rows_of(job.drain(job.input()), "surrogate_key", "customer_key") == [(1, 2)]
