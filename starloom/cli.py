@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import NoneType, UnionType
+from types import NoneType
 from typing import get_args, get_origin, get_type_hints
 
 from starloom.catalog import JOBS, JOBS_BY_AREA
@@ -58,7 +58,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     hints = get_type_hints(job)
     for name, default in (job.__kwdefaults__ or {}).items():
         kind = hints[name]
-        if get_origin(kind) is UnionType:
+        if NoneType in get_args(kind):
             (kind,) = (choice for choice in get_args(kind) if choice is not NoneType)
         is_list = get_origin(kind) is Sequence
         item = get_args(kind)[0] if is_list else kind

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.analytics.inputs import report_inputs
-from starloom.functions.numbers import total
+from starloom.functions.numbers import ratio, total
 from starloom.learning import CUTOFF_DATE
 from starloom.plans.product_dimension import with_category
 from starloom.runtime.scratch import materialize
 
 HORIZON_DAYS = 28
 BASELINE_DAYS = 112
-FITTED_WEEKS = 16
+MAX_FITTED_WEEKS = 16
 
 # Growth seldom goes on undiminished, so only this part of the fitted trend is projected.
 TREND_DAMPING = 0.8
@@ -33,8 +33,8 @@ def forecast_demand(sales: DataFrame, products: DataFrame, cutoff: date) -> Data
         .groupBy(*_SERIES, F.datediff("sale_date", F.lit(cutoff)).alias("day"))
         .agg(F.sum("quantity").alias("units"))
     )
-    history = daily.where("day < 0")
-    days_from_centre = F.col("day") + (7 * FITTED_WEEKS + 1) / 2
+    history = _with_fitted_weeks(daily.where("day < 0"))
+    days_from_centre = F.col("day") + (7 * F.col("weeks") + 1) / 2
     level = F.col("mean_units") + TREND_DAMPING * F.col("daily_growth") * days_from_centre
     return (
         _trends(history)
@@ -58,16 +58,23 @@ def demand_forecast(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF
     return forecast_demand(inputs.anonymous_sales(), inputs.products(), cutoff)
 
 
+def _with_fitted_weeks(history: DataFrame) -> DataFrame:
+    """Add the whole ``weeks`` to fit, so that the time before a series began is no slump."""
+    whole_weeks = F.floor(-F.min("day").over(Window.partitionBy(*_SERIES)) / 7)
+    weeks = F.greatest(F.least(whole_weeks, F.lit(MAX_FITTED_WEEKS)), F.lit(1))
+    return history.withColumn("weeks", weeks).withColumn("is_fitted", F.expr("day >= -7 * weeks"))
+
+
 def _trends(history: DataFrame) -> DataFrame:
     """Least squares on centred week numbers, to which days without demand add nothing."""
-    is_fitted = F.col("day") >= -7 * FITTED_WEEKS
-    centred_week = F.floor(F.col("day") / 7) + (FITTED_WEEKS + 1) / 2
-    week_variation = FITTED_WEEKS * (FITTED_WEEKS**2 - 1) / 12
-    weekly_slope = total(centred_week * F.col("units"), is_fitted) / week_variation
-    return history.groupBy(*_SERIES).agg(
+    weeks, is_fitted = F.col("weeks"), F.col("is_fitted")
+    centred_week = F.floor(F.col("day") / 7) + (weeks + 1) / 2
+    week_variation = weeks * (weeks**2 - 1) / 12
+    weekly_slope = ratio(total(centred_week * F.col("units"), is_fitted), week_variation)
+    return history.groupBy(*_SERIES, "weeks").agg(
         (total("units", F.col("day") >= -BASELINE_DAYS) / BASELINE_DAYS).alias("baseline_units"),
-        (total("units", is_fitted) / (7 * FITTED_WEEKS)).alias("mean_units"),
-        (weekly_slope / 7 / 7).alias("daily_growth"),
+        (total("units", is_fitted) / (7 * weeks)).alias("mean_units"),
+        F.coalesce(weekly_slope / 7 / 7, F.lit(0.0)).alias("daily_growth"),
     )
 
 
@@ -75,7 +82,7 @@ def _weekday_patterns(history: DataFrame) -> DataFrame:
     """Each weekday's demand relative to an average day, pooled over a channel's categories."""
     whole_week = F.sum("weekday_units").over(Window.partitionBy("channel"))
     return (
-        history.where(F.col("day") >= -7 * FITTED_WEEKS)
+        history.where("is_fitted")
         .groupBy("channel", F.pmod("day", 7).alias("weekday"))
         .agg(F.sum("units").alias("weekday_units"))
         .withColumn("weekday_factor", 7 * (F.col("weekday_units") / whole_week))

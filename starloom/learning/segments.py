@@ -31,6 +31,8 @@ def clustered_buyers(buyers: DataFrame, segments: int) -> DataFrame:
     weighted cells. Their coordinates and weights are whole numbers, so sums are exact and a rerun
     gives the same segments however the buyers are partitioned.
     """
+    if segments < 2:
+        raise ValueError("there must be at least two segments")
     buyers = materialize(buyers)
     placed = buyers.withColumn("cell", _grid_cell(buyers))
     distances = [_squared_distance(centre) for centre in _centres(placed, segments)]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from starloom.model.operational import ADDRESS, CUSTOMER
 from starloom.model.star import CUSTOMER_DIM, PRIOR_CUSTOMER_DIM
-from starloom.operators.joins import matching
+from starloom.operators.changelog import first_per_group
+from starloom.operators.joins import matching, upsert
 from starloom.operators.surrogate_keys import key_marks
 from starloom.plans.customer_dimension import changed_rows
 from starloom.plans.customer_rules import (
@@ -17,6 +18,7 @@ from starloom.plans.customer_rules import (
     rejected_addresses,
     with_customer_arrival,
 )
+from starloom.runtime.scratch import materialize
 from starloom.sources.base import Source
 from starloom.sources.parquet import ParquetSource
 
@@ -52,19 +54,28 @@ class LoadPreview:
     def written_rows(self, inserted: bool) -> DataFrame:
         """The whole rows that each batch inserts, or else those that it updates."""
         highest_key = key_marks(self._dimension).highest_key
-        rows = changed_rows(self._customers, self._addresses, self.stored_rows(), highest_key)
         first_batch = F.min("batch_id").over(Window.partitionBy("customer_key"))
         is_insert = (F.col("surrogate_key") > highest_key) & (F.col("batch_id") == first_batch)
         return (
-            rows.withColumn("is_insert", is_insert)
+            self._changed_rows(highest_key)
+            .withColumn("is_insert", is_insert)
             .where(F.col("is_insert") == inserted)
             .select(*CUSTOMER_DIM.schema.names, "batch_id")
         )
 
+    def result(self) -> DataFrame:
+        """The whole dimension after the last batch."""
+        rows = self._changed_rows(key_marks(self._dimension).highest_key)
+        last = materialize(first_per_group(rows, ["customer_key"], [F.desc("batch_id")]))
+        return upsert(self._dimension, last, "customer_key").select(*CUSTOMER_DIM.schema.names)
+
     def rejects(self) -> DataFrame:
         """The address rows that would be quarantined, with the reason."""
         return rejected_addresses(self._addresses, self._customers, self._dimension)
 
+    def _changed_rows(self, highest_key: int) -> DataFrame:
+        return changed_rows(self._customers, self._addresses, self.stored_rows(), highest_key)
+
 
 def incremental_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that each batch names, split into new, known and rejected ones."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.model.operational import ADDRESS, CUSTOMER
 from starloom.model.star import CUSTOMER_DIM, PRIOR_CUSTOMER_DIM
 from starloom.operators.frames import union_all
-from starloom.plans.customer_dimension import CustomerDimension
+from starloom.plans.customer_preview import LoadPreview
 from starloom.plans.customer_rules import (
     ADDRESS_TYPES,
     account_changes,
@@ -17,7 +17,7 @@ from starloom.plans.customer_rules import (
 )
 from starloom.sources.base import Source
 from starloom.sources.parquet import ParquetSource
-from starloom.storage.warehouse import Warehouse, open_source
+from starloom.storage.warehouse import open_source
 
 EMAIL_PATTERNS = ("%_UPD", "%_@_%._%", "%+%@%", "%.example", "% %")
 
@@ -137,15 +137,11 @@ def batch_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_metrics(open_source(spark, data_dir))
 
 
-def customer_dim_diff(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Load all batches into the handed-over dimension and compare it before and after."""
+def customer_dim_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The handed-over dimension compared, column by column, with what all batches make of it."""
     source = ParquetSource(spark, data_dir)
-    dimension = CustomerDimension(Warehouse(spark, warehouse_dir))
-    dimension.adopt(source.read(PRIOR_CUSTOMER_DIM))
-    dimension.load(source)
-    return dimension_diff(source.read(PRIOR_CUSTOMER_DIM), dimension.read())
+    before = source.read(PRIOR_CUSTOMER_DIM)
+    return dimension_diff(before, LoadPreview(source, before).result())
 
 
 def activation_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,10 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._locate(name))
 
+    def is_file(self, name: str) -> bool:
+        """Whether there is a plain file of that name."""
+        return self.exists(name) and self._fs.getFileStatus(self._locate(name)).isFile()
+
     def entries(self, name: str = "") -> list[str]:
         """The sorted names inside a subfolder; none if it does not exist."""
         if not self.exists(name):

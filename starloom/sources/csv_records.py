@@ -19,6 +19,9 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWh
 _MALFORMED = "_malformed"
 _READ_OPTIONS = {**_DIALECT, "columnNameOfCorruptRecord": _MALFORMED}
 
+# Just under the number of columns that Spark's CSV parser can hold.
+_MAX_FIELDS = 20_000
+
 
 def read_csv_files(spark: SparkSession, path: str, table: SourceTable, batch_id: int) -> DataFrame:
     """One batch of CSV files as landing-feed records, headers and broken records included.
@@ -26,9 +29,11 @@ def read_csv_files(spark: SparkSession, path: str, table: SourceTable, batch_id:
     A quoted field may hold line breaks, so each file is read by one task; a large batch should
     come as many files. Record ids ascend within a file.
     """
-    fields = spark.read.schema(_text_schema(table)).options(**_READ_OPTIONS, multiLine=True)
     names = [column.name for column in table.payload_fields]
-    records = fields.csv(path).select(
+    # Left to guess the line ending, the parser could take it from inside a quoted field.
+    lines = spark.read.csv(path, _text_schema(table), multiLine=True, lineSep="\n", **_READ_OPTIONS)
+    fields = lines.withColumn(names[-1], F.regexp_replace(names[-1], r"\r\z", ""))
+    records = fields.select(
         F.monotonically_increasing_id().alias("record_id"),
         F.lit(table.system).alias("source_system"),
         F.lit(table.name).alias("entity"),
@@ -48,12 +53,12 @@ def parse_csv_records(records: DataFrame, table: SourceTable) -> DataFrame:
     """
     is_header = F.col("payload").startswith(f"{table.schema.names[0]},").eqNullSafe(True)
     split = records.where(~is_header).withColumn(
-        "raw", F.from_csv("payload", _text_schema(table), _READ_OPTIONS)
+        "raw", F.from_csv(_if_parsable(F.col("payload")), _text_schema(table), _READ_OPTIONS)
     )
     typed = split.withColumns({column.name: _typed(column) for column in table.payload_fields})
 
     reason = F.when(F.isnull("payload"), "null_payload")
-    reason = reason.when(F.isnotnull(f"raw.{_MALFORMED}"), "field_count")
+    reason = reason.when(F.isnull("raw") | F.isnotnull(f"raw.{_MALFORMED}"), "field_count")
     for name in (table.key, table.inserted_at, table.updated_at):
         reason = reason.when(F.isnull(f"raw.{name}"), f"missing:{name}")
     for name in (column.name for column in table.payload_fields if column.dataType != TEXT):
@@ -61,6 +66,12 @@ def parse_csv_records(records: DataFrame, table: SourceTable) -> DataFrame:
     return typed.withColumn("reason", reason).drop("raw")
 
 
+def _if_parsable(payload: Column) -> Column:
+    """The payload, or null if it has so many fields that the parser would fail the job."""
+    separators = F.regexp_count(F.regexp_replace(payload, '"[^"]*+"', ""), F.lit(","))
+    return F.when((F.octet_length(payload) < _MAX_FIELDS) | (separators < _MAX_FIELDS), payload)
+
+
 def _text_schema(table: SourceTable) -> str:
     names = [*(column.name for column in table.payload_fields), _MALFORMED]
     return ", ".join(f"{name} string" for name in names)

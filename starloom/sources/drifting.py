@@ -21,8 +21,9 @@ class UnusableFileError(ValueError):
 class DriftingStage(Source):
     """Parquet files in ``<folder>/<table>/batch_id=<n>/``, conformed to the declared schema.
 
-    Each batch's layout is found from its file footers. Columns are matched by name and cast;
-    missing ones are null and extra ones are dropped. Batches of one layout share one scan.
+    Each batch's layout is found from its file footers, which must agree in the type of a column.
+    Columns are matched by name and cast; missing ones are null and extra ones are dropped. Batches
+    of one layout share one scan.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField
 
-from starloom.model.tables import BOOLEAN, DATE, TEXT, TIMESTAMP, SourceTable, columns
+from starloom.model.tables import DATE, TEXT, TIMESTAMP, SourceTable, columns
 
 # ISO 8601 without a zone. Spark's own JSON reader would also take numbers and looser spellings.
 _ISO_FORMS = {
@@ -19,6 +19,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
+_SEAL = "string(xxhash64(payload))"
 
 
 def parse_json_messages(records: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
@@ -53,15 +54,15 @@ def _names(table: SourceTable) -> Column:
 def _read_message(table: SourceTable) -> Column:
     """The payload read with the table's schema, its dates and times still as text.
 
-    Spark stops reading at the end of the first JSON value. Inside an envelope, anything that
-    follows the object breaks the envelope and is noticed.
+    Spark stops reading at the end of the first JSON value. So the payload is put in an array with a
+    seal made from its own hash, and anything that follows the object keeps the seal from its place.
     """
     fields = {
         column.name: TEXT if column.dataType in _ISO_FORMS else column.dataType
         for column in table.payload_fields
     }
-    layout = columns(objects=ArrayType(columns(**fields)), whole=BOOLEAN, malformed=TEXT)
-    envelope = F.concat(F.lit('{"objects": ['), "payload", F.lit('], "whole": true}'))
+    layout = columns(objects=ArrayType(columns(**fields, _seal=TEXT)), malformed=TEXT)
+    envelope = F.expr(f"""'{{"objects": [' || payload || ', {{"_seal": "' || {_SEAL} || '"}}]}}'""")
     return F.when(_names(table), F.from_json(envelope, layout, _STRICT_JSON))
 
 
@@ -86,8 +87,8 @@ def _verdict(table: SourceTable) -> Column:
     row, message = table.name, f"_{table.name}"
     defects = {
         "null_payload": "payload IS NULL",
-        "unreadable": f"{message}.malformed IS NOT NULL OR {message}.whole IS NULL"
-        f" OR size({message}.objects) <> 1",
+        "unreadable": f"{message}.malformed IS NOT NULL"
+        f" OR get({message}.objects, 1)._seal IS DISTINCT FROM {_SEAL}",
     }
     for name in (table.key, table.updated_at):
         defects[f"missing:{name}"] = f"{_raw_field(table, name)} IS NULL"

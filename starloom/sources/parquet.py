@@ -25,10 +25,9 @@ class ParquetSource(Source):
 
     def read_stream(self, table: Table, max_bytes: int = MAX_MICRO_BATCH_BYTES) -> DataFrame:
         """The table's files, present and future, as a stream."""
-        if not Folder(self.spark, self._folder).exists(f"{table.name}.parquet"):
-            raise FileNotFoundError(f"{self._folder} holds no {table.name}.parquet")
+        folder, name = Folder(self.spark, self._folder), f"{table.name}.parquet"
         # A file stream refuses the plain path of a single file, but takes a glob that matches it.
-        pattern = f"{self._folder}/{{{table.name}.parquet}}"
+        path = folder.url(f"{{{name}}}" if folder.is_file(name) else name)
         reader = self.spark.readStream.schema(table.schema)
         # Spark would otherwise skip files that are dated a week before the newest one.
-        return reader.options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d").parquet(pattern)
+        return reader.options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d").parquet(path)

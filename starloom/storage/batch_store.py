@@ -38,6 +38,7 @@ class Delivery:
 
     name: str
     commit_number: int
+    tables: list[str]
     parts: list[Part]
 
     @property
@@ -66,7 +67,8 @@ class BatchStore:
         in_parallel(self.spark, *writes)
         written = self.spark.read.schema("batch_id long, table string, batch long").parquet(draft)
         counts = written.groupBy("table", "batch").count().collect()
-        return Delivery(name, commit_number, [Part(name, *count) for count in sorted(counts)])
+        parts = [Part(name, *count) for count in sorted(counts)]
+        return Delivery(name, commit_number, [table.name for table in rows], parts)
 
     def publish(
         self,
@@ -85,6 +87,7 @@ class BatchStore:
         """
         seen = delivery.row_counts if source_counts is None else source_counts
         record = {
+            "tables": delivery.tables,
             "parts": [dataclasses.asdict(part) for part in delivery.parts],
             "supersedes": [[*slot, seen.get(slot, 0)] for slot in sorted(supersedes)],
             "progress": max(progress, self.progress()),
@@ -126,6 +129,10 @@ class BatchStore:
         """The rows held per table and batch, from the commit log alone."""
         return _row_counts(self._parts(tables))
 
+    def knows(self, table: Table) -> bool:
+        """Whether the table was ever delivered, if only without rows."""
+        return any(table.name in record["tables"] for record in self._records())
+
     def source_counts(self) -> RowCounts:
         """How many rows the source had when each table and batch was last replaced, even if 0."""
         return {

@@ -23,7 +23,11 @@ class Stage(Source):
         return self._stores[system]
 
     def read(self, table: SourceTable, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        return self._stores[table.system].read(table, batch_ids)
+        """Staged rows. A table that was never staged is not passed off as an empty one."""
+        store = self._stores[table.system]
+        if batch_ids is None and not store.knows(table):
+            raise LookupError(f"{table.name} has never been staged")
+        return store.read(table, batch_ids)
 
     def row_counts(self, tables: Sequence[SourceTable]) -> RowCounts:
         counts = {}

@@ -29,6 +29,7 @@ def test_good_records_are_staged_and_the_rest_quarantined_with_a_reason(spark, w
         None: "null_payload",
         "1,supply,2": "field_count",
         f"{GOOD},": "field_count",
+        "," * 30_000: "field_count",
         f",supply,,,,,,,{TIMES}": "missing:inventory_event_id",
         f"1,supply,,,,2.0,,,{TIMES}": "invalid:inventory_quantity",
         f"1,supply,{2**63},,,,,,{TIMES}": "invalid:inventory_product_id",
@@ -49,7 +50,7 @@ def test_ingesting_a_batch_again_replaces_its_stage_and_quarantine(spark, wareho
 
 
 def test_daily_files_are_ingested_like_landed_records(spark, warehouse, tmp_path):
-    (tmp_path / "monday.csv").write_text(f"{HEADER}\n{GOOD}\n2,cut off\n")
+    (tmp_path / "monday.csv").write_text(f"{GOOD}\r\n2,cut off\r\n", newline="")
     (tmp_path / "tuesday.csv").write_text(f"{HEADER}\n3,supply,,,,many,,,{TIMES}\n")
     files = read_csv_files(spark, f"{tmp_path}/*.csv", INVENTORY, batch_id=7)
     ingest_inventory_records(files, warehouse)

@@ -111,11 +111,13 @@ def test_each_defect_of_a_message_is_named(spark):
     # The broken messages are made up for this test.
     reasons = {
         order(order_shipping_cost=3, order_special_instructions=7, unknown=[1], batch_id="x"): None,
-        f" {order(malformed='no', whole=None)}\n": None,
+        f" {order(malformed='no', _seal=5)}\n": None,
         None: "null_payload",
         "": "unreadable",
         order()[:-1]: "unreadable",
         order() + "}": "unreadable",
+        order() + '], "more": [1': "unreadable",
+        order() + ', {"_seal": "1"}]}': "unreadable",
         f"{order()},{order()}": "unreadable",
         order().replace('"', "'"): "unreadable",
         order(customer_id="5"): "unreadable",

@@ -62,8 +62,9 @@ def test_forecast_beats_the_flat_baseline(spark, large_sample_dir):
     assert model_error <= 0.8 * sum(abs(row.baseline_units - row.actual_units) for row in rows)
 
 
-def test_forecast_repeats_a_steady_weekly_pattern(spark):
-    days = [CUTOFF_DATE + timedelta(days=n) for n in range(-140, 28)]
+@pytest.mark.parametrize("days_of_history", [10, 73, 140])
+def test_forecast_repeats_a_steady_weekly_pattern(spark, days_of_history):
+    days = [CUTOFF_DATE + timedelta(days=n) for n in range(-days_of_history, 28)]
     steady = spark.createDataFrame(
         [("web", 1, False, day, 10 * day.weekday()) for day in days],
         "channel string, product_id long, is_return boolean, sale_date date, quantity long",

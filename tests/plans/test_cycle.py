@@ -107,6 +107,8 @@ def test_nothing_is_transformed_while_a_system_is_missing(spark, warehouse):
     assert warehouse.stage.batch_ids([ORDER]) == [1]
     with pytest.raises(FileNotFoundError, match="no star schema"):
         adhoc_star_sql(spark, warehouse.folder)
+    with pytest.raises(LookupError, match="never been staged"):
+        JOBS["dq_xref_orphans"](spark, warehouse.folder)
     assert transform_runnable(warehouse) == []
 
 

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from starloom.catalog import JOBS
 from starloom.model.operational import ORDER, ORDER_LINE, TILL_LINE
@@ -77,8 +78,13 @@ def test_a_waiting_order_goes_when_its_line_moves_to_another(feed, run):
     assert rows_of(totals, "order_id", "status", "line_count") == [(9, "placed", 1)]
 
 
+def test_a_table_partitioned_by_batch_streams_too(feed, run, odd_source, odd_dir):
+    odd_source.read(TILL_LINE).write.parquet(f"{feed}/store_sales.parquet", partitionBy="batch_id")
+    assert_meets_specification(run("stream_store_daily_sales"), "stream_store_daily_sales", odd_dir)
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(run):
-    with pytest.raises(FileNotFoundError, match="ecom_order.parquet"):
+    with pytest.raises(AnalysisException, match="ecom_order.parquet"):
         run("stream_hourly_orders")
 
 
