@@ -13,7 +13,7 @@ from starloom.functions.numbers import total
 from starloom.model.operational import CUSTOMER
 from starloom.model.star import NOT_AVAILABLE
 from starloom.operators.joins import lookup
-from starloom.operators.ordered import count_before, sum_before, with_running
+from starloom.operators.ordered import sum_before, with_running
 from starloom.plans.sale_lines import WEB_CHANNEL, purchases, till_sales
 from starloom.runtime.scratch import materialize
 
@@ -22,6 +22,8 @@ AGE_COHORTS = ((0, 24), (25, 44), (45, 64), (65, 110))
 
 GRADES = 5
 
+_BAND_BITS = 14
+
 
 def referral_figures(sales: DataFrame, customers: DataFrame, report_date: date) -> DataFrame:
     """Customers, buyers and net revenue per referral source and age cohort."""
@@ -172,24 +174,31 @@ def control_group(customers: DataFrame, share: float, seed: int) -> DataFrame:
     """Mark an exact share, rounded up, of the active customers of every stratum.
 
     Strata are the combinations of referral source and preferred status. Within one, the customers
-    with the lowest seeded hash are chosen, so the draw is repeatable and blind to row order.
+    with the lowest seeded hash are chosen, so the draw is repeatable and blind to row order. The
+    hash's leading bits cut a stratum into even bands, which are ranked side by side.
     """
     if not 0 <= share <= 1:
         raise ValueError("share must lie between 0 and 1")
     strata = ["referral_type", "is_preferred"]
+    ticket = F.xxhash64(F.lit(seed), "customer_key")
     active = materialize(customers.where("is_active").select("customer_key", *strata))
-    sizes = (
-        active.groupBy(F.struct(*strata).alias("stratum"))
-        .agg(F.count("*").alias("stratum_size"))
+    band = F.struct(*strata, F.shiftright(ticket, 64 - _BAND_BITS).alias("number"))
+    entrants = active.withColumns({"ticket": ticket, "band": band})
+
+    stratum = Window.partitionBy(*[f"band.{name}" for name in strata])
+    bands = (
+        entrants.groupBy("band")
+        .count()
+        .withColumn("stratum_size", F.sum("count").over(stratum))
         .withColumn("control_size", F.ceil(F.col("stratum_size") * Decimal(str(share))))
+        .withColumn("earlier", F.sum("count").over(stratum.orderBy("band")) - F.col("count"))
     )
-    lottery = [F.xxhash64(F.lit(seed), "customer_key"), "customer_key"]
-    drawn = with_running(active, strata, lottery, drawn_before=count_before())
-    return lookup(drawn.withColumn("stratum", F.struct(*strata)), sizes, "stratum").selectExpr(
+    place = F.row_number().over(Window.partitionBy("band").orderBy("ticket", "customer_key"))
+    return lookup(entrants.withColumn("place", place), bands, "band").selectExpr(
         *active.columns,
         "stratum_size",
         "bigint(control_size) AS control_size",
-        "drawn_before < control_size AS in_control",
+        "earlier + place <= control_size AS in_control",
     )
 
 

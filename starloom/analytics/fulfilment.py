@@ -10,13 +10,16 @@ from starloom.analytics.inventory import SHIPMENT, stock_movements
 from starloom.functions.numbers import wide
 from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup
-from starloom.operators.ordered import count_before, last_before, with_running
+from starloom.operators.ordered import (
+    MAX_ROWS_PER_WINDOW,
+    count_before,
+    last_before,
+    split_by_group_size,
+    with_running,
+)
 from starloom.plans.sale_lines import web_sales
 from starloom.runtime.scratch import materialize
 
-# An order with more lines than this is spread over several tasks.
-MAX_LINES_PER_TASK = 100_000
-
 
 class _OrdersInOneTask:
     """Totals and ranks per order from windows, which share one shuffle."""
@@ -42,24 +45,20 @@ class _OrdersSpreadOut:
         return with_running(lines, ["order_id"], order, lines_before=count_before())
 
 
-def allocated_shipping(web_lines: DataFrame, max_lines: int = MAX_LINES_PER_TASK) -> DataFrame:
+def allocated_shipping(web_lines: DataFrame, max_lines: int = MAX_ROWS_PER_WINDOW) -> DataFrame:
     """Spread each order's shipping cost over its lines by their amounts, exactly to the cent.
 
     Shares are rounded down, and the cents left over go to the largest remainders. If no line has
     a positive amount, all weigh the same.
     """
-    lines = materialize(
-        web_lines.selectExpr(
-            "sale_id", "order_id", "amount_cents", "greatest(shipping_cost_cents, 0) AS cost"
-        )
+    lines = web_lines.selectExpr(
+        "sale_id", "order_id", "amount_cents", "greatest(shipping_cost_cents, 0) AS cost"
     )
-    huge = lines.groupBy("order_id").count().where(F.col("count") > max_lines)
-    if huge.isEmpty():
-        return _allocated(lines, _OrdersInOneTask())
-    huge = materialize(huge)
-    usual = _allocated(lookup(lines, huge, "order_id", "left_anti"), _OrdersInOneTask())
-    spread = _allocated(lookup(lines, huge, "order_id", "left_semi"), _OrdersSpreadOut())
-    return usual.unionByName(spread)
+    usual, huge = split_by_group_size(lines, ["order_id"], max_lines)
+    allocated = _allocated(usual, _OrdersInOneTask())
+    if huge is None:
+        return allocated
+    return allocated.unionByName(_allocated(huge, _OrdersSpreadOut()))
 
 
 def matched_shipments(web_lines: DataFrame, movements: DataFrame, max_lag: timedelta) -> DataFrame:

@@ -1,8 +1,8 @@
 """Row numbers and running values over sequences too long for one task.
 
-A plain window sorts each group, or the whole table, in a single task. Here the rows are cut into
-balanced slices by range partitioning, each slice is processed by itself, and only a summary per
-slice crosses the cuts. Range boundaries come from sampling, so the slices are written to shared
+A plain window sorts each group, or the whole table, in a single task. Here a long sequence is cut
+into balanced slices by range partitioning, each slice is processed by itself, and only a summary
+per slice crosses the cuts. Range boundaries come from sampling, so the slices are written to shared
 storage once and every later step, or retry, sees the same ones.
 """
 
@@ -13,8 +13,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import lookup
 from starloom.runtime.scratch import materialize
 
+MAX_ROWS_PER_WINDOW = 100_000
+
 _SLICE = "_slice"
 _INDEX = "_index"
 _GROUP = "_group"
@@ -32,6 +35,10 @@ class Running:
     summarize: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
+    def over(self, window: WindowSpec, far: str | None = None) -> Column:
+        """The value along a window, continued from the column ``far`` if the window is a slice."""
+        return self.combine(self.along(self.value, window), F.col(far) if far else F.lit(None))
+
 
 def sum_before(value: Column) -> Running:
     """The sum over the group's earlier rows; 0 if there are none."""
@@ -81,19 +88,48 @@ def with_row_number(
 
 
 def with_running(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **values: Running
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    max_rows: int = MAX_ROWS_PER_WINDOW,
+    **values: Running,
 ) -> DataFrame:
     """Add running values within each group. The order must leave no ties in a group.
 
-    Without group columns, all rows form one group. Null is a group value like any other.
+    Groups of up to ``max_rows`` rows take a plain window, and only larger ones are sliced. Without
+    group columns, all rows form one sliced group. Null is a group value like any other.
     """
+    if not group:
+        return _running_in_slices(rows, group, order, values)
+    small, large = split_by_group_size(rows, group, max_rows)
+    window = Window.partitionBy(*group).orderBy(*order)
+    plain = small.withColumns({name: item.over(window) for name, item in values.items()})
+    if large is None:
+        return plain
+    return plain.unionByName(_running_in_slices(large, group, order, values))
+
+
+def split_by_group_size(
+    rows: DataFrame, group: Sequence[str], max_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that one task can take, and those of larger groups if there are any."""
+    rows = materialize(rows)
+    oversized = rows.groupBy(*group).count().where(F.col("count") > max_rows)
+    if oversized.isEmpty():
+        return rows, None
+    key = F.struct(*group).alias(_GROUP)
+    keyed, keys = rows.select("*", key), materialize(oversized.select(key))
+    small, large = (lookup(keyed, keys, _GROUP, how) for how in ("left_anti", "left_semi"))
+    return small.drop(_GROUP), large.drop(_GROUP)
+
+
+def _running_in_slices(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], values: dict[str, Running]
+) -> DataFrame:
     group_key = F.struct(*group) if group else F.lit(0)
     sliced = _sliced(rows.withColumn(_GROUP, group_key), [*group, *order])
     in_slice = Window.partitionBy(*group, _SLICE).orderBy(_INDEX)
-    continued = [
-        item.combine(item.along(item.value, in_slice), F.col(f"_far_{name}")).alias(name)
-        for name, item in values.items()
-    ]
+    continued = [item.over(in_slice, f"_far_{name}").alias(name) for name, item in values.items()]
     # At most two rows per slice are broadcast.
     carried = F.broadcast(_across_cuts(sliced, values))
     return sliced.join(carried, [_SLICE, _GROUP], "left").select(*rows.columns, *continued)

@@ -29,7 +29,7 @@ def rows(spark):
         "id",
         "CASE WHEN id % 2 = 0 THEN 50 WHEN id % 7 > 1 THEN id % 101 END AS g",
         "pmod(hash(id), 13) - 6 AS v",
-        "if(id % 331 = 0, id, NULL) AS mark",
+        "if(id % 331 = 0, struct(id), NULL) AS mark",
     )
 
 
@@ -39,8 +39,8 @@ def test_row_numbers_are_consecutive_in_order(rows):
     assert rows_of(numbered, "n", "id") == [(10 + i, row.id) for i, row in enumerate(in_order)]
 
 
-@pytest.mark.parametrize("group", [["g"], []])
-def test_running_values_equal_those_of_a_plain_window(rows, group):
+@pytest.mark.parametrize(("group", "max_rows"), [(["g"], 0), (["g"], 100), (["g"], 5000), ([], 0)])
+def test_running_values_equal_those_of_a_plain_window(rows, group, max_rows):
     order = [F.desc("v"), "id"]
     window = Window.partitionBy(*group).orderBy(*order)
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -55,6 +55,7 @@ def test_running_values_equal_those_of_a_plain_window(rows, group):
         rows,
         group,
         order,
+        max_rows,
         n=count_before(),
         total=sum_before(F.col("v")),
         last_mark=last_before(F.col("mark")),
