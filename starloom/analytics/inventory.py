@@ -122,17 +122,8 @@ def supplier_figures(
     suppliers: DataFrame, products: DataFrame, movements: DataFrame, sales: DataFrame
 ) -> DataFrame:
     """Per supplier its deliveries, and the traffic of the products that prefer it."""
-    traffic = (
-        union_all([movements, sales.select("product_id", "amount_cents")])
-        .groupBy("product_id")
-        .agg(
-            _units(SHIPMENT).alias("shipped_units"),
-            _units(RETURN).alias("returned_units"),
-            total("amount_cents").alias("net_cents"),
-        )
-    )
     own_products = (
-        products.join(traffic, "product_id", "left")
+        products.join(_product_traffic(movements, sales), "product_id", "left")
         .groupBy(F.col("preferred_supplier_id").alias("supplier_id"))
         .agg(
             F.count("*").alias("own_products"),
@@ -198,5 +189,17 @@ def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _product_traffic(movements: DataFrame, sales: DataFrame) -> DataFrame:
+    return (
+        union_all([movements, sales.select("product_id", "amount_cents")])
+        .groupBy("product_id")
+        .agg(
+            _units(SHIPMENT).alias("shipped_units"),
+            _units(RETURN).alias("returned_units"),
+            total("amount_cents").alias("net_cents"),
+        )
+    )
+
+
 def _units(kind: str) -> Column:
     return total("quantity", F.col("kind") == kind)

@@ -1,43 +1,31 @@
 """The one sales fact of both channels, kept right through corrections and late rows."""
 
 import dataclasses
-from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key
 from starloom.model.operational import CUSTOMER, ORDER, ORDER_LINE, PRODUCT, STORE, TILL_LINE
-from starloom.model.star import CUSTOMER_DIM, PRODUCT_DIM, SALES_FACT, STORE_DIM, UNKNOWN_KEY
-from starloom.model.tables import (
-    BOOLEAN,
-    DATE,
-    LONG,
-    TEXT,
-    SourceTable,
-    StoredTable,
-    columns,
-    merged_schema,
-)
+from starloom.model.star import SALES_FACT, UNKNOWN_KEY
+from starloom.model.tables import DATE, LONG, TEXT, columns, merged_schema
 from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup, unmatched
-from starloom.operators.surrogate_keys import KeyCheck, key_check, key_marks, new_surrogate_keys
+from starloom.operators.surrogate_keys import KeyCheck
 from starloom.plans.loading import IncrementalLoad
+from starloom.plans.member_keys import MemberKeys, names_unknown_member
+from starloom.plans.sale_context import CardHolders, OrderHeaders, revised_keys
 from starloom.plans.sale_lines import (
     SALE_COLUMNS,
     STORE_CHANNEL,
     WEB_CHANNEL,
-    card_holders,
     standard_order_lines,
-    standard_orders,
     standard_till_lines,
 )
 from starloom.runtime.parallel import in_parallel
 from starloom.runtime.scratch import materialize
 from starloom.sources.base import Source
 from starloom.sources.parquet import ParquetSource
-from starloom.storage.keyed_table import KeyedTable
 from starloom.storage.warehouse import Warehouse
 
 # A stored line is part of the fact, waits for its order, or belongs to a cancelled order.
@@ -55,39 +43,25 @@ FACT_LINES = dataclasses.replace(
     ),
 )
 
-# In these two tables, revised_in is the last batch that changed a row which was already stored.
-ORDER_HEADERS = StoredTable(
-    "order_headers",
-    columns(order_id=LONG, customer_id=LONG, sale_date=DATE, is_cancelled=BOOLEAN, revised_in=LONG),
-    key=("order_id",),
-    rising=("order_id",),
-)
-CARD_HOLDERS = StoredTable(
-    "card_holders",
-    columns(loyalty_number=LONG, customer_id=LONG, revised_in=LONG),
-    key=("loyalty_number",),
-)
-
+# What a line takes from other tables, and may thus change without a new row of the line.
 _DERIVED_COLUMNS = ("status", "sale_date", "customer_id", "customer_sk", "product_sk", "store_sk")
 
 
 class SalesFact(IncrementalLoad):
-    """The stored fact. Its dimensions must be loaded first.
+    """The stored fact. The dimensions that the warehouse has are to be loaded first.
 
     A load writes the lines of the new batches, and of the stored lines only those that the batches
     affect: lines of a revised or newly arrived order, of a loyalty card that found another holder,
     or of a member that has arrived at last. Each load notes checksums of the dimensions' keys, so
-    if a dimension is rebuilt or exchanged, the next load finds out and looks at every line.
+    if a dimension is rebuilt, the next load finds out and looks at every line.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, customers: KeyedTable, products: KeyedTable, stores: KeyedTable
-    ):
+    def __init__(self, warehouse: Warehouse):
         inputs = [ORDER, ORDER_LINE, TILL_LINE, CUSTOMER, PRODUCT, STORE]
         super().__init__(warehouse, FACT_LINES, inputs)
-        self._dimensions = {"customer": customers, "product": products, "store": stores}
-        self._orders = warehouse.table(ORDER_HEADERS)
-        self._cards = warehouse.table(CARD_HOLDERS)
+        self._keys = MemberKeys(warehouse)
+        self._orders = OrderHeaders(warehouse)
+        self._cards = CardHolders(warehouse)
 
     def read(self) -> DataFrame:
         """The fact: one row per sale line, with key 0 for a missing date or member."""
@@ -103,132 +77,72 @@ class SalesFact(IncrementalLoad):
 
     def _is_stale(self) -> bool:
         noted = self._noted_keys()
-        return bool(noted) and any(
-            check.checksum != noted[member].checksum for member, check in self._check_keys().items()
-        )
+        found = self._keys.check(noted) if noted else {}
+        return any(found[kind].checksum != noted[kind].checksum for kind in noted)
 
     def _apply(self, source: Source, batch_ids: list[int]) -> None:
-        checks, *_ = in_parallel(
+        in_parallel(
             self.spark,
-            self._check_keys,
-            lambda: self._track_orders(source, self._orders.pending(batch_ids)),
-            lambda: self._track_cards(source, self._cards.pending(batch_ids)),
+            lambda: self._keys.load_stand_ins(source, batch_ids),
+            lambda: self._orders.load(source, batch_ids),
+            lambda: self._cards.load(source, batch_ids),
         )
-        arrived = [
+        noted = self._noted_keys()
+        found = self._keys.check(noted)
+        renumbered = any(found[kind].earlier_checksum != noted[kind].checksum for kind in noted)
+        lines = [
             standard_order_lines(source.current(ORDER_LINE, batch_ids)),
             standard_till_lines(source.current(TILL_LINE, batch_ids)),
+            self._lines_to_revisit(source, batch_ids, renumbered),
         ]
-        revisited = self._lines_to_revisit(source, batch_ids, checks)
-        lines = self._resolved(union_all([*arrived, revisited]))
         has_changed = ~F.struct(*_DERIVED_COLUMNS).eqNullSafe(F.col("as_stored"))
-        report = {member: check._asdict() for member, check in checks.items()}
-        self.table.upsert(lines.where(has_changed), batch_ids, [report])
+        report = {kind: check._asdict() for kind, check in found.items()}
+        self.table.upsert(self._resolved(union_all(lines)).where(has_changed), batch_ids, [report])
 
     def _noted_keys(self) -> dict[str, KeyCheck]:
         """The dimensions' keys as the last load found them; nothing before the first."""
         last = self.table.head().reports[-1:]
-        return {member: KeyCheck(**check) for report in last for member, check in report.items()}
+        return {kind: KeyCheck(**check) for report in last for kind, check in report.items()}
 
-    def _check_keys(self) -> dict[str, KeyCheck]:
-        highest = {member: noted.highest_key for member, noted in self._noted_keys().items()}
-        checks = [
-            partial(key_check, dimension.read(), *dimension.key, highest.get(member, 0))
-            for member, dimension in self._dimensions.items()
-        ]
-        return dict(zip(self._dimensions, in_parallel(self.spark, *checks), strict=True))
-
-    def _track_orders(self, source: Source, batch_ids: list[int]) -> None:
-        if not batch_ids:
-            return
-        stored = self._orders.read_matching(source.read(ORDER, batch_ids))
-        revised = stored.select("order_id", F.lit(batch_ids[-1]).alias("revised_in"))
-        orders = standard_orders(source.current(ORDER, batch_ids))
-        self._orders.upsert(orders.join(revised, "order_id", "left"), batch_ids)
-
-    def _track_cards(self, source: Source, batch_ids: list[int]) -> None:
-        if not batch_ids:
-            return
-        claims = card_holders(source.read(CUSTOMER, batch_ids))
-        stored = self._cards.read_matching(claims).select(
-            "loyalty_number",
-            F.col("customer_id").alias("stored_id"),
-            F.lit(batch_ids[-1]).alias("revised_in"),
-        )
-        holders = claims.join(stored, "loyalty_number", "left")
-        self._cards.upsert(holders.where("stored_id IS NULL OR customer_id < stored_id"), batch_ids)
-
-    def _lines_to_revisit(
-        self, source: Source, batch_ids: list[int], checks: dict[str, KeyCheck]
-    ) -> DataFrame:
-        """The stored lines that the batches may affect without bringing a new row of them."""
-        applied, noted = self.table.head().batches, self._noted_keys()
-        lines = self.table.read()
+    def _lines_to_revisit(self, source: Source, batch_ids: list[int], every_one: bool) -> DataFrame:
+        """The stored lines that may be affected, unless the batches bring a new row of them."""
+        applied, lines = self.table.head().batches, self.table.read()
         if applied:
-            if all(checks[member].earlier_checksum == noted[member].checksum for member in noted):
-                lines = self.table.read(keep=self._unsettled_since(applied[-1]))
             replaced = [
                 standard_order_lines(source.read(ORDER_LINE, batch_ids)),
                 standard_till_lines(source.read(TILL_LINE, batch_ids)),
             ]
-            lines = materialize(unmatched(lines, union_all(replaced), self.table.key))
+            affected = lines if every_one else self._unsettled_lines(applied[-1])
+            lines = materialize(unmatched(affected, union_all(replaced), self.table.key))
         return lines.withColumn("as_stored", F.struct(*_DERIVED_COLUMNS))
 
-    def _unsettled_since(self, batch_id: int) -> Callable[[DataFrame], DataFrame]:
-        """A filter for the stored lines that are open, or whose order or card changed since."""
-
-        # Written out, the few revised keys have a known size and can be broadcast past the fact.
-        def revised(table: KeyedTable, flag: str) -> DataFrame:
-            keys = table.read().where(F.col("revised_in") > batch_id)
-            return materialize(keys.select(*table.key, F.lit(True).alias(flag)))
-
-        orders = revised(self._orders, "order_revised")
-        cards = revised(self._cards, "card_revised")
-        is_unsettled = F.expr(
+    def _unsettled_lines(self, last_batch_id: int) -> DataFrame:
+        """The stored lines that wait for something, or whose order or card has changed since."""
+        orders, cards = in_parallel(
+            self.spark,
+            lambda: revised_keys(self._orders, last_batch_id, "order_revised"),
+            lambda: revised_keys(self._cards, last_batch_id, "card_revised"),
+        )
+        is_unsettled = names_unknown_member() | F.expr(
             f"order_revised OR card_revised OR status = '{HELD}'"
             " OR (loyalty_number IS NOT NULL AND customer_id IS NULL)"
         )
-        for member in self._dimensions:
-            is_unsettled |= F.expr(f"{member}_id IS NOT NULL AND {member}_sk = {UNKNOWN_KEY}")
 
         def keep(lines: DataFrame) -> DataFrame:
             flagged = lookup(lookup(lines, orders, "order_id"), cards, "loyalty_number")
             return flagged.where(is_unsettled).select(*lines.columns)
 
-        return keep
+        return self.table.read(keep=keep)
 
     def _resolved(self, lines: DataFrame) -> DataFrame:
         """Lines with the status, date, customer and keys that follow from what is known now."""
         status = F.when(F.isnull("is_cancelled"), HELD).when(F.col("is_cancelled"), CANCELLED)
         web = lines.where(F.col("channel") == WEB_CHANNEL).drop("customer_id", "sale_date")
+        web = lookup(web, self._orders.read(), "order_id").withColumn("status", status)
         till = lines.where(F.col("channel") == STORE_CHANNEL).drop("customer_id")
-        web = lookup(web, self._orders.read(), "order_id")
         till = lookup(till, self._cards.read(), "loyalty_number")
-        resolved = union_all(
-            [
-                web.withColumn("status", status.otherwise(LOADED)),
-                till.withColumn("status", F.lit(LOADED)),
-            ]
-        ).withColumn("date_key", date_key("sale_date"))
-        for member, dimension in self._dimensions.items():
-            keys = dimension.read().select(*dimension.key, "surrogate_key")
-            named = keys.toDF(f"{member}_id", f"{member}_sk")
-            resolved = lookup(resolved.drop(f"{member}_sk"), named, f"{member}_id")
-        return resolved.fillna(UNKNOWN_KEY, ["date_key", "customer_sk", "product_sk", "store_sk"])
-
-
-class MemberKeys(IncrementalLoad):
-    """Just the surrogate keys of a dimension, the same that its full load hands out."""
-
-    def __init__(self, warehouse: Warehouse, members: SourceTable):
-        schema = columns(**{members.key: LONG}, surrogate_key=LONG)
-        target = StoredTable(f"{members.name}_keys", schema, (members.key,))
-        super().__init__(warehouse, target, [members])
-
-    def _apply(self, source: Source, batch_ids: list[int]) -> None:
-        (members,), stored = self.inputs, self.read()
-        log = source.read(members, batch_ids)
-        keys = new_surrogate_keys(log, stored, members.key, after=key_marks(stored).highest_key)
-        self.table.upsert(keys.withColumnRenamed("new_surrogate_key", "surrogate_key"), batch_ids)
+        dated = union_all([web, till]).withColumn("date_key", date_key("sale_date"))
+        return self._keys.attach(dated.fillna({"status": LOADED, "date_key": UNKNOWN_KEY}))
 
 
 def sales_fact_load(
@@ -238,19 +152,6 @@ def sales_fact_load(
 
     Keys come from the warehouse's dimensions. Where it has none, only their keys are kept.
     """
-    source, warehouse = ParquetSource(spark, data_dir), Warehouse(spark, warehouse_dir)
-    dimensions = {CUSTOMER_DIM: CUSTOMER, PRODUCT_DIM: PRODUCT, STORE_DIM: STORE}
-    key_tables = [partial(_key_table, warehouse, source, *pair) for pair in dimensions.items()]
-    fact = SalesFact(warehouse, *in_parallel(spark, *key_tables))
-    fact.load(source)
+    fact = SalesFact(Warehouse(spark, warehouse_dir))
+    fact.load(ParquetSource(spark, data_dir))
     return fact.read()
-
-
-def _key_table(
-    warehouse: Warehouse, source: Source, dimension: StoredTable, members: SourceTable
-) -> KeyedTable:
-    if warehouse.table(dimension).exists():
-        return warehouse.table(dimension)
-    keys = MemberKeys(warehouse, members)
-    keys.load(source)
-    return keys.table

@@ -61,9 +61,7 @@ class StarSchema:
         self.products = ProductDimension(warehouse)
         self.stores = StoreDimension(warehouse)
         self.dates = DateDimension(warehouse)
-        self.sales = SalesFact(
-            warehouse, self.customers.table, self.products.table, self.stores.table
-        )
+        self.sales = SalesFact(warehouse)
         self._dimensions = (self.customers, self.products, self.stores, self.dates)
         self._loads = (*self._dimensions, self.sales)
 

@@ -62,7 +62,7 @@ def _read_message(table: SourceTable) -> Column:
         for column in table.payload_fields
     }
     layout = columns(objects=ArrayType(columns(**fields, _seal=TEXT)), malformed=TEXT)
-    envelope = F.expr(f"""'{{"objects": [' || payload || ', {{"_seal": "' || {_SEAL} || '"}}]}}'""")
+    envelope = F.format_string('{"objects": [%s, {"_seal": "%s"}]}', "payload", F.expr(_SEAL))
     return F.when(_names(table), F.from_json(envelope, layout, _STRICT_JSON))
 
 

@@ -11,7 +11,7 @@ from starloom.plans.customer_dimension import (
     customer_dim_full_reload,
     warehouse_run,
 )
-from starloom.plans.sales_fact import HELD, MemberKeys, SalesFact, sales_fact_load
+from starloom.plans.sales_fact import HELD, SalesFact, sales_fact_load
 from starloom.storage.warehouse import Warehouse
 from tests.support.compare import assert_meets_specification, rows_of
 from tests.support.faults import dies_before_commit
@@ -39,10 +39,7 @@ STORY = {
 
 
 def load(warehouse, source, batch_ids):
-    dimensions = [MemberKeys(warehouse, members) for members in (CUSTOMER, PRODUCT, STORE)]
-    for dimension in dimensions:
-        dimension.load(source, batch_ids)
-    fact = SalesFact(warehouse, *[dimension.table for dimension in dimensions])
+    fact = SalesFact(warehouse)
     fact.load(source, batch_ids)
     return fact
 
