@@ -151,9 +151,9 @@ class CustomerDimension(IncrementalLoad):
             ),
         )
         for report in _reports(written.rows, batch_ids, marks, {**staged, **rejected}):
-            layer = written.layers.get(report.batch_id)
+            layers = written.layers[report.batch_id]
             version = self.table.commit(
-                version, layer, [report.batch_id], [dataclasses.asdict(report)]
+                version, layers, [report.batch_id], [dataclasses.asdict(report)]
             )
             logger.info("customer_dim: %s", report)
 

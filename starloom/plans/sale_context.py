@@ -38,7 +38,8 @@ class OrderHeaders(IncrementalLoad):
         stored = self.table.read_matching(source.read(ORDER, batch_ids))
         revised = stored.select("order_id", F.lit(batch_ids[-1]).alias("revised_in"))
         orders = standard_orders(source.current(ORDER, batch_ids))
-        self.table.upsert(orders.join(revised, "order_id", "left"), batch_ids)
+        rows = orders.join(revised, "order_id", "left")
+        self.table.upsert(rows, batch_ids, is_new=F.isnull("revised_in"))
 
 
 class CardHolders(IncrementalLoad):

@@ -1,6 +1,7 @@
 """The one sales fact of both channels, kept right through corrections and late rows."""
 
 import dataclasses
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_key
 from starloom.model.operational import CUSTOMER, ORDER, ORDER_LINE, PRODUCT, STORE, TILL_LINE
 from starloom.model.star import SALES_FACT, UNKNOWN_KEY
-from starloom.model.tables import DATE, LONG, TEXT, columns, merged_schema
+from starloom.model.tables import DATE, LONG, TEXT, SourceTable, columns, merged_schema
 from starloom.operators.frames import union_all
-from starloom.operators.joins import lookup, unmatched
+from starloom.operators.joins import lookup
 from starloom.operators.surrogate_keys import KeyCheck
 from starloom.plans.loading import IncrementalLoad
 from starloom.plans.member_keys import MemberKeys, names_unknown_member
@@ -89,35 +90,44 @@ class SalesFact(IncrementalLoad):
         )
         noted = self._noted_keys()
         found = self._keys.check(noted)
+        lines = _standard_lines(lambda table: source.current(table, batch_ids))
+        report = {kind: check._asdict() for kind, check in found.items()}
+        if not noted:
+            self.table.upsert(self._resolved(lines), batch_ids, [report])
+            return
+
         renumbered = any(found[kind].earlier_checksum != noted[kind].checksum for kind in noted)
+        log = _standard_lines(lambda table: source.read(table, batch_ids))
+        corrected, affected = in_parallel(
+            self.spark,
+            lambda: materialize(self.table.read_matching(log).select(*self.table.key)),
+            self.table.read if renumbered else self._unsettled_lines,
+        )
+        changes = self._changes(lines, corrected, affected)
+        self.table.upsert(changes, batch_ids, [report], is_new=F.isnull("is_stored"))
+
+    def _changes(self, arrived: DataFrame, corrected: DataFrame, affected: DataFrame) -> DataFrame:
+        """The arrived lines, and those of the ``affected`` stored lines that come out different.
+
+        ``corrected`` holds the keys of the stored lines that an arrived one replaces.
+        """
+        key, is_stored = self.table.key, F.lit(True).alias("is_stored")
+        derived = F.struct(*_DERIVED_COLUMNS)
+        revisited = affected.join(corrected, key, "left_anti")
         lines = [
-            standard_order_lines(source.current(ORDER_LINE, batch_ids)),
-            standard_till_lines(source.current(TILL_LINE, batch_ids)),
-            self._lines_to_revisit(source, batch_ids, renumbered),
+            arrived.join(corrected.select(*key, is_stored), key, "left"),
+            revisited.select("*", is_stored, derived.alias("before")),
         ]
-        has_changed = ~F.struct(*_DERIVED_COLUMNS).eqNullSafe(F.col("as_stored"))
-        report = {kind: check._asdict() for kind, check in found.items()}
-        self.table.upsert(self._resolved(union_all(lines)).where(has_changed), batch_ids, [report])
+        return self._resolved(union_all(lines)).where(~derived.eqNullSafe(F.col("before")))
 
     def _noted_keys(self) -> dict[str, KeyCheck]:
         """The dimensions' keys as the last load found them; nothing before the first."""
         last = self.table.head().reports[-1:]
         return {kind: KeyCheck(**check) for report in last for kind, check in report.items()}
 
-    def _lines_to_revisit(self, source: Source, batch_ids: list[int], every_one: bool) -> DataFrame:
-        """The stored lines that may be affected, unless the batches bring a new row of them."""
-        applied, lines = self.table.head().batches, self.table.read()
-        if applied:
-            replaced = [
-                standard_order_lines(source.read(ORDER_LINE, batch_ids)),
-                standard_till_lines(source.read(TILL_LINE, batch_ids)),
-            ]
-            affected = lines if every_one else self._unsettled_lines(applied[-1])
-            lines = materialize(unmatched(affected, union_all(replaced), self.table.key))
-        return lines.withColumn("as_stored", F.struct(*_DERIVED_COLUMNS))
-
-    def _unsettled_lines(self, last_batch_id: int) -> DataFrame:
+    def _unsettled_lines(self) -> DataFrame:
         """The stored lines that wait for something, or whose order or card has changed since."""
+        last_batch_id = self.table.head().batches[-1]
         orders, cards = in_parallel(
             self.spark,
             lambda: revised_keys(self._orders, last_batch_id, "order_revised"),
@@ -132,7 +142,7 @@ class SalesFact(IncrementalLoad):
             flagged = lookup(lookup(lines, orders, "order_id"), cards, "loyalty_number")
             return flagged.where(is_unsettled).select(*lines.columns)
 
-        return self.table.read(keep=keep)
+        return materialize(self.table.read(keep=keep))
 
     def _resolved(self, lines: DataFrame) -> DataFrame:
         """Lines with the status, date, customer and keys that follow from what is known now."""
@@ -155,3 +165,7 @@ def sales_fact_load(
     fact = SalesFact(Warehouse(spark, warehouse_dir))
     fact.load(ParquetSource(spark, data_dir))
     return fact.read()
+
+
+def _standard_lines(read: Callable[[SourceTable], DataFrame]) -> DataFrame:
+    return union_all([standard_order_lines(read(ORDER_LINE)), standard_till_lines(read(TILL_LINE))])

@@ -10,14 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model.tables import BOOLEAN, LONG, StoredTable, columns, merged_schema
-from starloom.operators.changelog import first_per_group
 from starloom.operators.frames import conform, empty_frame
-from starloom.operators.joins import matching
+from starloom.operators.joins import lookup, matching
 from starloom.runtime.files import Folder
 from starloom.storage.commit_log import CommitLog
 
-# Reading merges the layers, so they are folded into one when there are more than this.
-MAX_LAYERS = 16
+# Every layer adds to the cost of reading, so they are folded into one when there are more.
+MAX_LAYERS = 24
 
 
 class BatchOrderError(ValueError):
@@ -45,10 +44,10 @@ class Version:
 
 @dataclasses.dataclass(frozen=True)
 class BatchLayers:
-    """Written but uncommitted changes: their rows, and the layer of each batch that has any."""
+    """Written but uncommitted changes: their rows, and the layers of each batch."""
 
     rows: DataFrame
-    layers: dict[int, str]
+    layers: dict[int, list[str]]
 
 
 class KeyedTable:
@@ -101,18 +100,18 @@ class KeyedTable:
     ) -> DataFrame:
         """The rows of a version, by default the newest.
 
-        ``keep`` picks the wanted rows. It is applied to the base layer before the merge, so the
-        unwanted bulk of the table is scanned but not merged.
+        A row counts unless a later layer has its key. Only the keys of rows that may replace
+        another take part in that join, and after ``keep`` has picked the wanted rows.
         """
         layers = (version or self.head()).layers
         if not layers:
             return keep(empty_frame(self.spark, self.declaration.schema))
-        base = keep(_live(self._scan(layers[:1])))
-        if len(layers) == 1:
-            return base
-        changes = self._scan(layers[1:])
-        latest = keep(_live(first_per_group(changes, self.key, [F.desc("_layer")])))
-        return latest.unionByName(base.join(changes.select(*self.key), self.key, "left_anti"))
+        rows = keep(self._scan(layers).where("NOT _removed"))
+        replacing = [layer for layer in layers[1:] if not layer.endswith("/_new=true")]
+        if replacing:
+            later = self._scan(replacing).selectExpr(*self.key, "_layer AS _later")
+            rows = lookup(rows, later, self.key, "left_anti", where=F.expr("_layer < _later"))
+        return rows.select(*self.declaration.schema.names)
 
     def read_matching(
         self, others: DataFrame, on: Sequence[str] | None = None, version: Version | None = None
@@ -151,10 +150,16 @@ class KeyedTable:
         reports: Sequence[dict] = (),
         progress: int | None = None,
         remove: Column | None = None,
+        is_new: Column | None = None,
     ) -> None:
-        """Insert or replace rows, one per key. Those for which ``remove`` holds leave the table."""
+        """Insert or replace rows, one per key, and commit them with what they reflect.
+
+        Rows for which ``remove`` holds leave the table. ``is_new`` may vouch for rows whose key is
+        not in the table, which makes reading them as cheap as reading the base layer.
+        """
         head = self.head()
-        self.commit(head, self._write(rows, head, remove), batches, reports, progress)
+        layers = self._write(rows, head, remove, is_new if head.layers else None)
+        self.commit(head, layers, batches, reports, progress)
         self.compact()
 
     def write_batches(self, rows: DataFrame, batches: Sequence[int], base: Version) -> BatchLayers:
@@ -167,24 +172,23 @@ class KeyedTable:
         tagged = rows.withColumns({"_layer": place + base.number, "_removed": F.lit(False)})
         layout = merged_schema([self._layout, columns(batch_id=LONG)])
         conform(tagged, layout).write.partitionBy("batch_id").parquet(self._folder.url(folder))
-        layers = {batch_id: f"{folder}/batch_id={batch_id}" for batch_id in batches}
         return BatchLayers(
             self.spark.read.schema(layout).parquet(self._folder.url(folder)),
-            {batch_id: layer for batch_id, layer in layers.items() if self._folder.exists(layer)},
+            {batch_id: self._written([f"{folder}/batch_id={batch_id}"]) for batch_id in batches},
         )
 
     def commit(
         self,
         base: Version,
-        layer: str | None = None,
+        layers: Sequence[str] = (),
         batches: Sequence[int] = (),
         reports: Sequence[dict] = (),
         progress: int | None = None,
     ) -> Version:
-        """Publish the version that adds a written layer, and what it reflects, to ``base``."""
+        """Publish the version that adds written layers, and what they reflect, to ``base``."""
         version = Version(
             number=base.number + 1,
-            layers=[*base.layers, layer] if layer else base.layers,
+            layers=[*base.layers, *layers],
             batches=[*base.batches, *batches],
             reports=[*base.reports, *reports],
             progress=base.progress if progress is None else progress,
@@ -220,23 +224,33 @@ class KeyedTable:
     def _version(self, number: int) -> Version:
         return Version(**self._log.read(number)["version"]) if number else Version()
 
-    def _write(self, rows: DataFrame, base: Version, remove: Column | None = None) -> str:
-        layer = _new_layer_name()
-        removed = F.lit(False) if remove is None else remove.eqNullSafe(True)
-        tagged = rows.withColumns({"_layer": F.lit(base.number + 1), "_removed": removed})
-        stored = conform(tagged, self._layout)
+    def _write(
+        self,
+        rows: DataFrame,
+        base: Version,
+        remove: Column | None = None,
+        is_new: Column | None = None,
+    ) -> list[str]:
+        """Write the rows as one layer, or as one of new keys and one of the others."""
+        flags = {"_removed": F.lit(False) if remove is None else remove.eqNullSafe(True)}
+        if is_new is not None:
+            flags["_new"] = is_new.eqNullSafe(True)
+        layout = merged_schema([self._layout, columns(**dict.fromkeys(flags, BOOLEAN))])
+        stored = conform(rows.withColumns({**flags, "_layer": F.lit(base.number + 1)}), layout)
+        parts = [] if is_new is None else ["_new"]
         if self.declaration.rising:
-            stored = stored.sortWithinPartitions(*self.declaration.rising)
-        stored.write.parquet(self._folder.url(layer))
-        return layer
+            stored = stored.sortWithinPartitions(*parts, *self.declaration.rising)
+        name = _new_layer_name()
+        stored.write.parquet(self._folder.url(name), partitionBy=parts)
+        return self._written([f"{name}/_new=true", f"{name}/_new=false"] if parts else [name])
+
+    def _written(self, layers: Sequence[str]) -> list[str]:
+        """Spark makes no folder for a partition without rows."""
+        return [layer for layer in layers if self._folder.exists(layer)]
 
     def _scan(self, layers: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self._layout).parquet(*map(self._folder.url, layers))
 
 
-def _live(rows: DataFrame) -> DataFrame:
-    return rows.where("NOT _removed").drop("_layer", "_removed")
-
-
 def _new_layer_name() -> str:
     return f"data/{uuid.uuid4().hex}"

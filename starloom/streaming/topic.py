@@ -86,7 +86,7 @@ class TopicIngestion(ContinuousJob):
             lambda: self._deliver_to_stage(firsts, epoch),
             lambda: self._deliver_to_quarantine(unseen.where("reason IS NOT NULL"), epoch),
         )
-        self._log.upsert(_verdicts(unseen, firsts), progress=epoch)
+        self._log.upsert(_verdicts(unseen, firsts), progress=epoch, is_new=F.col("is_new"))
 
     def _first_reports(self, valid: DataFrame) -> DataFrame:
         """The messages to stage, each with the log entry of the staged one it has ``displaced``."""
@@ -140,4 +140,5 @@ def _verdicts(messages: DataFrame, firsts: DataFrame) -> DataFrame:
         .distinct()
     )
     displaced = firsts.where("displaced IS NOT NULL").select("displaced.*")
-    return entries.unionByName(displaced.withColumn("status", F.lit(DUPLICATE)))
+    revised = displaced.withColumns({"status": F.lit(DUPLICATE), "is_new": F.lit(False)})
+    return entries.withColumn("is_new", F.lit(True)).unionByName(revised)

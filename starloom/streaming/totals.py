@@ -105,7 +105,7 @@ class CorrectableTotals(ContinuousJob):
             both = union_all([self._totals.read_matching(changes), changes])
             merged = both.groupBy(*self._totals.key).agg(*self._measures())
             self._totals.upsert(merged, progress=epoch, remove=self._is_void())
-        self._items.upsert(winners, progress=epoch)
+        self._items.upsert(winners, progress=epoch, is_new=F.isnull("displaced"))
 
     @abstractmethod
     def _changes(self, items: DataFrame, rows: DataFrame) -> DataFrame:

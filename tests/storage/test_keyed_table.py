@@ -36,6 +36,15 @@ def test_inserts_add_rows_and_updates_leave_the_others_alone(table, names):
     assert rows_of(table.read()) == [(1, "A"), (2, "b"), (3, "c"), (4, None)]
 
 
+def test_rows_vouched_for_as_new_are_read_without_a_join(table, names):
+    table.upsert(names((1, "a")))
+    table.upsert(names((2, "b")), is_new=F.col("k") > 1)
+    assert "Join" not in final_plan(table.read())
+    table.upsert(names((1, "A"), (2, "B"), (3, "c")), is_new=F.col("k") > 2)
+    table.upsert(names(), is_new=F.lit(True))
+    assert rows_of(table.read()) == [(1, "A"), (2, "B"), (3, "c")]
+
+
 def test_a_removed_row_can_come_back(table, names):
     table.upsert(names((1, "a"), (2, "b"), (3, "gone")), remove=F.col("name") == "gone")
     table.upsert(names((1, "gone"), (2, None)), remove=F.col("name") == "gone")
