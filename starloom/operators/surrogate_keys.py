@@ -51,8 +51,8 @@ def new_surrogate_keys(log: DataFrame, dimension: DataFrame, key: str, after: in
     return numbered.drop("batch_id")
 
 
-def with_surrogate_keys(rows: DataFrame, new_keys: DataFrame, key: str) -> DataFrame:
-    """Give the rows that have no surrogate key yet theirs from :func:`new_surrogate_keys`."""
+def with_surrogate_keys(rows: DataFrame, new_keys: DataFrame, key: str | list[str]) -> DataFrame:
+    """Give the rows that have no surrogate key yet their ``new_surrogate_key``."""
     return (
         rows.join(new_keys, key, "left")
         .withColumn("surrogate_key", F.coalesce("surrogate_key", "new_surrogate_key"))

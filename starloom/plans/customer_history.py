@@ -7,7 +7,7 @@ from starloom.model.operational import ADDRESS, CUSTOMER
 from starloom.model.star import CUSTOMER_DIM, CUSTOMER_HISTORY, OPEN_END_DATE
 from starloom.operators.frames import union_all
 from starloom.operators.ordered import with_row_number
-from starloom.operators.surrogate_keys import key_marks
+from starloom.operators.surrogate_keys import key_marks, with_surrogate_keys
 from starloom.plans.customer_rules import (
     CUSTOMER_TABLES,
     customer_changes,
@@ -15,6 +15,7 @@ from starloom.plans.customer_rules import (
     rows_after_each_batch,
 )
 from starloom.plans.loading import IncrementalLoad
+from starloom.runtime.scratch import materialize
 from starloom.sources.base import Source
 from starloom.sources.parquet import ParquetSource
 from starloom.storage.warehouse import Warehouse
@@ -39,18 +40,14 @@ class CustomerHistory(IncrementalLoad):
         customers, addresses = source.read(CUSTOMER, batch_ids), source.read(ADDRESS, batch_ids)
         named = named_customers(customers, addresses)
         current = self.table.read_matching(named, on=["customer_key"]).where("is_current_row")
-        revised = customer_versions(current, customers, addresses).where(
-            "surrogate_key IS NULL OR NOT is_current_row"
-        )
-        # New versions sort first, so their numbers follow the highest stored key without gaps.
-        numbered = with_row_number(
-            revised,
-            [F.asc_nulls_first("surrogate_key"), "batch_id", "customer_key"],
-            "number",
-            start=key_marks(self.table.read()).highest_key + 1,
-        )
-        keyed = numbered.withColumn("surrogate_key", F.coalesce("surrogate_key", "number"))
-        self.table.upsert(keyed, batch_ids)
+        versions = customer_versions(current, customers, addresses)
+        new_or_expired = materialize(versions.where("surrogate_key IS NULL OR NOT is_current_row"))
+
+        highest_key, order = key_marks(self.table.read()).highest_key, ["batch_id", "customer_key"]
+        new = new_or_expired.where("surrogate_key IS NULL").select(*order)
+        new_keys = with_row_number(new, order, "new_surrogate_key", start=highest_key + 1)
+        rows = with_surrogate_keys(new_or_expired, new_keys, order)
+        self.table.upsert(rows, batch_ids, is_new=F.col("surrogate_key") > highest_key)
 
 
 def customer_versions(current: DataFrame, customers: DataFrame, addresses: DataFrame) -> DataFrame:

@@ -10,6 +10,10 @@ LIBRARY_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default cache of 100 holds, so every pass and
+    # micro-batch would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -17,8 +17,6 @@ SETTINGS = {
     "spark.driver.memory": "6g",
     # Thousands of tiny queries spend their time on compiling and describing plans, not on rows.
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.codegen.cache.maxEntries": "3000",
-    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
 }
