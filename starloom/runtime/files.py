@@ -17,6 +17,10 @@ class Folder:
         """The full path of an entry, for Spark's readers and writers."""
         return f"{self.path}/{name}"
 
+    def qualified_url(self, name: str) -> str:
+        """The full path of an entry with the scheme and authority of its file system."""
+        return self._fs.makeQualified(self._locate(name)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._locate(name))
@@ -40,11 +44,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file that readers see whole or not at all."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._locate(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(draft, name)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -38,24 +38,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     true size of the rows. The files last until the enclosing :func:`scratch_scope` ends, or
     else until the application does.
     """
-    spark = rows.sparkSession
-    path = (_scope_folder.get() or _application_folder(spark)).url(uuid.uuid4().hex)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, _scope_folder.get())
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Release whatever is materialized inside the block when the block ends."""
-    folder = TemporaryFolder(spark, shared_folder(spark))
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release whatever is materialized inside the block when the block ends.
+
+    The block is given a function that materializes a result in the enclosing scope instead.
+    """
+    enclosing, folder = _scope_folder.get(), TemporaryFolder(spark, shared_folder(spark))
     token = _scope_folder.set(folder)
     try:
-        yield
+        yield lambda rows: _written(rows, enclosing)
     finally:
         _scope_folder.reset(token)
         folder.discard()
 
 
+def _written(rows: DataFrame, folder: TemporaryFolder | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = (folder or _application_folder(spark)).url(uuid.uuid4().hex)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     parent = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)
