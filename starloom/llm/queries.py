@@ -5,6 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.chat_format import format_chats
 from starloom.llm.corpus import read_table
 from starloom.llm.decontamination import find_leaks, question_and_answer
 from starloom.llm.jaccard_join import jaccard_join
@@ -12,11 +13,17 @@ from starloom.llm.language_id import identify_languages, page_evidence
 from starloom.llm.language_model import train_language_model
 from starloom.llm.line_dedup import remove_repeated_lines
 from starloom.llm.packing import pack_best_fit
+from starloom.llm.pii import replace_personal_data
+from starloom.llm.token_counts import Vocabulary, count_tokens
 from starloom.llm.token_pieces import token_pieces
+from starloom.llm.toxicity import score_toxicity, train_toxicity_model
+from starloom.runtime.secret import masking_secret
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
 PACKING_TOKENIZER = "word_bpe_49k.json"
+COUNTING_VOCABULARY = "piece_bpe_32k.model"
+FOLDS = 5
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +44,39 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(read_table(spark, data_dir, "documents"), items)
 
 
+def document_token_counts(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The number of tokens in each document."""
+    vocabulary = Vocabulary.from_sentencepiece(_tokenizer_path(tokenizer_dir, COUNTING_VOCABULARY))
+    return count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the three-line windows seen before, and the ranges removed."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs, ranges_column="removed_lines")
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged conversations that begin no longer one, as training text."""
+    return format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A fifth is ``held_out`` of training, to measure the model by."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = train_toxicity_model(docs.where(~held_out), labels.where(~held_out))
+    scores = score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with surrogates for its personal data, keyed by the masking secret."""
+    return replace_personal_data(read_table(spark, data_dir, "documents"), masking_secret(spark))
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -55,6 +55,12 @@ class Ragged:
         places = np.flatnonzero(wanted)
         return Ragged(self.values[places], np.searchsorted(places, self.offsets))
 
+    def take(self, rows: np.ndarray) -> "Ragged":
+        """Only the runs of some texts."""
+        sizes = self.sizes[rows]
+        places = np.repeat(self.offsets[rows], sizes) + places_in_runs(sizes)
+        return Ragged(self.values[places], np.concatenate([[0], np.cumsum(sizes)]))
+
     def distinct(self) -> "Ragged":
         """Each text's values as a sorted set."""
         ordered = Ragged(self.values.copy(), self.offsets)
