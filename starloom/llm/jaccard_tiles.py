@@ -34,11 +34,12 @@ def verify_tile(tile: pa.Table, threshold: Threshold) -> Columns:
     sizes, sets = tile["n_shingles"].to_numpy(), tile["shared"].combine_chunks()
     left, right = (np.flatnonzero(tile["block"].to_numpy() == tile[end][0].as_py()) for end in "ab")
     candidates = _candidates(tile, left, right, threshold) & (left[:, None] != right)
-    left, right = left[candidates.any(axis=1)], right[candidates.any(axis=0)]
-
     linked = np.zeros((len(tile), len(tile)), bool)
+    linked[np.ix_(left, right)] = candidates
+
+    left, right = left[candidates.any(axis=1)], right[candidates.any(axis=0)]
     overlaps = _overlaps(sets.take(left), sets.take(right))
-    linked[np.ix_(left, right)] = threshold.is_met(overlaps, sizes[left, None], sizes[right])
+    linked[np.ix_(left, right)] &= threshold.is_met(overlaps, sizes[left, None], sizes[right])
     linked |= linked.T
 
     found, nodes = np.flatnonzero(linked.any(axis=1)), tile["node"].to_numpy()
