@@ -70,7 +70,8 @@ class InvertedIndex:
             # The pivot is the first item at which the lists up to it could reach the threshold.
             bounds = np.cumsum(self.list_max[lists])
             bounds -= (bounds[starts] - self.list_max[lists[starts]])[query]
-            pivots = np.minimum.reduceat(np.where(bounds >= _THRESHOLD, items, self.n_items), starts)
+            reaching = np.where(bounds >= _THRESHOLD, items, self.n_items)
+            pivots = np.minimum.reduceat(reaching, starts)
             pivot = pivots[query]
             leading = items <= pivot
 

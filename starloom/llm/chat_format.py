@@ -51,7 +51,8 @@ def format_chats(
     turns = _placed(turns)
     with scratch_scope(turns.sparkSession) as keep:
         distinct = turns.select("conv_id", "place").distinct()
-        numbered = materialize(with_running(distinct, ["conv_id"], ["place"], position=count_before()))
+        numbered = with_running(distinct, ["conv_id"], ["place"], position=count_before())
+        numbered = materialize(numbered)
         maximal = keep(_maximal(numbered))
         overflow = keep(
             numbered.where(F.col("position") >= turns_per_part).selectExpr(
@@ -99,7 +100,8 @@ def _maximal(numbered: DataFrame) -> DataFrame:
         .groupBy("n_turns", *DIGEST)
         .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     )
-    return unmatched(wholes.withColumns(as_hash), prefixes.withColumns(as_hash), DIGEST).drop(*DIGEST)
+    wholes, prefixes = wholes.withColumns(as_hash), prefixes.withColumns(as_hash)
+    return unmatched(wholes, prefixes, DIGEST).drop(*DIGEST)
 
 
 def _rendered(turns: Column, template: ChatTemplate) -> list[Column]:

@@ -64,7 +64,7 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and benchmark item that it holds; clean documents have none.
 
-    ``items`` has ``item_id``, ``question`` and ``answer``. Returns ``doc_id``, ``item_id``, the best
+    ``items`` has ``item_id``, ``question`` and ``answer``. Gives ``doc_id``, ``item_id``, the best
     passage's ``bm25_score``, ``question_overlap`` and ``answer_overlap`` (null for a part without
     words), ``has_excerpt``, and the ``first_word`` and ``last_word`` of the document that match.
     Case, punctuation and Unicode form are ignored. The documents are read once per ``shard_words``
@@ -94,7 +94,9 @@ def _words(texts: pa.Array) -> Ragged:
     return hash_words(folded(texts), ALPHANUMERIC)
 
 
-def _weighted_items(items: DataFrame, rule: LeakRule, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+def _weighted_items(
+    items: DataFrame, rule: LeakRule, k1: float = 1.2, b: float = 0.75
+) -> DataFrame:
     """Per item: its words, its ``postings`` with their BM25 weights, and its ``threshold``.
 
     The threshold is the least score that ``min_terms`` of its terms can have, so retrieval misses
@@ -124,10 +126,11 @@ def _weighted_items(items: DataFrame, rule: LeakRule, k1: float = 1.2, b: float
     saturation = k1 * (1 - b + b * F.col("length") / mean_length)
     weight = F.col("idf") * F.col("tf") * (k1 + 1) / (F.col("tf") + saturation)
     lightest = f"aggregate(slice(postings.weight, 1, {rule.min_terms}), 0D, (sum, w) -> sum + w)"
+    posting = F.struct(weight.alias("weight"), "term")
     return (
         lookup(postings, postings.groupBy("term").agg(rarity.alias("idf")), "term", "inner")
         .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct(weight.alias("weight"), "term"))).alias("postings"))
+        .agg(F.sort_array(F.collect_list(posting)).alias("postings"))
         .withColumn("threshold", F.expr(lightest))
         .join(items.drop("terms"), "item")
     )

@@ -94,7 +94,9 @@ def compare_versions(
     return map_chunks(given, compare, ", ".join(fields), _CHUNK_BYTES)
 
 
-def compare_snapshots(old: DataFrame, new: DataFrame, n_cells: int = FINGERPRINT_CELLS) -> DataFrame:
+def compare_snapshots(
+    old: DataFrame, new: DataFrame, n_cells: int = FINGERPRINT_CELLS
+) -> DataFrame:
     """The difference for each ``doc_id`` of two snapshots of a corpus; a missing text is empty.
 
     Only fingerprints are shuffled. Documents that changed too much for them are read again.
@@ -104,7 +106,8 @@ def compare_snapshots(old: DataFrame, new: DataFrame, n_cells: int = FINGERPRINT
         before, after = (fingerprint_documents(docs, n_cells) for docs in (old, new))
         pairs = before.join(after.toDF("doc_id", "n_new", "new_fingerprint"), "doc_id", "full")
         subtract = partial(_subtract_fingerprints, n_cells=n_cells)
-        tried = materialize(map_chunks(pairs, subtract, f"doc_id long, {_DIFFERENCE}, done boolean"))
+        schema = f"doc_id long, {_DIFFERENCE}, done boolean"
+        tried = materialize(map_chunks(pairs, subtract, schema))
         resolved.append(tried.where("done").drop("done"))
         if (failed := tried.where("NOT done")).isEmpty():
             return union_all(resolved)

@@ -7,7 +7,7 @@ so they are filtered as one group and only then expanded and verified (Bouros, G
 
 1. Shingles that a single document has come first in the order and match nothing. A census rules
    out the documents whose whole prefix is such, usually most, and collapses equal sets.
-2. The remaining sets are reduced to their shared shingles, in order, and grouped by prefix and size.
+2. The other sets are reduced to their shared shingles, in order, and grouped by prefix and size.
 3. Each group joins the cluster of its busiest prefix shingle. A crowd of near copies so becomes a
    few clusters, and the join on prefix shingles pairs clusters, not the members of the crowd.
 4. Clusters are cut into blocks of bounded size. A task takes two blocks, a tile, filters its group

@@ -168,7 +168,8 @@ def _fuse(
     scores = _matrix(chunk["likelihoods"], len(codes)) + np.log(prior * of_tag)
     confidence = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
     has_letters = chunk["vote"].is_valid().to_numpy(zero_copy_only=False)
-    best = np.where(has_letters & (confidence >= min_confidence), scores.argmax(axis=1), undetermined)
+    is_settled = has_letters & (confidence >= min_confidence)
+    best = np.where(is_settled, scores.argmax(axis=1), undetermined)
     by_text = codes.take(chunk["vote"].fill_null(undetermined))
     return chunk["id"], codes.take(best), confidence, by_text, chunk["declared"], chunk["host"]
 

@@ -56,7 +56,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def packed_sequences(placed: DataFrame) -> DataFrame:
-    """Assemble placed token pieces: per ``sequence_id`` its ``ids``, ``doc_ids`` and ``offsets``."""
+    """Assemble placed pieces: per ``sequence_id`` its ``ids``, ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         placed.where("sequence_id IS NOT NULL")
@@ -64,7 +64,7 @@ def packed_sequences(placed: DataFrame) -> DataFrame:
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

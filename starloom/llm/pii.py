@@ -92,7 +92,7 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
 
 def _detect(chunk: pa.RecordBatch) -> Columns:
     suspects = chunk.filter(pc.match_substring_regex(chunk["text"], HINT)).to_pylist()
-    found = [(doc["doc_id"], *mention) for doc in suspects for mention in find_mentions(doc["text"])]
+    found = [(doc["doc_id"], *each) for doc in suspects for each in find_mentions(doc["text"])]
     return [[row[column] for row in found] for column in range(1 + len(Mention._fields))]
 
 

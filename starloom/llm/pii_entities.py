@@ -13,12 +13,16 @@ GIVEN_NAMES = {
         " olivia patricia priya sabine sarah sofia sophie susan ursula"
     ).split(),
     ("latin", "male"): (
-        "ahmed andreas andrew antonio carlos charles daniel david françois george hans jacques james"
-        " javier john josé joseph juan klaus luis matthew michael miguel nicolas paul peter pierre"
-        " rahul richard robert stefan steven thomas william wolfgang"
+        "ahmed andreas andrew antonio carlos charles daniel david françois george hans jacques"
+        " james javier john josé joseph juan klaus luis matthew michael miguel nicolas paul peter"
+        " pierre rahul richard robert stefan steven thomas william wolfgang"
+    ).split(),
+    ("cyrillic", "female"): (
+        "анна екатерина елена ирина мария наталья ольга светлана татьяна"
+    ).split(),
+    ("cyrillic", "male"): (
+        "александр алексей андрей владимир дмитрий иван михаил павел сергей"
     ).split(),
-    ("cyrillic", "female"): "анна екатерина елена ирина мария наталья ольга светлана татьяна".split(),
-    ("cyrillic", "male"): "александр алексей андрей владимир дмитрий иван михаил павел сергей".split(),
     ("greek", "female"): "αικατερίνη βασιλική δήμητρα ελένη μαρία σοφία".split(),
     ("greek", "male"): "γεώργιος δημήτριος ιωάννης κωνσταντίνος νικόλαος χρήστος".split(),
 }
@@ -66,9 +70,15 @@ class _Rule(NamedTuple):
     accepts: Callable[[str], bool] = bool
 
 
+def _number(pattern: str) -> str:
+    """A number of that pattern that is no part of a word or of a longer number."""
+    return rf"(?<!\w|[0-9][.-])({pattern}){_NUMBER_END}"
+
+
+_NUMBER_END = r"(?!\w|[.-][0-9])"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
-_NUMBER_START, _NUMBER_END = r"(?<!\w|[0-9][.-])", r"(?!\w|[.-][0-9])"
+_AREA_CODE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])"
 _RULES = (
     _Rule("email", r"(?<![\w.%+-])([\w.%+-]{1,64}+@(?:[\w-]{1,63}\.){1,8}\pL{2,24})\b", str.lower),
     _Rule("secret", rf"\b(?:{_SECRET_PREFIXES})([A-Za-z0-9_-]{{16,}}+)"),
@@ -79,21 +89,21 @@ _RULES = (
         r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b",
         accepts=lambda account: iban_remainder(account) == 1,
     ),
-    _Rule("card", rf"{_NUMBER_START}([0-9]{{4}}([ -]?)[0-9]{{4}}(?:\2[0-9]{{4}}){{2}}){_NUMBER_END}"),
+    _Rule("card", _number(r"[0-9]{4}([ -]?)[0-9]{4}(?:\2[0-9]{4}){2}")),
     _Rule(
         "card",
-        rf"(?<!\+){_NUMBER_START}(?=[3-6])([0-9]{{13,19}}|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{4,5}})\b",
+        r"(?<!\+)(?=[3-6])" + _number("[0-9]{13,19}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"),
         accepts=passes_luhn,
     ),
-    _Rule("ipv4", rf"{_NUMBER_START}({_OCTET}(?:\.{_OCTET}){{3}}){_NUMBER_END}", str),
+    _Rule("ipv4", _number(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), str),
     _Rule(
         "ipv6",
         rf"(?<![\w:])(?=[0-9A-Fa-f]{{4}}:)(?=[A-Fa-f:]*[0-9])({_HEXTET}(?::{_HEXTET}){{7}}"
         rf"|(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})(?![\w:])",
         str.lower,
     ),
-    _Rule("ssn", rf"{_NUMBER_START}([0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}){_NUMBER_END}"),
-    _Rule("phone", rf"(?<!\w)((?:\([0-9]{{3}}\) ?|[0-9]{{3}}[ .-])[0-9]{{3}}[.-][0-9]{{4}}){_NUMBER_END}"),
+    _Rule("ssn", _number("[0-9]{3}-[0-9]{2}-[0-9]{4}")),
+    _Rule("phone", rf"(?<!\w)({_AREA_CODE}[0-9]{{3}}[.-][0-9]{{4}}){_NUMBER_END}"),
     _Rule("phone", r"(?<!\w)\+(?:[17]|[0-9]{3}(?=[ .-])|[0-9]{2})((?:[ .()-]{0,2}[0-9]){7,12})\b"),
 )
 _COMPILED_RULES = [(rule, regex.compile(rule.pattern)) for rule in _RULES]
@@ -128,7 +138,7 @@ def _pattern_mentions(text: str) -> Iterator[Mention]:
 
 
 def _name_mentions(text: str) -> Iterator[Mention]:
-    """A title or a known given name introduces a person, whose names then count all over the text."""
+    """A title or known given name introduces a person, whose names then count all over the text."""
     kinds = {}
     for person in _PERSON.finditer(text):
         given, last = [name.lower() for name in person.captures("given")], person["family"].lower()

@@ -43,7 +43,7 @@ def spell_like(spelling: str, kind: str, surrogate: str) -> str:
 
 @cache
 def _peers(char: str) -> str:
-    """What may stand in for a character: its class, else nearby letters of its script, else itself."""
+    """What may stand in for a character: its class, else near letters of its script, or itself."""
     if members := _CLASS_OF.get(unicodedata.normalize("NFD", char.casefold())[0]):
         return members
     if not char.isalnum():
@@ -61,7 +61,8 @@ def _same_shape(value: str, random: Random, extra: int) -> str:
 
 
 def _hexadecimal(value: str, random: Random, extra: int) -> str:
-    return "".join(char if char == ":" else random.choice(_HEX_DIGITS) for char in value + "0" * extra)
+    model = value + "0" * extra
+    return "".join(char if char == ":" else random.choice(_HEX_DIGITS) for char in model)
 
 
 def _secret(value: str, random: Random, extra: int) -> str:

@@ -1,6 +1,6 @@
 """A linear classifier from positive and unlabelled examples, by the non-negative risk estimator.
 
-Unlabelled data is a mix of both classes, so the risk on negatives is the risk on the unlabelled less
+Unlabelled data mixes both classes, so the risk on negatives is the risk on the unlabelled less
 the class prior times the risk on positives. A flexible model can drive that estimate below zero by
 learning the positives by heart, so it is held at zero (Kiryo, Niu, du Plessis and Sugiyama,
 "Positive-unlabeled learning with non-negative risk estimator", 2017):

@@ -88,7 +88,8 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     """Tokenize, cut and pack documents. A checksum, ``ids_crc32``, stands for each piece's ids."""
     tokenizer = _tokenizer_path(tokenizer_dir, PACKING_TOKENIZER)
     pieces = token_pieces(docs, tokenizer, max_length=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT_ID)
-    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    checksummed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_best_fit(checksummed, SEQUENCE_TOKENS)
 
 
 def _tokenizer_path(folder: str | None, name: str) -> str:

@@ -85,7 +85,7 @@ def _claim(
         claimants = pa.array(ids[rows[first]], mask=~alone[first])
         offsets = np.searchsorted(shingles, bounds).astype(np.int32)
         used = np.flatnonzero(np.diff(offsets))
-        lists = [pa.ListArray.from_arrays(offsets, part).take(used) for part in (shingles, claimants)]
+        lists = [pa.ListArray.from_arrays(offsets, of).take(used) for of in (shingles, claimants)]
         yield used, *lists, *[pa.nulls(len(used))] * len(_TALLY)
 
 

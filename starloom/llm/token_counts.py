@@ -1,7 +1,7 @@
 """Token counts under a unigram model, with the Viterbi recursion shared between words.
 
 The best segmentation of a prefix does not depend on what follows it. Distinct pre-tokens therefore
-go into a trie whose nodes hold the forward score and token count of their prefix. A prefix is scored
+go into a trie whose nodes hold their prefix's forward score and token count. A prefix is scored
 once however many words begin with it, and a word's count is read from its terminal node. Each task
 grows its own trie, so nothing is shuffled and frequent words cannot skew anything.
 """

@@ -27,7 +27,8 @@ def frame(spark, rows, schema="doc_id long, text string"):
 
 def with_clashing_columns(rows):
     """The rows with further columns that are named like the operators' own."""
-    return rows.withColumns({name: F.lit("mine") for name in CLASHING_NAMES if name not in rows.columns})
+    names = [name for name in CLASHING_NAMES if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(names, F.lit("mine")))
 
 
 def by_id(result, key="doc_id"):

@@ -46,7 +46,7 @@ def test_snapshots_collapse_and_branches_stay(spark):
         5: [hello, reply, more, ("assistant", "yes")],
         6: [reply, hello],
     }
-    turns = [(key, key * (i + 1), *turn) for key, chat in chats.items() for i, turn in enumerate(chat)]
+    turns = [(key, key * i, *turn) for key in chats for i, turn in enumerate(chats[key], 1)]
     rows = by_id(format_chats(frame(spark, turns, TURNS)), "conv_id")
     assert {key: row[1:5] for key, row in rows.items()} == {
         3: (0, 4, 2, rendered(chats[3])),

@@ -93,7 +93,8 @@ def test_empty_tables(spark, planted):
 def test_the_last_of_several_sentences_is_the_answer(spark):
     texts = ["One. Why so? Because.\n", "Only this.", None]
     items = question_and_answer(frame(spark, enumerate(texts), "item_id long, text string"))
-    assert rows_of(items) == [(0, "One. Why so? ", "Because."), (1, "Only this.", ""), (2, None, None)]
+    expected = [(0, "One. Why so? ", "Because."), (1, "Only this.", ""), (2, None, None)]
+    assert rows_of(items) == expected
 
 
 def test_the_sample_documents_against_a_plain_search(spark, large_sample_dir):
@@ -104,5 +105,6 @@ def test_the_sample_documents_against_a_plain_search(spark, large_sample_dir):
     items = read_rows(large_sample_dir, "benchmark")
     owners = {run: item["item_id"] for item in items for run in runs(item["text"])}
     docs = read_rows(large_sample_dir, "documents")
-    expected = {(d["doc_id"], owners[run]) for d in docs for run in runs(d["text"]) if run in owners}
+    held = ((doc["doc_id"], run) for doc in docs for run in runs(doc["text"]))
+    expected = {(doc_id, owners[run]) for doc_id, run in held if run in owners}
     assert set(rows_of(benchmark_leaks(spark, large_sample_dir), "doc_id", "item_id")) == expected

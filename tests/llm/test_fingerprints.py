@@ -68,7 +68,8 @@ def test_snapshots_by_their_fingerprints_alone(spark, pairs):
 
 def test_equal_texts_have_equal_fingerprints_of_one_size(spark):
     rows = by_id(fingerprint_documents(odd_documents(spark, {1: LONG_TEXT})))
-    assert set(rows) == {1, *ODD_TEXTS} and len({len(row.fingerprint) for row in rows.values()}) == 1
+    assert set(rows) == {1, *ODD_TEXTS}
+    assert len({len(row.fingerprint) for row in rows.values()}) == 1
     assert rows[1][1:] == rows[-4][1:] and rows[-7][1:] == rows[-6][1:] != rows[-3][1:]
 
 

@@ -75,7 +75,7 @@ def test_pages_give_their_prose_and_declared_language(spark):
         '<meta content="fr" http-equiv="Content-Language"><!-- <p>no -->a < b<style>unclosed',
         None,
     ]
-    rows = frame(spark, [(i, None, page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    rows = frame(spark, enumerate(pages), "page_id long, html string, url string")
     found = [(text and text.split(), tag) for _, _, text, tag in rows_of(page_evidence(rows))]
     assert found == [(["um", "dois"], "pt-BR"), (["a", "<", "b"], "fr"), (None, None)]
 

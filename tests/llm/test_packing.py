@@ -1,4 +1,4 @@
-"""Pieces are the tokenizer's ids, and they are packed about as tightly as by sequential best fit."""
+"""Pieces are the tokenizer's ids, and are packed about as tightly as by sequential best fit."""
 
 import random
 import zlib

@@ -71,6 +71,7 @@ def test_precision_and_recall_on_held_out_sample_documents(spark, large_sample_d
         assert row.held_out == (zlib.crc32(str(key).encode()) % 5 == 0)
         assert row.predicted == (row.score >= 0.5)
     labels = read_rows(large_sample_dir, "labels")
-    held_out = [(rows[x["doc_id"]].predicted, x["toxic"]) for x in labels if rows[x["doc_id"]].held_out]
+    labelled = [(rows[label["doc_id"]], label["toxic"]) for label in labels]
+    held_out = [(row.predicted, toxic) for row, toxic in labelled if row.held_out]
     predicted, toxic = np.array(held_out).T
     assert predicted @ toxic > 0.9 * max(predicted.sum(), toxic.sum())
