@@ -1,37 +1,64 @@
-"""Missing product categories, predicted from name, description and brand by naive Bayes."""
+"""Missing product categories, predicted from name, description and brand.
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+Each word votes for the categories in which it is markedly more common than elsewhere, by the
+logarithm of that ratio. The model is a table of words and categories that Spark joins with the
+products' words, so neither the vocabulary nor the number of categories has a limit.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.analytics.inputs import report_inputs
 from starloom.model.star import NOT_AVAILABLE
+from starloom.operators.changelog import first_per_group
+from starloom.operators.joins import lookup
 from starloom.runtime.scratch import materialize
 
 # One in this many categorized products is held out, so that the model's accuracy can be seen.
 HOLD_OUT_EVERY = 5
 
-# The model has a weight per category and word bucket, and is sent to every task. Buckets are
-# traded for categories to keep it at this size.
-MAX_MODEL_WEIGHTS = 2**18
-_SMOOTHING = 0.1
+# A word that is about as common everywhere says nothing, and would vote for every category.
+_MIN_RATIO = 2
+# Among many categories, some have any word often by chance. A category counts if it has a fair part
+# of all the word's uses, or has them in excess by so many standard deviations.
+_MIN_PART = 0.05
+_MIN_DEVIATIONS = 3
+# A category is taken to have this many more products, which use words like the whole catalogue.
+_SMOOTHING = 5
 
 
 def predicted_categories(dimension: DataFrame) -> DataFrame:
-    """Each product of the dimension with its split (train, test or fill) and a prediction."""
+    """Each product of the dimension with its split (train, test or fill) and a prediction.
+
+    A product without any telling word gets the largest category.
+    """
     split = (
         F.when(F.col("category") == NOT_AVAILABLE, "fill")
         .when(F.col("surrogate_key") % HOLD_OUT_EVERY == 0, "test")
         .otherwise("train")
     )
     text = F.lower(F.concat_ws(" ", "name", "description", "brand"))
-    words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))
     products = materialize(
         dimension.select("product_id", "category", split.alias("split_name"), words.alias("words"))
     )
-    return _with_prediction(products, products.where("split_name = 'train'")).select(
-        "product_id", "category", "split_name", "predicted_category"
+    training = products.where("split_name = 'train'")
+    sizes = training.groupBy("category").agg(F.count("*").alias("size"))
+    largest = sizes.orderBy(F.desc("size"), "category").limit(1).select("category").scalar()
+
+    votes = (
+        products.select("product_id", F.explode("words").alias("word"))
+        .join(materialize(_word_votes(training, sizes)), "word")
+        .groupBy("product_id", F.col("category").alias("choice"), "size")
+        .agg(F.sum("vote").alias("votes"))
+    )
+    best_first = [F.desc(F.col("votes") + _log_units(F.col("size"))), "choice"]
+    choices = first_per_group(votes, ["product_id"], best_first)
+    return products.join(choices, "product_id", "left").select(
+        "product_id",
+        "category",
+        "split_name",
+        F.coalesce("choice", largest).alias("predicted_category"),
     )
 
 
@@ -40,16 +67,26 @@ def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted_categories(report_inputs(spark, data_dir).keyed_products())
 
 
-def _with_prediction(products: DataFrame, training: DataFrame) -> DataFrame:
-    indexer = StringIndexer(inputCol="category", outputCol="label").fit(training)
-    if not indexer.labels:
-        return products.withColumn("predicted_category", F.lit(None).cast("string"))
-    buckets = max(MAX_MODEL_WEIGHTS // len(indexer.labels), 1)
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
-    model = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="").fit(
-        hasher.transform(indexer.transform(training))
+def _word_votes(training: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each ``word`` with a ``category`` that it speaks for, its ``size`` and the ``vote``."""
+    n_products = max(training.count(), 1)
+    uses = training.select("category", F.explode("words").alias("word"))
+    inside = uses.groupBy("word", "category").agg(F.count("*").alias("inside"))
+    anywhere = inside.groupBy("word").agg(F.sum("inside").alias("anywhere"))
+    rate_inside = f"(inside + {_SMOOTHING} * anywhere / {n_products}) / (size + {_SMOOTHING})"
+    rate_outside = f"(anywhere - inside + 1) / ({n_products} - size + 1)"
+    ratio = F.expr(rate_inside) / F.expr(rate_outside)
+    expected = F.col("size") / n_products * F.col("anywhere")
+    is_no_chance = (F.col("inside") >= _MIN_PART * F.col("anywhere")) | (
+        F.col("inside") - expected >= _MIN_DEVIATIONS * F.sqrt(expected + 1)
     )
-    naming = IndexToString(
-        inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
+    return (
+        lookup(lookup(inside, anywhere, "word", "inner"), sizes, "category", "inner")
+        .where((ratio >= _MIN_RATIO) & is_no_chance)
+        .select("word", "category", "size", _log_units(ratio).alias("vote"))
     )
-    return naming.transform(model.transform(hasher.transform(products)))
+
+
+def _log_units(value: Column) -> Column:
+    """A logarithm in millionths. Whole numbers add up alike in any order, so ties stay ties."""
+    return F.round(F.log(value) * 1e6).cast("long")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.analytics.inputs import report_inputs
@@ -13,19 +13,24 @@ from starloom.runtime.scratch import materialize
 
 HORIZON_DAYS = 28
 BASELINE_DAYS = 112
-MAX_FITTED_WEEKS = 16
+
+# All history is learned from, but a week counts half as much as one that is this much later.
+HALF_LIFE_WEEKS = 8
 
 # Growth seldom goes on undiminished, so only this part of the fitted trend is projected.
 TREND_DAMPING = 0.8
 
 _SERIES = ["channel", "category"]
+# Added to the variance of the days, it halves the trend that two weeks alone would show.
+_SPREAD_OF_DOUBT = 16
 
 
 def forecast_demand(sales: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
     """Per series and day from the cutoff on: a forecast, a flat baseline and the real demand.
 
-    The forecast is a straight line through the series' weekly totals, times the weekday pattern of
-    its channel. Days are numbered from the cutoff, and only negative ones are learned from.
+    The forecast is a straight line through all of the series' weeks, weighted by their recency,
+    times the weekday pattern of its channel. Days are numbered from the cutoff, and only negative
+    ones are learned from.
     """
     demand = sales.where("NOT is_return AND sale_date IS NOT NULL AND quantity > 0")
     daily = materialize(
@@ -33,14 +38,15 @@ def forecast_demand(sales: DataFrame, products: DataFrame, cutoff: date) -> Data
         .groupBy(*_SERIES, F.datediff("sale_date", F.lit(cutoff)).alias("day"))
         .agg(F.sum("quantity").alias("units"))
     )
-    history = _with_fitted_weeks(daily.where("day < 0"))
-    days_from_centre = F.col("day") + (7 * F.col("weeks") + 1) / 2
-    level = F.col("mean_units") + TREND_DAMPING * F.col("daily_growth") * days_from_centre
+    history = daily.where("day < 0")
+    calendar = materialize(_trading_days(history))
+    pattern = calendar.groupBy("channel", "weekday").agg(F.max("factor").alias("weekday_factor"))
+    level = F.col("level") + TREND_DAMPING * F.col("growth") * (F.col("day") - F.col("centre"))
     return (
-        _trends(history)
+        _trends(history, calendar)
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(HORIZON_DAYS - 1))))
         .withColumn("weekday", F.pmod("day", 7))
-        .join(_weekday_patterns(history), ["channel", "weekday"], "left")
+        .join(pattern, ["channel", "weekday"], "left")
         .join(daily, [*_SERIES, "day"], "left")
         .select(
             *_SERIES,
@@ -58,32 +64,57 @@ def demand_forecast(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF
     return forecast_demand(inputs.anonymous_sales(), inputs.products(), cutoff)
 
 
-def _with_fitted_weeks(history: DataFrame) -> DataFrame:
-    """Add the whole ``weeks`` to fit, so that the time before a series began is no slump."""
-    whole_weeks = F.floor(-F.min("day").over(Window.partitionBy(*_SERIES)) / 7)
-    weeks = F.greatest(F.least(whole_weeks, F.lit(MAX_FITTED_WEEKS)), F.lit(1))
-    return history.withColumn("weeks", weeks).withColumn("is_fitted", F.expr("day >= -7 * weeks"))
+def _trading_days(history: DataFrame) -> DataFrame:
+    """Each day of the weeks in which a channel sold anything, with its ``weight`` and ``factor``.
+
+    The factor is the weekday's demand relative to an average day. A week without any sale in the
+    whole channel is no slump but a gap in the data, as after a stray date.
+    """
+    channel, weekday = Window.partitionBy("channel"), Window.partitionBy("channel", "weekday")
+    totals = history.groupBy("channel", "day").agg(F.sum("units").alias("units"))
+    age = F.max("week").over(channel) - F.col("week")
+    days = (
+        totals.groupBy("channel", F.floor(F.col("day") / 7).cast("int").alias("week"))
+        .agg(F.min("day").alias("opening_day"))
+        .withColumn("opening_day", F.min("opening_day").over(channel))
+        .withColumn("weight", F.pow(0.5, age / HALF_LIFE_WEEKS))
+        .select("*", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("weekday"))
+        .withColumn("day", 7 * F.col("week") + F.col("weekday"))
+        .where("day >= opening_day")
+        .join(totals, ["channel", "day"], "left")
+    )
+    weighted_units = F.coalesce(F.col("weight") * F.col("units"), F.lit(0.0))
+    share = ratio(weighted_units, F.sum("weight").over(weekday))
+    factor = ratio(7 * F.sum("share").over(weekday), F.sum("share").over(channel))
+    return days.withColumn("share", share).select(
+        "channel", "day", "weekday", "weight", factor.alias("factor")
+    )
+
 
+def _trends(history: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per series, the weighted least-squares line through its demand over the weekday factor.
 
-def _trends(history: DataFrame) -> DataFrame:
-    """Least squares on centred week numbers, to which days without demand add nothing."""
-    weeks, is_fitted = F.col("weeks"), F.col("is_fitted")
-    centred_week = F.floor(F.col("day") / 7) + (weeks + 1) / 2
-    week_variation = weeks * (weeks**2 - 1) / 12
-    weekly_slope = ratio(total(centred_week * F.col("units"), is_fitted), week_variation)
-    return history.groupBy(*_SERIES, "weeks").agg(
+    The line passes through ``level`` on the day ``centre``. The time before a series began does
+    not count, and a short history gives a flatter line.
+    """
+    series = history.groupBy(*_SERIES).agg(
+        F.min("day").alias("first_day"),
         (total("units", F.col("day") >= -BASELINE_DAYS) / BASELINE_DAYS).alias("baseline_units"),
-        (total("units", is_fitted) / (7 * weeks)).alias("mean_units"),
-        F.coalesce(weekly_slope / 7 / 7, F.lit(0.0)).alias("daily_growth"),
     )
+    days = series.join(calendar, "channel").where("day >= first_day")
+    day, factor, units = F.col("day").cast("double"), F.col("factor"), F.col("units")
 
+    def mean(weighted: Column) -> Column:
+        return ratio(F.sum(F.col("weight") * weighted), F.sum(F.col("weight") * factor))
 
-def _weekday_patterns(history: DataFrame) -> DataFrame:
-    """Each weekday's demand relative to an average day, pooled over a channel's categories."""
-    whole_week = F.sum("weekday_units").over(Window.partitionBy("channel"))
+    centre, level = mean(factor * day), mean(units)
+    spread = mean(factor * day * day) - centre * centre + _SPREAD_OF_DOUBT
     return (
-        history.where("is_fitted")
-        .groupBy("channel", F.pmod("day", 7).alias("weekday"))
-        .agg(F.sum("units").alias("weekday_units"))
-        .withColumn("weekday_factor", 7 * (F.col("weekday_units") / whole_week))
+        days.join(history, [*_SERIES, "day"], "left")
+        .groupBy(*_SERIES, "baseline_units")
+        .agg(
+            centre.alias("centre"),
+            level.alias("level"),
+            ((mean(units * day) - centre * level) / spread).alias("growth"),
+        )
     )

@@ -134,3 +134,31 @@ def test_categories_with_little_to_learn_from(spark, first_category, prediction)
     ]
     result = predicted_categories(frame(spark, PRODUCT_DIM, products))
     assert rows_of(result, "predicted_category") == [(prediction,)] * 2
+
+
+def test_a_sale_of_half_a_year_ago_moves_the_forecast(spark):
+    def forecast(old_units):
+        units = {**dict.fromkeys(range(-200, 0), 10), -180: old_units}
+        sales = spark.createDataFrame(
+            [("web", 1, False, CUTOFF_DATE + timedelta(days=n), sold) for n, sold in units.items()],
+            "channel string, product_id long, is_return boolean, sale_date date, quantity long",
+        )
+        rows = forecast_demand(sales, frame(spark, PRODUCT_DIM, []), CUTOFF_DATE).collect()
+        return sum(row.forecast_units for row in rows)
+
+    assert forecast(10) == pytest.approx(280)
+    assert forecast(1000) < 270
+
+
+@pytest.mark.parametrize("n_categories", [2, 2000])
+def test_any_number_of_separable_categories_is_learned(spark, n_categories):
+    products = spark.range(24_000).selectExpr(
+        "id AS surrogate_key",
+        "id AS product_id",
+        f"concat('C', id div 12 % {n_categories}) AS category",
+        f"concat('model', id div 12 % {n_categories}) AS name",
+        "concat('a fine size', abs(hash(id)) % 7, ' colour', abs(hash(id, 1)) % 90) AS description",
+        "concat('brand', abs(hash(id, 2)) % 40) AS brand",
+    )
+    held_out = predicted_categories(products).where("split_name = 'test'")
+    assert held_out.selectExpr("avg(int(category = predicted_category))").first()[0] >= 0.95
