@@ -2,7 +2,7 @@
 
 import hashlib
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\r\f\v"
@@ -42,12 +42,20 @@ def referral_label(referral_code: Column | str) -> Column:
 
 
 def pseudonym(text: Column, secret: str) -> Column:
-    """The HMAC-SHA256 of a text (RFC 2104) in hexadecimal; null for null."""
+    """The HMAC-SHA256 of a text (RFC 2104) in hexadecimal; null for null.
+
+    The key enters the query as a row of data. As a literal it would show in plans and event logs.
+    """
+    if not secret:
+        raise ValueError("pseudonyms need a secret")
     key = secret.encode()
     if len(key) > _SHA256_BLOCK_BYTES:
         key = hashlib.sha256(key).digest()
     key = key.ljust(_SHA256_BLOCK_BYTES, b"\0")
-    inner_pad = F.lit(bytes(byte ^ 0x36 for byte in key))
-    outer_pad = F.lit(bytes(byte ^ 0x5C for byte in key))
+    spark = SparkSession.active()
+    padded = [bytes(byte ^ pad for byte in key) for pad in (0x36, 0x5C)]
+    row = spark.sparkContext.parallelize([(padded,)], 1)
+    pads = spark.createDataFrame(row, "pads array<binary>").scalar()
+    inner_pad, outer_pad = pads[0], pads[1]
     inner = F.unhex(F.sha2(F.concat(inner_pad, text.cast("binary")), 256))
     return F.sha2(F.concat(outer_pad, inner), 256)

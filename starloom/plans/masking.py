@@ -1,24 +1,15 @@
 """The customer dimension for analysts: no names, passwords, full emails, cards or streets."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import clean_email, pseudonym
 from starloom.model.star import PRIOR_CUSTOMER_DIM
 from starloom.model.tables import BOOLEAN, INT, LONG, TEXT, StoredTable, columns
+from starloom.runtime.secret import masking_secret
 from starloom.sources.parquet import ParquetSource
 from starloom.storage.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
-# Spark hides settings with "secret" in their name from its logs.
-SECRET_SETTING = "spark.starloom.masking.secret"
-
-# Lets the job be tried out. It is public, so its tokens can be matched against guessed emails.
-TRIAL_SECRET = "starloom-trial"
-
 MASKED_CUSTOMERS = StoredTable(
     "customer_dim_masked",
     columns(
@@ -60,12 +51,11 @@ def customer_dim_masked(
 ) -> DataFrame:
     """Store and return a masked copy of the handed-over customer dimension.
 
-    The secret comes from the argument or else from the Spark setting :data:`SECRET_SETTING`.
+    It needs a secret: the argument, the Spark setting ``spark.starloom.masking.secret`` or the
+    environment variable ``STARLOOM_MASKING_SECRET``.
     """
-    secret = secret or spark.conf.get(SECRET_SETTING, None)
-    if not secret:
-        logger.warning("%s is not set: email tokens use the public trial secret", SECRET_SETTING)
+    secret = secret or masking_secret(spark)
     dimension = ParquetSource(spark, data_dir).read(PRIOR_CUSTOMER_DIM)
     table = Warehouse(spark, warehouse_dir).table(MASKED_CUSTOMERS)
-    table.replace(masked_customers(dimension, secret or TRIAL_SECRET))
+    table.replace(masked_customers(dimension, secret))
     return table.read()

@@ -1,4 +1,4 @@
-"""The secret behind pseudonyms. There is no default: with a public one, guesses could be checked."""
+"""The secret behind pseudonyms. It has no default: with a public one, guesses could be checked."""
 
 import os
 
