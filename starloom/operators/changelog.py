@@ -63,17 +63,17 @@ def overlay(changes: DataFrame, key: str) -> DataFrame:
     return changes.groupBy(key).agg(*latest)
 
 
-def overlay_each_batch(changes: DataFrame, key: str) -> DataFrame:
+def overlay_each_batch(changes: DataFrame, *key: str) -> DataFrame:
     """Like :func:`overlay`, but with the key's row after every batch that names it.
 
     A key has one row per batch at most, so its window is small however hot the key is.
     """
-    so_far = f"PARTITION BY {key} ORDER BY batch_id ROWS UNBOUNDED PRECEDING"
+    so_far = f"PARTITION BY {', '.join(key)} ORDER BY batch_id ROWS UNBOUNDED PRECEDING"
     latest = [
         f"last({name}) IGNORE NULLS OVER ({so_far}) AS {name}"
-        for name in _value_columns(changes, key)
+        for name in _value_columns(changes, *key)
     ]
-    return changes.selectExpr(key, "batch_id", *latest)
+    return changes.selectExpr(*key, "batch_id", *latest)
 
 
 def key_arrivals(log: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -84,5 +84,5 @@ def key_arrivals(log: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def _value_columns(changes: DataFrame, key: str) -> list[str]:
-    return [name for name in changes.columns if name not in (key, "batch_id")]
+def _value_columns(changes: DataFrame, *key: str) -> list[str]:
+    return [name for name in changes.columns if name not in (*key, "batch_id")]

@@ -22,15 +22,19 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     where: Column | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join rows to a table that has one row, or a bounded few, per key. Null keys match nothing.
 
-    ``where`` is a further join condition. The key columns appear once in the result.
+    ``where`` is a further join condition. The key columns appear once in the result. For an id that
+    is often null, ``spread_by`` names a column of many values; the rows without the id are dealt
+    over the tasks by it, where they would otherwise all meet in one.
     """
     renamed = {key: f"_looked_up_{key}" for key in _names(on)}
     known = table.where(" AND ".join(f"{key} IS NOT NULL" for key in renamed))
     kinds = dict(table.dtypes)
-    condition = F.expr(" AND ".join(_same(key, renamed[key], kinds[key]) for key in renamed))
+    same = (_same(key, renamed[key], kinds[key], spread_by) for key in renamed)
+    condition = F.expr(" AND ".join(same))
     if where is not None:
         condition &= where
     return rows.join(known.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
@@ -61,9 +65,25 @@ def upsert(base: DataFrame, changes: DataFrame, key: str | Sequence[str]) -> Dat
     return changes.unionByName(kept, allowMissingColumns=True)
 
 
-def _same(key: str, other: str, kind: str) -> str:
+def within_range_of(others: DataFrame, name: str) -> Column:
+    """Whether a column lies between its extremes in ``others``. Scans take this filter over."""
+    # As text, a timestamp is spared the local time zone that Python would give it.
+    ends = others.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
+    return F.col(name).between(*[F.lit(end).cast(others.schema[name].dataType) for end in ends])
+
+
+def matching_in_range(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
+    """:func:`matching` for a few recent keys, which lets the scan skip the files of older ones."""
+    return matching(rows.where(within_range_of(others, on)), others, on)
+
+
+def _same(key: str, other: str, kind: str, spread_by: str | None) -> str:
+    if kind != "bigint":
+        return f"{key} <=> {other}"
     # The complement of an id is still one long, for which Spark has its fastest hash table.
-    return f"~{key} = ~{other}" if kind == "bigint" else f"{key} <=> {other}"
+    if spread_by:
+        return f"coalesce(~{key}, xxhash64({spread_by})) = ~{other} AND {key} IS NOT NULL"
+    return f"~{key} = ~{other}"
 
 
 def _names(on: str | Sequence[str]) -> list[str]:

@@ -18,6 +18,8 @@ from starloom.runtime.scratch import materialize
 
 MAX_ROWS_PER_WINDOW = 100_000
 
+_MAX_BROADCAST_KEYS = 500_000
+
 _SLICE = "_slice"
 _INDEX = "_index"
 _GROUP = "_group"
@@ -113,12 +115,13 @@ def split_by_group_size(
     rows: DataFrame, group: Sequence[str], max_rows: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that one task can take, and those of larger groups if there are any."""
-    rows = materialize(rows)
-    oversized = rows.groupBy(*group).count().where(F.col("count") > max_rows)
+    rows, key = materialize(rows), F.struct(*group).alias(_GROUP)
+    oversized = rows.groupBy(*group).count().where(F.col("count") > max_rows).select(key)
     if oversized.isEmpty():
         return rows, None
-    key = F.struct(*group).alias(_GROUP)
-    keyed, keys = rows.select("*", key), materialize(oversized.select(key))
+    keyed, keys = rows.select("*", key), materialize(oversized)
+    # A shuffle on these keys would gather just the groups that are too large for one task.
+    keys = F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_KEYS else keys
     small, large = (lookup(keyed, keys, _GROUP, how) for how in ("left_anti", "left_semi"))
     return small.drop(_GROUP), large.drop(_GROUP)
 

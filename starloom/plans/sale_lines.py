@@ -4,7 +4,7 @@ A sale line has a channel, a date, money in cents, and a sign: returns count neg
 and amount. Nulls stay null, and lines of unknown products, stores or customers are kept.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_of
@@ -65,7 +65,7 @@ def standard_order_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def standard_till_lines(lines: DataFrame) -> DataFrame:
+def standard_till_lines(lines: DataFrame, *extra: Column | str) -> DataFrame:
     """Till rows as sale lines that carry a loyalty number in place of a customer."""
     is_return = code("store_sales_transaction_type").eqNullSafe("RETURN")
     sign = F.when(is_return, -1).otherwise(1)
@@ -82,6 +82,7 @@ def standard_till_lines(lines: DataFrame) -> DataFrame:
         (sign * cents("store_sales_total_price")).alias("amount_cents"),
         "batch_id",
         F.col(TILL_LINE.updated_at).alias("updated_at"),
+        *extra,
     )
 
 
@@ -108,7 +109,8 @@ def till_sales(source: Source) -> DataFrame:
 
 def sale_lines(source: Source) -> DataFrame:
     """The sales of both channels in the :data:`SALE_COLUMNS`."""
-    in_store = lookup(till_sales(source), card_holders(source.read(CUSTOMER)), "loyalty_number")
+    holders = card_holders(source.read(CUSTOMER))
+    in_store = lookup(till_sales(source), holders, "loyalty_number", spread_by="sale_id")
     return union_all([web_sales(source), in_store]).select(*SALE_COLUMNS)
 
 

@@ -1,11 +1,12 @@
 """Candidates for merging: accounts of one person, and addresses that differ by a typing error."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.addresses import comparable_address
 from starloom.functions.text import clean_email, null_if_empty, trimmed
 from starloom.model.operational import ADDRESS, CUSTOMER
+from starloom.operators.changelog import top_per_group
 from starloom.operators.edit_distance import near_pairs
 from starloom.operators.graphs import connected_components
 from starloom.operators.joins import lookup
@@ -32,16 +33,18 @@ def account_groups(customers: DataFrame, max_holders: int) -> DataFrame:
         .where("value IS NOT NULL")
         .distinct()
     )
-    shared = (
-        holdings.groupBy("kind", "value")
-        .agg(F.count("*").alias("holders"), F.min("customer_id").alias("first_holder"))
-        .where(F.col("holders").between(2, max_holders))
-    )
+    # One holder too many shows a placeholder, so its other holders need not be brought together.
+    holders = top_per_group(holdings, ["kind", "value"], ["customer_id"], max_holders + 1, "rank")
+    of_value = Window.partitionBy("kind", "value")
     # Linking every holder to the first one connects them all without listing their pairs.
     links = (
-        lookup(holdings, shared, ["kind", "value"], "inner")
-        .where("customer_id <> first_holder")
-        .select("first_holder", "customer_id")
+        holders.select(
+            F.min("customer_id").over(of_value).alias("first_holder"),
+            "customer_id",
+            F.count("*").over(of_value).alias("holders"),
+        )
+        .where((F.col("customer_id") != F.col("first_holder")) & (F.col("holders") <= max_holders))
+        .drop("holders")
     )
     members = connected_components(links).toDF("customer_id", "component")
     groups = members.groupBy("component").agg(
