@@ -12,6 +12,7 @@ from starloom.model.tables import SourceTable
 from starloom.operators.frames import union_all
 from starloom.sources.base import RowCounts, Source
 from starloom.sources.parquet import ParquetSource
+from starloom.storage.batch_store import EXTRACT, Slot
 from starloom.storage.stage import Stage
 from starloom.storage.warehouse import Warehouse
 
@@ -34,24 +35,47 @@ def extract_changed(
     tables: Sequence[SourceTable],
     loaded_through: Mapping[SourceTable, int] | None = None,
 ) -> RowCounts:
-    """Stage each table's batches that were never extracted or have changed in size since.
+    """Stage each table's batches that were never extracted or have changed since.
 
-    A table's batches up to ``loaded_through`` are closed: loads have been made from them, so they
-    are not extracted a second time.
+    A table's batches up to ``loaded_through`` are closed: loads have been made from them, so their
+    stage stays as it is, and rows that were added or changed go to :meth:`Stage.late_rows`.
     """
-    counts, wanted = source.row_counts(tables), {}
+    marks, wanted = source.batch_marks(tables), {}
     for table in tables:
-        extracted = stage.of_system(table.system).source_counts()
+        extracted = stage.of_system(table.system).marks()
+        known = {*(b for _, b in marks), *(s.batch_id for s in extracted if s.origin == EXTRACT)}
+        new = [batch_id for batch_id in known if Slot(table.name, batch_id) not in extracted]
         last_closed = (loaded_through or {}).get(table, -math.inf)
-        for batch_id in sorted({batch_id for _, batch_id in [*counts, *extracted]}):
-            now, then = counts.get((table.name, batch_id), 0), extracted.get((table.name, batch_id))
-            if then is None or (now != then and batch_id > last_closed):
-                wanted.setdefault(table, []).append(batch_id)
-            elif now > then:
-                logger.warning("batch %d is closed: new %s rows are left out", batch_id, table.name)
+        if batch_ids := sorted([*new, *_review(source, stage, table, marks, last_closed)]):
+            wanted[table] = batch_ids
     return _extract(source, stage, wanted)
 
 
+def quarantine_late_rows(
+    source: Source, stage: Stage, tables: Sequence[SourceTable], applied: Sequence[int]
+) -> None:
+    """Send to :meth:`Stage.late_rows` what applied batches have gained since their extract."""
+    marks = source.batch_marks(tables) if applied else {}
+    for table in tables if applied else ():
+        _review(source, stage, table, marks, max(applied))
+
+
+def differing_batches(
+    source: Source, stage: Stage, table: SourceTable, batch_ids: Sequence[int]
+) -> list[int]:
+    """Those of the batches whose distinct rows in the source are not those of their extract."""
+    if not batch_ids:
+        return []
+    names = table.schema.names
+    content = F.xxhash64(*names, *map(F.isnull, names))
+    hashes = union_all(
+        rows.select("batch_id", content.alias("row"), F.lit(n).alias("n"))
+        for n, rows in enumerate(_now_and_then(source, stage, table, batch_ids))
+    )
+    one_sided = hashes.groupBy("batch_id", "row").agg(F.expr("min(n) = max(n) AS alone"))
+    return sorted(b for (b,) in one_sided.where("alone").select("batch_id").distinct().collect())
+
+
 def extract_stage_batch(
     spark: SparkSession,
     data_dir: str,
@@ -71,6 +95,43 @@ def extract_stage_batch(
     return staged.select(*[name for name in staged.columns if name != "batch_id"], "batch_id")
 
 
+def _review(
+    source: Source,
+    stage: Stage,
+    table: SourceTable,
+    source_marks: Mapping[tuple[str, int], str],
+    last_closed: float,
+) -> list[int]:
+    """Hold a table's extracts against the source. Returns the open batches that have changed.
+
+    Every row is compared for the open batches and the last closed one. An older batch is compared
+    when its mark is not the one at which it was last compared, which spares reading all history.
+    """
+    store, quarantine = stage.of_system(table.system), stage.late_rows(table.system)
+    noted = {s: mark for s, mark in store.marks().items() if s == Slot(table.name, s.batch_id)}
+    found = {slot: source_marks.get(slot[:2], "empty") for slot in noted}
+    moved = {slot: mark for slot, mark in found.items() if mark != noted[slot]}
+    doubtful = [slot.batch_id for slot in noted if slot in moved or slot.batch_id >= last_closed]
+    changed = differing_batches(source, stage, table, doubtful)
+
+    if closed := [batch_id for batch_id in changed if batch_id <= last_closed]:
+        now, then = _now_and_then(source, stage, table, closed)
+        late = quarantine.replace({table: now.subtract(then)}, closed)
+        for (name, batch_id), rows in late.items():
+            logger.warning("batch %d is closed: quarantined %d rows of %s", batch_id, rows, name)
+    store.mark({slot: mark for slot, mark in moved.items() if slot.batch_id <= last_closed})
+    return [batch_id for batch_id in changed if batch_id > last_closed]
+
+
+def _now_and_then(
+    source: Source, stage: Stage, table: SourceTable, batch_ids: Sequence[int]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that an extract of the batches would stage now, and those that the last one did."""
+    store = stage.of_system(table.system)
+    parts = [part for part in store.parts([table], batch_ids) if part.origin == EXTRACT]
+    return store.screen(table, source.read(table, batch_ids)), store.read_parts(table, parts)
+
+
 def _extract(
     source: Source, stage: Stage, wanted: Mapping[SourceTable, Sequence[int]]
 ) -> RowCounts:
@@ -79,7 +140,7 @@ def _extract(
         tables = [table for table in wanted if table.system == system]
         store = stage.of_system(system)
         delivery = store.write({table: source.read(table, wanted[table]) for table in tables})
-        replaced = [(table.name, batch_id) for table in tables for batch_id in wanted[table]]
+        replaced = [Slot(table.name, batch_id) for table in tables for batch_id in wanted[table]]
         store.publish(delivery, replaced)
         counts.update(delivery.row_counts)
     for (name, batch_id), row_count in counts.items():

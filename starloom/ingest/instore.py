@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from starloom.model.operational import INSTORE_TABLES
 from starloom.model.tables import LONG, TEXT, TIMESTAMP, StoredTable, columns
-from starloom.operators.frames import literal_frame
+from starloom.operators.frames import literal_frame, union_all
+from starloom.operators.joins import matching_in_range
 from starloom.runtime.parallel import in_parallel
 from starloom.runtime.scratch import materialize, scratch_scope
 from starloom.sources.base import RowCounts, Source
 from starloom.sources.parquet import ParquetSource
-from starloom.storage.batch_store import Delivery
+from starloom.storage.batch_store import Delivery, Slot
 from starloom.storage.warehouse import Warehouse
 
 MANIFEST = StoredTable(
@@ -61,16 +62,12 @@ class InstoreExtract:
             )
             listed = {(entry.source_table, entry.batch_id): entry for entry in entries.collect()}
             _check_counts(delivery, {slot: entry.staged_rows for slot, entry in listed.items()})
-            extracted = {slot: entry.extracted_rows for slot, entry in listed.items()}
-            store.publish(delivery, supersedes=listed, source_counts=extracted)
+            store.publish(delivery, [Slot(*slot) for slot in listed])
             self.manifest.upsert(entries, pending)
         return pending
 
     def _manifest_entries(self, source: Source, pending: Sequence[int]) -> DataFrame:
-        # A database restamps a row when it changes, so earlier batches are read from the stage.
-        rows = source.row_versions(INSTORE_TABLES, pending).unionByName(
-            self._stage.row_versions(INSTORE_TABLES, self.manifest.head().batches)
-        )
+        rows = source.row_versions(INSTORE_TABLES, pending)
         ids = rows.groupBy("source_table", "row_id", "batch_id").agg(
             F.count("*").alias("rows"),
             F.count_distinct("updated_at").alias("versions"),
@@ -78,7 +75,8 @@ class InstoreExtract:
         )
         first_batch = F.min("batch_id").over(Window.partitionBy("source_table", "row_id"))
         counted = (
-            ids.withColumn("is_new", F.col("batch_id") == first_batch)
+            ids.join(self._known_ids(source, pending), ["source_table", "row_id"], "left")
+            .withColumn("is_new", F.isnull("is_known") & (F.col("batch_id") == first_batch))
             .groupBy("source_table", "batch_id")
             .agg(
                 F.sum("rows").alias("extracted_rows"),
@@ -96,6 +94,20 @@ class InstoreExtract:
         expected = literal_frame(self._spark, slots, columns(source_table=TEXT, batch_id=LONG))
         return expected.join(counted, list(MANIFEST.key), "left").fillna(0)
 
+    def _known_ids(self, source: Source, pending: Sequence[int]) -> DataFrame:
+        """The ids of the pending batches that a complete batch has too.
+
+        A database restamps a row when it changes, so complete batches are read from the stage.
+        """
+        complete, found = self.manifest.head().batches, []
+        for table in INSTORE_TABLES:
+            ids = self._stage.read(table, complete).select(table.key)
+            if complete:
+                arrived = materialize(source.read(table, pending).select(table.key))
+                ids = matching_in_range(ids, arrived, table.key)
+            found.append(ids.toDF("row_id").withColumn("source_table", F.lit(table.name)))
+        return union_all(found).distinct().withColumn("is_known", F.lit(True))
+
 
 def ingest_instore_extract(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None

@@ -1,16 +1,20 @@
 """The inventory system's daily CSV files: good records to the stage, the rest to quarantine."""
 
+import re
 from collections.abc import Sequence
+from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model.operational import INVENTORY, LANDING_FEED
 from starloom.model.tables import LONG, TEXT, Table, columns
+from starloom.runtime.files import Folder
 from starloom.runtime.parallel import in_parallel
-from starloom.runtime.scratch import materialize
-from starloom.sources.csv_records import parse_csv_records
+from starloom.runtime.scratch import materialize, scratch_scope
+from starloom.sources.csv_records import parse_csv_records, read_csv_files
 from starloom.sources.parquet import ParquetSource
+from starloom.storage.batch_store import Slot
 from starloom.storage.warehouse import Warehouse
 
 REJECTED_RECORDS = Table(
@@ -18,34 +22,64 @@ REJECTED_RECORDS = Table(
     columns(record_id=LONG, file_name=TEXT, payload=TEXT, reason=TEXT, batch_id=LONG),
 )
 
+# The origin of records from the landing feed. Each file of a folder is an origin of its own.
+FEED = "feed"
+
+_FIELDS = [column.name for column in INVENTORY.payload_fields]
+_DELIVERED_FILE = re.compile(r"batch_id=(-?\d+)(/[^_./][^/]*)+")
+
 
 def ingest_inventory_records(records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Stage or quarantine landing-feed records, in place of what their batches held before.
+    """Stage or quarantine landing-feed records, in place of what the feed had for their batches.
 
     Returns one row per record with the verdict ``accepted`` and, if so, its typed values.
     """
-    fields = [column.name for column in INVENTORY.payload_fields]
-    accepted = F.isnull("reason")
-    parsed = materialize(
-        parse_csv_records(records, INVENTORY).select(
-            "record_id",
-            "batch_id",
-            accepted.alias("accepted"),
-            *[F.when(accepted, F.col(name)).alias(name) for name in fields],
-            "file_name",
-            F.when(~accepted, F.col("payload")).alias("payload"),
-            "reason",
-        )
-    )
+    parsed = _judged(records)
     batch_ids = [row.batch_id for row in parsed.select("batch_id").distinct().collect()]
     stage = warehouse.stage.of_system(INVENTORY.system)
     quarantine = warehouse.quarantine(REJECTED_RECORDS)
+    accepted, rejected = parsed.where("accepted"), parsed.where("NOT accepted")
     in_parallel(
         warehouse.spark,
-        lambda: stage.replace({INVENTORY: parsed.where("accepted")}, batch_ids),
-        lambda: quarantine.replace({REJECTED_RECORDS: parsed.where("NOT accepted")}, batch_ids),
+        lambda: stage.replace({INVENTORY: accepted}, batch_ids, FEED),
+        lambda: quarantine.replace({REJECTED_RECORDS: rejected}, batch_ids, FEED),
     )
-    return parsed.select("record_id", "batch_id", "accepted", *fields)
+    return parsed.select("record_id", "batch_id", "accepted", *_FIELDS)
+
+
+def ingest_inventory_files(csv_dir: str, warehouse: Warehouse) -> list[str]:
+    """Stage or quarantine the records of the new and changed files, and return their names.
+
+    The files lie anywhere below folders named ``batch_id=<number>``. A name that begins with "_" or
+    "." is still being written. A file has changed if its size or time has, and then replaces its
+    own earlier records. Those of a file that is taken away stay.
+    """
+    folder = Folder(warehouse.spark, csv_dir)
+    stage = warehouse.stage.of_system(INVENTORY.system)
+    taken, names, marks = stage.marks(), [], {}
+    for name, mark in folder.file_marks().items():
+        if delivered := _DELIVERED_FILE.fullmatch(name):
+            slot = Slot(INVENTORY.name, int(delivered[1]), f"file-{md5(name.encode()).hexdigest()}")
+            if taken.get(slot) != mark:
+                names.append(name)
+                marks[slot] = mark
+    if not names:
+        return []
+
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder.url(name)) for name in names]
+    quarantine = warehouse.quarantine(REJECTED_RECORDS)
+    with scratch_scope(warehouse.spark):
+        parsed = _judged(read_csv_files(warehouse.spark, paths, INVENTORY))
+        parsed = parsed.withColumn("origin", F.concat(F.lit("file-"), F.md5("file_name")))
+        accepted, rejected = in_parallel(
+            warehouse.spark,
+            lambda: stage.write({INVENTORY: parsed.where("accepted")}, origin=None),
+            lambda: quarantine.write({REJECTED_RECORDS: parsed.where("NOT accepted")}, origin=None),
+        )
+    # The stage's marks say that the files are done, so it is published last.
+    quarantine.publish(rejected, [slot._replace(table=REJECTED_RECORDS.name) for slot in marks])
+    stage.publish(accepted, marks, marks)
+    return names
 
 
 def ingest_inventory_csv(
@@ -60,3 +94,19 @@ def ingest_inventory_csv(
     return ingest_inventory_records(
         records.where(F.col("source_system") == INVENTORY.system), Warehouse(spark, warehouse_dir)
     )
+
+
+def _judged(records: DataFrame) -> DataFrame:
+    """Each record with its typed values if ``accepted``, else with its payload and the reason."""
+    accepted = F.isnull("reason")
+    return materialize(
+        parse_csv_records(records, INVENTORY).select(
+            "record_id",
+            "batch_id",
+            accepted.alias("accepted"),
+            *[F.when(accepted, F.col(name)).alias(name) for name in _FIELDS],
+            "file_name",
+            F.when(~accepted, F.col("payload")).alias("payload"),
+            "reason",
+        )
+    )

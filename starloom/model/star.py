@@ -59,6 +59,7 @@ CUSTOMER_DIM = StoredTable(
         shipping_zip=TEXT,
     ),
     key=("customer_key",),
+    rising=("customer_key",),
 )
 
 # A customer dimension handed over from an earlier warehouse, to which no batch was applied.
@@ -142,5 +143,4 @@ SALES_FACT = StoredTable(
         amount_cents=LONG,
     ),
     key=("channel", "sale_id"),
-    rising=("date_key",),
 )

@@ -46,16 +46,18 @@ class StoredTable(Table):
     """A warehouse table with one row per key. Key columns are never null.
 
     ``rising`` names columns whose values tend to grow with time. Files are sorted by them, so that
-    a reader who wants recent values can skip the older row groups.
+    a reader who wants recent values can skip the older row groups. ``partitioned_by`` names
+    columns of few values, each of which gets folders of its own.
     """
 
     key: tuple[str, ...]
     rising: tuple[str, ...] = ()
+    partitioned_by: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not self.key:
             raise ValueError(f"{self.name} needs a key")
-        self._require_columns([*self.key, *self.rising])
+        self._require_columns([*self.key, *self.rising, *self.partitioned_by])
 
 
 @dataclass(frozen=True)

@@ -2,16 +2,22 @@
 
 import dataclasses
 import logging
-from collections.abc import Iterator, Sequence
+import math
+from collections import Counter
+from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.ingest.extract import extract
+from starloom.ingest.extract import extract, quarantine_late_rows
 from starloom.model.operational import ADDRESS, CUSTOMER
 from starloom.model.star import CUSTOMER_DIM, PRIOR_CUSTOMER_DIM
 from starloom.model.tables import TEXT, Table, columns, merged_schema
-from starloom.operators.frames import empty_frame
+from starloom.operators.changelog import as_stored, first_per_group
+from starloom.operators.frames import empty_frame, union_all
+from starloom.operators.joins import matching_in_range, unmatched
+from starloom.operators.ordered import with_row_number
 from starloom.operators.surrogate_keys import (
     KeyMarks,
     key_marks,
@@ -79,8 +85,12 @@ class CustomerDimension(IncrementalLoad):
         batch_ids: Sequence[int] | None = None,
         batches_per_pass: int = BATCHES_PER_PASS,
     ) -> list[int]:
-        """Extract the pending batches to the stage, load them from there and return their ids."""
+        """Extract the pending batches to the stage, load them from there and return their ids.
+
+        Rows that an applied batch has gained since go to the stage's quarantine of late rows.
+        """
         self.table.create()
+        quarantine_late_rows(source, self._stage, self.inputs, self.table.head().batches)
         pending = self.pending(source, batch_ids)
         for start in range(0, len(pending), batches_per_pass):
             group = pending[start : start + batches_per_pass]
@@ -88,11 +98,45 @@ class CustomerDimension(IncrementalLoad):
             self.load(self._stage, group)
         return pending
 
-    def reload_from(self, source: Source, batch_id: int) -> None:
-        """Apply a batch and all later ones afresh, because that batch has received more rows."""
-        later = [batch for batch in source.batch_ids(self.inputs) if batch > batch_id]
+    def revise(self, source: Source, batch_id: int, named: DataFrame) -> None:
+        """Let an applied batch count as the source now has it, as if it had been so all along.
+
+        ``named`` holds the ``customer_key`` of every row that it has gained or lost. If it is the
+        last batch, only those customers are worked out again. The customers who are new in this
+        and later batches are numbered afresh, unless a :meth:`repair` has settled their keys.
+        """
+        head = self.table.head()
         with scratch_scope(self.spark):
-            self._apply(source, [batch_id, *later])
+            if batch_id <= head.notes.get("repaired_through", -math.inf):
+                self.repair(source, batch_id, named)
+            elif batch_id == head.batches[-1] and head.reports:
+                self._revise_last_batch(source, materialize(named.distinct()))
+            else:
+                self._apply(source, [batch_id, *(b for b in head.batches if b > batch_id)])
+        self._note_sizes(source, [b for b in self.table.head().batches if b >= batch_id])
+
+    def repair(self, source: Source, batch_id: int, named: DataFrame) -> None:
+        """Work the ``named`` customers out again from all applied batches, one having changed.
+
+        Stored customers keep their surrogate keys, and the others get the next ones by id.
+        """
+        head = self.table.head()
+        batch_ids = sorted({*head.batches, batch_id})
+        with scratch_scope(self.spark):
+            named = materialize(named.distinct())
+            rows, _ = self._replay(source, named, batch_ids)
+            kept = self.table.read_matching(named).groupBy("customer_key")
+            kept = kept.agg(F.max("surrogate_key").alias("new_surrogate_key"))
+            unknown = rows.select("customer_key").join(kept, "customer_key", "left_anti")
+            first_key = key_marks(self.read()).highest_key + 1
+            new_keys = with_row_number(unknown, ["customer_key"], "new_surrogate_key", first_key)
+            self._restate(
+                with_surrogate_keys(rows, kept.unionByName(new_keys), "customer_key"),
+                named,
+                batches=[batch_id] * (batch_id not in head.batches),
+                notes={"repaired_through": batch_ids[-1]},
+            )
+        self._note_sizes(source, [batch_id])
 
     def rebuild(self, source: Source) -> None:
         """Replace the dimension by the source's current rows, taken as one single batch.
@@ -123,7 +167,7 @@ class CustomerDimension(IncrementalLoad):
 
     def reports(self) -> list[LoadReport]:
         """The load log, oldest batch first."""
-        return [LoadReport(**report) for report in self.table.head().reports]
+        return [LoadReport(**report) for report in self.table.reports()]
 
     def quarantined(self) -> DataFrame:
         """The address rows that were malformed or had no customer, with the reason."""
@@ -131,9 +175,6 @@ class CustomerDimension(IncrementalLoad):
 
     def _apply(self, source: Source, batch_ids: list[int]) -> None:
         version = self.table.before_batch(batch_ids[0])
-        # Compacting before a batch, not after it, spares a reload of that batch doing it again.
-        if version == self.table.head():
-            version = self.table.compact()
         customers, addresses = source.read(CUSTOMER, batch_ids), source.read(ADDRESS, batch_ids)
         stored, marks, staged = in_parallel(
             self.spark,
@@ -144,18 +185,88 @@ class CustomerDimension(IncrementalLoad):
         written, rejected = in_parallel(
             self.spark,
             lambda: self.table.write_batches(
-                changed_rows(customers, addresses, stored, marks.highest_key), batch_ids, version
+                changed_rows(customers, addresses, stored, marks.highest_key),
+                batch_ids,
+                is_new=F.col("is_insert"),
             ),
             lambda: self._quarantine.replace(
                 {REJECTED_ADDRESSES: rejected_addresses(addresses, customers, stored)}, batch_ids
             ),
         )
-        for report in _reports(written.rows, batch_ids, marks, {**staged, **rejected}):
-            layers = written.layers[report.batch_id]
+        changes = _count_changes(written.rows)
+        for batch_id in batch_ids:
+            report = _report(batch_id, marks, {**staged, **rejected}, changes)
             version = self.table.commit(
-                version, layers, [report.batch_id], [dataclasses.asdict(report)]
+                version,
+                written.layers[batch_id],
+                [batch_id],
+                [dataclasses.asdict(report)],
+                notes={"before_last_batch": marks},
+                after=self.table.head(),
             )
+            marks = KeyMarks(report.total_rows, marks.highest_key + report.inserted_rows)
             logger.info("customer_dim: %s", report)
+        self.table.compact()
+
+    def _revise_last_batch(self, source: Source, named: DataFrame) -> None:
+        """Of the batch's other customers only the keys are read, and the rows whose key shifts."""
+        head = self.table.head()
+        batch_id, marks = head.batches[-1], KeyMarks(*head.notes["before_last_batch"])
+        rows, rejected = self._replay(source, named, [batch_id])
+
+        keys = ["customer_key", "surrogate_key"]
+        others = unmatched(self.table.written_since(head.earlier), named, "customer_key")
+        in_batch = union_all([others, rows.where(F.col("batch_id") == batch_id)]).select(*keys)
+        is_new = F.isnull("surrogate_key") | (F.col("surrogate_key") > marks.highest_key)
+        new_keys = with_row_number(
+            in_batch.where(is_new), ["customer_key"], "new_surrogate_key", marks.highest_key + 1
+        )
+        shifted = new_keys.where("surrogate_key <> new_surrogate_key").select("customer_key")
+        rows = union_all([rows, self.table.read_matching(shifted).drop("surrogate_key")])
+
+        written = in_batch.withColumns({"is_new": is_new, "batch_id": F.lit(batch_id)})
+        changes = _count_changes(written)
+        report = _report(batch_id, marks, {**source.row_counts(self.inputs), **rejected}, changes)
+        self._restate(
+            with_surrogate_keys(rows, new_keys.drop("surrogate_key"), "customer_key"),
+            named.union(shifted),
+            reports=[dataclasses.asdict(report)],
+        )
+
+    def _replay(
+        self, source: Source, named: DataFrame, batch_ids: list[int]
+    ) -> tuple[DataFrame, RowCounts]:
+        """The named customers' rows after the batches, from those before the first of them.
+
+        Their share of the batches' quarantine is done again, and its new size returned.
+        """
+        ids = named.selectExpr("customer_key AS customer_id")
+        customers, addresses = (
+            materialize(matching_in_range(source.read(table, batch_ids), ids, "customer_id"))
+            for table in CUSTOMER_TABLES
+        )
+        stored = self._stored_rows(named, self.table.before_batch(batch_ids[0]))
+
+        ownerless = source.read(ADDRESS, batch_ids).where("customer_id IS NULL")
+        owned = self._quarantine.read(REJECTED_ADDRESSES, batch_ids).dropna(subset="customer_id")
+        rejected = rejected_addresses(addresses.unionByName(ownerless), customers, stored)
+        rejected = rejected.unionByName(unmatched(owned, ids, "customer_id"))
+
+        states = rows_after_each_batch(stored, customer_changes(customers, addresses))
+        timeline = union_all([as_stored(stored), states])
+        rows = first_per_group(timeline, ["customer_key", "surrogate_key"], [F.desc("batch_id")])
+        counts = self._quarantine.replace({REJECTED_ADDRESSES: rejected}, batch_ids)
+        return materialize(rows), counts
+
+    def _restate(self, rows: DataFrame, named: DataFrame, **record: Any) -> None:
+        """Commit the rows as all that the dimension has of the named customers."""
+        present = self.table.read_matching(named).selectExpr("customer_key", "true AS present")
+        self.table.upsert(
+            rows.join(present.distinct(), "customer_key", "full"),
+            remove=F.isnull("surrogate_key"),
+            is_new=F.isnull("present"),
+            **record,
+        )
 
     def _stored_rows(self, named: DataFrame, version: Version) -> DataFrame:
         """The rows that the batches touch, fetched once for the three steps that need them."""
@@ -244,23 +355,19 @@ def customer_dim_full_reload(
     return dimension.read()
 
 
-def _reports(
-    written: DataFrame, batch_ids: Sequence[int], marks: KeyMarks, counts: RowCounts
-) -> Iterator[LoadReport]:
-    """New surrogate keys are consecutive, so a batch inserts as many as it raises the highest."""
-    per_batch = written.groupBy("batch_id").agg(F.count("*"), F.max("surrogate_key")).collect()
-    changes = {batch_id: KeyMarks(*measures) for batch_id, *measures in per_batch}
-    total_rows, highest_key = marks
-    for batch_id in batch_ids:
-        changed = changes.get(batch_id, KeyMarks(0, highest_key))
-        inserted = max(changed.highest_key - highest_key, 0)
-        total_rows, highest_key = total_rows + inserted, highest_key + inserted
-        yield LoadReport(
-            batch_id,
-            customer_rows=counts.get((CUSTOMER.name, batch_id), 0),
-            address_rows=counts.get((ADDRESS.name, batch_id), 0),
-            rejected_addresses=counts.get((REJECTED_ADDRESSES.name, batch_id), 0),
-            inserted_rows=inserted,
-            updated_rows=changed.row_count - inserted,
-            total_rows=total_rows,
-        )
+def _count_changes(written: DataFrame) -> Counter[tuple[int, bool]]:
+    """The numbers of rows by ``batch_id`` and ``is_new``."""
+    counts = written.groupBy("batch_id", "is_new").count().collect()
+    return Counter({(batch_id, is_new): rows for batch_id, is_new, rows in counts})
+
+
+def _report(batch_id: int, before: KeyMarks, counts: RowCounts, changes: Counter) -> LoadReport:
+    return LoadReport(
+        batch_id,
+        customer_rows=counts.get((CUSTOMER.name, batch_id), 0),
+        address_rows=counts.get((ADDRESS.name, batch_id), 0),
+        rejected_addresses=counts.get((REJECTED_ADDRESSES.name, batch_id), 0),
+        inserted_rows=changes[batch_id, True],
+        updated_rows=changes[batch_id, False],
+        total_rows=before.row_count + changes[batch_id, True],
+    )

@@ -1,9 +1,12 @@
 """A dry run of the customer load: each step's result for inspection, with nothing stored.
 
-All jobs here look at every batch of the source as a load into the handed-over dimension would.
+Given a warehouse that has a customer dimension, the jobs here look at the batches still pending for
+it. Otherwise they look at every batch, as a load into the handed-over dimension would.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model.operational import ADDRESS, CUSTOMER
@@ -11,7 +14,7 @@ from starloom.model.star import CUSTOMER_DIM, PRIOR_CUSTOMER_DIM
 from starloom.operators.changelog import first_per_group
 from starloom.operators.joins import matching, upsert
 from starloom.operators.surrogate_keys import key_marks
-from starloom.plans.customer_dimension import changed_rows
+from starloom.plans.customer_dimension import CustomerDimension, changed_rows
 from starloom.plans.customer_rules import (
     customer_changes,
     named_customers,
@@ -21,13 +24,15 @@ from starloom.plans.customer_rules import (
 from starloom.runtime.scratch import materialize
 from starloom.sources.base import Source
 from starloom.sources.parquet import ParquetSource
+from starloom.storage.warehouse import Warehouse
 
 
 class LoadPreview:
-    """What applying all of a source's batches to a dimension would do."""
+    """What applying a source's batches, or some of them, to a dimension would do."""
 
-    def __init__(self, source: Source, dimension: DataFrame):
-        self._customers, self._addresses = source.read(CUSTOMER), source.read(ADDRESS)
+    def __init__(self, source: Source, dimension: DataFrame, batches: Sequence[int] | None = None):
+        self._customers = source.read(CUSTOMER, batches)
+        self._addresses = source.read(ADDRESS, batches)
         self._named = named_customers(self._customers, self._addresses)
         self._dimension = dimension
 
@@ -53,59 +58,69 @@ class LoadPreview:
 
     def written_rows(self, inserted: bool) -> DataFrame:
         """The whole rows that each batch inserts, or else those that it updates."""
-        highest_key = key_marks(self._dimension).highest_key
-        first_batch = F.min("batch_id").over(Window.partitionBy("customer_key"))
-        is_insert = (F.col("surrogate_key") > highest_key) & (F.col("batch_id") == first_batch)
-        return (
-            self._changed_rows(highest_key)
-            .withColumn("is_insert", is_insert)
-            .where(F.col("is_insert") == inserted)
-            .select(*CUSTOMER_DIM.schema.names, "batch_id")
-        )
+        rows = self._changed_rows().where(F.col("is_insert") == inserted)
+        return rows.select(*CUSTOMER_DIM.schema.names, "batch_id")
 
     def result(self) -> DataFrame:
         """The whole dimension after the last batch."""
-        rows = self._changed_rows(key_marks(self._dimension).highest_key)
-        last = materialize(first_per_group(rows, ["customer_key"], [F.desc("batch_id")]))
+        row_key = ["customer_key", "surrogate_key"]
+        last = materialize(first_per_group(self._changed_rows(), row_key, [F.desc("batch_id")]))
         return upsert(self._dimension, last, "customer_key").select(*CUSTOMER_DIM.schema.names)
 
     def rejects(self) -> DataFrame:
         """The address rows that would be quarantined, with the reason."""
         return rejected_addresses(self._addresses, self._customers, self._dimension)
 
-    def _changed_rows(self, highest_key: int) -> DataFrame:
+    def _changed_rows(self) -> DataFrame:
+        highest_key = key_marks(self._dimension).highest_key
         return changed_rows(self._customers, self._addresses, self.stored_rows(), highest_key)
 
 
-def incremental_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_keys(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """The customers that each batch names, split into new, known and rejected ones."""
-    return _preview(ParquetSource(spark, data_dir)).keys()
+    return _preview(spark, data_dir, warehouse_dir).keys()
 
 
-def dim_read_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the handed-over dimension that the batches will touch, as they stand now."""
-    return _preview(ParquetSource(spark, data_dir)).stored_rows()
+def dim_read_by_keys(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The rows of the dimension that the batches will touch, as they stand now."""
+    return _preview(spark, data_dir, warehouse_dir).stored_rows()
 
 
-def customer_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_transform(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """What each batch supplies for each customer, decoded and parsed; null where nothing."""
-    return _preview(ParquetSource(spark, data_dir)).supplied_values()
+    return _preview(spark, data_dir, warehouse_dir).supplied_values()
 
 
-def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_rows(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """The dimension rows that each batch will insert, with their surrogate keys and defaults."""
-    return _preview(ParquetSource(spark, data_dir)).written_rows(inserted=True)
+    return _preview(spark, data_dir, warehouse_dir).written_rows(inserted=True)
 
 
-def updated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def updated_rows(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """The dimension rows of known customers as each batch will leave them."""
-    return _preview(ParquetSource(spark, data_dir)).written_rows(inserted=False)
+    return _preview(spark, data_dir, warehouse_dir).written_rows(inserted=False)
 
 
-def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_rejects(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """The address rows that the load will quarantine, and why."""
-    return _preview(ParquetSource(spark, data_dir)).rejects()
+    return _preview(spark, data_dir, warehouse_dir).rejects()
 
 
-def _preview(source: Source) -> LoadPreview:
+def _preview(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> LoadPreview:
+    source = ParquetSource(spark, data_dir)
+    stored = CustomerDimension(Warehouse(spark, warehouse_dir)) if warehouse_dir else None
+    if stored and stored.table.exists():
+        return LoadPreview(source, stored.read(), stored.pending(source))
     return LoadPreview(source, source.read(PRIOR_CUSTOMER_DIM))

@@ -137,14 +137,15 @@ def rows_after_each_batch(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Each customer's dimension row after every batch that names them, with that ``batch_id``.
 
     A customer who is not stored is inserted by their first account row, without a surrogate key
-    so far. Addresses from batches before that are dropped.
+    so far; ``is_insert`` marks that row. Addresses from earlier batches are dropped. A handed-over
+    dimension may have several rows of one customer, and each of them is updated by itself.
     """
+    row_key = ["customer_key", "surrogate_key"]
+    changes = changes.join(stored.select(*row_key), "customer_key", "left")
     is_stored = F.col("batch_id") == BEFORE_ALL_BATCHES
     has_account = is_stored | F.isnotnull("account_updated_on")
     earlier = (
-        Window.partitionBy("customer_key")
-        .orderBy("batch_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*row_key).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     )
     timeline = union_all([as_stored(stored), changes]).withColumns(
         {
@@ -156,9 +157,9 @@ def rows_after_each_batch(stored: DataFrame, changes: DataFrame) -> DataFrame:
         timeline.where(has_account | F.col("was_known"))
         .withColumn("is_insert", ~(is_stored | F.col("was_known")))
         .withColumns({**_insert_values(), **_activation_dates()})
-        .select(*CUSTOMER_DIM.schema.names, "batch_id")
+        .select(*CUSTOMER_DIM.schema.names, "batch_id", "is_insert")
     )
-    return overlay_each_batch(steps, "customer_key").where(~is_stored)
+    return overlay_each_batch(steps, *row_key).where(~is_stored)
 
 
 def customer_attributes(customers: DataFrame) -> DataFrame:

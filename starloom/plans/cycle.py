@@ -39,7 +39,7 @@ def readiness(source: Source) -> DataFrame:
 
 
 def stage_all_systems(source: Source, warehouse: Warehouse) -> None:
-    """Stage what is new or has grown, the systems side by side. Loaded batches are closed."""
+    """Stage what is new or has changed, the systems side by side. Loaded batches are closed."""
     loaded_through = StarSchema(warehouse).loaded_through()
     extracts = [
         partial(extract_changed, source, warehouse.stage, tables, loaded_through)
@@ -48,11 +48,14 @@ def stage_all_systems(source: Source, warehouse: Warehouse) -> None:
     in_parallel(warehouse.spark, *extracts)
 
 
+def runnable_batches(source: Source) -> list[int]:
+    """The batches that may be transformed, ascending."""
+    return sorted(row.batch_id for row in readiness(source).where("is_runnable").collect())
+
+
 def transform_runnable(warehouse: Warehouse) -> list[int]:
     """Load the stage's runnable batches into the star schema, check it and return their ids."""
-    runnable = readiness(warehouse.stage).where("is_runnable").select("batch_id").collect()
-    batch_ids = sorted(row.batch_id for row in runnable)
-    star = StarSchema(warehouse)
+    batch_ids, star = runnable_batches(warehouse.stage), StarSchema(warehouse)
     star.load(warehouse.stage, batch_ids)
     star.check_keys()
     return batch_ids

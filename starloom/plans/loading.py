@@ -1,6 +1,8 @@
 """What the incremental loads have in common."""
 
+import logging
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,6 +16,8 @@ from starloom.sources.base import Source
 from starloom.storage.keyed_table import KeyedTable
 from starloom.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 class IncrementalLoad(ABC):
     """A stored table that is kept up to date from the batches of some source tables."""
@@ -25,7 +29,11 @@ class IncrementalLoad(ABC):
 
     def read(self) -> DataFrame:
         """The table as last committed."""
-        return self.table.read()
+        return self.visible(self.table.read())
+
+    def visible(self, rows: DataFrame) -> DataFrame:
+        """What readers see of some stored rows."""
+        return rows
 
     def pending(self, source: Source, batch_ids: Sequence[int] | None = None) -> list[int]:
         """The source's non-empty batches, or those among ``batch_ids``, still to be applied."""
@@ -33,14 +41,42 @@ class IncrementalLoad(ABC):
         return self.table.pending(b for b in present if batch_ids is None or b in batch_ids)
 
     def load(self, source: Source, batch_ids: Sequence[int] | None = None) -> list[int]:
-        """Apply the :meth:`pending` batches and return their ids."""
+        """Apply the :meth:`pending` batches and return their ids.
+
+        A batch takes effect once. If an applied one has grown since, that is reported.
+        """
         self.table.create()
-        pending = self.pending(source, batch_ids)
+        source = source.counted(self.inputs)
+        pending, sizes = self.pending(source, batch_ids), self._sizes(source)
+        applied = self.table.head().notes.get("batch_sizes", {})
+        for batch_id, late in (sizes - Counter(applied)).items():
+            if batch_id in applied:
+                name = self.table.declaration.name
+                logger.warning("%s lacks %d rows that came late for batch %s", name, late, batch_id)
         if pending or self._is_stale():
             with scratch_scope(self.spark):
                 self._apply(source, pending)
+            self._note_sizes(source, pending)
         return pending
 
+    def count_as_applied(self, source: Source, batch_id: int) -> None:
+        """Record a batch, as the source now has it, whose effect a repair brings about."""
+        if batch_id not in self.table.head().batches:
+            self.table.commit(self.table.head(), batches=[batch_id])
+        self._note_sizes(source, [batch_id])
+
+    def _sizes(self, source: Source) -> Counter[str]:
+        sizes = Counter()
+        for (_, batch_id), row_count in source.row_counts(self.inputs).items():
+            sizes[str(batch_id)] += row_count
+        return sizes
+
+    def _note_sizes(self, source: Source, batch_ids: Sequence[int]) -> None:
+        """Remember how many rows the batches had when they were applied."""
+        sizes, noted = self._sizes(source), self.table.head().notes.get("batch_sizes", {})
+        if batch_ids:
+            self.table.note(batch_sizes=noted | {str(b): sizes[str(b)] for b in batch_ids})
+
     def _is_stale(self) -> bool:
         """Whether the table needs revising although no batch is pending."""
         return False

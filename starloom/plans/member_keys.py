@@ -58,9 +58,12 @@ class MemberKeys:
     def attach(self, lines: DataFrame) -> DataFrame:
         """Set the three keys of sale lines, 0 for a member that is null or unknown."""
         for kind in MEMBERS:
-            table = self._table(kind)
-            keys = table.read().select(*table.key, "surrogate_key").toDF(f"{kind}_id", f"{kind}_sk")
-            lines = lookup(lines.drop(f"{kind}_sk"), keys, f"{kind}_id")
+            keys = self._keys(kind)
+            if kind == "customer":
+                # A handed-over dimension may have several rows of a customer; sales take the last.
+                keys = keys.groupBy("id").agg(F.max("surrogate_key"))
+            keys = keys.toDF(f"{kind}_id", f"{kind}_sk")
+            lines = lookup(lines.drop(f"{kind}_sk"), keys, f"{kind}_id", spread_by="sale_id")
         return lines.fillna(UNKNOWN_KEY, [f"{kind}_sk" for kind in MEMBERS])
 
     def check(self, earlier: Mapping[str, KeyCheck]) -> dict[str, KeyCheck]:
@@ -73,6 +76,15 @@ class MemberKeys:
         checks = in_parallel(self._spark, *[partial(of_kind, kind) for kind in MEMBERS])
         return dict(zip(MEMBERS, checks, strict=True))
 
+    def arrived_since(self, earlier: Mapping[str, KeyCheck]) -> dict[str, DataFrame]:
+        """By the column that names them, the ids of the members whose keys are newer."""
+        newer = {kind: F.col("surrogate_key") > earlier[kind].highest_key for kind in MEMBERS}
+        return {f"{kind}_id": self._keys(kind).where(newer[kind]).select("id") for kind in MEMBERS}
+
+    def _keys(self, kind: str) -> DataFrame:
+        table = self._table(kind)
+        return table.read().select(*table.key, "surrogate_key").toDF("id", "surrogate_key")
+
     def _table(self, kind: str) -> KeyedTable:
         dimension = self._dimensions[kind]
         return dimension if dimension.exists() else self._stand_ins[kind].table

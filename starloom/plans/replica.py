@@ -12,6 +12,7 @@ from starloom.model.tables import SourceTable, StoredTable
 from starloom.operators.changelog import key_arrivals
 from starloom.plans.loading import IncrementalLoad
 from starloom.runtime.parallel import in_parallel
+from starloom.runtime.scratch import materialize
 from starloom.sources.base import Source
 from starloom.sources.parquet import ParquetSource
 from starloom.storage.warehouse import Warehouse
@@ -23,24 +24,27 @@ class Replica(IncrementalLoad):
     """A copy of one table. Unlike in a dimension, nulls overwrite; no key is ever removed."""
 
     def __init__(self, warehouse: Warehouse, original: SourceTable):
-        key = (original.key,)
-        target = StoredTable(f"replica_{original.name}", original.schema, key, rising=key)
+        key, rising = (original.key,), (original.key, original.inserted_at)
+        target = StoredTable(f"replica_{original.name}", original.schema, key, rising)
         super().__init__(warehouse, target, [original])
         self._original = original
 
     def reports(self) -> Sequence[dict]:
         """The batch_id, inserts and updates of each applied batch."""
-        return self.table.head().reports
+        return self.table.reports()
 
     def _apply(self, source: Source, batch_ids: list[int]) -> None:
-        reports = self._count_changes(source.read(self._original, batch_ids))
-        self.table.upsert(source.current(self._original, batch_ids), batch_ids, reports)
+        key, log = self._original.key, source.read(self._original, batch_ids)
+        stored = self.table.read_matching(log).select(key, F.lit(True).alias("is_stored"))
+        stored = materialize(stored) if self.table.head().layers else stored
+        reports = self._count_changes(log, stored)
+        rows = source.current(self._original, batch_ids).join(stored, key, "left")
+        self.table.upsert(rows, batch_ids, reports, is_new=F.isnull("is_stored"))
         for report in reports:
             logger.info("%s: %s", self.table.declaration.name, report)
 
-    def _count_changes(self, log: DataFrame) -> list[dict]:
+    def _count_changes(self, log: DataFrame, stored: DataFrame) -> list[dict]:
         key = self._original.key
-        stored = self.table.read_matching(log).select(key, F.lit(True).alias("is_stored"))
         is_insert = F.col("is_new") & F.isnull("is_stored")
         counts = (
             key_arrivals(log, [key])

@@ -1,29 +1,33 @@
 """What a sale line takes from other rows: its order's date and customer, or its card's holder.
 
 The sales fact keeps both in narrow tables, because a line can arrive any number of batches before
-or after them. Their column ``revised_in`` is the last batch that changed a row already stored.
+or after them. Their column ``is_revised`` marks a row that has replaced a different one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.model.operational import CUSTOMER, ORDER
 from starloom.model.tables import BOOLEAN, DATE, LONG, StoredTable, columns
+from starloom.operators.joins import matching
 from starloom.plans.loading import IncrementalLoad
 from starloom.plans.sale_lines import card_holders, standard_orders
-from starloom.runtime.scratch import materialize
 from starloom.sources.base import Source
 from starloom.storage.warehouse import Warehouse
 
 ORDER_HEADERS = StoredTable(
     "order_headers",
-    columns(order_id=LONG, customer_id=LONG, sale_date=DATE, is_cancelled=BOOLEAN, revised_in=LONG),
+    columns(
+        order_id=LONG, customer_id=LONG, sale_date=DATE, is_cancelled=BOOLEAN, is_revised=BOOLEAN
+    ),
     key=("order_id",),
     rising=("order_id",),
 )
 CARD_HOLDERS = StoredTable(
     "card_holders",
-    columns(loyalty_number=LONG, customer_id=LONG, revised_in=LONG),
+    columns(loyalty_number=LONG, customer_id=LONG, is_revised=BOOLEAN),
     key=("loyalty_number",),
 )
 
@@ -35,11 +39,15 @@ class OrderHeaders(IncrementalLoad):
         super().__init__(warehouse, ORDER_HEADERS, [ORDER])
 
     def _apply(self, source: Source, batch_ids: list[int]) -> None:
+        header = F.struct("customer_id", "sale_date", "is_cancelled")
         stored = self.table.read_matching(source.read(ORDER, batch_ids))
-        revised = stored.select("order_id", F.lit(batch_ids[-1]).alias("revised_in"))
-        orders = standard_orders(source.current(ORDER, batch_ids))
-        rows = orders.join(revised, "order_id", "left")
-        self.table.upsert(rows, batch_ids, is_new=F.isnull("revised_in"))
+        rows = (
+            standard_orders(source.current(ORDER, batch_ids))
+            .join(stored.select("order_id", header.alias("before")), "order_id", "left")
+            .where(~header.eqNullSafe(F.col("before")))
+            .withColumn("is_revised", F.isnotnull("before"))
+        )
+        self.table.upsert(rows, batch_ids, is_new=~F.col("is_revised"))
 
 
 class CardHolders(IncrementalLoad):
@@ -48,21 +56,20 @@ class CardHolders(IncrementalLoad):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, CARD_HOLDERS, [CUSTOMER])
 
+    def repair(self, customers: DataFrame, cards: DataFrame) -> None:
+        """Find the holders of some ``loyalty_number`` values anew among all customer rows."""
+        numbers = cards.selectExpr("loyalty_number AS customer_loyalty_number")
+        holders = card_holders(matching(customers, numbers, "customer_loyalty_number"))
+        claims = cards.dropna().distinct().join(holders, "loyalty_number", "left")
+        self._store(claims, "NOT customer_id <=> stored_id")
+
     def _apply(self, source: Source, batch_ids: list[int]) -> None:
         claims = card_holders(source.read(CUSTOMER, batch_ids))
-        stored = self.table.read_matching(claims).select(
-            "loyalty_number",
-            F.col("customer_id").alias("stored_id"),
-            F.lit(batch_ids[-1]).alias("revised_in"),
-        )
-        holders = claims.join(stored, "loyalty_number", "left")
-        self.table.upsert(holders.where("stored_id IS NULL OR customer_id < stored_id"), batch_ids)
+        self._store(claims, "stored_id IS NULL OR customer_id < stored_id", batch_ids)
 
-
-def revised_keys(context: OrderHeaders | CardHolders, after_batch: int, flag: str) -> DataFrame:
-    """The keys whose stored row was changed by a later batch, with a true column ``flag``.
-
-    They are few. Written out, their size is known, and Spark can broadcast them past the fact.
-    """
-    revised = context.read().where(F.col("revised_in") > after_batch)
-    return materialize(revised.select(*context.table.key, F.lit(True).alias(flag)))
+    def _store(self, claims: DataFrame, prevails: str, batch_ids: Sequence[int] = ()) -> None:
+        stored = self.table.read_matching(claims).selectExpr(
+            "loyalty_number", "customer_id AS stored_id", "true AS is_revised"
+        )
+        holders = claims.join(stored, "loyalty_number", "left").where(prevails)
+        self.table.upsert(holders, batch_ids, is_new=F.isnull("is_revised"))

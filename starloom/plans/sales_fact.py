@@ -1,7 +1,8 @@
 """The one sales fact of both channels, kept right through corrections and late rows."""
 
 import dataclasses
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,13 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_key
 from starloom.model.operational import CUSTOMER, ORDER, ORDER_LINE, PRODUCT, STORE, TILL_LINE
 from starloom.model.star import SALES_FACT, UNKNOWN_KEY
-from starloom.model.tables import DATE, LONG, TEXT, SourceTable, columns, merged_schema
+from starloom.model.tables import BOOLEAN, DATE, LONG, TEXT, columns, merged_schema
 from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup
 from starloom.operators.surrogate_keys import KeyCheck
 from starloom.plans.loading import IncrementalLoad
 from starloom.plans.member_keys import MemberKeys, names_unknown_member
-from starloom.plans.sale_context import CardHolders, OrderHeaders, revised_keys
+from starloom.plans.sale_context import CardHolders, OrderHeaders
 from starloom.plans.sale_lines import (
     SALE_COLUMNS,
     STORE_CHANNEL,
@@ -27,23 +28,29 @@ from starloom.runtime.parallel import in_parallel
 from starloom.runtime.scratch import materialize
 from starloom.sources.base import Source
 from starloom.sources.parquet import ParquetSource
+from starloom.storage.keyed_table import Version
 from starloom.storage.warehouse import Warehouse
 
 # A stored line is part of the fact, waits for its order, or belongs to a cancelled order.
 LOADED, HELD, CANCELLED = "loaded", "held", "cancelled"
 
 # The fact's rows with the source ids from which their keys can be found again, and their status.
+# The few lines that wait for an order, a card holder or a member lie in partitions of their own.
 FACT_LINES = dataclasses.replace(
     SALES_FACT,
     schema=merged_schema(
         [
             SALES_FACT.schema,
             columns(sale_date=DATE, customer_id=LONG, product_id=LONG, store_id=LONG),
-            columns(loyalty_number=LONG, status=TEXT),
+            columns(loyalty_number=LONG, status=TEXT, is_waiting=BOOLEAN),
         ]
     ),
+    rising=("channel", "sale_id", "order_id", "loyalty_number"),
+    partitioned_by=("channel", "is_waiting"),
 )
 
+_STANDARD_FORMS = {ORDER_LINE: standard_order_lines, TILL_LINE: standard_till_lines}
+
 # What a line takes from other tables, and may thus change without a new row of the line.
 _DERIVED_COLUMNS = ("status", "sale_date", "customer_id", "customer_sk", "product_sk", "store_sk")
 
@@ -61,12 +68,12 @@ class SalesFact(IncrementalLoad):
         inputs = [ORDER, ORDER_LINE, TILL_LINE, CUSTOMER, PRODUCT, STORE]
         super().__init__(warehouse, FACT_LINES, inputs)
         self._keys = MemberKeys(warehouse)
-        self._orders = OrderHeaders(warehouse)
-        self._cards = CardHolders(warehouse)
+        self.orders = OrderHeaders(warehouse)
+        self.cards = CardHolders(warehouse)
 
-    def read(self) -> DataFrame:
+    def visible(self, rows: DataFrame) -> DataFrame:
         """The fact: one row per sale line, with key 0 for a missing date or member."""
-        return self.lines(LOADED).select(*SALES_FACT.schema.names)
+        return rows.where(F.col("status") == LOADED).select(*SALES_FACT.schema.names)
 
     def sale_lines(self) -> DataFrame:
         """The fact with source ids in place of keys, as the analytics functions take it."""
@@ -76,8 +83,24 @@ class SalesFact(IncrementalLoad):
         """The stored lines of one status, with all their columns."""
         return self.table.read().where(F.col("status") == status)
 
+    def pending(self, source: Source, batch_ids: Sequence[int] | None = None) -> list[int]:
+        """Includes the batches of an interrupted load, whose orders are stored already."""
+        begun = None if batch_ids is None else [*batch_ids, *self.orders.table.head().batches]
+        return super().pending(source, begun)
+
+    def corrected_lines(
+        self, source: Source, batch_ids: Sequence[int], version: Version | None = None
+    ) -> DataFrame:
+        """The stored lines of which the batches bring a new row."""
+        return union_all(
+            self.table.read_matching(standard(source.read(table, batch_ids)), version=version)
+            for table, standard in _STANDARD_FORMS.items()
+        )
+
     def _is_stale(self) -> bool:
         noted = self._noted_keys()
+        if noted and self.table.head().notes["cards"] != self.cards.table.head().number:
+            return True
         found = self._keys.check(noted) if noted else {}
         return any(found[kind].checksum != noted[kind].checksum for kind in noted)
 
@@ -85,26 +108,29 @@ class SalesFact(IncrementalLoad):
         in_parallel(
             self.spark,
             lambda: self._keys.load_stand_ins(source, batch_ids),
-            lambda: self._orders.load(source, batch_ids),
-            lambda: self._cards.load(source, batch_ids),
+            lambda: self.orders.load(source, batch_ids),
+            lambda: self.cards.load(source, batch_ids),
         )
         noted = self._noted_keys()
         found = self._keys.check(noted)
-        lines = _standard_lines(lambda table: source.current(table, batch_ids))
-        report = {kind: check._asdict() for kind, check in found.items()}
+        notes = {
+            "keys": found,
+            "orders": self.orders.table.head().number,
+            "cards": self.cards.table.head().number,
+        }
+        lines = union_all(form(source.current(t, batch_ids)) for t, form in _STANDARD_FORMS.items())
         if not noted:
-            self.table.upsert(self._resolved(lines), batch_ids, [report])
+            self.table.upsert(self._resolved(lines), batch_ids, notes=notes)
             return
 
         renumbered = any(found[kind].earlier_checksum != noted[kind].checksum for kind in noted)
-        log = _standard_lines(lambda table: source.read(table, batch_ids))
         corrected, affected = in_parallel(
             self.spark,
-            lambda: materialize(self.table.read_matching(log).select(*self.table.key)),
-            self.table.read if renumbered else self._unsettled_lines,
+            lambda: materialize(self.corrected_lines(source, batch_ids).select(*self.table.key)),
+            self.table.read if renumbered else lambda: materialize(self._affected_lines(noted)),
         )
         changes = self._changes(lines, corrected, affected)
-        self.table.upsert(changes, batch_ids, [report], is_new=F.isnull("is_stored"))
+        self.table.upsert(changes, batch_ids, is_new=F.isnull("is_stored"), notes=notes)
 
     def _changes(self, arrived: DataFrame, corrected: DataFrame, affected: DataFrame) -> DataFrame:
         """The arrived lines, and those of the ``affected`` stored lines that come out different.
@@ -122,37 +148,61 @@ class SalesFact(IncrementalLoad):
 
     def _noted_keys(self) -> dict[str, KeyCheck]:
         """The dimensions' keys as the last load found them; nothing before the first."""
-        last = self.table.head().reports[-1:]
-        return {kind: KeyCheck(**check) for report in last for kind, check in report.items()}
-
-    def _unsettled_lines(self) -> DataFrame:
-        """The stored lines that wait for something, or whose order or card has changed since."""
-        last_batch_id = self.table.head().batches[-1]
-        orders, cards = in_parallel(
+        return {kind: KeyCheck(*k) for kind, k in self.table.head().notes.get("keys", {}).items()}
+
+    def _affected_lines(self, noted: Mapping[str, KeyCheck]) -> DataFrame:
+        """The stored lines whose order or card was revised, or for which something has arrived."""
+        notes = self.table.head().notes
+        orders = self.orders.table.written_since(notes["orders"])
+        cards = self.cards.table.written_since(notes["cards"])
+
+        def revised(context: DataFrame, channel: str, key: str) -> DataFrame:
+            keys = context.where("is_revised").select(F.lit(channel).alias("channel"), key)
+            return self.table.read_matching(materialize(keys), on=["channel", key])
+
+        arrivals = {
+            "order_id": orders.select("order_id"),
+            "loyalty_number": cards.select("loyalty_number"),
+            **self._keys.arrived_since(noted),
+        }
+        found = in_parallel(
             self.spark,
-            lambda: revised_keys(self._orders, last_batch_id, "order_revised"),
-            lambda: revised_keys(self._cards, last_batch_id, "card_revised"),
+            partial(revised, orders, WEB_CHANNEL, "order_id"),
+            partial(revised, cards, STORE_CHANNEL, "loyalty_number"),
+            partial(self._awaiting, arrivals),
         )
-        is_unsettled = names_unknown_member() | F.expr(
-            f"order_revised OR card_revised OR status = '{HELD}'"
-            " OR (loyalty_number IS NOT NULL AND customer_id IS NULL)"
+        return union_all(found).distinct()
+
+    def _awaiting(self, arrivals: Mapping[str, DataFrame]) -> DataFrame:
+        """The waiting lines that have, in any of the named columns, an id that has arrived."""
+        arrived = materialize(
+            union_all(ids.toDF("id").withColumn("of", F.lit(of)) for of, ids in arrivals.items())
         )
 
         def keep(lines: DataFrame) -> DataFrame:
-            flagged = lookup(lookup(lines, orders, "order_id"), cards, "loyalty_number")
-            return flagged.where(is_unsettled).select(*lines.columns)
+            waiting = lines.where("is_waiting")
+            for name in arrivals:
+                ids = arrived.where(F.col("of") == name).toDF(name, f"new_{name}")
+                waiting = lookup(waiting, ids, name, spread_by="sale_id")
+            is_served = F.coalesce(*[f"new_{name}" for name in arrivals]).isNotNull()
+            return waiting.where(is_served).select(*lines.columns)
 
-        return materialize(self.table.read(keep=keep))
+        return self.table.read(keep=keep)
 
     def _resolved(self, lines: DataFrame) -> DataFrame:
         """Lines with the status, date, customer and keys that follow from what is known now."""
         status = F.when(F.isnull("is_cancelled"), HELD).when(F.col("is_cancelled"), CANCELLED)
         web = lines.where(F.col("channel") == WEB_CHANNEL).drop("customer_id", "sale_date")
-        web = lookup(web, self._orders.read(), "order_id").withColumn("status", status)
+        web = lookup(web, self.orders.read(), "order_id", spread_by="sale_id")
         till = lines.where(F.col("channel") == STORE_CHANNEL).drop("customer_id")
-        till = lookup(till, self._cards.read(), "loyalty_number")
-        dated = union_all([web, till]).withColumn("date_key", date_key("sale_date"))
-        return self._keys.attach(dated.fillna({"status": LOADED, "date_key": UNKNOWN_KEY}))
+        till = lookup(till, self.cards.read(), "loyalty_number", spread_by="sale_id")
+        dated = union_all([web.withColumn("status", status), till])
+        dated = dated.withColumn("date_key", date_key("sale_date"))
+        is_waiting = names_unknown_member() | F.expr(
+            f"status = '{HELD}' OR (loyalty_number IS NOT NULL AND customer_id IS NULL)"
+        )
+        keyed = self._keys.attach(dated.fillna({"status": LOADED, "date_key": UNKNOWN_KEY}))
+        return keyed.withColumn("is_waiting", is_waiting)
 
 
 def sales_fact_load(
@@ -165,7 +215,3 @@ def sales_fact_load(
     fact = SalesFact(Warehouse(spark, warehouse_dir))
     fact.load(ParquetSource(spark, data_dir))
     return fact.read()
-
-
-def _standard_lines(read: Callable[[SourceTable], DataFrame]) -> DataFrame:
-    return union_all([standard_order_lines(read(ORDER_LINE)), standard_till_lines(read(TILL_LINE))])

@@ -63,13 +63,13 @@ class StarSchema:
         self.dates = DateDimension(warehouse)
         self.sales = SalesFact(warehouse)
         self._dimensions = (self.customers, self.products, self.stores, self.dates)
-        self._loads = (*self._dimensions, self.sales)
+        self.loads = (*self._dimensions, self.sales)
 
     @classmethod
     def open(cls, warehouse: Warehouse) -> "StarSchema":
         """The star schema of a warehouse that must already have one."""
         star = cls(warehouse)
-        if not all(load.table.exists() for load in star._loads):
+        if not all(load.table.exists() for load in star.loads):
             raise FileNotFoundError(f"{warehouse.folder} holds no star schema")
         return star
 
@@ -81,21 +81,29 @@ class StarSchema:
 
     def tables(self) -> dict[str, DataFrame]:
         """The stored tables by name."""
-        return {load.table.declaration.name: load.read() for load in self._loads}
+        return {load.table.declaration.name: load.read() for load in self.loads}
 
     def loaded_through(self) -> dict[SourceTable, int]:
         """For each source table, the highest batch applied by any load that reads it."""
         highest = {}
-        for load in self._loads:
+        for load in self.loads:
             for batch_id, table in product(load.table.head().batches[-1:], load.inputs):
                 highest[table] = max(batch_id, highest.get(table, batch_id))
         return highest
 
     def check_keys(self) -> None:
-        """Raise :class:`DanglingKeyError` unless every non-zero fact key is in its dimension."""
-        tables = self.tables()
+        """Raise :class:`DanglingKeyError` unless every non-zero fact key is in its dimension.
+
+        Only the lines written since the last check are read. A load rewrites every line whose
+        member has another key or none by now.
+        """
+        fact, tables = self.sales.table, self.tables()
+        number, checked = fact.head().number, fact.head().notes.get("keys_checked", 0)
+        if number == checked:
+            return
         pointers = [pointer for _, pointer in DIMENSION_KEYS.values()]
-        used = tables["sales_fact"].unpivot([], pointers, "pointer", "key")
+        lines = self.sales.visible(fact.written_since(checked))
+        used = lines.unpivot([], pointers, "pointer", "key")
         members = union_all(
             tables[name].select(F.lit(pointer).alias("pointer"), F.col(key).alias("key"))
             for name, (key, pointer) in DIMENSION_KEYS.items()
@@ -105,6 +113,7 @@ class StarSchema:
         counts = dict(dangling.collect())
         if counts:
             raise DanglingKeyError(f"numbers of fact keys without a dimension row: {counts}")
+        fact.note(keys_checked=number + 1)
 
     def control_totals(self) -> DataFrame:
         """Per stored table its rows and highest key; for the fact also money and open keys."""

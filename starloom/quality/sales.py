@@ -1,15 +1,16 @@
 """Checks and audits of sales: broken rules, late members, and where every row and cent went."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import total, wide
 from starloom.model.operational import CUSTOMER, ORDER, ORDER_LINE, PRODUCT, STORE, TILL_LINE
 from starloom.model.tables import LONG, TEXT, StoredTable, columns
-from starloom.operators.changelog import batch_winners, first_batches
+from starloom.operators.changelog import first_batches
 from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup
 from starloom.plans.product_dimension import product_attributes
+from starloom.plans.restatements import restatements
 from starloom.plans.sale_lines import (
     anonymous_sale_lines,
     standard_order_lines,
@@ -111,46 +112,6 @@ def reconciliation(source: Source) -> DataFrame:
     )
 
 
-def restatements(source: Source) -> DataFrame:
-    """How each batch changed the lines, units and cents of each channel and day.
-
-    Nothing is recomputed per batch. A version of a line counts from the batch that brings it until
-    the batch that replaces it, and on the web only while a version of its order stands
-    uncancelled. It adds to its day at the start of that span and is taken back at the end.
-    """
-    till = _spans(standard_till_lines(batch_winners(source.read(TILL_LINE), TILL_LINE)), "sale_id")
-    lines = standard_order_lines(batch_winners(source.read(ORDER_LINE), ORDER_LINE))
-    orders = (
-        _spans(standard_orders(batch_winners(source.read(ORDER), ORDER)), "order_id")
-        .where("NOT is_cancelled")
-        .selectExpr("order_id", "sale_date", "since AS order_since", "until AS order_until")
-    )
-    web = (
-        lookup(_spans(lines, "sale_id"), orders, "order_id", "inner")
-        .withColumns(
-            {"since": F.greatest("since", "order_since"), "until": F.least("until", "order_until")}
-        )
-        .where("until IS NULL OR since < until")
-    )
-    entries = union_all([web, till]).selectExpr(
-        "stack(2, since, 1, until, -1) AS (batch_id, sign)",
-        "channel",
-        "sale_date",
-        "quantity",
-        "amount_cents",
-    )
-    return (
-        entries.where("batch_id IS NOT NULL")
-        .groupBy("batch_id", "channel", "sale_date")
-        .agg(
-            total("sign").alias("line_change"),
-            total(F.expr("sign * quantity")).alias("unit_change"),
-            total(F.expr("sign * amount_cents")).alias("cents_change"),
-        )
-        .where("line_change <> 0 OR unit_change <> 0 OR cents_change <> 0")
-    )
-
-
 def dq_sales_rules(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -195,9 +156,3 @@ def _line_tallies(log: DataFrame) -> DataFrame:
             F.max_by("order_id", age).alias("order_id"),
         )
     )
-
-
-def _spans(winners: DataFrame, key: str) -> DataFrame:
-    """Add the batch from which each version stands and the one that replaces it, if any."""
-    next_batch = F.lead("batch_id").over(Window.partitionBy(key).orderBy("batch_id"))
-    return winners.withColumns({"since": F.col("batch_id"), "until": next_batch}).drop("batch_id")

@@ -35,6 +35,28 @@ class Folder:
             return []
         return sorted(item.getPath().getName() for item in self._fs.listStatus(self._locate(name)))
 
+    def walk(self, name: str, depth: int) -> list[str]:
+        """The sorted names of the folders that lie so many levels below a subfolder."""
+        if not depth:
+            return [name]
+        items = self._fs.listStatus(self._locate(name)) if self.exists(name) else []
+        below = sorted(item.getPath().getName() for item in items if item.isDirectory())
+        return [found for entry in below for found in self.walk(f"{name}/{entry}", depth - 1)]
+
+    def file_marks(self) -> dict[str, str]:
+        """The name of every file at any depth, with its size and time of modification."""
+        root = self._fs.makeQualified(self._locate("")).toUri().getPath()
+        files, marks = self._fs.listFiles(self._locate(""), True), {}
+        while files.hasNext():
+            file = files.next()
+            name = file.getPath().toUri().getPath().removeprefix(root).lstrip("/")
+            marks[name] = f"{file.getLen()} bytes at {file.getModificationTime()}"
+        return dict(sorted(marks.items()))
+
+    def size(self, name: str) -> int:
+        """The bytes in all files of a subfolder."""
+        return self._fs.getContentSummary(self._locate(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._locate(name))
@@ -74,11 +96,17 @@ class Folder:
 class TemporaryFolder(Folder):
     """A freshly made, uniquely named folder that goes away with the application at the latest."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/starloom-scratch-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, purpose: str = "scratch"):
+        super().__init__(spark, f"{parent}/starloom-{purpose}-{uuid.uuid4().hex}")
         self._fs.mkdirs(self._locate(""))
         self._fs.deleteOnExit(self._locate(""))
 
+    def discard_inner(self, url: str) -> None:
+        """Remove a folder that was made inside this one."""
+        if not url.startswith(self.url("")):
+            raise ValueError(f"{url} lies outside {self.path}")
+        self._fs.delete(self._locate(url.removeprefix(self.url(""))), True)
+
     def discard(self) -> None:
         """Remove the folder now."""
         self._fs.delete(self._locate(""), True)

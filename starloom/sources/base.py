@@ -15,6 +15,9 @@ BATCH_SIZES = columns(source_table=TEXT, batch_id=LONG, row_count=LONG)
 # Numbers of rows by table name and batch id.
 RowCounts = dict[tuple[str, int], int]
 
+# What tells at little cost whether a batch of a table has gained, lost or renewed a row.
+BATCH_MARK = ("COUNT(*) AS n_rows", "SUM({key} % 1000003) AS id_sum", "MAX({updated_at}) AS latest")
+
 
 class Source(ABC):
     """A set of tables that can be read whole or by batch, always with their declared schemas."""
@@ -64,6 +67,23 @@ class Source(ABC):
         """The batches in which any of the tables has rows, ascending."""
         return sorted({batch_id for _, batch_id in self.row_counts(tables)})
 
+    def batch_marks(self, tables: Sequence[SourceTable]) -> dict[tuple[str, int], str]:
+        """The :data:`BATCH_MARK` by table name and batch id, from the ids and times alone."""
+        text = F.concat_ws(" ", "n_rows", "id_sum", "latest").alias("mark")
+        marks = union_all(
+            self._batch_marks(table).select(F.lit(table.name).alias("name"), "batch_id", text)
+            for table in tables
+        )
+        return {(name, batch_id): mark for name, batch_id, mark in marks.collect()}
+
+    def counted(self, tables: Sequence[Table]) -> "Source":
+        """The source with the rows of some tables counted once, for all who ask during a load."""
+        return _CountedSource(self, tables)
+
+    def _batch_marks(self, table: SourceTable) -> DataFrame:
+        measures = [F.expr(measure.format(**vars(table))) for measure in BATCH_MARK]
+        return self.read(table).groupBy("batch_id").agg(*measures)
+
 
 class FrameSource(Source):
     """DataFrames at hand, such as catalog tables or a micro-batch. Other tables are empty."""
@@ -87,6 +107,21 @@ class _EarlierSource(Source):
         return self._whole.read(table, batch_ids).where(F.col("batch_id") <= self._last_batch_id)
 
 
+class _CountedSource(Source):
+    def __init__(self, whole: Source, tables: Sequence[Table]):
+        super().__init__(whole.spark)
+        self._whole, self._tables, self._counts = whole, set(tables), whole.row_counts(tables)
+
+    def read(self, table: Table, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        return self._whole.read(table, batch_ids)
+
+    def row_counts(self, tables: Sequence[Table]) -> RowCounts:
+        if not self._tables.issuperset(tables):
+            return self._whole.row_counts(tables)
+        names = {table.name for table in tables}
+        return {slot: rows for slot, rows in self._counts.items() if slot[0] in names}
+
+
 def only_batches(rows: DataFrame, batch_ids: Sequence[int] | None) -> DataFrame:
     """Restrict rows to some batches with a filter that Parquet and JDBC scans take over."""
     return rows if batch_ids is None else rows.where(F.col("batch_id").isin(list(batch_ids)))

@@ -1,5 +1,7 @@
 """The inventory system's CSV records: finding them in files, and typing them strictly."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -22,25 +24,39 @@ _READ_OPTIONS = {**_DIALECT, "columnNameOfCorruptRecord": _MALFORMED}
 # Just under the number of columns that Spark's CSV parser can hold.
 _MAX_FIELDS = 20_000
 
+# Spark ends a single record at U+FFFF, so that character is spelt otherwise while it is parsed.
+_ESCAPES = {"\ue000": "\ue000a", "\uffff": "\ue000b"}
+
+
+def read_csv_files(
+    spark: SparkSession, path: str | Sequence[str], table: SourceTable, batch_id: int | None = None
+) -> DataFrame:
+    """CSV files as landing-feed records, headers and broken records included.
 
-def read_csv_files(spark: SparkSession, path: str, table: SourceTable, batch_id: int) -> DataFrame:
-    """One batch of CSV files as landing-feed records, headers and broken records included.
+    Without a ``batch_id`` for all, each file lies below a folder ``batch_id=<number>``, and is
+    named by its path from there on.
 
     A quoted field may hold line breaks, so each file is read by one task; a large batch should
     come as many files. Record ids ascend within a file.
     """
     names = [column.name for column in table.payload_fields]
     # Left to guess the line ending, the parser could take it from inside a quoted field.
-    lines = spark.read.csv(path, _text_schema(table), multiLine=True, lineSep="\n", **_READ_OPTIONS)
+    reader = spark.read.options(multiLine=True, lineSep="\n", maxColumns=2**18, **_READ_OPTIONS)
+    lines = reader.csv(path, _text_schema(table))
+    file_name, batch = F.col("_metadata.file_name"), F.lit(batch_id)
+    if batch_id is None:
+        url = F.regexp_extract("_metadata.file_path", r".*/(batch_id=-?\d+/.*)", 1)
+        file_name = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+        batch = F.regexp_extract(url, r"-?\d+", 0)
     fields = lines.withColumn(names[-1], F.regexp_replace(names[-1], r"\r\z", ""))
     records = fields.select(
         F.monotonically_increasing_id().alias("record_id"),
         F.lit(table.system).alias("source_system"),
         F.lit(table.name).alias("entity"),
-        F.col("_metadata.file_name").alias("file_name"),
+        file_name.alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.coalesce(_MALFORMED, F.to_csv(F.struct(*names), _DIALECT)).alias("payload"),
-        F.lit(batch_id).alias("batch_id"),
+        batch.alias("batch_id"),
     )
     return conform(records, LANDING_FEED.schema)
 
@@ -67,9 +83,12 @@ def parse_csv_records(records: DataFrame, table: SourceTable) -> DataFrame:
 
 
 def _if_parsable(payload: Column) -> Column:
-    """The payload, or null if it has so many fields that the parser would fail the job."""
+    """The escaped payload, or null if it has so many fields that the parser would fail the job."""
     separators = F.regexp_count(F.regexp_replace(payload, '"[^"]*+"', ""), F.lit(","))
-    return F.when((F.octet_length(payload) < _MAX_FIELDS) | (separators < _MAX_FIELDS), payload)
+    is_parsable = (F.octet_length(payload) < _MAX_FIELDS) | (separators < _MAX_FIELDS)
+    for char, escaped in _ESCAPES.items():
+        payload = F.replace(payload, F.lit(char), F.lit(escaped))
+    return F.when(is_parsable, payload)
 
 
 def _text_schema(table: SourceTable) -> str:
@@ -85,4 +104,7 @@ def _typed(column: StructField) -> Column:
     elif column.dataType == TIMESTAMP:
         text = F.regexp_replace(text, _MONTH_FIRST_DATE, "$3-$1-$2 ")
         text = F.when(text.rlike(_YEAR_FIRST_TIMESTAMP), text)
+    else:
+        for char, escaped in reversed(_ESCAPES.items()):
+            text = F.replace(text, F.lit(escaped), F.lit(char))
     return text.try_cast(column.dataType)

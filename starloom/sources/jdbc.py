@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model.tables import SourceTable
 from starloom.operators.frames import conform, empty_frame, union_all
-from starloom.sources.base import BATCH_SIZES, Source
+from starloom.sources.base import BATCH_MARK, BATCH_SIZES, Source
 
 
 class JdbcSource(Source):
@@ -55,6 +55,10 @@ class JdbcSource(Source):
         )
         return union_all(conform(self._select(statement), BATCH_SIZES) for statement in counts)
 
+    def _batch_marks(self, table: SourceTable) -> DataFrame:
+        measures, name = ", ".join(BATCH_MARK).format(**vars(table)), self._name(table)
+        return self._select(f"SELECT batch_id, {measures} FROM {name} GROUP BY batch_id")
+
     def _name(self, table: SourceTable) -> str:
         return self._table_names.get(table.name, table.name)
 

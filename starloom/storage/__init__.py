@@ -3,3 +3,27 @@
 Spark writes every change to a new folder and nothing is ever overwritten, so a job that dies
 halfway leaves readers with the last whole state.
 """
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from starloom.model.tables import Table
+
+# What rows pass through on their way into a table's files. It keeps all rows and columns.
+Screen = Callable[[Table, DataFrame], DataFrame]
+
+
+def unscreened(table: Table, rows: DataFrame) -> DataFrame:
+    """The screen that changes nothing."""
+    return rows
+
+
+def first_to_merge(sizes: Sequence[int]) -> int:
+    """From which of two or more sets of files on, oldest first, merging them pays.
+
+    A set is rewritten only once as much again has come after it, so a row is rewritten a
+    logarithmic number of times and small changes never touch a large set.
+    """
+    outgrown = (place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :]))
+    return next(outgrown, len(sizes) - 2)

@@ -1,35 +1,57 @@
-"""Rows kept as gzip Parquet per table and batch: the stage and the quarantine."""
+"""Rows kept as gzip Parquet per table, batch and origin: the stage and the quarantine."""
 
 import dataclasses
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starloom.model.tables import Table, merged_schema
+from starloom.model.tables import TEXT, Table, columns, merged_schema
 from starloom.operators.frames import conform, empty_frame
 from starloom.runtime.files import Folder
 from starloom.runtime.parallel import in_parallel
 from starloom.sources.base import RowCounts
+from starloom.storage import Screen, unscreened
 from starloom.storage.commit_log import CommitLog
 
+# The origin of rows copied from a source table. A feed delivers under an origin of its own.
+EXTRACT = "extract"
 
-@dataclasses.dataclass(frozen=True)
-class Part:
-    """The files that one delivery brought for one table and batch."""
+# One commit in so many lists all that the store holds, so no reader goes back further.
+COMMITS_PER_SNAPSHOT = 16
+
+
+class Slot(NamedTuple):
+    """What one origin has delivered of one table and batch. It is replaced as a whole."""
+
+    table: str
+    batch_id: int
+    origin: str = EXTRACT
+
+
+class Part(NamedTuple):
+    """The files that one delivery brought for one slot."""
 
-    delivery: str
     table: str
     batch_id: int
+    origin: str
     row_count: int
+    delivery: str
+
+    @property
+    def slot(self) -> Slot:
+        """The slot that the files belong to."""
+        return Slot(self.table, self.batch_id, self.origin)
 
     @property
     def folder(self) -> str:
         """Where the files lie once the delivery is published."""
-        return f"data/{self.delivery}/table={self.table}/batch={self.batch_id}"
+        return f"data/{self.delivery}/table={self.table}/batch={self.batch_id}/origin={self.origin}"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -51,66 +73,85 @@ class BatchStore:
     """Batches of rows, delivered whole.
 
     A delivery is written out of sight, moved into place with one rename and then entered in the
-    commit log, together with the batches whose earlier files it supersedes.
+    commit log, together with the slots whose earlier files it supersedes. As a slot belongs to one
+    origin, no extract or feed ever displaces what another has delivered.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, screen: Screen = unscreened):
         self.spark = spark
+        self.screen = screen
         self._folder = Folder(spark, path)
         self._log = CommitLog(Folder(spark, self._folder.url("commits")))
 
-    def write(self, rows: Mapping[Table, DataFrame]) -> Delivery:
-        """Write the tables side by side and count what arrived, without publishing it."""
+    def write(self, rows: Mapping[Table, DataFrame], origin: str | None = EXTRACT) -> Delivery:
+        """Write the tables side by side and count what arrived, without publishing it.
+
+        Without an ``origin`` for all, the rows name theirs in a column of that name.
+        """
         name, commit_number = uuid.uuid4().hex, self.last_commit() + 1
         draft = self._folder.url(f"drafts/{name}")
-        writes = [partial(_write_table, draft, table, frame) for table, frame in rows.items()]
-        in_parallel(self.spark, *writes)
-        written = self.spark.read.schema("batch_id long, table string, batch long").parquet(draft)
-        counts = written.groupBy("table", "batch").count().collect()
-        parts = [Part(name, *count) for count in sorted(counts)]
+        in_parallel(self.spark, *[partial(self._write, draft, origin, *t) for t in rows.items()])
+        layout = "batch_id long, table string, batch long, origin string"
+        counts = self.spark.read.schema(layout).parquet(draft).groupBy("table", "batch", "origin")
+        parts = [Part(*count, name) for count in sorted(counts.count().collect())]
         return Delivery(name, commit_number, [table.name for table in rows], parts)
 
     def publish(
         self,
         delivery: Delivery,
-        supersedes: Iterable[tuple[str, int]] = (),
-        source_counts: RowCounts | None = None,
+        supersedes: Iterable[Slot | Part] = (),
+        marks: Mapping[Slot, str] | None = None,
         progress: int = -1,
     ) -> None:
         """Make a delivery visible. Fails if another was published since this one was begun.
 
         Args:
             delivery: What :meth:`write` returned.
-            supersedes: The table names and batch ids of which it replaces all earlier rows.
-            source_counts: How many rows the source had, if not all of them were delivered.
+            supersedes: The slots that it delivers anew, and single parts that it takes over.
+            marks: How to recognize the state of the source that some slots now reflect.
             progress: The micro-batch that it comes from, if any.
         """
-        seen = delivery.row_counts if source_counts is None else source_counts
-        record = {
-            "tables": delivery.tables,
-            "parts": [dataclasses.asdict(part) for part in delivery.parts],
-            "supersedes": [[*slot, seen.get(slot, 0)] for slot in sorted(supersedes)],
-            "progress": max(progress, self.progress()),
-        }
+        supersedes = set(supersedes)
+        held = self._contents().parts
+        renewed = {slot: None for slot in supersedes if isinstance(slot, Slot)}
         self._folder.publish(f"drafts/{delivery.name}", f"data/{delivery.name}")
-        self._log.write(delivery.commit_number, record)
-
-    def replace(self, rows: Mapping[Table, DataFrame], batch_ids: Sequence[int]) -> RowCounts:
-        """Let the rows be all that those tables hold in those batches. Other batches stay."""
-        delivery = self.write(rows)
-        self.publish(delivery, [(table.name, batch_id) for table in rows for batch_id in batch_ids])
+        self._commit(
+            delivery.commit_number,
+            _Contents(set(delivery.tables), delivery.parts, renewed | dict(marks or {})),
+            dropped=[part for part in held if part in supersedes or part.slot in supersedes],
+            progress=progress,
+        )
+
+    def replace(
+        self, rows: Mapping[Table, DataFrame], batch_ids: Sequence[int], origin: str = EXTRACT
+    ) -> RowCounts:
+        """Let the rows be all that the origin has for those tables in those batches."""
+        delivery = self.write(rows, origin)
+        self.publish(delivery, [Slot(table.name, b, origin) for table in rows for b in batch_ids])
         return delivery.row_counts
 
+    def rewrite(self, table: Table, parts: Sequence[Part]) -> None:
+        """Put the rows of some parts through the screen again, into new files."""
+        if parts:
+            self.publish(self.write({table: self.read_parts(table, parts, True)}, None), parts)
+
+    def mark(self, marks: Mapping[Slot, str]) -> None:
+        """Note the state of the source that some slots were found to reflect."""
+        if marks:
+            self._commit(self.last_commit() + 1, _Contents(set(), [], dict(marks)))
+
     def read(self, table: Table, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """A table's rows with its declared schema. Only the wanted batches' files are listed."""
-        paths = [
-            self._folder.url(part.folder)
-            for part in self._parts([table])
-            if batch_ids is None or part.batch_id in batch_ids
-        ]
+        return self.read_parts(table, self.parts([table], batch_ids))
+
+    def read_parts(self, table: Table, parts: Iterable[Part], origins: bool = False) -> DataFrame:
+        """The rows of the table's own among the parts, if asked with their ``origin``."""
+        paths = [self._folder.url(part.folder) for part in parts if part.table == table.name]
         if not paths:
-            return empty_frame(self.spark, table.schema)
-        return self.spark.read.schema(table.schema).parquet(*paths)
+            return empty_frame(self.spark, _with_origin(table) if origins else table.schema)
+        rows = self.spark.read.schema(table.schema).parquet(*paths)
+        origin = F.regexp_extract("_metadata.file_path", "/origin=([^/]+)/[^/]+$", 1)
+        return rows.withColumn("origin", origin) if origins else rows
 
     def read_stream(self, tables: Sequence[Table]) -> DataFrame:
         """All deliveries of the tables as one stream, told apart by the column ``source_table``.
@@ -121,25 +162,43 @@ class BatchStore:
         names = ",".join(table.name for table in tables)
         schema = merged_schema(table.schema for table in tables)
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-        table_name = F.regexp_extract("_metadata.file_path", r"/table=(\w+)/[^/]+/[^/]+$", 1)
+        table_name = F.regexp_extract("_metadata.file_path", r"/table=(\w+)(/[^/]+){3}$", 1)
         rows = reader.parquet(self._folder.url(f"data/*/table={{{names}}}"))
         return rows.select(table_name.alias("source_table"), "*")
 
+    def parts(
+        self,
+        tables: Sequence[Table],
+        batch_ids: Sequence[int] | None = None,
+        as_of: int | None = None,
+    ) -> list[Part]:
+        """What the store holds of the tables, now or after an earlier commit, oldest first."""
+        names = {table.name for table in tables}
+        return [
+            part
+            for part in self._contents(as_of).parts
+            if part.table in names and (batch_ids is None or part.batch_id in batch_ids)
+        ]
+
+    def changed_parts(self, tables: Sequence[Table], since: int, until: int) -> list[Part]:
+        """The parts that came or went between two commits."""
+        return sorted(set(self.parts(tables, as_of=since)) ^ set(self.parts(tables, as_of=until)))
+
+    def has_files(self, parts: Iterable[Part]) -> bool:
+        """Whether the parts can all be read. A retention job may have deleted superseded ones."""
+        return all(self._folder.exists(part.folder) for part in parts)
+
     def row_counts(self, tables: Sequence[Table]) -> RowCounts:
         """The rows held per table and batch, from the commit log alone."""
-        return _row_counts(self._parts(tables))
+        return _row_counts(self.parts(tables))
 
     def knows(self, table: Table) -> bool:
         """Whether the table was ever delivered, if only without rows."""
-        return any(table.name in record["tables"] for record in self._records())
+        return table.name in self._contents().tables
 
-    def source_counts(self) -> RowCounts:
-        """How many rows the source had when each table and batch was last replaced, even if 0."""
-        return {
-            (name, batch_id): row_count
-            for record in self._records()
-            for name, batch_id, row_count in record["supersedes"]
-        }
+    def marks(self) -> dict[Slot, str | None]:
+        """Every slot that was delivered as a whole, if only without rows, and its mark if any."""
+        return self._contents().marks
 
     def last_commit(self) -> int:
         """The number of the newest commit, 0 if there is none."""
@@ -150,50 +209,62 @@ class BatchStore:
         number = self.last_commit()
         return self._log.read(number)["progress"] if number else -1
 
-    def changed_batches(self, tables: Sequence[Table], commits: Iterable[int]) -> list[int]:
-        """The batches of the tables that those commits added to or superseded, ascending."""
-        changed = set()
-        for record in map(self._log.read, commits):
-            changed.update((part["table"], part["batch_id"]) for part in record["parts"])
-            changed.update((name, batch_id) for name, batch_id, _ in record["supersedes"])
-        names = {table.name for table in tables}
-        return sorted({batch_id for name, batch_id in changed if name in names})
-
     def unused_folders(self) -> list[str]:
         """The folders of superseded and abandoned deliveries, for a retention job to delete.
 
         Ask while no job writes to the store, since its unfinished delivery would be listed too.
         """
-        used = {part.delivery for part in self._all_parts()}
-        return [
-            self._folder.url(f"{place}/{name}")
-            for place in ("data", "drafts")
-            for name in self._folder.entries(place)
-            if name not in used
-        ]
+        used = {part.folder for part in self._contents().parts}
+        found = [*self._folder.walk("data", depth=4), *self._folder.walk("drafts", depth=1)]
+        return [self._folder.url(name) for name in found if name not in used]
+
+    def _write(self, draft: str, origin: str | None, table: Table, rows: DataFrame) -> None:
+        rows = rows.withColumn("origin", F.lit(origin)) if origin else rows
+        rows = self.screen(table, conform(rows, _with_origin(table)))
+        # Partitioning by a copy keeps batch_id inside the files, so each can be read by itself.
+        rows.withColumn("batch", F.col("batch_id")).write.parquet(
+            f"{draft}/table={table.name}", partitionBy=["batch", "origin"], compression="gzip"
+        )
+
+    def _commit(
+        self, number: int, added: "_Contents", dropped: Sequence[Part] = (), progress: int = -1
+    ) -> None:
+        record = added.as_record(dropped)
+        if number % COMMITS_PER_SNAPSHOT == 0:
+            record = self._contents(number - 1).after(record).as_record()
+        self._log.write(number, {**record, "progress": max(progress, self.progress())})
 
-    def _records(self) -> Iterable[dict]:
-        return map(self._log.read, range(1, self.last_commit() + 1))
+    def _contents(self, as_of: int | None = None) -> "_Contents":
+        last = self.last_commit() if as_of is None else as_of
+        contents = _Contents(set(), [], {})
+        for number in range(max(last - last % COMMITS_PER_SNAPSHOT, 1), last + 1):
+            contents = contents.after(self._log.read(number))
+        return contents
 
-    def _parts(self, tables: Sequence[Table]) -> list[Part]:
-        names = {table.name for table in tables}
-        return [part for part in self._all_parts() if part.table in names]
-
-    def _all_parts(self) -> list[Part]:
-        held: dict[tuple[str, int], list[Part]] = {}
-        for record in self._records():
-            for name, batch_id, _ in record["supersedes"]:
-                held.pop((name, batch_id), None)
-            for part in record["parts"]:
-                held.setdefault((part["table"], part["batch_id"]), []).append(Part(**part))
-        return [part for parts in held.values() for part in parts]
-
-
-def _write_table(draft: str, table: Table, rows: DataFrame) -> None:
-    # Partitioning by a copy keeps batch_id inside the files, so each can be read by itself.
-    partitioned = conform(rows, table.schema).withColumn("batch", F.col("batch_id"))
-    path = f"{draft}/table={table.name}"
-    partitioned.write.parquet(path, partitionBy="batch", compression="gzip")
+
+class _Contents(NamedTuple):
+    """All that a store holds, or what one commit adds to it."""
+
+    tables: set[str]
+    parts: list[Part]
+    marks: dict[Slot, str | None]
+
+    def as_record(self, dropped: Sequence[Part] = ()) -> dict:
+        marks = [[*slot, mark] for slot, mark in self.marks.items()]
+        return dict(tables=sorted(self.tables), parts=self.parts, marks=marks, dropped=dropped)
+
+    def after(self, record: dict) -> "_Contents":
+        dropped = {Part(*part) for part in record["dropped"]}
+        kept = [part for part in self.parts if part not in dropped]
+        return _Contents(
+            self.tables | set(record["tables"]),
+            [*kept, *(Part(*part) for part in record["parts"])],
+            self.marks | {Slot(*slot): mark for *slot, mark in record["marks"]},
+        )
+
+
+def _with_origin(table: Table) -> StructType:
+    return merged_schema([table.schema, columns(origin=TEXT)])
 
 
 def _row_counts(parts: Iterable[Part]) -> RowCounts:

@@ -4,20 +4,27 @@ from __future__ import annotations
 
 import dataclasses
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model.tables import BOOLEAN, LONG, StoredTable, columns, merged_schema
 from starloom.operators.frames import conform, empty_frame
-from starloom.operators.joins import lookup, matching
+from starloom.operators.joins import lookup, matching, within_range_of
 from starloom.runtime.files import Folder
+from starloom.storage import Screen, first_to_merge, unscreened
 from starloom.storage.commit_log import CommitLog
 
-# Every layer adds to the cost of reading, so they are folded into one when there are more.
+# Every layer adds to the cost of reading, so the small ones are merged when there are more.
 MAX_LAYERS = 24
 
+# A write may be split into layers by batch, and by whether the keys are new to the table.
+_LEVELS = columns(_batch=LONG, _new=BOOLEAN)
+_NEW_KEYS = "/_new=true"
+
 
 class BatchOrderError(ValueError):
     """A batch turned up after a higher one had been applied."""
@@ -31,15 +38,21 @@ class Version:
         number: Its place in the commit log; 0 before the table is created.
         layers: The folders that hold its rows, oldest first.
         batches: The load batches that it reflects.
-        reports: What the loads of those batches did.
+        earlier: The number of the version from before the newest of them.
+        reports: What the loads since that version did.
         progress: How far a continuous job had come, -1 if none writes to the table.
+        notes: What else its load wants to remember with the rows.
+        rewritten: The folders that have taken the place of others in all versions.
     """
 
     number: int = 0
     layers: Sequence[str] = ()
     batches: Sequence[int] = ()
+    earlier: int = 0
     reports: Sequence[dict] = ()
     progress: int = -1
+    notes: Mapping[str, Any] = dataclasses.field(default_factory=dict)
+    rewritten: Mapping[str, str] = dataclasses.field(default_factory=dict)
 
 
 @dataclasses.dataclass(frozen=True)
@@ -51,23 +64,33 @@ class BatchLayers:
 
 
 class KeyedTable:
-    """A table with one row per key: a base layer of Parquet files plus layers of changed rows.
+    """A table of rows by key: a base layer of Parquet files plus layers of changed rows.
 
     An upsert writes only the changed rows, so its cost follows the size of the change and not that
     of the table. Rows and the record of what they reflect are published by one commit.
     """
 
-    def __init__(self, spark: SparkSession, path: str, declaration: StoredTable):
+    def __init__(
+        self, spark: SparkSession, path: str, declaration: StoredTable, screen: Screen = unscreened
+    ):
         self.spark = spark
         self.declaration = declaration
         self.key = list(declaration.key)
+        self._screen = screen
         self._folder = Folder(spark, path)
         self._log = CommitLog(Folder(spark, self._folder.url("commits")))
         self._layout = merged_schema([declaration.schema, columns(_layer=LONG, _removed=BOOLEAN)])
 
     def head(self) -> Version:
         """The newest version."""
-        return self._version(self._log.last_number())
+        return self._recorded(self._log.last_number())
+
+    def version(self, number: int) -> Version:
+        """The version with that number, as it can be read today."""
+        version, rewritten = self._recorded(number), self.head().rewritten
+        return dataclasses.replace(
+            version, layers=_moved(version.layers, rewritten), rewritten=rewritten
+        )
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
@@ -75,13 +98,15 @@ class KeyedTable:
 
     def before_batch(self, batch_id: int) -> Version:
         """The newest state without that batch or any higher one, to read or to build on."""
-        version = head = self.head()
-        while version.batches and version.batches[-1] >= batch_id:
-            version = self._version(version.number - 1)
-        if list(version.batches) != [batch for batch in head.batches if batch < batch_id]:
+        version = next(v for v in self._history() if not v.batches or v.batches[-1] < batch_id)
+        if list(version.batches) != [batch for batch in self.head().batches if batch < batch_id]:
             name = self.declaration.name
             raise LookupError(f"{name} took batch {batch_id} in one commit with earlier ones")
-        return dataclasses.replace(version, number=head.number)
+        return version
+
+    def reports(self) -> list[dict]:
+        """What the loads of all applied batches did, oldest first."""
+        return [report for version in list(self._history())[::-1] for report in version.reports]
 
     def pending(self, batch_ids: Iterable[int]) -> list[int]:
         """Those of the batches that are still to be applied, ascending."""
@@ -98,36 +123,29 @@ class KeyedTable:
         version: Version | None = None,
         keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
-        """The rows of a version, by default the newest.
-
-        A row counts unless a later layer has its key. Only the keys of rows that may replace
-        another take part in that join, and after ``keep`` has picked the wanted rows.
-        """
-        layers = (version or self.head()).layers
-        if not layers:
-            return keep(empty_frame(self.spark, self.declaration.schema))
-        rows = keep(self._scan(layers).where("NOT _removed"))
-        replacing = [layer for layer in layers[1:] if not layer.endswith("/_new=true")]
-        if replacing:
-            later = self._scan(replacing).selectExpr(*self.key, "_layer AS _later")
-            rows = lookup(rows, later, self.key, "left_anti", where=F.expr("_layer < _later"))
-        return rows.select(*self.declaration.schema.names)
+        """The rows of a version, by default the newest, or those of them that ``keep`` picks."""
+        return self._read((version or self.head()).layers, keep, F.lit(True))
 
     def read_matching(
         self, others: DataFrame, on: Sequence[str] | None = None, version: Version | None = None
     ) -> DataFrame:
         """Only the rows that agree with a row of ``others`` in the key, or in ``on``.
 
-        The range that ``others`` spans in a rising column is handed to the Parquet scan.
+        The range that ``others`` spans in a rising column is handed to the Parquet scans.
         """
-        on, version, in_range = on or self.key, version or self.head(), F.lit(True)
-        for name in self.declaration.rising:
-            if name in on and version.layers:
-                # As text, a timestamp is spared the local time zone that Python would give it.
-                ends = others.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
-                kind = self.declaration.schema[name].dataType
-                in_range &= F.col(name).between(*[F.lit(end).cast(kind) for end in ends])
-        return self.read(version, keep=lambda rows: matching(rows.where(in_range), others, on))
+        on, layers = on or self.key, (version or self.head()).layers
+        rising = [name for name in self.declaration.rising if name in on and layers]
+        wanted = wanted_keys = F.lit(True)
+        for name in rising:
+            wanted &= (in_range := within_range_of(others, name))
+            wanted_keys &= in_range if name in self.key else True
+        return self._read(
+            layers, lambda rows: matching(rows.where(wanted), others, on), wanted_keys
+        )
+
+    def written_since(self, number: int) -> DataFrame:
+        """The rows that were inserted or replaced after the version with that number."""
+        return self.read(keep=lambda rows: rows.where(F.col("_layer") > number))
 
     def create(self) -> None:
         """Commit the table empty, unless it exists."""
@@ -136,12 +154,13 @@ class KeyedTable:
 
     def reset(self) -> None:
         """Commit the table empty and forget which batches were applied."""
-        self.commit(Version(self.head().number))
+        self.commit(self.version(0), after=self.head())
 
-    def replace(self, rows: DataFrame, batches: Sequence[int] = ()) -> None:
+    def replace(self, rows: DataFrame, batches: Sequence[int] = (), progress: int = -1) -> None:
         """Commit the rows as the table's whole content."""
-        blank = Version(self.head().number)
-        self.commit(blank, self._write(rows, blank), batches)
+        head = self.head()
+        blank = Version(head.number, rewritten=head.rewritten)
+        self.commit(blank, self._write(_tagged(rows, head)), batches, progress=progress)
 
     def upsert(
         self,
@@ -151,30 +170,32 @@ class KeyedTable:
         progress: int | None = None,
         remove: Column | None = None,
         is_new: Column | None = None,
+        notes: Mapping[str, Any] | None = None,
     ) -> None:
-        """Insert or replace rows, one per key, and commit them with what they reflect.
+        """Let the rows stand for their keys, and commit them with what they reflect.
 
         Rows for which ``remove`` holds leave the table. ``is_new`` may vouch for rows whose key is
         not in the table, which makes reading them as cheap as reading the base layer.
         """
         head = self.head()
-        layers = self._write(rows, head, remove, is_new if head.layers else None)
-        self.commit(head, layers, batches, reports, progress)
+        tagged = _tagged(rows, head, remove, is_new if head.layers else None)
+        self.commit(head, self._write(tagged), batches, reports, progress, notes)
         self.compact()
 
-    def write_batches(self, rows: DataFrame, batches: Sequence[int], base: Version) -> BatchLayers:
+    def write_batches(self, rows: DataFrame, batches: Sequence[int], is_new: Column) -> BatchLayers:
         """Write the changes of several batches in one job, to :meth:`commit` them one by one.
 
-        ``rows`` has one row per key and ``batch_id``, and ``batches`` ascend.
+        ``rows`` has a key's rows after each ``batch_id`` that changes it, and ``batches`` ascend.
         """
-        folder = _new_layer_name()
+        head, folder = self.head(), self._new_folder()
         place = F.array_position(F.lit(list(batches)).cast("array<bigint>"), F.col("batch_id"))
-        tagged = rows.withColumns({"_layer": place + base.number, "_removed": F.lit(False)})
-        layout = merged_schema([self._layout, columns(batch_id=LONG)])
-        conform(tagged, layout).write.partitionBy("batch_id").parquet(self._folder.url(folder))
+        tagged = _tagged(rows, head, is_new=is_new).withColumn("_layer", place + head.number)
+        layers = self._write(tagged.withColumn("_batch", F.col("batch_id")), folder)
+        layout = merged_schema([self._layout, _LEVELS])
+        written = self.spark.read.schema(layout).parquet(self._folder.url(folder))
         return BatchLayers(
-            self.spark.read.schema(layout).parquet(self._folder.url(folder)),
-            {batch_id: self._written([f"{folder}/batch_id={batch_id}"]) for batch_id in batches},
+            written.withColumnsRenamed({"_batch": "batch_id", "_new": "is_new"}),
+            {b: [layer for layer in layers if f"/_batch={b}/" in layer] for b in batches},
         )
 
     def commit(
@@ -184,14 +205,23 @@ class KeyedTable:
         batches: Sequence[int] = (),
         reports: Sequence[dict] = (),
         progress: int | None = None,
+        notes: Mapping[str, Any] | None = None,
+        after: Version | None = None,
     ) -> Version:
-        """Publish the version that adds written layers, and what they reflect, to ``base``."""
-        version = Version(
-            number=base.number + 1,
+        """Publish the version that adds written layers, and what they reflect, to ``base``.
+
+        ``after`` is the newest version, if ``base`` is not. Reports without batches revise the
+        last ones.
+        """
+        version = dataclasses.replace(
+            base,
+            number=(after or base).number + 1,
             layers=[*base.layers, *layers],
-            batches=[*base.batches, *batches],
-            reports=[*base.reports, *reports],
+            batches=sorted([*base.batches, *batches]),
+            earlier=base.number if batches else base.earlier,
+            reports=list(reports if reports or batches else base.reports),
             progress=base.progress if progress is None else progress,
+            notes={**base.notes, **(notes or {})},
         )
         record = {
             "schema": self.declaration.schema.simpleString(),
@@ -201,56 +231,130 @@ class KeyedTable:
         self._log.write(version.number, record)
         return version
 
+    def note(self, **notes: Any) -> None:
+        """Commit some notes and nothing else."""
+        self.commit(self.head(), notes=notes)
+
     def compact(self, max_layers: int = MAX_LAYERS) -> Version:
-        """Fold the layers into one if there are too many, and return the newest version."""
+        """Merge the newest, small layers if there are too many, and return the newest version.
+
+        Large layers keep their files, unless nothing else gets the table down to ``max_layers``.
+        """
         head = self.head()
         if len(head.layers) <= max_layers:
             return head
-        return self.commit(dataclasses.replace(head, layers=()), self._write(self.read(head), head))
-
-    def unused_folders(self, versions_kept: int) -> list[str]:
-        """The data folders that none of the newest versions needs, for a retention job to delete.
-
+        folders = [list(layers) for _, layers in groupby(head.layers, _folder_of)]
+        sizes = [sum(map(self._folder.size, layers)) for layers in folders]
+        n_kept = sum(map(len, folders[: max(first_to_merge(sizes), 0)]))
+        kept = head.layers[: max(min(n_kept, max_layers - 2), 0)]
+        rows = self._standing(head.layers[len(kept) :], lambda rows: rows, F.lit(True), bool(kept))
+        merged = self._write(rows if kept else rows.where("NOT _removed"))
+        return self.commit(dataclasses.replace(head, layers=kept), merged)
+
+    def rewrite(self, affected: Callable[[DataFrame], DataFrame]) -> None:
+        """Put the folders with ``affected`` rows through the screen again, for all versions."""
+        head, layers = self.head(), self._layers_of(self._history())
+        if not layers:
+            return
+        rows = self._scan(layers, F.col("_metadata.file_path").alias("_file"))
+        names = affected(rows).select(F.regexp_extract("_file", r".*/(data/[^/]+)/", 1)).distinct()
+        moved = {name: self._new_folder() for (name,) in names.collect()}
+        for old, new in moved.items():
+            sample = next(layer for layer in layers if _folder_of(layer) == old)
+            levels = [level for level in _LEVELS if f"/{level.name}=" in sample]
+            reader = self.spark.read.schema(merged_schema([self._layout, levels]))
+            self._write(reader.parquet(self._folder.url(old)), new)
+        if moved:
+            rewritten = {old: moved.get(new, new) for old, new in head.rewritten.items()} | moved
+            layers = _moved(head.layers, moved)
+            self.commit(dataclasses.replace(head, layers=layers, rewritten=rewritten))
+
+    def unused_folders(self, versions_kept: int | None = None) -> list[str]:
+        """The data folders that no kept version needs, for a retention job to delete.
+
+        Kept are the newest ``versions_kept``, or else the newest and those before each batch.
         Ask while no job writes to the table, since its uncommitted folder would be listed too.
         """
-        if versions_kept < 1:
+        if versions_kept is not None and versions_kept < 1:
             raise ValueError("the newest version must be kept")
-        newest = self.head().number
-        kept = map(self._version, range(newest, max(newest - versions_kept, 0), -1))
-        used = {layer.split("/")[1] for version in kept for layer in version.layers}
-        unused = [name for name in self._folder.entries("data") if name not in used]
-        return [self._folder.url(f"data/{name}") for name in unused]
+        newest = range(self.head().number, 0, -1)[:versions_kept]
+        kept = self._history() if versions_kept is None else map(self.version, newest)
+        used = set(map(_folder_of, self._layers_of(kept)))
+        return [self._folder.url(n) for n in self._folder.walk("data", depth=1) if n not in used]
 
-    def _version(self, number: int) -> Version:
+    def _recorded(self, number: int) -> Version:
         return Version(**self._log.read(number)["version"]) if number else Version()
 
-    def _write(
-        self,
-        rows: DataFrame,
-        base: Version,
-        remove: Column | None = None,
-        is_new: Column | None = None,
-    ) -> list[str]:
-        """Write the rows as one layer, or as one of new keys and one of the others."""
-        flags = {"_removed": F.lit(False) if remove is None else remove.eqNullSafe(True)}
-        if is_new is not None:
-            flags["_new"] = is_new.eqNullSafe(True)
-        layout = merged_schema([self._layout, columns(**dict.fromkeys(flags, BOOLEAN))])
-        stored = conform(rows.withColumns({**flags, "_layer": F.lit(base.number + 1)}), layout)
-        parts = [] if is_new is None else ["_new"]
-        if self.declaration.rising:
-            stored = stored.sortWithinPartitions(*parts, *self.declaration.rising)
-        name = _new_layer_name()
-        stored.write.parquet(self._folder.url(name), partitionBy=parts)
-        return self._written([f"{name}/_new=true", f"{name}/_new=false"] if parts else [name])
-
-    def _written(self, layers: Sequence[str]) -> list[str]:
-        """Spark makes no folder for a partition without rows."""
-        return [layer for layer in layers if self._folder.exists(layer)]
-
-    def _scan(self, layers: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self._layout).parquet(*map(self._folder.url, layers))
-
-
-def _new_layer_name() -> str:
-    return f"data/{uuid.uuid4().hex}"
+    def _history(self) -> Iterator[Version]:
+        """The newest version, the one before its last batches, and so on to the empty table."""
+        yield (version := self.head())
+        while version.number:
+            yield (version := self.version(version.earlier))
+
+    def _layers_of(self, versions: Iterable[Version]) -> list[str]:
+        layers = {layer for version in versions for layer in version.layers}
+        return sorted(filter(self._folder.exists, layers))
+
+    def _read(self, layers: Sequence[str], keep: Callable, wanted_keys: Column) -> DataFrame:
+        rows = self._standing(layers, lambda rows: keep(rows.where("NOT _removed")), wanted_keys)
+        return rows.select(*self.declaration.schema.names)
+
+    def _standing(
+        self, layers: Sequence[str], keep: Callable, wanted_keys: Column, tell_new: bool = False
+    ) -> DataFrame:
+        """The rows whose key no later layer has.
+
+        Only the keys of rows that may replace another take part in that join, and after ``keep``
+        has picked the wanted rows.
+        """
+        if not layers:
+            return keep(empty_frame(self.spark, self._layout))
+        is_new = F.col("_metadata.file_path").contains(f"{_NEW_KEYS}/").alias("_new")
+        rows = keep(self._scan(layers, *[is_new] * tell_new))
+        replacing = [layer for layer in layers[1:] if not layer.endswith(_NEW_KEYS)]
+        if not replacing:
+            return rows
+        later = self._scan(replacing).where(wanted_keys).selectExpr(*self.key, "_layer AS _later")
+        return lookup(rows, later, self.key, "left_anti", where=F.expr("_layer < _later"))
+
+    def _scan(self, layers: Sequence[str], *extra: Column) -> DataFrame:
+        reader = self.spark.read.schema(self._layout)
+        if self.declaration.partitioned_by:
+            reader = reader.option("basePath", self._folder.url("data"))
+        return reader.parquet(*map(self._folder.url, layers)).select(*self._layout.names, *extra)
+
+    def _new_folder(self) -> str:
+        # Spark finds partitions below several folders only if these are partitions themselves.
+        return f"data/{'layer=x' if self.declaration.partitioned_by else ''}{uuid.uuid4().hex}"
+
+    def _write(self, rows: DataFrame, folder: str | None = None) -> list[str]:
+        """Write tagged rows as one layer, or as one for each ``_batch`` and value of ``_new``."""
+        folder, declared = folder or self._new_folder(), self.declaration
+        if declared.partitioned_by and "_new" not in rows.columns:
+            # Partitions must lie equally deep in all layers.
+            rows = rows.withColumn("_new", F.lit(False))
+        levels = [level for level in _LEVELS if level.name in rows.columns]
+        stored = self._screen(declared, conform(rows, merged_schema([self._layout, levels])))
+        parts = [*(level.name for level in levels), *declared.partitioned_by]
+        if declared.rising:
+            stored = stored.sortWithinPartitions(*parts, *declared.rising)
+        stored.write.parquet(self._folder.url(folder), partitionBy=parts)
+        # Spark makes no folder for a partition without rows.
+        is_empty = parts and not self._folder.walk(folder, depth=1)
+        return [] if is_empty else self._folder.walk(folder, depth=len(levels))[::-1]
+
+
+def _tagged(
+    rows: DataFrame, head: Version, remove: Column | None = None, is_new: Column | None = None
+) -> DataFrame:
+    removed = F.lit(False) if remove is None else remove.eqNullSafe(True)
+    new = {} if is_new is None else {"_new": is_new.eqNullSafe(True)}
+    return rows.withColumns({"_layer": F.lit(head.number + 1), "_removed": removed, **new})
+
+
+def _folder_of(layer: str) -> str:
+    return "/".join(layer.split("/")[:2])
+
+
+def _moved(layers: Sequence[str], folders: Mapping[str, str]) -> list[str]:
+    return [layer.replace(old := _folder_of(layer), folders.get(old, old)) for layer in layers]

@@ -1,33 +1,56 @@
 """The staging area between the operational systems and the star schema."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model.operational import SYSTEMS
 from starloom.model.tables import SourceTable
 from starloom.operators.frames import literal_frame
+from starloom.operators.joins import unmatched
 from starloom.sources.base import BATCH_SIZES, RowCounts, Source
-from starloom.storage.batch_store import BatchStore
+from starloom.storage import Screen, unscreened
+from starloom.storage.batch_store import EXTRACT, BatchStore
 
 
 class Stage(Source):
     """The staged batches. Each system has a store of its own, so they stage independently."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, folder: str, screen: Screen = unscreened):
         super().__init__(spark)
-        self._stores = {system: BatchStore(spark, f"{path}/{system}") for system in SYSTEMS}
+        store = partial(BatchStore, spark, screen=screen)
+        self._stores = {name: store(f"{folder}/stage/{name}") for name in SYSTEMS}
+        self._late_rows = {name: store(f"{folder}/quarantine/late_{name}") for name in SYSTEMS}
 
     def of_system(self, system: str) -> BatchStore:
         """The store to which one operational system delivers."""
         return self._stores[system]
 
+    def late_rows(self, system: str) -> BatchStore:
+        """The quarantine of rows that a system added to a batch, or changed, after its load."""
+        return self._late_rows[system]
+
     def read(self, table: SourceTable, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """Staged rows. A table that was never staged is not passed off as an empty one."""
+        """Staged rows. A table that was never staged is not passed off as an empty one.
+
+        Where an extract and a feed both bring one version of a row, the extract's counts.
+        """
         store = self._stores[table.system]
         if batch_ids is None and not store.knows(table):
             raise LookupError(f"{table.name} has never been staged")
-        return store.read(table, batch_ids)
+        parts = store.parts([table], batch_ids)
+        extracted = {part.batch_id for part in parts if part.origin == EXTRACT}
+        rivals = {part for part in parts if part.origin != EXTRACT and part.batch_id in extracted}
+        plain = [part for part in parts if part not in rivals]
+        rows = store.read_parts(table, plain)
+        if not rivals:
+            return rows
+        contested = {part.batch_id for part in rivals}
+        holders = store.read_parts(table, [part for part in plain if part.batch_id in contested])
+        version = [table.key, "batch_id", table.updated_at]
+        fed = store.read_parts(table, sorted(rivals))
+        return rows.unionByName(unmatched(fed, holders, version))
 
     def row_counts(self, tables: Sequence[SourceTable]) -> RowCounts:
         counts = {}

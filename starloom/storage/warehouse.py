@@ -1,17 +1,17 @@
 """The folder layout of one warehouse."""
 
 import logging
-import uuid
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 from starloom.model.tables import StoredTable, Table
-from starloom.runtime.files import Folder
+from starloom.runtime.files import Folder, TemporaryFolder
 from starloom.runtime.scratch import shared_folder
 from starloom.sources.base import Source
 from starloom.sources.parquet import ParquetSource
 from starloom.storage.batch_store import BatchStore
+from starloom.storage.erasures import ERASED_IDS, ErasureRegister
 from starloom.storage.keyed_table import KeyedTable
 from starloom.storage.stage import Stage
 
@@ -21,16 +21,20 @@ logger = logging.getLogger(__name__)
 class Warehouse:
     """Everything that the jobs store, under one folder on shared storage.
 
-    Jobs that are given the same folder continue each other's work. Without a folder, a new
-    warehouse is begun under the cluster's shared checkpoint folder.
+    Jobs that are given the same folder continue each other's work. Without a folder, a trial
+    warehouse is begun under the cluster's shared checkpoint folder. It holds personal data like
+    any other, so it goes away with the application.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
+        self.trial_folder = None
         if folder is None:
-            folder = f"{shared_folder(spark)}/starloom-warehouse-{uuid.uuid4().hex}"
-            logger.info("beginning a new warehouse in %s", folder)
+            self.trial_folder = TemporaryFolder(spark, shared_folder(spark), "warehouse")
+            folder = self.trial_folder.path
+            logger.info("no warehouse is named; using %s until the application ends", folder)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.erasures = ErasureRegister(spark, f"{self.folder}/tables/{ERASED_IDS.name}")
 
     def exists(self) -> bool:
         """Whether any job has staged or stored something here."""
@@ -40,15 +44,17 @@ class Warehouse:
     @cached_property
     def stage(self) -> Stage:
         """The staging area."""
-        return Stage(self.spark, f"{self.folder}/stage")
+        return Stage(self.spark, self.folder, self.erasures.screen)
 
     def table(self, declaration: StoredTable) -> KeyedTable:
         """A dimension, fact, replica or other table with one row per key."""
-        return KeyedTable(self.spark, f"{self.folder}/tables/{declaration.name}", declaration)
+        path = f"{self.folder}/tables/{declaration.name}"
+        return KeyedTable(self.spark, path, declaration, self.erasures.screen)
 
     def quarantine(self, declaration: Table) -> BatchStore:
         """The store of one kind of rejected rows."""
-        return BatchStore(self.spark, f"{self.folder}/quarantine/{declaration.name}")
+        path = f"{self.folder}/quarantine/{declaration.name}"
+        return BatchStore(self.spark, path, self.erasures.screen)
 
     def stream_checkpoint(self, name: str) -> str:
         """Where a continuous job keeps its offsets and state."""

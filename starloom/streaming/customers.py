@@ -8,13 +8,13 @@ from starloom.model.operational import LANDING_FEED
 from starloom.model.star import PRIOR_CUSTOMER_DIM
 from starloom.operators.frames import union_all
 from starloom.plans.customer_dimension import CustomerDimension
-from starloom.plans.customer_rules import CUSTOMER_TABLES
+from starloom.plans.customer_rules import CUSTOMER_TABLES, named_customers
 from starloom.runtime.scratch import materialize
 from starloom.sources.base import FrameSource
 from starloom.sources.parquet import ParquetSource
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.job import ContinuousJob
-from starloom.streaming.topic import TopicIngestion
+from starloom.streaming.topic import TOPIC, TopicIngestion
 
 
 class StagedCustomers(ContinuousJob):
@@ -54,7 +54,7 @@ class CustomersFromTopic(TopicIngestion):
     """Ingests the web shop's messages and carries them on into the customer dimension.
 
     A batch's messages count together however they are spread over time, so whenever a batch
-    receives more of them it is applied afresh to the dimension as it stood before that batch.
+    receives more of them, the customers they name are worked out again from before that batch.
     That can renumber the customers who are new in this and later batches; the sales fact notices
     it at its next load.
     """
@@ -70,11 +70,18 @@ class CustomersFromTopic(TopicIngestion):
     def apply(self, rows: DataFrame, epoch: int) -> None:
         super().apply(rows, epoch)
         table, last_commit = self.dimension.table, self._stage.last_commit()
-        unseen_commits = range(max(table.head().progress, 0) + 1, last_commit + 1)
-        changed = self._stage.changed_batches(CUSTOMER_TABLES, unseen_commits)
-        if changed:
-            self.dimension.reload_from(self._staged, changed[0])
-            table.commit(table.head(), progress=last_commit)
+        head = table.head()
+        parts = self._stage.changed_parts(CUSTOMER_TABLES, max(head.progress, 0), last_commit)
+        parts = [part for part in parts if part.origin == TOPIC and self._stage.has_files([part])]
+        if not parts:
+            return
+        first_batch = min(part.batch_id for part in parts)
+        if head.batches and first_batch <= head.batches[-1]:
+            named = named_customers(*[self._stage.read_parts(t, parts) for t in CUSTOMER_TABLES])
+            self.dimension.revise(self._staged, first_batch, named.select("customer_key"))
+        staged = self._staged.batch_ids(CUSTOMER_TABLES)
+        self.dimension.load(self._staged, [batch for batch in staged if batch >= first_batch])
+        table.commit(table.head(), progress=last_commit)
 
 
 def stream_customer_dim(
@@ -82,8 +89,10 @@ def stream_customer_dim(
 ) -> DataFrame:
     """Stage the new customer and address batches, and load the dimension from their stream."""
     warehouse = Warehouse(spark, warehouse_dir)
-    extract_changed(ParquetSource(spark, data_dir), warehouse.stage, CUSTOMER_TABLES)
     job = StagedCustomers(warehouse)
+    applied = job.dimension.table.head().batches
+    closed = dict.fromkeys(CUSTOMER_TABLES, applied[-1]) if applied else None
+    extract_changed(ParquetSource(spark, data_dir), warehouse.stage, CUSTOMER_TABLES, closed)
     return job.drain(job.input())
 
 

@@ -13,6 +13,7 @@ from starloom.plans.sale_lines import standard_orders
 from starloom.runtime.parallel import in_parallel
 from starloom.runtime.scratch import materialize
 from starloom.sources.parquet import ParquetSource
+from starloom.storage.keyed_table import KeyedTable
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.job import ContinuousJob
 
@@ -20,6 +21,7 @@ ORDER_EVENTS = StoredTable(
     "order_events",
     columns(customer_id=LONG, order_id=LONG, ordered_at=TIMESTAMP),
     key=("customer_id", "order_id", "ordered_at"),
+    rising=("ordered_at",),
 )
 ORDER_SESSIONS = StoredTable(
     "order_sessions",
@@ -31,6 +33,7 @@ ORDER_SESSIONS = StoredTable(
         lowest_order_id=LONG,
     ),
     key=("customer_id", "first_order_at"),
+    rising=("last_order_at",),
 )
 
 
@@ -39,6 +42,7 @@ class OrderSessions(ContinuousJob):
 
     A micro-batch reopens only those of a customer's sessions that its earliest event can reach,
     and works them out again. A late event can thus lengthen a session or join two into one.
+    Files from before the earliest time that the micro-batch can reach are skipped.
     """
 
     def __init__(self, warehouse: Warehouse, gap: timedelta):
@@ -59,24 +63,25 @@ class OrderSessions(ContinuousJob):
     def apply(self, rows: DataFrame, epoch: int) -> None:
         if self._sessions.head().progress >= epoch:
             return
+        rows = materialize(rows.distinct())
+        unseen = rows.join(self._events.read_matching(rows), list(ORDER_EVENTS.key), "left_anti")
         _, earliest = in_parallel(
             self.spark,
-            lambda: self._events.upsert(rows.distinct(), progress=epoch),
+            lambda: self._events.upsert(unseen, progress=epoch, is_new=F.lit(True)),
             lambda: materialize(_earliest(rows, "ordered_at")),
         )
-        in_reach = F.col("last_order_at") + F.lit(self._gap) >= F.col("since")
-        reopened = self._sessions.read(
-            keep=lambda sessions: lookup(sessions, earliest, "customer_id", "left_semi", in_reach)
-        ).select(*ORDER_SESSIONS.key)
-
-        horizon = _earliest(earliest.union(reopened), "since")
-        is_affected = F.col("ordered_at") >= F.col("since")
-        events = self._events.read(
-            keep=lambda stored: lookup(stored, horizon, "customer_id", "left_semi", is_affected)
-        )
+        reach = earliest.withColumn("since", F.col("since") - F.lit(self._gap))
+        key = list(ORDER_SESSIONS.key)
+        reopened = materialize(_from_then_on(self._sessions, "last_order_at", reach).select(*key))
+
+        horizon = materialize(_earliest(earliest.union(reopened), "since"))
+        events = _from_then_on(self._events, "ordered_at", horizon)
         # A reopened session that now begins earlier, or inside another, is left without counts.
-        revised = self._summarized(events).join(reopened, list(ORDER_SESSIONS.key), "full")
-        self._sessions.upsert(revised, progress=epoch, remove=F.isnull("order_count"))
+        reopened = reopened.withColumn("old", F.lit(True))
+        revised = self._summarized(events).join(reopened, key, "full")
+        self._sessions.upsert(
+            revised, progress=epoch, remove=F.isnull("order_count"), is_new=F.isnull("old")
+        )
 
     def _summarized(self, events: DataFrame) -> DataFrame:
         return (
@@ -98,5 +103,16 @@ def stream_order_sessions(
     return job.drain(job.input(ParquetSource(spark, data_dir).read_stream(ORDER)))
 
 
+def _from_then_on(table: KeyedTable, time: str, horizon: DataFrame) -> DataFrame:
+    """The rows of each customer in the horizon from that customer's ``since`` on."""
+    overall = F.lit(horizon.agg(F.min("since").cast("string")).first()[0]).cast(TIMESTAMP)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        recent = rows.where(F.col(time) >= overall)
+        return lookup(recent, horizon, "customer_id", "left_semi", F.col(time) >= F.col("since"))
+
+    return table.read(keep=keep)
+
+
 def _earliest(rows: DataFrame, time: str) -> DataFrame:
     return rows.groupBy("customer_id").agg(F.min(time).alias("since"))

@@ -1,5 +1,6 @@
 """Extracting batches into the stage."""
 
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -8,11 +9,14 @@ import pytest
 from starloom.ingest.extract import extract, extract_changed, extract_stage_batch
 from starloom.ingest.instore import InstoreExtract, ManifestMismatchError
 from starloom.model.operational import CUSTOMER, INSTORE_TABLES, ORDER, PRODUCT, STORE, TILL_LINE
+from starloom.runtime.files import Folder
 from starloom.sources.base import FrameSource
+from starloom.storage.batch_store import COMMITS_PER_SNAPSHOT, Slot
 from starloom.storage.commit_log import ConcurrentWriteError
+from starloom.storage.warehouse import Warehouse
 from tests.support.compare import assert_meets_specification, final_plan, rows_of
 from tests.support.faults import dies_before_commit
-from tests.support.tables import change, source_of
+from tests.support.tables import account, change, source_of
 
 
 def customers(spark, *keys_and_batches):
@@ -120,3 +124,42 @@ def test_instore_batch_is_withheld_if_files_and_manifest_disagree(spark, warehou
     with pytest.raises(ManifestMismatchError):
         InstoreExtract(warehouse).run(lossy)
     assert warehouse.stage.batch_ids(INSTORE_TABLES) == []
+
+
+def test_a_correction_of_the_same_size_is_extracted_or_else_quarantined(spark, warehouse):
+    def named(*names):
+        rows = [account(batch, batch, name=name) for batch, name in enumerate(names, 1)]
+        return source_of(spark, {CUSTOMER: rows})
+
+    stage = warehouse.stage
+    extract_changed(named("a", "b", "c"), stage, [CUSTOMER])
+    assert extract_changed(named("a", "b", "c"), stage, [CUSTOMER], {CUSTOMER: 2}) == {}
+    extract_changed(named("a", "B", "C"), stage, [CUSTOMER], {CUSTOMER: 2})
+    staged = rows_of(stage.read(CUSTOMER), "batch_id", "customer_name")
+    assert staged == [(1, "a"), (2, "b"), (3, "C")]
+    assert rows_of(stage.late_rows("ecommerce").read(CUSTOMER), "customer_name") == [("B",)]
+
+
+def test_a_row_added_to_a_long_closed_batch_is_quarantined(spark, warehouse):
+    stage, first = warehouse.stage, [(1, 1), (2, 2), (3, 3)]
+    for rows in (first, first, [*first, (4, 1)], [*first, (4, 1)]):
+        extract_changed(customers(spark, *rows), stage, [CUSTOMER], {CUSTOMER: 3})
+    assert stage.read(CUSTOMER).count() == 3
+    assert rows_of(stage.late_rows("ecommerce").read(CUSTOMER), "customer_id") == [(4,)]
+
+
+def test_an_extract_leaves_a_feeds_rows_and_prevails_where_both_have_one(spark, warehouse):
+    fed = source_of(spark, {CUSTOMER: [account(1, name="fed"), account(2, name="fed")]})
+    warehouse.stage.of_system("ecommerce").replace({CUSTOMER: fed.read(CUSTOMER)}, [1], "feed")
+    extract_changed(customers(spark, (2, 1), (3, 1)), warehouse.stage, [CUSTOMER])
+    staged = rows_of(warehouse.stage.read(CUSTOMER), "customer_id", "customer_name")
+    assert staged == [(1, "fed"), (2, None), (3, None)]
+
+
+def test_a_reader_opens_few_commits_however_many_there_are(spark, warehouse):
+    extract(customers(spark, (1, 1)), warehouse.stage, [CUSTOMER], [1])
+    for number in range(100):
+        warehouse.stage.of_system("ecommerce").mark({Slot(CUSTOMER.name, 1): str(number)})
+    with patch.object(Folder, "read_text", autospec=True, side_effect=Folder.read_text) as opened:
+        assert Warehouse(spark, warehouse.folder).stage.read(CUSTOMER).count() == 1
+    assert opened.call_count <= COMMITS_PER_SNAPSHOT

@@ -59,3 +59,13 @@ def test_daily_files_are_ingested_like_landed_records(spark, warehouse, tmp_path
         ("monday.csv", "field_count"),
         ("tuesday.csv", "invalid:inventory_quantity"),
     ]
+
+
+def test_no_character_ends_a_record_early(spark, warehouse):
+    odd = "\uffff \ue000b \ue000a\ue000"
+    payloads = [GOOD.replace("Norby", odd), f"{GOOD}\uffff,x,y"]
+    verdicts = ingest_inventory_records(records(spark, payloads), warehouse)
+    assert rows_of(verdicts, "record_id", "accepted", "inventory_ship_address") == [
+        (0, True, f'1 "Elm" Row,\n{odd}'),
+        (1, False, None),
+    ]

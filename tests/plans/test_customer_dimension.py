@@ -10,12 +10,19 @@ from starloom.plans.customer_dimension import (
     customer_dim_full_reload,
 )
 from starloom.plans.customer_history import CustomerHistory
+from starloom.plans.customer_preview import new_rows
 from starloom.sources.base import FrameSource
 from tests.support import by_hand
-from tests.support.compare import assert_meets_specification, assert_same_rows, rows_of, sql_rows
+from tests.support.compare import (
+    assert_meets_specification,
+    assert_same_rows,
+    final_plan,
+    rows_of,
+    sql_rows,
+)
 from tests.support.faults import dies_before_commit
 from tests.support.odd_tables import BATCH_IDS
-from tests.support.tables import account, address, on_day, source_of
+from tests.support.tables import account, address, frame, on_day, source_of
 
 # A made-up address.
 HOME = "Ada Quill\n1 Elm Row\nFarwick, ZD 04302"
@@ -137,3 +144,37 @@ def test_history_is_the_same_when_loaded_in_steps(warehouse, odd_source, odd_dir
     for known in (3, 3, 5):
         CustomerHistory(warehouse).load(odd_source, BATCH_IDS[:known])
     assert_meets_specification(CustomerHistory(warehouse).read(), "customer_dim_history", odd_dir)
+
+
+def test_a_customer_added_to_an_applied_batch_is_quarantined(spark, warehouse):
+    dimension = CustomerDimension(warehouse)
+    for rows in ([account(1)], [account(1), account(2), account(3, batch=2)]):
+        dimension.catch_up(source_of(spark, {CUSTOMER: rows}))
+    assert rows_of(dimension.read(), "customer_key") == [(1,), (3,)]
+    assert "Join" not in final_plan(dimension.read())
+    assert rows_of(warehouse.stage.late_rows("ecommerce").read(CUSTOMER), "customer_id") == [(2,)]
+
+
+def test_several_handed_over_rows_of_a_customer_are_each_updated(spark, warehouse):
+    prior = [
+        {"surrogate_key": 4, "customer_key": 1, "name": "old", "is_active": True},
+        {"surrogate_key": 9, "customer_key": 1, "name": "new", "is_active": False},
+    ]
+    dimension = CustomerDimension(warehouse)
+    dimension.adopt(frame(spark, PRIOR_CUSTOMER_DIM, prior))
+    accounts = [account(1, 2, sex="F", is_active=True), account(2, 2)]
+    dimension.load(source_of(spark, {CUSTOMER: accounts}))
+    assert rows_of(dimension.read(), "surrogate_key", "name", "sex", "activation_date") == [
+        (4, "old", "F", None),
+        (9, "new", "F", on_day(2).date()),
+        (10, None, None, on_day(1).date()),
+    ]
+
+
+def test_a_dry_run_shows_what_the_pending_batches_then_do(spark, warehouse, odd_source, odd_dir):
+    dimension, keys = CustomerDimension(warehouse), ("surrogate_key", "customer_key")
+    dimension.load(odd_source, BATCH_IDS[:1])
+    before = rows_of(dimension.read(), *keys)
+    foreseen = rows_of(new_rows(spark, odd_dir, warehouse_dir=warehouse.folder), *keys)
+    dimension.load(odd_source)
+    assert foreseen and before + foreseen == rows_of(dimension.read(), *keys)

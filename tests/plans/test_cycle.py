@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from starloom.analytics.inputs import report_inputs
 from starloom.catalog import JOBS, JOBS_BY_AREA
-from starloom.model.operational import ORDER, SOURCE_TABLES, STORE
+from starloom.ingest.inventory import ingest_inventory_csv
+from starloom.model.operational import CUSTOMER, INVENTORY, ORDER, PRODUCT, SOURCE_TABLES, STORE
 from starloom.plans.cycle import stage_all_systems, star_schema_cycle, transform_runnable
 from starloom.plans.star_schema import DanglingKeyError, StarSchema, adhoc_star_sql
 from starloom.specifications import has_specification
 from starloom.storage.warehouse import Warehouse
+from starloom.streaming.topic import ingest_ecommerce_topic
 from tests.support.compare import assert_meets_specification, rows_of, sql_rows
 from tests.support.faults import dies_before_commit
 from tests.support.odd_tables import BATCH_IDS
-from tests.support.tables import change, source_of, write_tables
+from tests.support.tables import account, change, source_of, write_tables
 
 SPECIFICATIONS = {
     "customer_dim": "warehouse_run",
@@ -118,3 +120,21 @@ def test_a_fact_key_without_a_member_is_noticed(spark, warehouse):
     star.sales.table.upsert(spark.range(1).withColumns({k: F.lit(v) for k, v in line.items()}))
     with pytest.raises(DanglingKeyError, match="{'product_sk': 1}"):
         star.check_keys()
+
+
+def test_ingested_rows_survive_the_cycle(spark, warehouse, test_data):
+    data_dir, tables = str(test_data / "sf0.001"), (INVENTORY, ORDER)
+    for job in (ingest_inventory_csv, ingest_ecommerce_topic):
+        job(spark, data_dir, warehouse_dir=warehouse.folder)
+    ingested = [set(warehouse.stage.read(table).collect()) for table in tables]
+    star_schema_cycle(spark, data_dir, warehouse_dir=warehouse.folder)
+    for table, rows in zip(tables, ingested, strict=True):
+        assert rows and rows < set(warehouse.stage.read(table).collect())
+
+
+def test_a_correction_in_a_waiting_batch_reaches_the_dimension(spark, warehouse):
+    others = {PRODUCT: [change(PRODUCT, 1)], STORE: [change(STORE, 1)]}
+    for name, rest in (("mistyped", {}), ("corrected", others)):
+        stage_all_systems(source_of(spark, {CUSTOMER: [account(1, name=name)], **rest}), warehouse)
+        transform_runnable(warehouse)
+    assert rows_of(StarSchema(warehouse).customers.read(), "name") == [("corrected",)]

@@ -3,12 +3,20 @@
 import pytest
 
 from starloom.model.operational import ORDER_LINE, PRODUCT, STORE, STORE_LOCATION, SUPPLIER
+from starloom.model.star import PRIOR_CUSTOMER_DIM
 from starloom.plans.date_dimension import DateDimension
-from starloom.plans.masking import SECRET_SETTING, customer_dim_masked
+from starloom.plans.masking import customer_dim_masked, masked_customers
 from starloom.plans.product_dimension import ProductDimension
 from starloom.plans.replica import Replica
 from starloom.plans.store_dimension import StoreDimension
-from tests.support.compare import assert_meets_specification, assert_same_rows, rows_of, sql_rows
+from starloom.runtime.secret import SECRET_SETTING, SECRET_VARIABLE
+from tests.support.compare import (
+    assert_meets_specification,
+    assert_same_rows,
+    final_plan,
+    rows_of,
+    sql_rows,
+)
 from tests.support.faults import dies_before_commit
 from tests.support.odd_tables import BATCH_IDS
 from tests.support.tables import change, on_day, source_of
@@ -90,3 +98,37 @@ def test_masked_tokens_depend_on_the_secret_alone(spark, odd_dir, configure):
     configure({SECRET_SETTING: "one"})
     assert tokens() == tokens(secret="one")
     assert tokens() & tokens(secret="two") == {(None,)}
+
+
+def test_nothing_is_masked_without_a_secret(spark, odd_dir, monkeypatch):
+    monkeypatch.delenv(SECRET_VARIABLE, raising=False)
+    with pytest.raises(ValueError, match="need a secret"):
+        customer_dim_masked(spark, odd_dir)
+
+
+def test_the_secret_shows_in_no_plan(odd_source, capsys):
+    secret = "made-up secret"
+    masked = masked_customers(odd_source.read(PRIOR_CUSTOMER_DIM), secret)
+    masked.collect()
+    for mode in ("extended", "codegen"):
+        masked.explain(mode=mode)
+    plans = capsys.readouterr().out.lower()
+    padded = (bytes(byte ^ pad for byte in secret.encode()) for pad in (0, 0x36, 0x5C))
+    spellings = [secret, *(key.hex() for key in padded)]
+    assert "sha2" in plans and not any(spelling in plans for spelling in spellings)
+
+
+def test_a_replica_that_only_grows_is_read_without_a_join(spark, warehouse):
+    source = source_of(spark, {STORE: [change(STORE, 1), change(STORE, 2, batch=2)]})
+    replica = Replica(warehouse, STORE)
+    for batch_id in (1, 2):
+        replica.load(source, [batch_id])
+    assert "Join" not in final_plan(replica.read())
+
+
+def test_rows_that_come_late_for_an_applied_batch_are_reported(spark, warehouse, caplog):
+    replica = Replica(warehouse, STORE)
+    for keys in ([1], [1], [1, 2, 3]):
+        assert "came late" not in caplog.text
+        replica.load(source_of(spark, {STORE: [change(STORE, key) for key in keys]}))
+    assert "lacks 2 rows that came late for batch 1" in caplog.text

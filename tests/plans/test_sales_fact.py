@@ -1,5 +1,6 @@
 """The sales fact through corrections, cancellations and late rows."""
 
+import re
 from datetime import date
 
 import pytest
@@ -14,7 +15,7 @@ from starloom.plans.customer_dimension import (
 from starloom.plans.sales_fact import HELD, SalesFact, sales_fact_load
 from starloom.storage.warehouse import Warehouse
 from tests.support.compare import assert_meets_specification, rows_of
-from tests.support.faults import dies_before_commit
+from tests.support.faults import dies_before_commit, recorded_writes
 from tests.support.odd_tables import BATCH_IDS
 from tests.support.tables import account, change, on_day, source_of, write_tables
 
@@ -109,3 +110,21 @@ def test_the_fact_follows_a_dimension_that_is_renumbered(spark, warehouse, tmp_p
     assert keys_after(customer_dim_apply_batch) == [(8, 0), (9, 1)]
     assert keys_after(warehouse_run) == [(8, 2), (9, 1)]
     assert keys_after(customer_dim_full_reload) == [(8, 1), (9, 2)]
+
+
+def test_a_later_load_prunes_its_scans_and_leaves_the_house_card(spark, warehouse, monkeypatch):
+    house_card = [change(TILL_LINE, key, store_sales_loyalty_number=1) for key in range(100, 150)]
+    source = source_of(spark, {**STORY, TILL_LINE: STORY[TILL_LINE] + house_card})
+    fact, resolved = load(warehouse, source, [1]), []
+
+    def resolving(lines, resolve=fact._resolved):
+        resolved.extend(row.sale_id for row in lines.collect())
+        return resolve(lines)
+
+    monkeypatch.setattr(fact, "_resolved", resolving)
+    with recorded_writes(spark) as writes:
+        fact.load(source, [2])
+    assert sorted(resolved) == [1, 2, 3, 4, 5]
+    scans = [scan for write in writes for scan in write.scans if "/sales_fact/" in scan]
+    pruned = r"PartitionFilters: \[[^]]*(is_waiting|channel.*GreaterThanOrEqual\((sale|order)_id)"
+    assert scans and all(re.search(pruned, scan) for scan in scans)

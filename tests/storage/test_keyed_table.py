@@ -1,11 +1,14 @@
 """Atomic upserts."""
 
+import dataclasses
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.model.tables import LONG, TEXT, StoredTable, columns
 from starloom.storage.commit_log import ConcurrentWriteError
-from starloom.storage.keyed_table import BatchOrderError
+from starloom.storage.keyed_table import MAX_LAYERS, BatchOrderError
 from tests.support.compare import final_plan, rows_of
 from tests.support.faults import dies_before_commit
 from tests.support.tables import frame
@@ -137,3 +140,36 @@ def test_the_newest_commit_is_found_by_a_fresh_reader(warehouse, table):
     for number in range(1, 20):
         table.commit(table.head())
         assert warehouse.table(NAMES).head().number == number
+
+
+def test_many_small_upserts_leave_a_large_table_on_its_files(spark, table, names):
+    table.upsert(spark.range(100_000).selectExpr("id AS k", "md5(string(id)) AS name"))
+    original = set(table.read().inputFiles())
+    for step in range(30):
+        table.upsert(names((step, "corrected"), (-1 - step, "new")), is_new=F.col("k") < 0)
+    assert original < set(table.read().inputFiles())
+    assert len(table.head().layers) <= MAX_LAYERS
+    counts = table.read().selectExpr("count(*)", "count_if(name = 'corrected')").first()
+    assert counts == (100_030, 30)
+
+
+@pytest.mark.parametrize("partitioned_by", [(), ("name",)])
+def test_merging_small_layers_changes_no_row(spark, warehouse, names, partitioned_by):
+    table = warehouse.table(dataclasses.replace(NAMES, partitioned_by=partitioned_by))
+    table.upsert(spark.range(30_000).selectExpr("IF(id < 5, id, xxhash64(id)) AS k", "'a' AS name"))
+    draw, expected, base = random.Random(1), dict.fromkeys(range(5), "a"), table.head().layers[0]
+    for _ in range(8):
+        rows = {key: draw.choice(["b", "c", "gone"]) for key in draw.sample(range(9), 4)}
+        is_new = ~F.col("k").isin(list(expected))
+        table.upsert(names(*rows.items()), remove=F.col("name") == "gone", is_new=is_new)
+        expected = {key: name for key, name in (expected | rows).items() if name != "gone"}
+        assert table.compact(max_layers=5).layers[0] == base
+    assert rows_of(table.read().where("k BETWEEN 0 AND 9")) == sorted(expected.items())
+
+
+def test_a_commit_holds_only_its_own_reports(table):
+    for batch_id in (1, 2, 3):
+        table.commit(table.head(), batches=[batch_id], reports=[{"batch_id": batch_id}])
+        table.note(anything=batch_id)
+    assert table.head().reports == [{"batch_id": 3}]
+    assert [report["batch_id"] for report in table.reports()] == [1, 2, 3]

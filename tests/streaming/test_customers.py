@@ -1,11 +1,15 @@
 """Messages and staged batches on their way into the customer dimension."""
 
+import json
+
 import pytest
 
 from starloom.ingest.extract import extract
 from starloom.model.operational import ADDRESS, CUSTOMER, LANDING_FEED
 from starloom.model.star import PRIOR_CUSTOMER_DIM
+from starloom.plans.customer_dimension import CustomerDimension
 from starloom.plans.customer_rules import CUSTOMER_TABLES
+from starloom.streaming import topic
 from starloom.streaming.customers import StagedCustomers, stream_topic_to_customer_dim
 from starloom.streaming.topic import REJECTED_MESSAGES, ingest_ecommerce_topic
 from tests.support import by_hand
@@ -91,3 +95,33 @@ def test_a_superseded_delivery_is_not_applied(spark, warehouse):
         extract(source, warehouse.stage, CUSTOMER_TABLES, [1])
     job = StagedCustomers(warehouse)
     assert rows_of(job.drain(job.input()), "surrogate_key", "customer_key") == [(1, 2)]
+
+
+def test_more_messages_rewrite_only_their_customers_and_the_keys_that_shift(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(topic, "MAX_PARTS_PER_BATCH", 3)
+    land(tmp_path, PRIOR_CUSTOMER_DIM, [])
+    dimension, records = CustomerDimension(warehouse), []
+
+    def written_for(*customer_ids):
+        before, known = dimension.table.head().number, len(records)
+        for customer_id in customer_ids:
+            row = {"customer_id": customer_id, "customer_inserted_at": "2024-03-01T12:00:00"}
+            row["customer_updated_at"] = f"{2024 + known}-03-01T12:00:00"
+            about = {"source_system": "ecommerce", "entity": CUSTOMER.name, "batch_id": 7}
+            records.append({"record_id": len(records), "payload": json.dumps(row), **about})
+        land(tmp_path, LANDING_FEED, records[known:])
+        result = stream_topic_to_customer_dim(spark, str(tmp_path), warehouse_dir=warehouse.folder)
+        assert_same_rows(result.collect(), dimension_by_hand([], records))
+        return [key for (key,) in rows_of(dimension.table.written_since(before), "customer_key")]
+
+    written_for(*range(0, 200, 2))
+    assert written_for(50, 300) == [50, 300]
+    assert written_for(197) == [197, 198, 300]
+    assert len(written_for(400)) < 5
+    parts = warehouse.stage.of_system("ecommerce").parts([CUSTOMER])
+    assert [part.row_count for part in parts] == [100, 4]
+    assert [(r.customer_rows, r.inserted_rows, r.total_rows) for r in dimension.reports()] == [
+        (104, 103, 103)
+    ]

@@ -10,7 +10,7 @@ from starloom.model.operational import ORDER, ORDER_LINE, TILL_LINE
 from starloom.sources.parquet import ParquetSource
 from starloom.streaming.totals import StoreDayTotals
 from tests.support.compare import assert_meets_specification, rows_of
-from tests.support.faults import dies_before_commit
+from tests.support.faults import dies_before_commit, recorded_writes
 from tests.support.tables import change, land, on_day
 
 
@@ -103,3 +103,12 @@ def test_a_late_order_joins_two_sessions(feed, run):
         (1, on_day(1, 6, 0), on_day(1, 6, 1), 2, 600),
         (1, on_day(1, 9, 50), on_day(1, 11, 30), 5, 950),
     ]
+
+
+def test_a_micro_batch_skips_the_sessions_and_events_before_its_reach(spark, feed, run):
+    for day in (1, 9):
+        land(feed, ORDER, [change(ORDER, day, customer_id=1, order_execution_time=on_day(day))])
+        with recorded_writes(spark) as writes:
+            run("stream_order_sessions")
+    scans = [scan for write in writes for scan in write.scans if "/tables/order_" in scan]
+    assert scans and all("_at,2024-03-09T1" in scan.split("PushedFilters")[1] for scan in scans)

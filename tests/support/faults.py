@@ -1,9 +1,11 @@
-"""Making a job die at a chosen point."""
+"""Making a job die at a chosen point, and watching what it reads and writes."""
 
 from contextlib import contextmanager
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starloom.runtime.files import Folder
 
@@ -26,3 +28,24 @@ def dies_before_commit(place, after=0):
     with patch.object(Folder, "create_text", failing):
         with pytest.raises(Exception, match="simulated crash"):
             yield
+
+
+@contextmanager
+def recorded_writes(spark):
+    """Collect the ``path`` of every Parquet write in the block and the file ``scans`` behind it."""
+    write, writes = DataFrameWriter.parquet, []
+
+    def recording(writer, path, **options):
+        # Plans are described by the settings of the thread's active session.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        plan = writer._df._jdf.queryExecution().sparkPlan().toString()
+        scans = [line for line in plan.splitlines() if "FileScan" in line]
+        writes.append(SimpleNamespace(path=path, scans=scans))
+        write(writer, path, **options)
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    try:
+        with patch.object(DataFrameWriter, "parquet", recording):
+            yield writes
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")

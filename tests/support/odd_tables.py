@@ -10,6 +10,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from starloom.model import operational as tables
+from starloom.model.personal import ERASURE_REQUESTS
 from starloom.model.star import PRIOR_CUSTOMER_DIM
 from starloom.model.tables import BOOLEAN, DATE, DOUBLE, LONG, TEXT, TIMESTAMP
 
@@ -98,6 +99,10 @@ def odd_tables(seed):
     rows = {table: _change_log(rng, table, *sizes) for table, sizes in _SIZES.items()}
     rows[PRIOR_CUSTOMER_DIM] = _prior_dimension(rng)
     rows[tables.LANDING_FEED] = _landing_feed(rng)
+    rows[ERASURE_REQUESTS] = [
+        {"request_id": number, "customer_id": customer_id, "requested_at": datetime(2024, 6, 1)}
+        for number, customer_id in enumerate([None, 1, 1, 2, 6, 9, -3, 21, 9999])
+    ]
     return rows
 
 

@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starloom.model.operational import ADDRESS, CUSTOMER, LANDING_FEED, SOURCE_TABLES
+from starloom.model.personal import ERASURE_REQUESTS
 from starloom.model.star import PRIOR_CUSTOMER_DIM
 from starloom.sources.base import FrameSource
 
-ALL_TABLES = (*SOURCE_TABLES, PRIOR_CUSTOMER_DIM, LANDING_FEED)
+ALL_TABLES = (*SOURCE_TABLES, PRIOR_CUSTOMER_DIM, LANDING_FEED, ERASURE_REQUESTS)
 
 
 def on_day(day, hour=12, minute=0, second=0):
