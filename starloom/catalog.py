@@ -35,6 +35,7 @@ from starloom.analytics.sketches import (
     approx_distinct_buyers,
     approx_price_quantiles,
 )
+from starloom.analytics.stored_ledger import inventory_files_to_ledger
 from starloom.ingest.extract import extract_stage_batch
 from starloom.ingest.instore import ingest_instore_extract
 from starloom.ingest.inventory import ingest_inventory_csv
@@ -43,6 +44,7 @@ from starloom.learning.forecast import demand_forecast
 from starloom.learning.propensity import order_cancellation_scores, repeat_purchase_scores
 from starloom.learning.recommendations import product_recommendations
 from starloom.learning.segments import customer_segments
+from starloom.plans.backfill import warehouse_backfill
 from starloom.plans.customer_dimension import (
     customer_dim_apply_batch,
     customer_dim_full_reload,
@@ -60,14 +62,19 @@ from starloom.plans.customer_preview import (
 )
 from starloom.plans.cycle import cycle_readiness, star_schema_cycle
 from starloom.plans.date_dimension import date_dim_build
+from starloom.plans.erasure import customer_erasure
+from starloom.plans.feeds import feeds_to_star_schema
+from starloom.plans.load_log import transform_load_staged
 from starloom.plans.locations import location_standardize
 from starloom.plans.masking import customer_dim_masked
 from starloom.plans.point_in_time import sales_point_in_time
 from starloom.plans.price_history import product_price_history
 from starloom.plans.product_dimension import product_dim_load
+from starloom.plans.receipts import store_receipts
 from starloom.plans.replica import ecommerce_replica_upsert
 from starloom.plans.sale_lines import sales_harmonize
 from starloom.plans.sales_fact import sales_fact_load
+from starloom.plans.sales_summary import sales_summary_refresh
 from starloom.plans.star_schema import adhoc_star_sql
 from starloom.plans.store_dimension import store_dim_load
 from starloom.quality.copied_values import dq_xref_consistency
@@ -115,6 +122,7 @@ JOBS_BY_AREA = {
         extract_stage_batch,
         ingest_instore_extract,
         ingest_inventory_csv,
+        inventory_files_to_ledger,
     ),
     "Warehouse loads": (
         warehouse_run,
@@ -130,6 +138,8 @@ JOBS_BY_AREA = {
         load_rejects,
         cycle_readiness,
         star_schema_cycle,
+        feeds_to_star_schema,
+        transform_load_staged,
         date_dim_build,
         location_standardize,
         customer_dim_masked,
@@ -141,6 +151,12 @@ JOBS_BY_AREA = {
         sales_fact_load,
         adhoc_star_sql,
         store_dim_load,
+        sales_summary_refresh,
+        store_receipts,
+    ),
+    "Repair and erasure": (
+        warehouse_backfill,
+        customer_erasure,
     ),
     "Continuous jobs": (
         stream_customer_dim,

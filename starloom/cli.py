@@ -55,9 +55,9 @@ def _listing(area: str, jobs: Sequence[Callable]) -> str:
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    hints = get_type_hints(job)
-    for name, default in (job.__kwdefaults__ or {}).items():
-        kind = hints[name]
+    hints, defaults = get_type_hints(job), job.__kwdefaults__ or {}
+    for name in inspect.getfullargspec(job).kwonlyargs:
+        kind, default = hints[name], defaults.get(name)
         if NoneType in get_args(kind):
             (kind,) = (choice for choice in get_args(kind) if choice is not NoneType)
         is_list = get_origin(kind) is Sequence
@@ -66,6 +66,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             f"--{name.replace('_', '-')}",
             type={date: date.fromisoformat, SourceTable: _source_table}.get(item, item),
             nargs="+" if is_list else None,
+            required=name not in defaults,
             default=argparse.SUPPRESS,
             help=None if default is None else _describe_default(default if is_list else [default]),
         )
