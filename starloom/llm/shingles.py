@@ -51,8 +51,9 @@ def shingle_census(docs: DataFrame, shingle_words: int, share: float) -> DataFra
     text_bytes = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(4 * partitions, text_bytes // _TEXT_BYTES_PER_BUCKET)
+    # A task that is run again must form the same chunks, or its tallies and claims would not agree.
     claims = map_partitions(
-        docs,
+        docs.sortWithinPartitions("doc_id"),
         partial(_claim, shingle_words=shingle_words, share=share, buckets=buckets),
         f"bucket long, shingles array<long>, claimants array<long>, {_TALLY_SCHEMA}",
     )
