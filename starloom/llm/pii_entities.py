@@ -83,7 +83,7 @@ _RULES = (
     _Rule("email", r"(?<![\w.%+-])([\w.%+-]{1,64}+@(?:[\w-]{1,63}\.){1,8}\pL{2,24})\b", str.lower),
     _Rule("secret", rf"\b(?:{_SECRET_PREFIXES})([A-Za-z0-9_-]{{16,}}+)"),
     _Rule("secret", rf"""(?i)(?:{_SECRET_NAMES})["']? ?[:=] ?["']([^\s"']{{6,}}+)"""),
-    _Rule("secret", rf"""(?i)(?:{_SECRET_NAMES})["']? ?[:=] ?(?=\S*?[0-9])([^\s"']{{6,}}+)"""),
+    _Rule("secret", rf"""(?i)(?:{_SECRET_NAMES})["']? ?[:=] ?(?=\S{{0,99}}?\d)([^\s"']{{6,}}+)"""),
     _Rule(
         "iban",
         r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b",
