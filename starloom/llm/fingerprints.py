@@ -4,8 +4,9 @@ A fingerprint is an invertible Bloom lookup table of a text's paragraph digests.
 size for any text, and two of them give up their difference if that is small enough. If it is not,
 the pair is sketched again with more cells, so the reported difference is always complete.
 
-A paragraph is a line without the white space around it. Blank lines and the order of paragraphs do
-not count, repeats do. A null text is an empty one, and texts of any length are read whole.
+A paragraph is a line without the white space around it. A long line counts as several, cut at the
+ends of sentences, so that a text without line breaks can be compared too. Blank lines and the order
+of paragraphs do not count, repeats do. A null text is empty. Texts of any length are read whole.
 
 A difference has these fields: the ``removed`` and ``added`` digests, the ``likeness`` (shared
 paragraphs over all paragraphs; 1 for two empty texts) and the ``n_cells`` that it took.
@@ -13,7 +14,7 @@ paragraphs over all paragraphs; 1 for two empty texts) and the ``n_cells`` that
 
 from base64 import b64decode, b64encode
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain
 
@@ -32,16 +33,30 @@ from starloom.runtime.scratch import materialize
 
 FINGERPRINT_CELLS = 32
 
+# A line is cut at its first full stop beyond this length, or at a blank beyond twice as much.
+_PARAGRAPH_CHARS = 200
 _GROWTH = 4
 _CHUNK_BYTES = 8 * 2**20
 _DIFFERENCE = "removed array<long>, added array<long>, likeness double, n_cells long"
 
 
+def paragraphs(text: str | None) -> Iterator[str]:
+    """The paragraphs of a text."""
+    for line in filter(None, map(str.strip, (text or "").split("\n"))):
+        start = 0
+        while True:
+            soonest, latest = start + _PARAGRAPH_CHARS, start + 2 * _PARAGRAPH_CHARS
+            if (blank := line.find(". ", soonest, latest) + 1 or line.find(" ", latest)) < 0:
+                break
+            yield line[start:blank]
+            start = blank + 1
+        yield line[start:]
+
+
 def paragraph_digests(text: str | None) -> list[int]:
     """The unsigned 64-bit digest of each paragraph in turn; each repeat has one of its own."""
-    paragraphs = [line.encode() for line in map(str.strip, (text or "").split("\n")) if line]
     seen, digests = Counter(), []
-    for paragraph in paragraphs:
+    for paragraph in map(str.encode, paragraphs(text)):
         digests.append(xxh3_64_intdigest(paragraph, seen[paragraph]))
         seen[paragraph] += 1
     return digests

@@ -5,6 +5,7 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,6 +46,8 @@ def read_rows(data_dir, name):
 
 def tokenizer_path(name):
     """A file of the folder with the public tokenizers."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to the folder that holds the tokenizers")
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 

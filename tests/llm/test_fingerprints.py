@@ -10,6 +10,7 @@ from starloom.llm.fingerprints import (
     compare_versions,
     fingerprint_documents,
     paragraph_digests,
+    paragraphs,
 )
 from tests.llm.support import (
     LONG_TEXT,
@@ -73,6 +74,14 @@ def test_equal_texts_have_equal_fingerprints_of_one_size(spark):
     assert rows[1][1:] == rows[-4][1:] and rows[-7][1:] == rows[-6][1:] != rows[-3][1:]
 
 
+def test_a_long_line_is_cut_at_full_stops_or_else_at_blanks():
+    sentences = prose(900, "line").split("\n")
+    for line, ending in ((". ".join(sentences) + ".", "."), (" ".join(sentences), "")):
+        parts = list(paragraphs(f"short. line\n\n {line}"))
+        assert parts.pop(0) == "short. line" and " ".join(parts) == line
+        assert all(len(part) < 420 and part.endswith(ending) for part in parts)
+
+
 def test_no_documents(spark):
     nothing = frame(spark, [], VERSIONS)
     assert compare_versions(nothing, ["edited"]).collect() == []
