@@ -13,7 +13,7 @@ from starloom.operators.frames import union_all
 from starloom.sources.base import RowCounts, Source
 from starloom.sources.parquet import ParquetSource
 from starloom.storage.batch_store import EXTRACT, Slot
-from starloom.storage.stage import Stage
+from starloom.storage.stage import Stage, log_late_rows
 from starloom.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -55,9 +55,10 @@ def quarantine_late_rows(
     source: Source, stage: Stage, tables: Sequence[SourceTable], applied: Sequence[int]
 ) -> None:
     """Send to :meth:`Stage.late_rows` what applied batches have gained since their extract."""
-    marks = source.batch_marks(tables) if applied else {}
-    for table in tables if applied else ():
-        _review(source, stage, table, marks, max(applied))
+    if applied:
+        marks = source.batch_marks(tables)
+        for table in tables:
+            _review(source, stage, table, marks, max(applied))
 
 
 def differing_batches(
@@ -116,9 +117,7 @@ def _review(
 
     if closed := [batch_id for batch_id in changed if batch_id <= last_closed]:
         now, then = _now_and_then(source, stage, table, closed)
-        late = quarantine.replace({table: now.subtract(then)}, closed)
-        for (name, batch_id), rows in late.items():
-            logger.warning("batch %d is closed: quarantined %d rows of %s", batch_id, rows, name)
+        log_late_rows(quarantine.replace({table: now.subtract(then)}, closed))
     store.mark({slot: mark for slot, mark in moved.items() if slot.batch_id <= last_closed})
     return [batch_id for batch_id in changed if batch_id > last_closed]
 

@@ -56,7 +56,7 @@ def runnable_batches(source: Source) -> list[int]:
 def transform_runnable(warehouse: Warehouse) -> list[int]:
     """Load the stage's runnable batches into the star schema, check it and return their ids."""
     batch_ids, star = runnable_batches(warehouse.stage), StarSchema(warehouse)
-    star.load(warehouse.stage, batch_ids)
+    star.load_staged(batch_ids)
     star.check_keys()
     return batch_ids
 

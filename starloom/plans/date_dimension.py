@@ -27,7 +27,7 @@ class DateDimension(IncrementalLoad):
             source.read(TILL_LINE, batch_ids).select("store_sales_transaction_date"),
         ]
         days = calendar(union_all(frame.toDF("day") for frame in dates), "day")
-        self.table.upsert(days.join(stored, "date_key", "left_anti"), batch_ids)
+        self.table.upsert(days.join(stored, "date_key", "left_anti"), batch_ids, is_new=F.lit(True))
 
 
 def calendar(rows: DataFrame, date_column: str) -> DataFrame:

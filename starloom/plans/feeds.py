@@ -70,11 +70,12 @@ def feeds_to_star_schema(
 
     A cycle counts as complete once all ingestions have finished, even one that had no rows for it.
     So this job closes every batch that it finds: run it when the systems have ended their cycle.
+    Rows that still come for such a batch are quarantined.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     ingest_all_feeds(ParquetSource(spark, data_dir), warehouse, csv_dir)
     star = StarSchema(warehouse)
-    star.load(warehouse.stage)
+    star.load_staged()
     star.check_keys()
 
     tables = star.tables()

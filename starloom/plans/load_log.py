@@ -36,7 +36,7 @@ def load_staged(warehouse: Warehouse, last_batch_id: int | None = None) -> DataF
     its entries still cover all of it.
     """
     star, stage, log = StarSchema(warehouse), warehouse.stage, warehouse.table(LOAD_LOG)
-    star.load(stage, [])
+    star.load_staged([])
     for batch_id in runnable_batches(stage):
         if last_batch_id is not None and batch_id > last_batch_id:
             break

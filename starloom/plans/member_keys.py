@@ -38,7 +38,8 @@ class KeysOnly(IncrementalLoad):
         (members,), stored = self.inputs, self.read()
         log = source.read(members, batch_ids)
         keys = new_surrogate_keys(log, stored, members.key, after=key_marks(stored).highest_key)
-        self.table.upsert(keys.withColumnRenamed("new_surrogate_key", "surrogate_key"), batch_ids)
+        rows = keys.withColumnRenamed("new_surrogate_key", "surrogate_key")
+        self.table.upsert(rows, batch_ids, is_new=F.lit(True))
 
 
 class MemberKeys:

@@ -56,7 +56,7 @@ class StarSchema:
     """Four dimensions and the sales fact in one warehouse."""
 
     def __init__(self, warehouse: Warehouse):
-        self.spark = warehouse.spark
+        self.spark, self._stage = warehouse.spark, warehouse.stage
         self.customers = CustomerDimension(warehouse)
         self.products = ProductDimension(warehouse)
         self.stores = StoreDimension(warehouse)
@@ -79,6 +79,14 @@ class StarSchema:
         in_parallel(self.spark, *loads)
         self.sales.load(source, batch_ids)
 
+    def load_staged(self, batch_ids: Sequence[int] | None = None) -> None:
+        """:meth:`load` from the stage. What feeds have added to loaded batches is quarantined."""
+        fact, commits = self.sales.table, self._stage.commits()
+        if (seen := fact.head().notes.get("stage")) != commits:
+            self._stage.quarantine_late_feeds(seen or commits, self.loaded_through())
+            fact.note(stage=commits)
+        self.load(self._stage, batch_ids)
+
     def tables(self) -> dict[str, DataFrame]:
         """The stored tables by name."""
         return {load.table.declaration.name: load.read() for load in self.loads}

@@ -2,7 +2,7 @@
 
 import dataclasses
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -16,7 +16,7 @@ from starloom.operators.frames import conform, empty_frame
 from starloom.runtime.files import Folder
 from starloom.runtime.parallel import in_parallel
 from starloom.sources.base import RowCounts
-from starloom.storage import Screen, unscreened
+from starloom.storage import Screen, first_to_merge, unscreened
 from starloom.storage.commit_log import CommitLog
 
 # The origin of rows copied from a source table. A feed delivers under an origin of its own.
@@ -25,6 +25,9 @@ EXTRACT = "extract"
 # One commit in so many lists all that the store holds, so no reader goes back further.
 COMMITS_PER_SNAPSHOT = 16
 
+# Each micro-batch of a stream adds a part. Beyond so many in a slot, the small ones are merged.
+MAX_PARTS_PER_SLOT = 16
+
 
 class Slot(NamedTuple):
     """What one origin has delivered of one table and batch. It is replaced as a whole."""
@@ -184,6 +187,19 @@ class BatchStore:
         """The parts that came or went between two commits."""
         return sorted(set(self.parts(tables, as_of=since)) ^ set(self.parts(tables, as_of=until)))
 
+    def piled_up(self, origin: str) -> list[Part]:
+        """An origin's small parts in slots with too many, for its next delivery to take over."""
+        slots = defaultdict(list)
+        for part in self._contents().parts:
+            if part.origin == origin:
+                slots[part.slot].append(part)
+        crowded = (parts for parts in slots.values() if len(parts) >= MAX_PARTS_PER_SLOT)
+        return [
+            part
+            for parts in crowded
+            for part in parts[first_to_merge([part.row_count for part in parts]) :]
+        ]
+
     def has_files(self, parts: Iterable[Part]) -> bool:
         """Whether the parts can all be read. A retention job may have deleted superseded ones."""
         return all(self._folder.exists(part.folder) for part in parts)

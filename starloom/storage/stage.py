@@ -1,6 +1,7 @@
 """The staging area between the operational systems and the star schema."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from starloom.sources.base import BATCH_SIZES, RowCounts, Source
 from starloom.storage import Screen, unscreened
 from starloom.storage.batch_store import EXTRACT, BatchStore
 
+logger = logging.getLogger(__name__)
+
 
 class Stage(Source):
     """The staged batches. Each system has a store of its own, so they stage independently."""
@@ -31,6 +34,25 @@ class Stage(Source):
         """The quarantine of rows that a system added to a batch, or changed, after its load."""
         return self._late_rows[system]
 
+    def commits(self) -> dict[str, int]:
+        """The newest commit of each system's store."""
+        return {system: store.last_commit() for system, store in self._stores.items()}
+
+    def quarantine_late_feeds(
+        self, since: Mapping[str, int], loaded_through: Mapping[SourceTable, int]
+    ) -> None:
+        """Copy to :meth:`late_rows` what feeds have added to closed batches since some commits."""
+        for table, last_closed in loaded_through.items():
+            store, commit = self._stores[table.system], since[table.system]
+            old, now = (set(store.parts([table], as_of=number)) for number in (commit, None))
+            added = [p for p in now - old if p.origin != EXTRACT and p.batch_id <= last_closed]
+            if batch_ids := sorted({part.batch_id for part in added}):
+                readable = [p for p in old if p.batch_id in batch_ids and store.has_files([p])]
+                known = store.read_parts(table, readable)
+                rows = {table: store.read_parts(table, added).subtract(store.screen(table, known))}
+                late_rows = self._late_rows[table.system]
+                log_late_rows(late_rows.replace(rows, batch_ids, origin=f"fed-after-{commit}"))
+
     def read(self, table: SourceTable, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """Staged rows. A table that was never staged is not passed off as an empty one.
 
@@ -64,3 +86,9 @@ class Stage(Source):
             for (name, batch_id), row_count in self.row_counts(tables).items()
         ]
         return literal_frame(self.spark, sizes, BATCH_SIZES)
+
+
+def log_late_rows(counts: RowCounts) -> None:
+    """Warn of rows that have been quarantined as late."""
+    for (name, batch_id), rows in counts.items():
+        logger.warning("batch %d is closed: quarantined %d rows of %s", batch_id, rows, name)

@@ -1,7 +1,5 @@
 """Continuous ingestion of the web shop's change messages into the stage."""
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +20,7 @@ from starloom.runtime.parallel import in_parallel
 from starloom.runtime.scratch import materialize
 from starloom.sources.json_messages import parse_json_messages
 from starloom.sources.parquet import ParquetSource
-from starloom.storage import first_to_merge
-from starloom.storage.batch_store import Part
+from starloom.storage.batch_store import Slot
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.job import ContinuousJob
 
@@ -32,9 +29,6 @@ STAGED, DUPLICATE, REJECTED = "staged", "duplicate", "rejected"
 # The origin under which messages are staged.
 TOPIC = "topic"
 
-# Each micro-batch adds files to a staged batch. Beyond so many sets, the small ones are merged.
-MAX_PARTS_PER_BATCH = 16
-
 MESSAGE_LOG = StoredTable(
     "ecommerce_messages",
     columns(
@@ -112,31 +106,22 @@ class TopicIngestion(ContinuousJob):
         if self._stage.progress() >= epoch:
             return
         displaced = firsts.where("displaced IS NOT NULL").select("entity", "displaced.batch_id")
-        taken_over = self._parts_to_rewrite({tuple(row) for row in displaced.distinct().collect()})
+        slots = {Slot(*row, TOPIC) for row in displaced.distinct().collect()}
+        rewritten = (part for part in self._stage.parts(ECOMMERCE_TABLES) if part.slot in slots)
+        taken_over = sorted({*rewritten, *self._stage.piled_up(TOPIC)})
         rows = {}
         for table in ECOMMERCE_TABLES:
             kept = self._stage.read_parts(table, taken_over)
             rows[table] = upsert(kept, _rows_of(firsts, table), [table.key, table.updated_at])
         self._stage.publish(self._stage.write(rows, TOPIC), taken_over, progress=epoch)
 
-    def _parts_to_rewrite(self, with_displaced: set[tuple[str, int]]) -> list[Part]:
-        """All messages staged for those tables and batches, and small parts that have piled up."""
-        by_batch, chosen = defaultdict(list), []
-        for part in self._stage.parts(ECOMMERCE_TABLES):
-            if part.origin == TOPIC:
-                by_batch[part.table, part.batch_id].append(part)
-        for batch, parts in by_batch.items():
-            if batch in with_displaced:
-                chosen += parts
-            elif len(parts) >= MAX_PARTS_PER_BATCH:
-                chosen += parts[first_to_merge([part.row_count for part in parts]) :]
-        return chosen
-
     def _deliver_to_quarantine(self, rejected: DataFrame, epoch: int) -> None:
         if self._quarantine.progress() < epoch:
+            taken_over = self._quarantine.piled_up(TOPIC)
             rows = rejected.select(*REJECTED_MESSAGES.schema.names).distinct()
+            rows = rows.union(self._quarantine.read_parts(REJECTED_MESSAGES, taken_over))
             delivery = self._quarantine.write({REJECTED_MESSAGES: rows}, TOPIC)
-            self._quarantine.publish(delivery, progress=epoch)
+            self._quarantine.publish(delivery, taken_over, progress=epoch)
 
 
 def ingest_ecommerce_topic(

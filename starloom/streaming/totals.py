@@ -102,9 +102,15 @@ class CorrectableTotals(ContinuousJob):
             displaced = winners.where("displaced IS NOT NULL").select("displaced.*")
             withdrawn = displaced.withColumn("sign", F.lit(-1))
             changes = self._changes(added.unionByName(withdrawn), rows)
-            both = union_all([self._totals.read_matching(changes), changes])
-            merged = both.groupBy(*self._totals.key).agg(*self._measures())
-            self._totals.upsert(merged, progress=epoch, remove=self._is_void())
+            stored = self._totals.read_matching(changes).withColumn("is_stored", F.lit(True))
+            merged = (
+                union_all([stored, changes])
+                .groupBy(*self._totals.key)
+                .agg(*self._measures(), F.max("is_stored").alias("is_stored"))
+            )
+            self._totals.upsert(
+                merged, progress=epoch, remove=self._is_void(), is_new=F.isnull("is_stored")
+            )
         self._items.upsert(winners, progress=epoch, is_new=F.isnull("displaced"))
 
     @abstractmethod

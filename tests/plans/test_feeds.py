@@ -2,11 +2,7 @@
 
 import pytest
 
-from starloom.model.operational import (
-    LANDING_FEED,
-    ORDER_LINE,
-    SOURCE_TABLES,
-)
+from starloom.model.operational import CUSTOMER, LANDING_FEED, ORDER_LINE, SOURCE_TABLES
 from starloom.plans.cycle import stage_all_systems
 from starloom.plans.feeds import feeds_to_star_schema
 from starloom.plans.load_log import load_staged, transform_load_staged
@@ -14,10 +10,10 @@ from starloom.plans.star_schema import StarSchema
 from starloom.streaming.topic import ingest_ecommerce_topic
 from tests.plans.test_cycle import SPECIFICATIONS
 from tests.support import by_hand
-from tests.support.compare import assert_same_rows, run_sql, sql_rows
+from tests.support.compare import assert_same_rows, rows_of, run_sql, sql_rows
 from tests.support.faults import dies_before_commit
 from tests.support.odd_tables import BATCH_IDS
-from tests.support.tables import read_table, write_tables
+from tests.support.tables import account, frame, read_table, write_tables
 
 FACT_WITH_DIMENSIONS = """
 SELECT f.*, c.email, c.shipping_zip, p.category, s.state, d.week_start
@@ -90,3 +86,13 @@ def test_the_log_of_a_load_in_steps_with_a_crash(spark, warehouse, odd_source, o
 @pytest.mark.parametrize("job", [feeds_to_star_schema, transform_load_staged])
 def test_empty_tables(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
+
+
+def test_a_message_for_a_loaded_batch_is_quarantined(spark, warehouse):
+    store, star = warehouse.stage.of_system(CUSTOMER.system), StarSchema(warehouse)
+    for keys in ([1], [1, 2], [1, 2]):
+        store.replace({CUSTOMER: frame(spark, CUSTOMER, [*map(account, keys)])}, [1], "feed")
+        star.load_staged()
+    assert rows_of(star.customers.read(), "customer_key") == [(1,)]
+    late = warehouse.stage.late_rows(CUSTOMER.system).read(CUSTOMER)
+    assert rows_of(late, "customer_id") == [(2,)]

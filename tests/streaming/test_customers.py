@@ -9,7 +9,7 @@ from starloom.model.operational import ADDRESS, CUSTOMER, LANDING_FEED
 from starloom.model.star import PRIOR_CUSTOMER_DIM
 from starloom.plans.customer_dimension import CustomerDimension
 from starloom.plans.customer_rules import CUSTOMER_TABLES
-from starloom.streaming import topic
+from starloom.storage import batch_store
 from starloom.streaming.customers import StagedCustomers, stream_topic_to_customer_dim
 from starloom.streaming.topic import REJECTED_MESSAGES, ingest_ecommerce_topic
 from tests.support import by_hand
@@ -100,7 +100,7 @@ def test_a_superseded_delivery_is_not_applied(spark, warehouse):
 def test_more_messages_rewrite_only_their_customers_and_the_keys_that_shift(
     spark, warehouse, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(topic, "MAX_PARTS_PER_BATCH", 3)
+    monkeypatch.setattr(batch_store, "MAX_PARTS_PER_SLOT", 3)
     land(tmp_path, PRIOR_CUSTOMER_DIM, [])
     dimension, records = CustomerDimension(warehouse), []
 
