@@ -3,12 +3,13 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from itertools import chain
 from types import NoneType
 from typing import get_args, get_origin, get_type_hints
 
-from starloom.catalog import JOBS, JOBS_BY_AREA
+from starloom.catalog import JOBS_BY_AREA
 from starloom.model.operational import SOURCE_TABLES
 from starloom.model.tables import SourceTable
 from starloom.runtime.session import build_session
@@ -19,30 +20,37 @@ _DATA_DIR_HELP = (
 )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs_by_area: Mapping[str, Sequence[Callable]] = JOBS_BY_AREA,
+    program: str = "starloom",
+) -> None:
     """Run the job that the command line names, and write or show its result."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs_by_area, program).parse_args(arguments))
     name, data_dir, output = options.pop("job"), options.pop("data_dir"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
 
-    result = JOBS[name](build_session(f"starloom {name}"), data_dir, **options)
+    result = options.pop("run")(build_session(f"starloom {name}"), data_dir, **options)
     if output:
         result.write.parquet(output)
     else:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(
+    jobs_by_area: Mapping[str, Sequence[Callable]], program: str
+) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
-        prog="starloom",
-        description="Run a warehouse job. 'starloom JOB --help' shows its options.",
-        epilog="\n\n".join(_listing(area, jobs) for area, jobs in JOBS_BY_AREA.items()),
+        prog=program,
+        description=f"Run a job. '{program} JOB --help' shows its options.",
+        epilog="\n\n".join(_listing(area, jobs) for area, jobs in jobs_by_area.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, description=inspect.getdoc(job))
+    for job in chain.from_iterable(jobs_by_area.values()):
+        command = commands.add_parser(job.__name__, description=inspect.getdoc(job))
+        command.set_defaults(run=job)
         command.add_argument("data_dir", help=_DATA_DIR_HELP)
         command.add_argument("--output", help="new folder for the result; without it, a preview")
         _add_job_options(command, job)
