@@ -7,6 +7,7 @@ texts and repeated rows is stated in :mod:`starloom.llm.stages`.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.cli import main
 from starloom.llm import stages
 from starloom.llm.corpus import read_table
 from starloom.llm.queries import packing_layout
@@ -58,3 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark) as keep:
             docs = keep(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs_by_area={"Pipeline": (run,)}, program="corpus_pipeline.py")
