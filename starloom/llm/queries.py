@@ -14,9 +14,10 @@ from starloom.llm.language_model import train_language_model
 from starloom.llm.line_dedup import remove_repeated_lines
 from starloom.llm.packing import pack_best_fit
 from starloom.llm.pii import replace_personal_data
-from starloom.llm.token_counts import Vocabulary, count_tokens
+from starloom.llm.token_counts import count_tokens
 from starloom.llm.token_pieces import token_pieces
 from starloom.llm.toxicity import score_toxicity, train_toxicity_model
+from starloom.llm.unigram import Vocabulary
 from starloom.runtime.secret import masking_secret
 
 SEQUENCE_TOKENS = 4096

@@ -1,119 +1,28 @@
-"""Token counts under a unigram model, with the Viterbi recursion shared between words.
+"""Token counts under a unigram model.
 
-The best segmentation of a prefix does not depend on what follows it. Distinct pre-tokens therefore
-go into a trie whose nodes hold their prefix's forward score and token count. A prefix is scored
-once however many words begin with it, and a word's count is read from its terminal node. Each task
-grows its own trie, so nothing is shuffled and frequent words cannot skew anything.
+Each task reduces a chunk of its documents to their distinct pre-tokens, segments those through one
+trie, and adds the terminal counts up per document. Nothing is shuffled, so neither frequent words
+nor a growing vocabulary can burden any one task.
 """
 
-import math
-from array import array
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
-from functools import cached_property
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from sentencepiece import SentencePieceProcessor
 
 from starloom.llm.corpus import texts_of
-from starloom.llm.tasks import Columns, map_partitions
+from starloom.llm.tasks import Columns, map_chunks
+from starloom.llm.unigram import Vocabulary, segment
 
 WORD_START = "▁"
 
-_CHUNK_BYTES = 8 * 2**20
-# As in SentencePiece, an unknown character scores this much below the rarest piece.
-_UNKNOWN_PENALTY = 10
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The log probability of each piece, and whether unknown characters are spelt in bytes."""
-
-    scores: Mapping[str, float]
-    byte_fallback: bool = False
-
-    @classmethod
-    def from_sentencepiece(cls, path: str) -> "Vocabulary":
-        """The pieces of a SentencePiece model file.
-
-        A unigram model brings its probabilities. A BPE model has only ranks, which are turned into
-        probabilities by Zipf's law; its counts are then near, not equal, to those of its merges.
-        """
-        model = SentencePieceProcessor(model_file=path)
-        special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
-        ids = [i for i in range(len(model)) if not any(test(i) for test in special)]
-        scores = np.array(model.get_score(ids))
-        if np.all(scores == np.round(scores)):
-            shares = 1 / np.arange(1, len(ids) + 1)
-            scores = np.log(shares / shares.sum())
-        has_bytes = any(map(model.is_byte, range(len(model))))
-        return cls(dict(zip(model.id_to_piece(ids), scores.tolist(), strict=True)), has_bytes)
-
-    @cached_property
-    def unknown_score(self) -> float:
-        """The score of a character that is no piece."""
-        return min(self.scores.values(), default=0.0) - _UNKNOWN_PENALTY
-
-    @cached_property
-    def endings(self) -> dict[str, float]:
-        """The pieces' scores, and minus infinity for every other string that ends a piece."""
-        tails = (piece[start:] for piece in self.scores for start in range(1, len(piece)))
-        return dict.fromkeys(tails, -math.inf) | dict(self.scores)
-
-
-class PrefixTrie:
-    """Pre-tokens by character. Per node: the best score of its prefix, and its number of tokens."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-        self._children: dict[int, int] = {}
-        self._scores, self._counts = array("d", [0]), array("q", [0])
-
-    def __len__(self) -> int:
-        return len(self._children)
-
-    def insert(self, pretoken: str) -> tuple[int, float]:
-        """Add a pre-token, scoring only its new prefixes, and return its token count and score."""
-        children, node, path = self._children, 0, [0]
-        for code in map(ord, pretoken):
-            edge = code << 32 | node
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = self._add_node(pretoken, path)
-            path.append(node)
-        return self._counts[node], self._scores[node]
-
-    def _add_node(self, pretoken: str, path: list[int]) -> int:
-        """Score the prefix one longer than the path, by each piece that it could end with."""
-        vocabulary, scores, end = self._vocabulary, self._scores, len(path)
-        endings, char = vocabulary.endings, pretoken[end - 1]
-        origin, tokens, piece_score = path[-1], 1, vocabulary.scores.get(char)
-        if piece_score is None:
-            piece_score = vocabulary.unknown_score
-            tokens = len(char.encode()) if vocabulary.byte_fallback else 1
-        best = scores[origin] + piece_score
-        for start in range(end - 2, -1, -1):
-            piece_score = endings.get(pretoken[start:end])
-            if piece_score is None:
-                break
-            if (score := scores[path[start]] + piece_score) >= best:
-                best, origin, tokens = score, path[start], 1
-        scores.append(best)
-        self._counts.append(self._counts[origin] + tokens)
-        return len(scores) - 1
-
 
-def count_tokens(
-    docs: DataFrame, vocabulary: Vocabulary, *, max_trie_nodes: int = 1_000_000
-) -> DataFrame:
+def count_tokens(docs: DataFrame, vocabulary: Vocabulary, *, chunk_bytes: int = 2**23) -> DataFrame:
     """Per ``doc_id``: ``n_pretokens``, and ``n_tokens`` and ``log_probability`` of the best split.
 
     A pre-token is a run of characters between white space, behind the word-start mark. Of splits
-    that tie, the one with the longer last piece counts. A task begins a new trie when its own has
-    ``max_trie_nodes`` nodes, which bounds memory and has no effect on the result.
+    that tie, the one with the longer last piece counts. One trie serves ``chunk_bytes`` of text,
+    which bounds memory and has no effect on the result.
 
     A null or blank text has no tokens, and texts of any length are read whole. Rows without
     ``doc_id`` are left out, a repeated id counts once, other columns are ignored, and no rows give
@@ -121,19 +30,15 @@ def count_tokens(
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        trie = PrefixTrie(shared.value)
-        for chunk in chunks:
-            words = pc.utf8_split_whitespace(chunk["text"].fill_null(""))
-            coded = words.flatten().dictionary_encode()
-            terminals = []
-            for word in coded.dictionary.to_numpy(zero_copy_only=False):
-                if len(trie) >= max_trie_nodes:
-                    trie = PrefixTrie(shared.value)
-                terminals += (1, *trie.insert(WORD_START + word)) if word else (0, 0, 0)
-            rows, codes = pc.list_parent_indices(words).to_numpy(), coded.indices.to_numpy()
-            columns = np.array(terminals, float).reshape(-1, 3).T
-            yield chunk["doc_id"], *[np.bincount(rows, of[codes], len(chunk)) for of in columns]
+    def count(chunk: pa.RecordBatch) -> Columns:
+        words = pc.utf8_split_whitespace(chunk["text"].fill_null(""))
+        coded = words.flatten().dictionary_encode()
+        pretokens = pc.binary_join_element_wise(WORD_START, coded.dictionary, "")
+        # Splitting leaves an empty string where a text begins or ends with white space.
+        is_word = pc.binary_length(coded.dictionary).to_numpy() > 0
+        figures = [is_word * of_word for of_word in (1.0, *segment(pretokens, shared.value))]
+        rows, codes = pc.list_parent_indices(words).to_numpy(), coded.indices.to_numpy()
+        return chunk["doc_id"], *[np.bincount(rows, of[codes], len(chunk)) for of in figures]
 
     schema = "doc_id long, n_pretokens long, n_tokens long, log_probability double"
-    return map_partitions(texts_of(docs), count, schema, _CHUNK_BYTES)
+    return map_chunks(texts_of(docs), count, schema, chunk_bytes)

@@ -1,12 +1,15 @@
 """The shared trie gives the counts of segmenting every word by itself."""
 
 import random
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from tokenizers.models import Unigram
 
 from starloom.llm.queries import COUNTING_VOCABULARY, document_token_counts
-from starloom.llm.token_counts import WORD_START, PrefixTrie, Vocabulary, count_tokens
+from starloom.llm.token_counts import WORD_START, count_tokens
+from starloom.llm.unigram import TrieLevel, Vocabulary, segment
 from tests.llm.support import ODD_TEXTS, by_id, frame, odd_documents, read_rows, tokenizer_path
 
 
@@ -36,23 +39,23 @@ def test_the_best_of_all_splits_is_found():
     draw = random.Random(7)
     pieces = {*"abc", *("".join(draw.choices("abc", k=draw.randint(2, 5))) for _ in range(40))}
     scores = {piece: -draw.uniform(1, 9) for piece in sorted(pieces)}
-    trie = PrefixTrie(Vocabulary(scores))
-    for word in ("".join(draw.choices("abc", k=draw.randint(1, 10))) for _ in range(400)):
+    words = ["".join(draw.choices("abc", k=draw.randint(1, 10))) for _ in range(400)]
+    for word, *found in zip(words, *segment(pa.array(words), Vocabulary(scores))):
         best = max(every_split(word, scores), key=lambda split: sum(map(scores.get, split)))
-        assert trie.insert(word) == (len(best), pytest.approx(sum(map(scores.get, best))))
+        assert found == [len(best), pytest.approx(sum(map(scores.get, best)))]
 
 
 def test_prefixes_are_shared_ties_go_to_the_longer_piece_and_unknowns_to_bytes():
-    scores = {"a": -1.0, "b": -1.0, "ab": -2.0}
-    trie = PrefixTrie(Vocabulary(scores, byte_fallback=True))
-    assert [trie.insert(word)[0] for word in ("aba", "ab", "abb", "ab€")] == [2, 1, 2, 4]
-    assert len(trie) == 5
-    assert PrefixTrie(Vocabulary(scores)).insert("ab€") == (2, -14)
+    scores, words = {"a": -1.0, "b": -1.0, "ab": -2.0}, pa.array(["aba", "ab", "abb", "ab€"])
+    with patch.object(TrieLevel, "descend", autospec=True, side_effect=TrieLevel.descend) as levels:
+        assert segment(words, Vocabulary(scores, byte_fallback=True))[0].tolist() == [2, 1, 2, 4]
+    assert [len(call.args[1]) for call in levels.call_args_list] == [1, 1, 3]
+    assert segment(words[3:], Vocabulary(scores)) == (2, -14)
 
 
-@pytest.mark.parametrize("max_trie_nodes", [50, 10**6])
-def test_odd_rows_with_a_trie_of_any_size(spark, vocabulary, count_by_library, max_trie_nodes):
-    rows = by_id(count_tokens(odd_documents(spark, {}), vocabulary, max_trie_nodes=max_trie_nodes))
+@pytest.mark.parametrize("chunk_bytes", [50, 10**7])
+def test_odd_rows_with_a_trie_of_any_size(spark, vocabulary, count_by_library, chunk_bytes):
+    rows = by_id(count_tokens(odd_documents(spark, {}), vocabulary, chunk_bytes=chunk_bytes))
     assert {key: row[1:3] for key, row in rows.items()} == {
         key: (len((text or "").split()), count_by_library(text)) for key, text in ODD_TEXTS.items()
     }
