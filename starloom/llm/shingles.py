@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.corpus import DIGEST
 from starloom.llm.tasks import Columns, map_chunks, map_groups, map_partitions
-from starloom.llm.words import BETWEEN_BLANKS, Ragged, hash_ngrams, hash_words
+from starloom.llm.words import BETWEEN_BLANKS, Ragged, hash_ngrams, hash_words, mix
 
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
 _TALLY = ("doc_id", "n_private", "n_shingles", *DIGEST)
@@ -80,7 +80,8 @@ def _claim(
         digests = b"".join(xxhash.xxh3_128_digest(sets[row]) for row in range(len(sets)))
         halves = np.frombuffer(digests, np.int64).reshape(-1, 2).T.copy()
         claimed = np.bincount(rows[alone], minlength=len(ids))
-        yield ids % buckets, *[pa.nulls(len(ids))] * 2, ids, claimed, sets.sizes, *halves
+        anywhere = mix(ids.view(np.uint64)) % buckets
+        yield anywhere, *[pa.nulls(len(ids))] * 2, ids, claimed, sets.sizes, *halves
 
         shingles = examined.values[order[first]]
         claimants = pa.array(ids[rows[first]], mask=~alone[first])
