@@ -106,7 +106,10 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     ids = materialize(docs.select("doc_id").join(verdicts, "doc_id", "left"))
 
     def draw(candidates: DataFrame, confirmed: bool) -> DataFrame:
-        drawn = candidates.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+        # Without the filter, every partition would send a full sample to the task that draws.
+        lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+        odds = 2 * max_examples / max(candidates.count(), 1)
+        drawn = candidates.where(lot <= odds).orderBy(lot, "doc_id").limit(max_examples)
         return drawn.withColumn("confirmed", F.lit(confirmed))
 
     def sign(chunk: pa.RecordBatch) -> Columns:
