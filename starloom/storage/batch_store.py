@@ -220,6 +220,11 @@ class BatchStore:
         """The number of the newest commit, 0 if there is none."""
         return self._log.last_number()
 
+    def last_delivery(self) -> int:
+        """The number of the newest commit that published a delivery, 0 if there is none."""
+        number = self.last_commit()
+        return self._log.read(number)["last_delivery"] if number else 0
+
     def progress(self) -> int:
         """The last micro-batch that a stream delivered, -1 if none did."""
         number = self.last_commit()
@@ -248,7 +253,9 @@ class BatchStore:
         record = added.as_record(dropped)
         if number % COMMITS_PER_SNAPSHOT == 0:
             record = self._contents(number - 1).after(record).as_record()
-        self._log.write(number, {**record, "progress": max(progress, self.progress())})
+        record["progress"] = max(progress, self.progress())
+        record["last_delivery"] = number if added.tables else self.last_delivery()
+        self._log.write(number, record)
 
     def _contents(self, as_of: int | None = None) -> "_Contents":
         last = self.last_commit() if as_of is None else as_of

@@ -35,8 +35,8 @@ class Stage(Source):
         return self._late_rows[system]
 
     def commits(self) -> dict[str, int]:
-        """The newest commit of each system's store."""
-        return {system: store.last_commit() for system, store in self._stores.items()}
+        """The commit of each system's newest delivery."""
+        return {system: store.last_delivery() for system, store in self._stores.items()}
 
     def quarantine_late_feeds(
         self, since: Mapping[str, int], loaded_through: Mapping[SourceTable, int]
