@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code inside Spark tasks, on chunks of text of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
@@ -20,6 +21,10 @@ from starloom.runtime.scratch import shared_folder
 
 CHUNK_BYTES = 2 * 2**20
 
+# The executor and its Python worker each hold a whole Arrow batch, outside the heap. Spark's
+# default is far more than a chunk needs, so it is lowered unless the session has chosen a size.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 * 2**20
+
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 
@@ -46,8 +51,11 @@ def map_partitions(
     layout = _prepare(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Arrow and NumPy reuse each other's memory if they share one allocator.
+        pa.set_memory_pool(pa.system_memory_pool())
         for columns in task(_chunks(batches, chunk_bytes)):
             yield pa.record_batch(list(columns), schema=layout)
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -76,7 +84,10 @@ def _chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.
 
 
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
-    _ship_library(rows.sparkSession.sparkContext)
+    spark = rows.sparkSession
+    _ship_library(spark.sparkContext)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
@@ -91,6 +102,6 @@ def _ship_library(context: SparkContext) -> None:
         for source in package.rglob("*.py"):
             files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     spark = SparkSession.active()
-    folder, name = TemporaryFolder(spark, shared_folder(spark)), "starloom-sources.zip"
+    folder, name = TemporaryFolder(spark, shared_folder(spark)), f"starloom-{uuid.uuid4().hex}.zip"
     folder.create(name, archive.getvalue())
     context.addPyFile(folder.qualified_url(name))
