@@ -9,16 +9,17 @@ so they are filtered as one group and only then expanded and verified (Bouros, G
    out the documents whose whole prefix is such, usually most, and collapses equal sets.
 2. The other sets are reduced to their shared shingles, in order, and grouped by prefix and size.
 3. Each group joins the cluster of its busiest prefix shingle. A crowd of near copies so becomes a
-   few clusters, and the join on prefix shingles pairs clusters, not the members of the crowd.
-4. Clusters are cut into blocks of bounded size. A task takes two blocks, a tile, filters its group
-   pairs, verifies their members, and reports a spanning forest and counts in place of pairs.
+   few clusters, and the join on prefix shingles pairs a group with clusters, not with the crowd.
+4. The groups by which two clusters meet are cut into blocks of bounded size. A task takes a block
+   of each, a tile, filters its group pairs, verifies their members, and reports a spanning forest
+   and counts in place of pairs.
 5. The forests are merged into connected components.
 """
 
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import DIGEST, digest, only_documents, texts_of
@@ -34,6 +35,9 @@ _CENSUS_MARGIN = 1.6
 # In a block, a set counts once more for each so many shingles.
 _SHINGLES_PER_PLACE = 256
 _PLACES_PER_GROUP_SHARD = 64
+# With up to so many blocks on one side, verifying all tiles costs less than a second pass would.
+_FEW_BLOCKS = 8
+_SIZES_FIT = "smallest_listed <= largest_partner AND n_shingles <= largest_wanted"
 
 
 def jaccard_join(
@@ -68,9 +72,10 @@ def jaccard_join(
         sets = materialize(_linkable_sets(census, threshold))
         shingles = shingle_rows(only_documents(docs, sets), shingle_words)
         profiles = materialize(_profiles(sets, shingles, threshold))
-        members, neighbours = _clusters(profiles.where("doc_id = node"), threshold)
+        nodes = _grouped_nodes(profiles, threshold)
+        members = materialize(_members(nodes, threshold))
 
-        verify = partial(_verify, neighbours=neighbours, threshold=threshold, size=block_size)
+        verify = partial(_verify, nodes=nodes, threshold=threshold, size=block_size)
         forests = verify(members) if count_links else _connect(members, verify, block_size)
         result = _per_document(census, sets, profiles, forests)
         return keep(result if count_links else result.drop("n_links"))
@@ -93,8 +98,9 @@ def _linkable_sets(census: DataFrame, threshold: Threshold) -> DataFrame:
 def _profiles(sets: DataFrame, shingles: DataFrame, threshold: Threshold) -> DataFrame:
     """Each set's ``shared`` shingles from rare to frequent, and the ``node`` that stands for it.
 
-    Sets that link to each other and differ only in private shingles, such as a form with a serial
-    number, relate alike to all others. They share one node of ``n_documents`` documents.
+    Sets of one size that differ only in private shingles, such as a form with a serial number,
+    relate alike to all others. They share one node of ``n_documents`` documents. A set ``is_close``
+    if it shares enough to link with one of its own size. Of two linked sets, at least one is.
     """
     frequencies = shingles.groupBy("shingle").count().where("count > 1")
     ordered = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
@@ -106,39 +112,39 @@ def _profiles(sets: DataFrame, shingles: DataFrame, threshold: Threshold) -> Dat
         .join(sets.drop(*DIGEST), "doc_id")
     )
     size, n_shared = F.col("n_shingles"), F.size("shared").cast("long")
-    apart = F.when(~threshold.is_met(n_shared, size, size), F.col("doc_id"))
+    is_close = threshold.is_met(n_shared, size, size).alias("is_close")
     profiles = profiles.where(size - n_shared < _prefix_length(threshold))
-    profiles = profiles.select("*", *digest(size, n_shared, "shared", apart))
+    profiles = profiles.select("*", is_close, *digest(size, "shared"))
     nodes = profiles.groupBy(*DIGEST).agg(
         F.min("doc_id").alias("node"), F.sum("n_copies").alias("n_documents")
     )
     return lookup(profiles, nodes, DIGEST).drop(*DIGEST, "n_copies")
 
 
-def _clusters(nodes: DataFrame, threshold: Threshold) -> tuple[DataFrame, DataFrame]:
-    """The nodes with their group and its ``anchor`` shingle, and the anchors that may link."""
+def _grouped_nodes(profiles: DataFrame, threshold: Threshold) -> DataFrame:
+    """One row per node, with the shared part of its ``prefix`` and its ``group_id``."""
     n_private = F.col("n_shingles") - F.size("shared")
     prefix = F.slice("shared", 1, (_prefix_length(threshold) - n_private).cast("int"))
-    nodes = nodes.withColumn("prefix", prefix).withColumns(
-        {
-            "group_id": F.xxhash64("n_shingles", "prefix"),
-            "places": 1 + F.size("shared") / _SHINGLES_PER_PLACE,
-        }
-    )
+    nodes = profiles.where("doc_id = node").drop("doc_id").withColumn("prefix", prefix)
+    return nodes.withColumn("group_id", F.xxhash64("n_shingles", "prefix"))
+
+
+def _members(nodes: DataFrame, threshold: Threshold) -> DataFrame:
+    """Without their sets, the nodes that may link: their ``anchor`` and the anchors they meet."""
+    places = (1 + F.size("shared") / _SHINGLES_PER_PLACE).alias("places")
     groups = nodes.groupBy(
         "group_id", "n_shingles", "prefix", F.size("shared").cast("long").alias("n_shared")
-    ).agg(F.count("*").alias("n_members"), F.sum("places").alias("group_places"))
-    anchored = materialize(_anchored(groups, threshold))
+    ).agg(F.count("*").alias("n_members"), F.sum(places).alias("group_places"))
+    groups = _with_neighbours(materialize(_anchored(groups, threshold)))
 
     # A group stays in one block if it can, and is dealt over several if it is large.
     shards = F.ceil(F.col("group_places") / _PLACES_PER_GROUP_SHARD)
-    members = lookup(nodes, anchored.drop("entries"), "group_id", "inner").withColumns(
-        {
-            "shard": F.xxhash64("group_id", F.pmod(F.xxhash64("node"), shards)),
-            "component": F.lit(None).cast("long"),
-        }
+    narrow = nodes.select("node", "is_close", "group_id", places)
+    return lookup(narrow, groups, "group_id", "inner").select(
+        *("node", "is_close", "places", "anchor", "neighbours"),
+        F.xxhash64("group_id", F.pmod(F.xxhash64("node"), shards)).alias("shard"),
+        F.lit(None).cast("long").alias("component"),
     )
-    return members, _neighbours(anchored)
 
 
 def _anchored(groups: DataFrame, threshold: Threshold) -> DataFrame:
@@ -159,9 +165,8 @@ def _anchored(groups: DataFrame, threshold: Threshold) -> DataFrame:
         F.min("n_shingles").alias("smallest_listed"),
         F.max("largest_partner").alias("largest_wanted"),
     )
-    fits = F.expr("smallest_listed <= largest_partner AND n_shingles <= largest_wanted")
     return (
-        lookup(entries, lists.where("listed > 1"), "shingle", "inner", fits)
+        lookup(entries, lists.where("listed > 1"), "shingle", "inner", F.expr(_SIZES_FIT))
         .groupBy("group_id")
         .agg(
             F.max(F.struct("listed", "shingle"))["shingle"].alias("anchor"),
@@ -171,78 +176,90 @@ def _anchored(groups: DataFrame, threshold: Threshold) -> DataFrame:
     )
 
 
-def _neighbours(anchored: DataFrame) -> DataFrame:
-    """The pairs of ``anchor`` and ``other_anchor``, both ways, whose groups' prefixes meet."""
-    entries = (
-        anchored.select("anchor", F.inline("entries"))
-        .groupBy("shingle", "anchor")
-        .agg(F.min("n_shingles").alias("size"), F.max("largest_partner").alias("limit"))
+def _with_neighbours(anchored: DataFrame) -> DataFrame:
+    """In place of a group's entries, the anchors of the clusters that have a fitting one."""
+    entries = anchored.select("*", F.inline("entries")).drop("entries")
+    clusters = entries.groupBy("shingle", F.col("anchor").alias("neighbour")).agg(
+        F.min("n_shingles").alias("smallest_listed"),
+        F.max("largest_partner").alias("largest_wanted"),
+    )
+    return (
+        lookup(entries, clusters, "shingle", "inner", F.expr(_SIZES_FIT))
+        .groupBy("group_id", "anchor", "group_places")
+        .agg(F.collect_set("neighbour").alias("neighbours"))
     )
-    others = entries.toDF("shingle", "other_anchor", "other_size", "other_limit")
-    fits = (F.col("size") <= F.col("other_limit")) & (F.col("other_size") <= F.col("limit"))
-    return entries.join(others, "shingle").where(fits).select("anchor", "other_anchor").distinct()
 
 
 def _verify(
-    members: DataFrame, neighbours: DataFrame, threshold: Threshold, size: int, star: bool = False
+    members: DataFrame, nodes: DataFrame, threshold: Threshold, size: int, star: bool = False
 ) -> DataFrame:
-    """Verify the tiles of neighbouring clusters, except within a known ``component``.
+    """Send the members' sets to their tiles and verify these."""
+    tiles = lookup(_tiles(members, size, star), nodes, "node", "inner")
+    verify = partial(verify_tile, threshold=threshold)
+    return materialize(map_groups(tiles, ["a", "b"], verify, TILE_RESULT))
 
-    With ``star``, only the tiles that hold the first block of a cluster are verified.
+
+def _tiles(members: DataFrame, size: int, star: bool) -> DataFrame:
+    """Each ``node`` with its ``block`` in each tile, which is named by its blocks ``a`` and ``b``.
+
+    Members of a known ``component`` need no tiles with each other, nor do those that are not close,
+    so both form clusters of their own. With ``star``, two sides of many blocks meet only in the
+    tiles that hold a first block.
     """
-    members = members.withColumn("cluster", F.struct("anchor", "component"))
-    clusters = materialize(
-        members.groupBy("anchor", "cluster").agg(
-            F.ceil(F.sum("places") / size).alias("n_blocks"), F.count("*").alias("n_members")
-        )
+    members = members.withColumn("cluster", F.struct("anchor", "is_close", "component"))
+    clusters = members.selectExpr("anchor AS neighbour", "cluster AS other").distinct()
+    facing = members.withColumn("neighbour", F.explode("neighbours"))
+    unsettled = F.expr(
+        "(cluster.is_close OR other.is_close) AND (cluster.component = other.component) IS NOT TRUE"
     )
-    others = clusters.drop("n_members").toDF("other_anchor", "other", "other_blocks")
-    partners = (
-        neighbours.join(clusters, "anchor")
-        .join(others, "other_anchor")
-        .where("(cluster.component = other.component) IS NOT TRUE")
-        .where("n_members > 1 OR cluster <> other")
-        .select("cluster", "n_blocks", "other", "other_blocks")
+    facing, pair = lookup(facing, clusters, "neighbour", "inner", unsettled), ["cluster", "other"]
+
+    both_sides = Window.partitionBy(F.least(*pair), F.greatest(*pair))
+    fewest, most = (extreme("n_blocks").over(both_sides) for extreme in (F.min, F.max))
+    sides = (
+        facing.groupBy(*pair)
+        .agg(F.ceil(F.sum("places") / size).alias("n_blocks"), F.count("*").alias("n_members"))
+        .withColumns({"other_blocks": fewest + most - F.col("n_blocks"), "fewest": fewest})
+        .withColumn("n_sides", F.count("*").over(both_sides))
+        .where("IF(cluster = other, n_members, n_sides) > 1")
     )
     place = F.pmod("shard", "n_blocks")
-    last_place = F.when(F.lit(star) & (place > 0), 0).otherwise(F.col("other_blocks") - 1)
-    block, other_block = F.xxhash64("cluster", place), F.xxhash64("other", "other_place")
-    tiles = (
-        lookup(members, partners, "cluster", "inner")
+    first_only = F.lit(star) & (F.col("fewest") > _FEW_BLOCKS) & (place > 0)
+    last_place = F.when(first_only, 0).otherwise(F.col("other_blocks") - 1)
+    block, other_block = F.xxhash64(*pair, place), F.xxhash64(*pair[::-1], "other_place")
+    return (
+        lookup(facing, sides, pair, "inner")
         .withColumn("other_place", F.explode(F.sequence(F.lit(0).cast("long"), last_place)))
         .select(
+            "node",
+            block.alias("block"),
             F.least(block, other_block).alias("a"),
             F.greatest(block, other_block).alias("b"),
-            block.alias("block"),
-            *("node", "n_documents", "n_shingles", "group_id", "prefix", "shared"),
         )
     )
-    verify = partial(verify_tile, threshold=threshold)
-    return materialize(map_groups(tiles, ["a", "b"], verify, TILE_RESULT))
 
 
 def _connect(members: DataFrame, verify: partial, block_size: int) -> DataFrame:
     """Forests with the components of all links, without verifying all tiles of large clusters.
 
-    A first pass, linear in the members, compares every block with first blocks only. The second
+    A first pass, linear in the members, compares their blocks with first blocks only. The second
     verifies what is left, but skips the blocks that the first put into the same component.
     """
     forests = verify(members, star=True)
-    large = materialize(_overflowing(members, ["anchor"], block_size))
+    large = _overflowing(members, ["anchor"], _FEW_BLOCKS * block_size)
     if large.isEmpty():
         return forests
     crowded = lookup(members.drop("component"), large, "anchor", "left_semi")
     crowded = materialize(crowded.join(_components(forests), "node", "left"))
     settled = _overflowing(crowded, ["anchor", "component"], block_size)
     crowded = lookup(crowded, settled.withColumn("settled", F.lit(True)), ["anchor", "component"])
-    return forests.union(
-        verify(crowded.withColumn("component", F.when(F.col("settled"), F.col("component"))))
-    )
+    crowded = crowded.withColumn("component", F.when(F.col("settled"), F.col("component")))
+    return forests.union(verify(materialize(crowded)))
 
 
-def _overflowing(members: DataFrame, keys: list[str], block_size: int) -> DataFrame:
+def _overflowing(members: DataFrame, keys: list[str], max_places: int) -> DataFrame:
     totals = members.groupBy(*keys).agg(F.sum("places").alias("places"))
-    return totals.where(F.col("places") > block_size).select(*keys)
+    return totals.where(F.col("places") > max_places).select(*keys)
 
 
 def _components(forests: DataFrame) -> DataFrame:
@@ -258,12 +275,12 @@ def _per_document(
     linked = lookup(components, smallest, "component").join(
         forests.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node"
     )
-    nodes = sets.join(profiles.select("doc_id", "node", "n_documents"), "doc_id", "left")
+    nodes = sets.join(profiles.drop("shared", "n_shingles"), "doc_id", "left")
     nodes = nodes.withColumn("node", F.coalesce("node", "doc_id"))
     outcomes = lookup(nodes, linked, "node").selectExpr(
         *DIGEST,
-        "coalesce(component_id, node) AS component_id",
-        "coalesce(n_documents, n_copies) - 1 + coalesce(n_links, 0) AS n_links",
+        "coalesce(component_id, IF(is_close, node, doc_id)) AS component_id",
+        "IF(is_close, n_documents, n_copies) - 1 + coalesce(n_links, 0) AS n_links",
     )
     return lookup(census, outcomes, DIGEST).selectExpr(
         "doc_id",
