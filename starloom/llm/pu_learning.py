@@ -39,13 +39,16 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 def non_negative_risk(
     margins: np.ndarray, is_positive: np.ndarray, prior: float
 ) -> tuple[float, np.ndarray]:
-    """The estimated logistic risk, and its slope in each margin. Other rows are unlabelled."""
+    """The estimated risk, and its slope in each margin. The other rows are unlabelled.
+
+    The loss is the sigmoid. As it is bounded, a few wrongly confirmed rows cannot bend the model.
+    """
     of_positive = prior * is_positive / max(is_positive.sum(), 1)
     of_negative = ~is_positive / max((~is_positive).sum(), 1) - of_positive
     scores = sigmoid(margins)
-    negative_risk = of_negative @ np.logaddexp(0, margins)
-    slopes = of_positive * (scores - 1) + (negative_risk > 0) * of_negative * scores
-    return of_positive @ np.logaddexp(0, -margins) + max(negative_risk, 0), slopes
+    negative_risk = of_negative @ scores
+    slopes = ((negative_risk > 0) * of_negative - of_positive) * scores * (1 - scores)
+    return of_positive @ (1 - scores) + max(negative_risk, 0), slopes
 
 
 def fit_non_negative_pu(
@@ -53,7 +56,7 @@ def fit_non_negative_pu(
     is_positive: np.ndarray,
     prior: float,
     *,
-    l2: float = 2e-5,
+    l2: float = 1e-4,
     steps: int = 300,
     rate: float = 0.2,
 ) -> tuple[np.ndarray, float]:
