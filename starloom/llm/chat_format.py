@@ -50,7 +50,7 @@ def format_chats(
     """
     turns = _placed(turns)
     with scratch_scope(turns.sparkSession) as keep:
-        distinct = turns.select("conv_id", "place").distinct()
+        distinct = materialize(turns.select("conv_id", "place").distinct())
         numbered = with_running(distinct, ["conv_id"], ["place"], position=count_before())
         numbered = materialize(numbered)
         maximal = keep(_maximal(numbered))

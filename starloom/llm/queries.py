@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from starloom.llm.chat_format import format_chats
 from starloom.llm.corpus import read_table
 from starloom.llm.decontamination import find_leaks, question_and_answer
+from starloom.llm.fingerprints import compare_snapshots
 from starloom.llm.jaccard_join import jaccard_join
 from starloom.llm.language_id import identify_languages, page_evidence
 from starloom.llm.language_model import train_language_model
 from starloom.llm.line_dedup import remove_repeated_lines
-from starloom.llm.packing import pack_best_fit
+from starloom.llm.packing import pack_best_fit, packed_sequences
 from starloom.llm.pii import replace_personal_data
 from starloom.llm.token_counts import count_tokens
 from starloom.llm.token_pieces import token_pieces
@@ -28,6 +29,11 @@ FOLDS = 5
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies."""
+    return jaccard_join(read_table(spark, data_dir, "documents"), count_links=False)
+
+
+def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies and its number of links."""
     return jaccard_join(read_table(spark, data_dir, "documents"))
 
@@ -45,6 +51,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(read_table(spark, data_dir, "documents"), items)
 
 
+def changed_paragraphs(spark: SparkSession, data_dir: str, *, earlier_dir: str) -> DataFrame:
+    """The paragraphs that each document has lost and gained since an earlier snapshot."""
+    old, new = (read_table(spark, folder, "documents") for folder in (earlier_dir, data_dir))
+    return compare_snapshots(old, new)
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -85,12 +97,23 @@ def packed_pieces(
     return packing_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def training_sequences(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The packed sequences themselves: their token ids, and where each document begins."""
+    pieces = _pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packed_sequences(pack_best_fit(pieces, SEQUENCE_TOKENS))
+
+
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize, cut and pack documents. A checksum, ``ids_crc32``, stands for each piece's ids."""
+    pieces = _pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_best_fit(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     tokenizer = _tokenizer_path(tokenizer_dir, PACKING_TOKENIZER)
-    pieces = token_pieces(docs, tokenizer, max_length=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT_ID)
-    checksummed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_best_fit(checksummed, SEQUENCE_TOKENS)
+    return token_pieces(docs, tokenizer, max_length=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT_ID)
 
 
 def _tokenizer_path(folder: str | None, name: str) -> str:

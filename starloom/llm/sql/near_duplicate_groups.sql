@@ -1,28 +1 @@
-WITH RECURSIVE words AS (
-    SELECT doc_id, regexp_extract_all(
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-        '[^\x20\x09-\x0D]+') AS words
-    FROM documents
-), shingles AS (
-    SELECT doc_id, unnest(list_distinct(list_transform(
-        range(1, greatest(len(words) - 4, 1) + 1), lambda i: array_to_string(words[i:i + 4], ' ')
-    ))) AS shingle
-    FROM words WHERE len(words) > 0
-), sizes AS (
-    SELECT doc_id, count(shingle) AS n_shingles FROM words LEFT JOIN shingles USING (doc_id) GROUP BY ALL
-), common AS (
-    SELECT a.doc_id, b.doc_id AS other_id, count(*) AS n_common
-    FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id GROUP BY ALL
-), links AS (
-    SELECT common.doc_id, other_id
-    FROM common JOIN sizes a ON a.doc_id = common.doc_id JOIN sizes b ON b.doc_id = other_id
-    WHERE 100 * n_common >= 75 * (a.n_shingles + b.n_shingles - n_common)
-), reach AS (
-    SELECT doc_id, doc_id AS reached FROM words
-    UNION
-    SELECT reach.doc_id, other_id FROM reach JOIN links ON links.doc_id = reached
-)
-SELECT doc_id, n_shingles,
-       (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
-FROM sizes
+SELECT doc_id, n_shingles, component_id FROM {{near_duplicate_links}}

@@ -9,7 +9,7 @@ import pytest
 
 from starloom.llm import jaccard_join as module
 from starloom.llm.jaccard_join import jaccard_join
-from starloom.llm.queries import near_duplicate_groups
+from starloom.llm.queries import near_duplicate_groups, near_duplicate_links
 from starloom.specifications import specification
 from tests.llm.support import ODD_TEXTS, frame, odd_documents, words
 from tests.support.compare import assert_same_rows
@@ -50,6 +50,8 @@ def texts():
         *(story[start : start + 70] for start in range(0, 330, 8)),
         *([*words(50, "form"), f"no{serial}"] for serial in range(12)),
         *([*words(30, "footer"), *words(draw.randint(1, 25), seed)] for seed in range(20)),
+        *([*words(34, "notice"), *words(own, seed)] for seed, own in enumerate([0, 9, 9, 9], 30)),
+        *([*words(34, "banner"), *words(9, seed)] for seed in (40, 41, 41)),
         *[words(30, "copy")] * 9,
         *(words(length, "border") for length in (7, 8, 10)),
         ["Two", "WORDS"],
@@ -69,7 +71,7 @@ def test_components_and_link_counts_with_odd_rows_and_many_blocks(spark, texts):
 
 def test_components_stay_exact_when_connected_blocks_are_skipped(spark, texts):
     docs = frame(spark, texts.items())
-    result = jaccard_join(docs, shingle_words=3, similarity=0.8, count_links=False, block_size=4)
+    result = jaccard_join(docs, shingle_words=3, similarity=0.8, count_links=False, block_size=2)
     expected = all_pairs(texts, 3, Fraction(4, 5))
     assert_same_rows(result.collect(), [row[:3] for row in expected])
 
@@ -103,8 +105,9 @@ def test_an_impossible_similarity_is_refused(spark):
         jaccard_join(frame(spark, []), similarity=0)
 
 
-def test_the_sample_documents_against_sql(spark, sample_dir):
+@pytest.mark.parametrize("job", [near_duplicate_groups, near_duplicate_links])
+def test_the_sample_documents_against_sql(spark, sample_dir, job):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
-        expected = connection.execute(specification("near_duplicate_groups")).fetchall()
-    assert_same_rows(near_duplicate_groups(spark, sample_dir).collect(), expected)
+        expected = connection.execute(specification(job.__name__)).fetchall()
+    assert_same_rows(job(spark, sample_dir).collect(), expected)
