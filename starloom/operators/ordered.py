@@ -114,12 +114,15 @@ def with_running(
 def split_by_group_size(
     rows: DataFrame, group: Sequence[str], max_rows: int
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that one task can take, and those of larger groups if there are any."""
-    rows, key = materialize(rows), F.struct(*group).alias(_GROUP)
+    """The rows of groups that one task can take, and those of larger groups if there are any.
+
+    Groups are measured by their keys alone. The rows are written out only if they must be split.
+    """
+    key = F.struct(*group).alias(_GROUP)
     oversized = rows.groupBy(*group).count().where(F.col("count") > max_rows).select(key)
     if oversized.isEmpty():
         return rows, None
-    keyed, keys = rows.select("*", key), materialize(oversized)
+    keyed, keys = materialize(rows).select("*", key), materialize(oversized)
     # A shuffle on these keys would gather just the groups that are too large for one task.
     keys = F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_KEYS else keys
     small, large = (lookup(keyed, keys, _GROUP, how) for how in ("left_anti", "left_semi"))
