@@ -8,19 +8,22 @@ import pytest
 from starloom.runtime.session import build_session
 from starloom.sources.parquet import ParquetSource
 from starloom.storage.warehouse import Warehouse
+from tests.support import side_by_side
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import write_tables
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.session.timeZone": "UTC",
-    "spark.driver.memory": "6g",
+    "spark.driver.memory": "4g",
     # Thousands of tiny queries spend their time on compiling and describing plans, not on rows.
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
 }
 
+pytest_runtestloop = side_by_side.pytest_runtestloop
+
 
 @pytest.fixture(scope="session")
 def spark():
