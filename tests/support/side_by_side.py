@@ -21,6 +21,8 @@ def pytest_runtestloop(session):
     if as_usual or not hasattr(os, "fork") or not 1 < n_processes < len(modules):
         return None
 
+    # Whoever asks for the temporary folder first empties it, so that must happen before the fork.
+    config._tmp_path_factory.getbasetemp()
     context = multiprocessing.get_context("fork")
     modules.sort(key=len, reverse=True)
     taken, workers = context.Value("i"), {}
