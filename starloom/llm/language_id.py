@@ -8,6 +8,7 @@ when they are few. A long text so decides by itself, and a short one follows its
 """
 
 import html
+import re
 from dataclasses import dataclass
 from functools import partial
 
@@ -50,6 +51,7 @@ _NOT_PROSE = (
     r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|aside|footer)(?=[\s>]).*?(?:</\1\s*>|\z)"
     r"|<[a-z!/?][^<>]*+>"
 )
+_ENTITY = re.compile(r"&#?\w{1,32};")
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([\w-]+)""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?([\w-]+)""",
@@ -137,7 +139,8 @@ def _scored(rows: DataFrame, model: LanguageModel) -> DataFrame:
     shared_model = rows.sparkSession.sparkContext.broadcast(model)
 
     def score(chunk: pa.RecordBatch) -> Columns:
-        texts = [html.unescape(text or "") for text in chunk["text"].to_pylist()]
+        unescape = partial(_ENTITY.sub, lambda entity: html.unescape(entity[0]))
+        texts = [unescape(text or "") for text in chunk["text"].to_pylist()]
         likelihoods = shared_model.value.log_likelihoods(pa.array(texts, pa.string()))
         votes = pa.array(likelihoods.argmax(axis=1), mask=~likelihoods.any(axis=1))
         return chunk["id"], chunk["declared"], chunk["host"], list(likelihoods), votes

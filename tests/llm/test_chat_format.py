@@ -5,6 +5,7 @@ from collections import defaultdict
 
 from starloom.llm.chat_format import format_chats
 from starloom.llm.queries import formatted_chats
+from starloom.operators.ordered import MAX_ROWS_PER_WINDOW
 from tests.llm.support import LONG_TEXT, by_id, frame, read_rows, with_clashing_columns
 from tests.support.compare import final_plan, rows_of
 
@@ -71,6 +72,16 @@ def test_random_logs_with_a_conversation_that_needs_many_parts(spark, as_if_larg
     assert result.where("conv_id = 150").count() == 58
 
 
+def test_a_conversation_too_long_for_one_task_is_hashed_in_slices(spark):
+    whole = spark.range(MAX_ROWS_PER_WINDOW + 1).selectExpr(
+        "2L AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text"
+    )
+    snapshot = whole.where("turn < 70000").withColumn("conv_id", whole.conv_id - 1)
+    assert rows_of(format_chats(whole.union(snapshot)), "conv_id", "part") == [
+        (2, part) for part in range(101)
+    ]
+
+
 def test_odd_rows(spark):
     turns = [
         (None, 0, "user", "no conversation"),

@@ -53,7 +53,8 @@ def test_each_kind_of_evidence_settles_an_ambiguous_text(spark, model):
 
 
 def test_odd_rows_and_a_text_that_nothing_settles(spark, model):
-    rows = frame(spark, [*ODD_ROWS, (1, "hotel", "", "::"), (2, GERMAN)], EVIDENCE)
+    in_entities = "".join(f"&#{ord(char)};" for char in GERMAN) + f"&#{'9' * 5000};"
+    rows = frame(spark, [*ODD_ROWS, (1, "hotel", "", "::"), (2, in_entities)], EVIDENCE)
     found = by_id(identify_languages(with_clashing_columns(rows), model, min_confidence=0.7))
     assert {key: row.language for key, row in found.items()} == {
         **dict.fromkeys([*ODD_TEXTS, 1], "und"),
