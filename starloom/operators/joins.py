@@ -65,16 +65,19 @@ def upsert(base: DataFrame, changes: DataFrame, key: str | Sequence[str]) -> Dat
     return changes.unionByName(kept, allowMissingColumns=True)
 
 
-def within_range_of(others: DataFrame, name: str) -> Column:
-    """Whether a column lies between its extremes in ``others``. Scans take this filter over."""
+def ranges_of(others: DataFrame, names: Sequence[str]) -> dict[str, Column]:
+    """Per column, whether it lies between its extremes in ``others``. Scans take this over."""
     # As text, a timestamp is spared the local time zone that Python would give it.
-    ends = others.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
-    return F.col(name).between(*[F.lit(end).cast(others.schema[name].dataType) for end in ends])
+    extremes = [F.array(F.min(name), F.max(name)).cast("array<string>") for name in names]
+    return {
+        name: F.col(name).between(*[F.lit(end).cast(others.schema[name].dataType) for end in ends])
+        for name, ends in zip(names, others.agg(*extremes).first() if names else (), strict=True)
+    }
 
 
 def matching_in_range(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
     """:func:`matching` for a few recent keys, which lets the scan skip the files of older ones."""
-    return matching(rows.where(within_range_of(others, on)), others, on)
+    return matching(rows.where(ranges_of(others, [on])[on]), others, on)
 
 
 def _same(key: str, other: str, kind: str, spread_by: str | None) -> str:

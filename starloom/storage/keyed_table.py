@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.model.tables import BOOLEAN, LONG, StoredTable, columns, merged_schema
 from starloom.operators.frames import conform, empty_frame
-from starloom.operators.joins import lookup, matching, within_range_of
+from starloom.operators.joins import lookup, matching, ranges_of
 from starloom.runtime.files import Folder
 from starloom.storage import Screen, first_to_merge, unscreened
 from starloom.storage.commit_log import CommitLog
@@ -136,8 +136,8 @@ class KeyedTable:
         on, layers = on or self.key, (version or self.head()).layers
         rising = [name for name in self.declaration.rising if name in on and layers]
         wanted = wanted_keys = F.lit(True)
-        for name in rising:
-            wanted &= (in_range := within_range_of(others, name))
+        for name, in_range in ranges_of(others, rising).items():
+            wanted &= in_range
             wanted_keys &= in_range if name in self.key else True
         return self._read(
             layers, lambda rows: matching(rows.where(wanted), others, on), wanted_keys
