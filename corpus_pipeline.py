@@ -1,8 +1,12 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of tables.
-All but the last return documents with the columns they were given. What each does with nulls, empty
-texts and repeated rows is stated in :mod:`starloom.llm.stages`.
+All but the last return documents with the columns they were given, further ones included whatever
+their names; the last ignores further columns.
+
+Every stage reads texts of any length whole, leaves out rows without ``doc_id``, and gives no rows
+for no rows. Of rows that repeat an id it keeps one, that whose text sorts last. A null ``lang``,
+``source`` or ``n_chars`` stays null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +19,38 @@ from starloom.runtime.scratch import scratch_scope
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language cannot be identified, null and empty texts among them."""
+    """Drop the documents whose language cannot be identified, null and empty texts among them.
+
+    A null ``lang`` or ``source`` is no evidence. A text for which no language reaches even odds is
+    not identified. If no text has a ``lang`` at all, all documents stay.
+    """
     return stages.keep_identified_languages(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove three-line windows seen before, and the documents that consisted of nothing else."""
+    """Remove three-line windows seen before, and the documents that consisted of nothing else.
+
+    The smallest ``doc_id`` keeps a window. ``n_chars`` is set anew for the texts that change. Null
+    and empty texts stay as they are.
+    """
     return stages.drop_repeated_lines(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the smallest ``doc_id`` of each group of near copies. Null and blank texts all stay."""
     return stages.drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts stay."""
     return stages.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents' tokens out in sequences, one row per piece. No text is one end token."""
+    """Lay the documents' tokens out in sequences, one row per piece.
+
+    A null or empty text is one end token. Pieces of equal length are ranked by a hash of their ids.
+    """
     return packing_layout(docs)
 
 
