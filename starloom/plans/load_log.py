@@ -47,7 +47,8 @@ def load_staged(warehouse: Warehouse, last_batch_id: int | None = None) -> DataF
         star.load(stage, [batch_id])
 
         notes = log.head().notes
-        states = zip(star.loads, notes["before"], notes.get("sizes") or [(0, 0)] * 5, strict=True)
+        last_sizes = notes.get("sizes", [(0, 0)] * len(star.loads))
+        states = zip(star.loads, notes["before"], last_sizes, strict=True)
         entries = in_parallel(warehouse.spark, *[partial(_entry, batch_id, *s) for s in states])
         totals = (entry["total_rows"] for entry in entries)
         sizes = list(zip((load.table.head().number for load in star.loads), totals, strict=True))

@@ -136,7 +136,8 @@ class BatchStore:
     def rewrite(self, table: Table, parts: Sequence[Part]) -> None:
         """Put the rows of some parts through the screen again, into new files."""
         if parts:
-            self.publish(self.write({table: self.read_parts(table, parts, True)}, None), parts)
+            rows = self.read_parts(table, parts, origins=True)
+            self.publish(self.write({table: rows}, origin=None), parts)
 
     def mark(self, marks: Mapping[Slot, str]) -> None:
         """Note the state of the source that some slots were found to reflect."""
