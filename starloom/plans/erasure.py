@@ -20,6 +20,7 @@ from starloom.plans.customer_history import CustomerHistory
 from starloom.plans.replica import Replica
 from starloom.plans.sale_lines import card_holders
 from starloom.plans.sales_fact import LOADED, SalesFact
+from starloom.plans.star_schema import StarSchema
 from starloom.quality.customers import MALFORMED_ADDRESSES, malformed_addresses
 from starloom.runtime.parallel import in_parallel
 from starloom.runtime.scratch import materialize, scratch_scope
@@ -75,14 +76,7 @@ class Erasure:
                 register.upsert(entries)
             registered = register.head().number
             if is_due := registered > max(self.log.head().progress, 0):
-                rewrites = [
-                    *(partial(self._rewrite_store, *item) for item in self._stores.items()),
-                    *(
-                        partial(table.rewrite, partial(self._register.exposed, table.declaration))
-                        for table in self._tables
-                    ),
-                ]
-                in_parallel(spark, *rewrites)
+                self._rewrite()
             if is_due or not pending.isEmpty():
                 self.log.upsert(pending, progress=registered, is_new=F.lit(True))
 
@@ -155,6 +149,17 @@ class Erasure:
         holders = card_holders(self._held(CUSTOMER)).toDF(column, "owner")
         return lookup(rows, holders, column, spread_by=table.key)
 
+    def _rewrite(self) -> None:
+        """Write again whatever holds a value that the register bars."""
+        rewrites = [partial(self._rewrite_store, *item) for item in self._stores.items()]
+        for table in self._tables:
+            exposed = partial(self._register.exposed, table.declaration)
+            rewrites.append(partial(table.rewrite, exposed))
+        in_parallel(self._warehouse.spark, *rewrites)
+        # Only while the superseded files exist can rewritten rows be told from late ones.
+        if (star := StarSchema(self._warehouse)).sales.table.exists():
+            star.review_feeds()
+
     def _rewrite_store(self, store: BatchStore, tables: list[Table]) -> None:
         for table in tables:
             if parts := store.parts([table]):

@@ -80,12 +80,16 @@ class StarSchema:
         self.sales.load(source, batch_ids)
 
     def load_staged(self, batch_ids: Sequence[int] | None = None) -> None:
-        """:meth:`load` from the stage. What feeds have added to loaded batches is quarantined."""
+        """:meth:`review_feeds`, and then :meth:`load` from the stage."""
+        self.review_feeds()
+        self.load(self._stage, batch_ids)
+
+    def review_feeds(self) -> None:
+        """Quarantine what feeds have added to loaded batches since the last review."""
         fact, commits = self.sales.table, self._stage.commits()
         if (seen := fact.head().notes.get("stage")) != commits:
             self._stage.quarantine_late_feeds(seen or commits, self.loaded_through())
             fact.note(stage=commits)
-        self.load(self._stage, batch_ids)
 
     def tables(self) -> dict[str, DataFrame]:
         """The stored tables by name."""
