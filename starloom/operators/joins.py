@@ -7,7 +7,8 @@ task. These joins compare keys in a form that Spark partitions differently from
 so the split applies. Small sides are still broadcast, by Spark's own size check.
 
 Two of these joins in a row on the same key would share their partitioning again; materialize the
-rows in between.
+rows in between. The form costs the aggregated side a second shuffle, which ``may_be_hot=False``
+saves where the rows are known to hold each key a bounded few times.
 """
 
 from collections.abc import Sequence
@@ -23,6 +24,7 @@ def lookup(
     how: str = "left",
     where: Column | None = None,
     spread_by: str | None = None,
+    may_be_hot: bool = True,
 ) -> DataFrame:
     """Join rows to a table that has one row, or a bounded few, per key. Null keys match nothing.
 
@@ -33,7 +35,10 @@ def lookup(
     renamed = {key: f"_looked_up_{key}" for key in _names(on)}
     known = table.where(" AND ".join(f"{key} IS NOT NULL" for key in renamed))
     kinds = dict(table.dtypes)
-    same = (_same(key, renamed[key], kinds[key], spread_by) for key in renamed)
+    same = (
+        _same(key, other, kinds[key], spread_by) if may_be_hot else f"{key} = {other}"
+        for key, other in renamed.items()
+    )
     condition = F.expr(" AND ".join(same))
     if where is not None:
         condition &= where
@@ -49,9 +54,12 @@ def lookup_as_of(rows: DataFrame, periods: DataFrame, on: str, day: str) -> Data
     return lookup(rows, periods, on, where=covers).drop("first_day", "end_day")
 
 
-def matching(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def matching(
+    rows: DataFrame, others: DataFrame, on: str | Sequence[str], may_be_hot: bool = True
+) -> DataFrame:
     """The rows whose key occurs in ``others``."""
-    return lookup(rows, others.select(*_names(on)).distinct(), on, "left_semi")
+    keys = others.select(*_names(on)).distinct()
+    return lookup(rows, keys, on, "left_semi", may_be_hot=may_be_hot)
 
 
 def unmatched(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.model.operational import SOURCE_TABLES
-from starloom.model.tables import SourceTable
+from starloom.model.tables import Link, SourceTable
 from starloom.operators.changelog import key_arrivals
 from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup
@@ -17,11 +17,25 @@ LINKING_TABLES = tuple(table for table in SOURCE_TABLES if table.links)
 CHILD_TABLES = tuple(table for table in SOURCE_TABLES if table.parent)
 
 _PARENT = ["child_table", "parent_id"]
+_REFERENCE = ["target", "value"]
 
 
 def broken_links(source: Source, tables: Sequence[SourceTable] = LINKING_TABLES) -> DataFrame:
-    """One row per current row and column whose value no row of the linked table has."""
-    return union_all(_broken_links_of(source, table) for table in tables)
+    """One row per current row and column whose value no row of the linked table has.
+
+    All links share one join, in which null values take no part and each target is read once.
+    """
+    targets = {_target(link): link for table in tables for link in table.links}
+    present = union_all(
+        source.read(link.target).select(F.lit(name), link.target_column).toDF(*_REFERENCE)
+        for name, link in targets.items()
+    )
+    references = union_all(_references(source.current(table), table) for table in tables)
+    return (
+        lookup(references, present.distinct().withColumn("is_found", F.lit(True)), _REFERENCE)
+        .where("is_found IS NULL")
+        .selectExpr("source_table", "row_id", "column_name", "batch_id", "value AS missing_value")
+    )
 
 
 def orphans(source: Source, tables: Sequence[SourceTable] = CHILD_TABLES) -> DataFrame:
@@ -72,23 +86,23 @@ def children_per_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     return child_counts(open_source(spark, data_dir))
 
 
-def _broken_links_of(source: Source, table: SourceTable) -> DataFrame:
-    rows = source.current(table)
-    for link in table.links:
-        targets = source.read(link.target).select(F.col(link.target_column).alias(link.column))
-        found = targets.distinct().withColumn(f"{link.column}_found", F.lit(True))
-        rows = lookup(rows, found, link.column)
-    missing = [
-        F.when(F.isnull(f"{link.column}_found"), F.col(link.column)).alias(link.column)
+def _target(link: Link) -> str:
+    return f"{link.target.name}.{link.target_column}"
+
+
+def _references(rows: DataFrame, table: SourceTable) -> DataFrame:
+    """One row for each value that the table's linked columns hold."""
+    cells = [
+        cell
         for link in table.links
+        for cell in (F.lit(link.column), F.lit(_target(link)), F.col(link.column))
     ]
-    return (
-        rows.select(F.col(table.key).alias("row_id"), "batch_id", *missing)
-        .unpivot(["row_id", "batch_id"], None, "column_name", "missing_value")
-        .where("missing_value IS NOT NULL")
-        .withColumn("source_table", F.lit(table.name))
-        .select("source_table", "row_id", "column_name", "batch_id", "missing_value")
-    )
+    return rows.select(
+        F.lit(table.name).alias("source_table"),
+        F.col(table.key).alias("row_id"),
+        "batch_id",
+        F.stack(F.lit(len(table.links)), *cells).alias("column_name", *_REFERENCE),
+    ).where("value IS NOT NULL")
 
 
 def _children(rows: DataFrame, table: SourceTable) -> DataFrame:

@@ -51,7 +51,8 @@ def broken_rules(sales: DataFrame, products: DataFrame, stores: DataFrame) -> Da
         "store_not_open": F.expr("sale_date < opened_date OR sale_date > closed_date"),
         "before_introduction": F.expr("sale_date < introduced_date"),
     }
-    placed = lookup(sales, stores.select("store_id", "opened_date", "closed_date"), "store_id")
+    openings = stores.select("store_id", "opened_date", "closed_date")
+    placed = lookup(sales, openings, "store_id", spread_by="sale_id")
     dated = lookup(placed, products.select("product_id", "introduced_date"), "product_id")
     return violations(dated, ["channel", "sale_id"], rules)
 

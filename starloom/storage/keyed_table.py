@@ -139,8 +139,9 @@ class KeyedTable:
         for name, in_range in ranges_of(others, rising).items():
             wanted &= in_range
             wanted_keys &= in_range if name in self.key else True
+        may_be_hot = not set(on).issuperset(self.key)
         return self._read(
-            layers, lambda rows: matching(rows.where(wanted), others, on), wanted_keys
+            layers, lambda rows: matching(rows.where(wanted), others, on, may_be_hot), wanted_keys
         )
 
     def written_since(self, number: int) -> DataFrame:
@@ -315,7 +316,8 @@ class KeyedTable:
         if not replacing:
             return rows
         later = self._scan(replacing).where(wanted_keys).selectExpr(*self.key, "_layer AS _later")
-        return lookup(rows, later, self.key, "left_anti", where=F.expr("_layer < _later"))
+        is_replaced = F.expr("_layer < _later")
+        return lookup(rows, later, self.key, "left_anti", is_replaced, may_be_hot=False)
 
     def _scan(self, layers: Sequence[str], *extra: Column) -> DataFrame:
         reader = self.spark.read.schema(self._layout)

@@ -1,5 +1,6 @@
 """Conforming, joining and reading change logs."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.model.operational import STORE
@@ -14,6 +15,7 @@ from starloom.operators.changelog import (
 from starloom.operators.frames import conform
 from starloom.operators.joins import lookup, matching, unmatched, upsert
 from starloom.operators.surrogate_keys import key_marks, new_surrogate_keys
+from starloom.quality.links import LINKING_TABLES, broken_links
 from tests.support.compare import final_plan, rows_of
 from tests.support.tables import change, frame, on_day
 
@@ -25,11 +27,13 @@ def test_conform_matches_by_name_casts_fills_and_drops(spark):
     assert rows_of(conform(rows, schema)) == [(12, None, "a")]
 
 
-def test_null_keys_match_nothing(spark):
+@pytest.mark.parametrize("may_be_hot", [True, False])
+def test_null_keys_match_nothing(spark, may_be_hot):
     rows = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k long")
     table = spark.createDataFrame([(1, "one"), (None, "nobody")], "k long, name string")
-    assert rows_of(lookup(rows, table, "k")) == [(1, "one"), (1, "one"), (2, None), (None, None)]
-    assert rows_of(matching(rows, table, "k")) == [(1,), (1,)]
+    found = lookup(rows, table, "k", may_be_hot=may_be_hot)
+    assert rows_of(found) == [(1, "one"), (1, "one"), (2, None), (None, None)]
+    assert rows_of(matching(rows, table, "k", may_be_hot)) == [(1,), (1,)]
     assert rows_of(unmatched(rows, table, "k")) == [(2,), (None,)]
 
 
@@ -52,6 +56,17 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(spark, con
     assert "skew=true" in final_plan(summed(lookup(rows, table, "k")))
 
 
+def test_keys_that_cannot_be_hot_are_shuffled_once_a_side(spark, as_if_large):
+    rows, others = spark.range(100).toDF("k"), spark.range(50).selectExpr("id % 20 AS k")
+    plan = final_plan(matching(rows, others, "k", may_be_hot=False))
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_all_declared_links_are_checked_by_one_join(odd_source, as_if_large):
+    plan = final_plan(broken_links(odd_source))
+    assert plan.count("Exchange hashpartitioning") == len(LINKING_TABLES) + 3
+
+
 def test_upsert_replaces_whole_rows_and_adds_new_ones(spark):
     base = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
     changes = spark.createDataFrame([(2, None), (3, "c")], "k long, v string")
