@@ -14,6 +14,10 @@ LIBRARY_SETTINGS = {
     # micro-batch would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Each stream runs in a copy of the session, which if isolated could not use that cache.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan to its listeners again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

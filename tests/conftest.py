@@ -16,10 +16,8 @@ SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.session.timeZone": "UTC",
     "spark.driver.memory": "4g",
-    # Thousands of tiny queries spend their time on compiling and describing plans, not on rows.
+    # Thousands of tiny queries spend their time on planning and compiling, not on rows.
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
 }
 
 pytest_runtestloop = side_by_side.pytest_runtestloop
