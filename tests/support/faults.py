@@ -1,6 +1,8 @@
-"""Making a job die at a chosen point, and watching what it reads and writes."""
+"""Making a job die or lose its shuffle files, and watching what it reads and writes."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Event
 from types import SimpleNamespace
 from unittest.mock import patch
 
@@ -30,6 +32,38 @@ def dies_before_commit(place, after=0):
             yield
 
 
+@contextmanager
+def losing_shuffle_files(spark):
+    """Tell Spark during its jobs, once in each, that the machine with all shuffle files is gone.
+
+    Fails unless some work of the block had to be done again.
+    """
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    host = context.env().blockManager().blockManagerId().host()
+    ended, struck = Event(), set()
+
+    def strike():
+        while not ended.wait(0.01):
+            running = set(tracker.getActiveJobsIds())
+            if running and running.isdisjoint(struck):
+                struck.update(running)
+                context.dagScheduler().workerRemoved("worker", host, "simulated loss")
+
+    def redid_work(job):
+        # Under adaptive execution an undisturbed job runs a single stage, once.
+        stages = filter(None, map(tracker.getStageInfo, job.stageIds))
+        return sum(stage.currentAttemptId + 1 for stage in stages if stage.numCompletedTasks) > 1
+
+    with ThreadPoolExecutor(1) as pool:
+        strikes = pool.submit(strike)
+        try:
+            yield
+        finally:
+            ended.set()
+    strikes.result()
+    assert any(map(redid_work, filter(None, map(tracker.getJobInfo, struck))))
+
+
 @contextmanager
 def recorded_writes(spark):
     """Collect the ``path`` of every Parquet write in the block and the file ``scans`` behind it."""
