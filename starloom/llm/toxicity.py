@@ -24,9 +24,11 @@ from starloom.runtime.scratch import materialize, scratch_scope
 
 _STEM_BYTES = (4, 6)
 _SIGNATURE_WORDS = 5
-# A feature must be twice as common among the confirmed, by three standard deviations of a G-test.
+# A feature must be twice as common among the confirmed. It is trusted fully from three standard
+# deviations of a G-test on. Weaker ones are shrunk, and mostly rank the texts that have no other.
 _MIN_LIFT = 2
-_MIN_G_STATISTIC = 9
+_MIN_G_STATISTIC = 2
+_TRUSTED_G_STATISTIC = 9
 # Counts are taken relative to the length of a text once it is longer than about this.
 _SHORT_TEXT_WORDS = 100
 
@@ -71,18 +73,18 @@ def train_toxicity_model(
             "count_if(NOT confirmed)",
             "(count_if(NOT confirmed AND toxic) + 0.1) / (count(IF(confirmed, NULL, toxic)) + 1)",
         ).first()
-        features = _telling_features(sample, n_confirmed, n_unlabelled, max_features)
+        features, trust = _telling_features(sample, n_confirmed, n_unlabelled, max_features)
         encode = partial(_encode_examples, features=features)
         schema = "doc_id long, confirmed boolean, columns array<int>, values array<float>"
         examples = map_chunks(sample, encode, schema).toArrow()
 
     examples = examples.sort_by([("confirmed", "ascending"), ("doc_id", "ascending")])
     rows = pc.list_parent_indices(examples["columns"]).to_numpy()
-    entries = (pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values"))
-    matrix = SparseRows((len(examples), len(features)), rows, *entries)
+    columns, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values"))
+    matrix = SparseRows((len(examples), len(features)), rows, columns, values * trust[columns])
     confirmed = examples["confirmed"].to_numpy()
     weights, bias = fit_non_negative_pu(matrix, confirmed, prior or float(labelled_share))
-    return ToxicityModel(features, weights, bias)
+    return ToxicityModel(features, weights * trust, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -127,8 +129,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
 
 def _telling_features(
     sample: DataFrame, n_confirmed: int, n_unlabelled: int, max_features: int
-) -> np.ndarray:
-    """The hashes of the features whose excess among confirmed texts is least likely chance."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose excess among confirmed texts is least likely chance: hashes and trust."""
     counts = (
         map_chunks(sample, _count_texts, "feature long, confirmed long, unlabelled long")
         .groupBy("feature")
@@ -151,7 +153,8 @@ def _telling_features(
         .orderBy(F.desc("statistic"), "feature")
         .limit(max_features)
     )
-    return np.array([row.feature for row in chosen.collect()], np.int64)
+    features, statistics = (column.to_numpy() for column in chosen.toArrow().columns)
+    return features, np.minimum(statistics / _TRUSTED_G_STATISTIC, 1) ** 2
 
 
 def _words_and_stems(texts: pa.Array) -> Ragged:

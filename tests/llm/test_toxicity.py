@@ -57,6 +57,20 @@ def test_toxic_documents_without_a_label_are_found_among_odd_rows(spark):
     assert 0 < rows[-7].score == rows[-6].score <= 0.2
 
 
+def test_an_insult_confirmed_only_twice_still_ranks_its_texts_above_clean_ones(spark):
+    draw, vocabulary = random.Random(11), words(40, "vocabulary")
+    usual, rare = INSULTS[:2]
+    insults = dict.fromkeys(range(60), usual) | dict.fromkeys(range(60, 66), rare)
+    texts = [" ".join([*draw.sample(vocabulary, 40), insults.get(i, "")]) for i in range(600)]
+    labels = frame(spark, [(i, 1) for i in (*range(20), 60, 61)], LABELS)
+    docs = frame(spark, enumerate(texts))
+
+    rows = by_id(score_toxicity(docs, train_toxicity_model(docs, labels, prior=0.11)))
+    clean = [row for key, row in rows.items() if key not in insults]
+    assert rows[59].score > rows[65].score > max(row.score for row in clean)
+    assert not any(row.predicted for row in clean)
+
+
 def test_empty_tables(spark):
     docs, labels = frame(spark, [(1, "some text")]), frame(spark, [(1, 1)], LABELS)
     for tables in ((docs, labels.limit(0)), (docs.limit(0), labels)):
