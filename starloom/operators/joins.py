@@ -9,6 +9,10 @@ so the split applies. Small sides are still broadcast, by Spark's own size check
 Two of these joins in a row on the same key would share their partitioning again; materialize the
 rows in between. The form costs the aggregated side a second shuffle, which ``may_be_hot=False``
 saves where the rows are known to hold each key a bounded few times.
+
+Spark's size check takes a few columns of compressed files for a small share of their bytes, so it
+would collect millions of keys for a broadcast. Pass a side that grows with the data through
+:func:`shuffled_if_large` or :func:`shuffled_if_many`.
 """
 
 from collections.abc import Sequence
@@ -16,6 +20,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.runtime.files import reads_more_than
+
+MAX_BROADCAST_FILE_BYTES = 2**20
+MAX_BROADCAST_ROWS = 100_000
+
+
+def shuffled_if_large(side: DataFrame) -> DataFrame:
+    """One side of a join, kept out of a broadcast unless the files behind it are small."""
+    return side.hint("merge") if reads_more_than(side, MAX_BROADCAST_FILE_BYTES) else side
+
+
+def shuffled_if_many(side: DataFrame) -> DataFrame:
+    """Like :func:`shuffled_if_large`, but a few keys out of large files are still broadcast.
+
+    Counting them takes a job, which pays where a broadcast spares a whole table its shuffle.
+    """
+    if not reads_more_than(side, MAX_BROADCAST_FILE_BYTES):
+        return side
+    return side.hint("merge" if side.count() > MAX_BROADCAST_ROWS else "broadcast")
+
 
 def lookup(
     rows: DataFrame,

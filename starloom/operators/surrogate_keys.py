@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.changelog import first_batches
+from starloom.operators.joins import shuffled_if_large
 from starloom.operators.ordered import with_row_number
 
 
@@ -46,7 +47,8 @@ def new_surrogate_keys(log: DataFrame, dimension: DataFrame, key: str, after: in
 
     The result has the columns ``key`` and ``new_surrogate_key``, which counts on from ``after``.
     """
-    arrivals = first_batches(log, key).join(dimension.select(key), key, "left_anti")
+    known = shuffled_if_large(dimension.select(key))
+    arrivals = first_batches(log, key).join(known, key, "left_anti")
     numbered = with_row_number(arrivals, ["batch_id", key], "new_surrogate_key", start=after + 1)
     return numbered.drop("batch_id")
 
@@ -54,7 +56,7 @@ def new_surrogate_keys(log: DataFrame, dimension: DataFrame, key: str, after: in
 def with_surrogate_keys(rows: DataFrame, new_keys: DataFrame, key: str | list[str]) -> DataFrame:
     """Give the rows that have no surrogate key yet their ``new_surrogate_key``."""
     return (
-        rows.join(new_keys, key, "left")
+        rows.join(shuffled_if_large(new_keys), key, "left")
         .withColumn("surrogate_key", F.coalesce("surrogate_key", "new_surrogate_key"))
         .drop("new_surrogate_key")
     )

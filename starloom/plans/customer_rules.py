@@ -25,7 +25,7 @@ from starloom.operators.changelog import (
     overlay_each_batch,
 )
 from starloom.operators.frames import union_all
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, shuffled_if_large
 
 CUSTOMER_TABLES = (CUSTOMER, ADDRESS)
 
@@ -141,7 +141,7 @@ def rows_after_each_batch(stored: DataFrame, changes: DataFrame) -> DataFrame:
     dimension may have several rows of one customer, and each of them is updated by itself.
     """
     row_key = ["customer_key", "surrogate_key"]
-    changes = changes.join(stored.select(*row_key), "customer_key", "left")
+    changes = changes.join(shuffled_if_large(stored.select(*row_key)), "customer_key", "left")
     is_stored = F.col("batch_id") == BEFORE_ALL_BATCHES
     has_account = is_stored | F.isnotnull("account_updated_on")
     earlier = (
@@ -174,7 +174,7 @@ def with_customer_arrival(rows: DataFrame, customers: DataFrame, stored: DataFra
     """
     stored_ids = as_stored(stored.select(F.col("customer_key").alias("customer_id")))
     known = stored_ids.unionByName(customers.select("customer_id", "batch_id"))
-    arrivals = first_batches(known, "customer_id", "customer_batch_id")
+    arrivals = shuffled_if_large(first_batches(known, "customer_id", "customer_batch_id"))
     has_customer = (F.col("customer_batch_id") <= F.col("batch_id")).eqNullSafe(True)
     return lookup(rows, arrivals, "customer_id").withColumn("has_customer", has_customer)
 

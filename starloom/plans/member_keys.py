@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.model.operational import CUSTOMER, PRODUCT, STORE
 from starloom.model.star import CUSTOMER_DIM, PRODUCT_DIM, STORE_DIM, UNKNOWN_KEY
 from starloom.model.tables import LONG, SourceTable, StoredTable, columns
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, shuffled_if_large
 from starloom.operators.surrogate_keys import KeyCheck, key_check, key_marks, new_surrogate_keys
 from starloom.plans.loading import IncrementalLoad
 from starloom.runtime.parallel import in_parallel
@@ -63,7 +63,7 @@ class MemberKeys:
             if kind == "customer":
                 # A handed-over dimension may have several rows of a customer; sales take the last.
                 keys = keys.groupBy("id").agg(F.max("surrogate_key"))
-            keys = keys.toDF(f"{kind}_id", f"{kind}_sk")
+            keys = shuffled_if_large(keys.toDF(f"{kind}_id", f"{kind}_sk"))
             lines = lookup(lines.drop(f"{kind}_sk"), keys, f"{kind}_id", spread_by="sale_id")
         return lines.fillna(UNKNOWN_KEY, [f"{kind}_sk" for kind in MEMBERS])
 

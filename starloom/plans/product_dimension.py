@@ -9,7 +9,7 @@ from starloom.ingest.extract import extract
 from starloom.model.operational import PRODUCT, SUPPLIER
 from starloom.model.star import NOT_AVAILABLE, PRODUCT_DIM
 from starloom.operators.changelog import batch_winners, overlay
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, shuffled_if_large
 from starloom.plans.loading import IncrementalLoad, overlaid_members
 from starloom.plans.replica import Replica
 from starloom.runtime.parallel import in_parallel
@@ -49,7 +49,7 @@ class ProductDimension(IncrementalLoad):
                 self.table, self.table.read_matching(touched), log, product_changes(log)
             ),
         )
-        names = _supplier_names(self._suppliers.read())
+        names = shuffled_if_large(_supplier_names(self._suppliers.read()))
         rows = lookup(products.drop("supplier_name"), names, "preferred_supplier_id")
         self.table.upsert(rows.fillna(NOT_AVAILABLE, ["category", "supplier_name"]), batch_ids)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.model.operational import ECOMMERCE_TABLES, ORDER_LINE
 from starloom.model.tables import SourceTable, StoredTable
 from starloom.operators.changelog import key_arrivals
+from starloom.operators.joins import shuffled_if_large
 from starloom.plans.loading import IncrementalLoad
 from starloom.runtime.parallel import in_parallel
 from starloom.runtime.scratch import materialize
@@ -38,7 +39,8 @@ class Replica(IncrementalLoad):
         stored = self.table.read_matching(log).select(key, F.lit(True).alias("is_stored"))
         stored = materialize(stored) if self.table.head().layers else stored
         reports = self._count_changes(log, stored)
-        rows = source.current(self._original, batch_ids).join(stored, key, "left")
+        current = source.current(self._original, batch_ids)
+        rows = current.join(shuffled_if_large(stored), key, "left")
         self.table.upsert(rows, batch_ids, reports, is_new=F.isnull("is_stored"))
         for report in reports:
             logger.info("%s: %s", self.table.declaration.name, report)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.model.operational import CUSTOMER, ORDER
 from starloom.model.tables import BOOLEAN, DATE, LONG, StoredTable, columns
-from starloom.operators.joins import matching
+from starloom.operators.joins import matching, shuffled_if_large
 from starloom.plans.loading import IncrementalLoad
 from starloom.plans.sale_lines import card_holders, standard_orders
 from starloom.sources.base import Source
@@ -41,9 +41,10 @@ class OrderHeaders(IncrementalLoad):
     def _apply(self, source: Source, batch_ids: list[int]) -> None:
         header = F.struct("customer_id", "sale_date", "is_cancelled")
         stored = self.table.read_matching(source.read(ORDER, batch_ids))
+        stored = shuffled_if_large(stored.select("order_id", header.alias("before")))
         rows = (
             standard_orders(source.current(ORDER, batch_ids))
-            .join(stored.select("order_id", header.alias("before")), "order_id", "left")
+            .join(stored, "order_id", "left")
             .where(~header.eqNullSafe(F.col("before")))
             .withColumn("is_revised", F.isnotnull("before"))
         )
@@ -71,5 +72,5 @@ class CardHolders(IncrementalLoad):
         stored = self.table.read_matching(claims).selectExpr(
             "loyalty_number", "customer_id AS stored_id", "true AS is_revised"
         )
-        holders = claims.join(stored, "loyalty_number", "left").where(prevails)
+        holders = claims.join(shuffled_if_large(stored), "loyalty_number", "left").where(prevails)
         self.table.upsert(holders, batch_ids, is_new=F.isnull("is_revised"))

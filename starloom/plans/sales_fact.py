@@ -12,7 +12,7 @@ from starloom.model.operational import CUSTOMER, ORDER, ORDER_LINE, PRODUCT, STO
 from starloom.model.star import SALES_FACT, UNKNOWN_KEY
 from starloom.model.tables import BOOLEAN, DATE, LONG, TEXT, columns, merged_schema
 from starloom.operators.frames import union_all
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, shuffled_if_large
 from starloom.operators.surrogate_keys import KeyCheck
 from starloom.plans.loading import IncrementalLoad
 from starloom.plans.member_keys import MemberKeys, names_unknown_member
@@ -139,9 +139,9 @@ class SalesFact(IncrementalLoad):
         """
         key, is_stored = self.table.key, F.lit(True).alias("is_stored")
         derived = F.struct(*_DERIVED_COLUMNS)
-        revisited = affected.join(corrected, key, "left_anti")
+        revisited = affected.join(shuffled_if_large(corrected), key, "left_anti")
         lines = [
-            arrived.join(corrected.select(*key, is_stored), key, "left"),
+            arrived.join(shuffled_if_large(corrected.select(*key, is_stored)), key, "left"),
             revisited.select("*", is_stored, derived.alias("before")),
         ]
         return self._resolved(union_all(lines)).where(~derived.eqNullSafe(F.col("before")))
@@ -183,7 +183,7 @@ class SalesFact(IncrementalLoad):
             waiting = lines.where("is_waiting")
             for name in arrivals:
                 ids = arrived.where(F.col("of") == name).toDF(name, f"new_{name}")
-                waiting = lookup(waiting, ids, name, spread_by="sale_id")
+                waiting = lookup(waiting, shuffled_if_large(ids), name, spread_by="sale_id")
             is_served = F.coalesce(*[f"new_{name}" for name in arrivals]).isNotNull()
             return waiting.where(is_served).select(*lines.columns)
 
@@ -192,10 +192,11 @@ class SalesFact(IncrementalLoad):
     def _resolved(self, lines: DataFrame) -> DataFrame:
         """Lines with the status, date, customer and keys that follow from what is known now."""
         status = F.when(F.isnull("is_cancelled"), HELD).when(F.col("is_cancelled"), CANCELLED)
+        orders, cards = shuffled_if_large(self.orders.read()), shuffled_if_large(self.cards.read())
         web = lines.where(F.col("channel") == WEB_CHANNEL).drop("customer_id", "sale_date")
-        web = lookup(web, self.orders.read(), "order_id", spread_by="sale_id")
+        web = lookup(web, orders, "order_id", spread_by="sale_id")
         till = lines.where(F.col("channel") == STORE_CHANNEL).drop("customer_id")
-        till = lookup(till, self.cards.read(), "loyalty_number", spread_by="sale_id")
+        till = lookup(till, cards, "loyalty_number", spread_by="sale_id")
         dated = union_all([web.withColumn("status", status), till])
         dated = dated.withColumn("date_key", date_key("sale_date"))
         is_waiting = names_unknown_member() | F.expr(

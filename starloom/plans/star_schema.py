@@ -11,6 +11,7 @@ from starloom.functions.numbers import total
 from starloom.model.star import UNKNOWN_KEY
 from starloom.model.tables import SourceTable
 from starloom.operators.frames import union_all
+from starloom.operators.joins import shuffled_if_large
 from starloom.plans.customer_dimension import CustomerDimension
 from starloom.plans.date_dimension import DateDimension
 from starloom.plans.product_dimension import ProductDimension
@@ -121,8 +122,8 @@ class StarSchema:
             for name, (key, pointer) in DIMENSION_KEYS.items()
         )
         known = used.where(F.col("key") != UNKNOWN_KEY).distinct()
-        dangling = known.join(members, ["pointer", "key"], "left_anti").groupBy("pointer").count()
-        counts = dict(dangling.collect())
+        dangling = known.join(shuffled_if_large(members), ["pointer", "key"], "left_anti")
+        counts = dict(dangling.groupBy("pointer").count().collect())
         if counts:
             raise DanglingKeyError(f"numbers of fact keys without a dimension row: {counts}")
         fact.note(keys_checked=number + 1)

@@ -1,8 +1,9 @@
 """Small bookkeeping files on whichever file system Spark is configured to reach."""
 
 import uuid
+from itertools import accumulate
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -111,3 +112,12 @@ class TemporaryFolder(Folder):
         """Remove the folder now."""
         self._fs.delete(self._locate(""), True)
         self._fs.cancelDeleteOnExit(self._locate(""))
+
+
+def reads_more_than(rows: DataFrame, n_bytes: int) -> bool:
+    """Whether the files that the rows come from hold more than so many bytes together."""
+    jvm, settings = rows.sparkSession._jvm, rows.sparkSession._jsc.hadoopConfiguration()
+    path_class, uri_class = getattr(jvm, "org.apache.hadoop.fs.Path"), getattr(jvm, "java.net.URI")
+    paths = (path_class(uri_class(url)) for url in rows.inputFiles())
+    sizes = (path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)
+    return any(so_far > n_bytes for so_far in accumulate(sizes))

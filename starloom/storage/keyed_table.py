@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.model.tables import BOOLEAN, LONG, StoredTable, columns, merged_schema
 from starloom.operators.frames import conform, empty_frame
-from starloom.operators.joins import lookup, matching, ranges_of
+from starloom.operators.joins import lookup, matching, ranges_of, shuffled_if_many
 from starloom.runtime.files import Folder
 from starloom.storage import Screen, first_to_merge, unscreened
 from starloom.storage.commit_log import CommitLog
@@ -140,13 +140,15 @@ class KeyedTable:
             wanted &= in_range
             wanted_keys &= in_range if name in self.key else True
         may_be_hot = not set(on).issuperset(self.key)
+        keys = shuffled_if_many(others.select(*on)) if layers else others
         return self._read(
-            layers, lambda rows: matching(rows.where(wanted), others, on, may_be_hot), wanted_keys
+            layers, lambda rows: matching(rows.where(wanted), keys, on, may_be_hot), wanted_keys
         )
 
     def written_since(self, number: int) -> DataFrame:
         """The rows that were inserted or replaced after the version with that number."""
-        return self.read(keep=lambda rows: rows.where(F.col("_layer") > number))
+        is_since, may_replace = F.col("_layer") > number, F.col("_layer") > number + 1
+        return self._read(self.head().layers, lambda rows: rows.where(is_since), may_replace)
 
     def create(self) -> None:
         """Commit the table empty, unless it exists."""
@@ -316,7 +318,7 @@ class KeyedTable:
         if not replacing:
             return rows
         later = self._scan(replacing).where(wanted_keys).selectExpr(*self.key, "_layer AS _later")
-        is_replaced = F.expr("_layer < _later")
+        later, is_replaced = shuffled_if_many(later), F.expr("_layer < _later")
         return lookup(rows, later, self.key, "left_anti", is_replaced, may_be_hot=False)
 
     def _scan(self, layers: Sequence[str], *extra: Column) -> DataFrame:
