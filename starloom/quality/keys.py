@@ -13,6 +13,7 @@ from starloom.functions.numbers import total
 from starloom.model.operational import SOURCE_TABLES
 from starloom.model.tables import TEXT, SourceTable, columns
 from starloom.operators.frames import literal_frame, union_all
+from starloom.operators.grouping import aggregate_small_groups
 from starloom.sources.base import Source
 from starloom.storage.warehouse import open_source
 
@@ -24,13 +25,13 @@ def repeated_keys(source: Source, tables: Sequence[SourceTable] = SOURCE_TABLES)
         .when(F.col("version_count") == F.col("row_count"), "versions")
         .otherwise("both")
     )
-    return (
-        source.row_versions(tables)
-        .groupBy("source_table", "batch_id", "row_id")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("updated_at").alias("version_count"))
-        .where("row_count > 1")
-        .withColumn("kind", kind)
+    counts = aggregate_small_groups(
+        source.row_versions(tables),
+        ["source_table", "batch_id", "row_id"],
+        F.count("*").alias("row_count"),
+        F.count_distinct("updated_at").alias("version_count"),
     )
+    return counts.where("row_count > 1").withColumn("kind", kind)
 
 
 def stale_overwrites(source: Source, tables: Sequence[SourceTable] = SOURCE_TABLES) -> DataFrame:

@@ -7,6 +7,8 @@ from starloom.model.operational import CUSTOMER, INVENTORY, ORDER, ORDER_LINE, T
 from starloom.operators.frames import conform
 from starloom.plans.sale_lines import sales_harmonize
 from starloom.quality.duplicates import customer_identity_groups
+from starloom.quality.keys import repeated_keys
+from starloom.sources.base import FrameSource
 
 ROWS = 330_000
 PARTITIONS = 16
@@ -49,3 +51,17 @@ def test_no_task_reads_a_fifth_of_a_large_shuffle(spark, hot_dir, as_if_large, c
     job(spark, hot_dir).write.format("noop").mode("append").save()
     large = [reads for reads in shuffle_reads(spark, job.__name__) if sum(reads) > ROWS / 4]
     assert large and all(max(reads) < sum(reads) / 5 for reads in large)
+
+
+@pytest.mark.parametrize("n_copies", [2, 600_000])
+def test_the_key_check_deals_no_task_more_rows_as_tables_grow(spark, configure, n_copies):
+    configure({"spark.sql.shuffle.partitions": 1})
+    lines = spark.range(700_000).selectExpr(
+        f"IF(id < {n_copies}, 0, id) AS {TILL_LINE.key}",
+        "1 AS batch_id",
+        f"timestamp_seconds(0) AS {TILL_LINE.updated_at}",
+    )
+    spark.sparkContext.setJobGroup(group := f"{n_copies} copies", "repeated keys")
+    found = repeated_keys(FrameSource(spark, {TILL_LINE: lines}), [TILL_LINE]).collect()
+    assert found == [(TILL_LINE.name, 1, 0, n_copies, 1, "copies")]
+    assert max(n_rows for reads in shuffle_reads(spark, group) for n_rows in reads) < 300_000
